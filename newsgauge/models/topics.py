@@ -1,4 +1,4 @@
-"""Discover news topics from titles and bodies."""
+"""Discover news topics from titles and bodies, with latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
@@ -7,7 +7,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.functions.text import full_text, words
+from newsgauge.operators.rows import derive, spread_out
+from newsgauge.scratch import materialize
 
+VOCABULARY_SIZE = 20_000
+_MIN_POSTS_PER_WORD = 3
+_MIN_POSTS_PER_STEP = 10_000
+_WORDS_PER_NAME = 8
 
-def assign_topics(posts: DataFrame, n_topics: int = 12, seed: int = 0) -> DataFrame:
-    return posts.withColumns({"topic": F.lit(0), "top_words": F.lit("")})
+
+def assign_topics(
+    posts: DataFrame, n_topics: int = 12, iterations: int = 15, seed: int = 0
+) -> DataFrame:
+    """Replace ``title`` and ``text`` with each post's main ``topic`` and its ``top_words``.
+
+    A word counts once per post, so that a long body does not outweigh many headlines. Both columns
+    are null for a post without any word of the vocabulary.
+    """
+    split = spread_out(posts).withColumn("words", F.array_distinct(words(F.lower(full_text()))))
+    documents = materialize(split.drop("title", "text"), "documents")
+    kept = documents.drop("words").columns
+    n_posts = documents.count()
+    # A word in more posts than an average topic has cannot belong to a single topic.
+    vocabulary = _vocabulary(documents, max_posts=n_posts / n_topics)
+    if not vocabulary:
+        nothing = {"topic": F.lit(None).cast("int"), "top_words": F.lit(None).cast("string")}
+        return documents.select(*kept).withColumns(nothing)
+
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    vectors = vectorizer.transform(documents)
+    # Each step learns from a share of the posts; together the steps make at least one full pass.
+    share = min(1.0, max(1 / iterations, _MIN_POSTS_PER_STEP / n_posts))
+    lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=share, learningOffset=1.0, seed=seed)
+    model = lda.fit(vectors)
+    described = sorted(model.describeTopics(_WORDS_PER_NAME).collect())
+    names = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+
+    largest = F.array_max("shares")
+    topic = F.when(largest > 0, F.array_position("shares", largest) - 1).cast("int")
+    return derive(model.transform(vectors), shares=vector_to_array("topicDistribution")).select(
+        *kept, topic.alias("topic"), F.get(F.lit(names), topic).alias("top_words")
+    )
+
+
+def _vocabulary(documents: DataFrame, max_posts: float) -> list[str]:
+    """The most frequent words that are neither too rare nor too common to mark a topic."""
+    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    telling = counts.where(F.col("count").between(_MIN_POSTS_PER_WORD, max_posts))
+    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]

@@ -78,7 +78,8 @@ class TransformerModel:
     def probabilities(self, posts: DataFrame, by: Sequence[str]) -> DataFrame:
         # Inference costs far more than a shuffle, and pending posts often sit in a few files.
         spark = posts.sparkSession
-        n_tasks = max(spark.sparkContext.defaultParallelism, len(posts.inputFiles()) // 4)
+        n_cores = spark.sparkContext.defaultParallelism
+        n_tasks = max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
         texts = posts.select(*by, full_text().alias("input")).repartition(n_tasks, *by)
         share = softmax_share(F.col("logits"), self.fake_class)
         scored = derive(texts, logits=self.logits("input"))

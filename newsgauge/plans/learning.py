@@ -76,9 +76,8 @@ def learn_trust_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def story_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover topics, store each post's topic, and report the reliability of every topic."""
-    assigned = topics.assign_topics(read_input(spark, data_dir, "posts"))
-    stored = materialize(assigned.select(*POST_KEY, "prob_fake", "topic", "top_words"), "post-topics")
-    return reliability(stored, "topic", "top_words")
+    posts = read_input(spark, data_dir, "posts").select(*POST_KEY, "prob_fake", "title", "text")
+    return reliability(materialize(topics.assign_topics(posts), "post-topics"), "topic", "top_words")
 
 
 def _posts_and_verdicts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

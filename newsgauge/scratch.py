@@ -29,9 +29,13 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def own_folder(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/{_OWN_FOLDER}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in this process's part of the shared folder."""
+    return f"{own_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -44,7 +48,7 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 
 def release(spark: SparkSession) -> None:
     """Remove the subfolder that this process made. Results that still read from it are void."""
-    file_system, location = hadoop_path(spark, f"{shared_root(spark)}/{_OWN_FOLDER}")
+    file_system, location = hadoop_path(spark, own_folder(spark))
     file_system.delete(location, True)
 
 
