@@ -188,11 +188,13 @@ def _rank_graph(votes: DataFrame, domains: DataFrame, damping: float) -> tuple[D
     pooled = domains.select(F.lit(_POOL), "domain", F.lit(even), F.lit((1 - damping) * even))
     direct = cast.union(pooled).toDF("source", "target", "share", "base")
     silent = domains.where(is_silent).select(F.col("domain").alias("target"))
+    pool = domains.sparkSession.range(0, 1, 1, 1).select(F.lit(_POOL).alias("node"))
+    # The empty loop keeps the pool in the graph when every domain votes.
     copies = (
         direct.join(silent, "target")
+        .union(pool.select("node", "node", F.lit(0.0), F.lit(0.0)))
         .groupBy("source", F.lit(_POOL).alias("target"))
         .agg(F.sum("share").alias("share"), F.sum("base").alias("base"))
     )
-    pool = domains.sparkSession.range(0, 1, 1, 1).select(F.lit(_POOL), F.lit(n_silent * even))
-    start = domains.select("domain", F.lit(even)).union(pool).toDF("node", "value")
+    start = domains.select("domain", F.lit(even)).union(pool.select("node", F.lit(n_silent * even)))
     return materialize(direct.unionByName(copies), "rank-edges"), start

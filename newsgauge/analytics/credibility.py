@@ -86,11 +86,7 @@ def at_post_time(posts: DataFrame) -> DataFrame:
         links.select("domain", F.inline(moments))
         .where("second IS NOT NULL")
         .groupBy("domain", "second")
-        .agg(
-            F.count_if("scored").alias("n_scored"),
-            F.count_if("fake").alias("n_fake"),
-            F.some(~F.col("scored")).alias("has_post"),
-        )
+        .agg(F.count_if("scored").alias("n_scored"), F.count_if("fake").alias("n_fake"))
     )
     records = running(
         time_line,
@@ -99,11 +95,11 @@ def at_post_time(posts: DataFrame) -> DataFrame:
         integer_block("second"),
         n_scored_before=Running(F.sum, F.col("n_scored")),
         n_fake_before=Running(F.sum, F.col("n_fake")),
-    ).where("has_post")
+    )
     fake_rate = F.try_divide("n_fake_before", "n_scored_before").alias("fake_rate_before")
     return (
         links.withColumn("second", posted)
-        .join(records, ["domain", "second"])
+        .join(records, ["second", "domain"])
         .select(*POST_KEY, "domain", "n_scored_before", "n_fake_before", fake_rate)
     )
 

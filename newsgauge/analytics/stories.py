@@ -66,53 +66,27 @@ def corroboration_in_time(posts: DataFrame, reach_seconds: int = DAY) -> DataFra
 
     Both are read off one time line per story, so no post is ever compared with another.
     """
-    links = materialize(
-        having(posts, story=story(), domain=domain()).select(
-            *POST_KEY, "story", "domain", F.unix_seconds("post_time").alias("second")
-        ),
-        "story-links",
+    told = having(posts, story=story(), domain=domain()).select(*POST_KEY, "story", "domain")
+    links = materialize(told.withColumn("row_no", F.monotonically_increasing_id()), "story-links")
+    # Most stories have one post and need no time line. A row number stands in for the others' text.
+    repeated = (
+        links.groupBy("story")
+        .agg(F.count("*").alias("n_rows"), F.min("row_no").alias("story_no"))
+        .where("n_rows > 1")
     )
-    second = F.col("second")
-    postings = links.select("story", "second", F.lit(0).alias("change"), "domain")
-    time_line = (
-        postings.unionByName(_reach_changes(links, reach_seconds), allowMissingColumns=True)
-        .groupBy("story", "second")
-        .agg(F.sum("change").alias("change"), F.min("domain").alias("low"), F.max("domain").alias("high"))
-    )
-    has_post = F.isnotnull("low")
-    posted_seconds = running(
-        time_line,
-        ["story"],
-        [second],
-        integer_block(second),
-        n_in_reach=Running(F.sum, F.col("change")),
-        previous=Running(F.max, F.when(has_post, F.struct(second, "low", "high")), "before"),
-    ).where(has_post)
-
-    # The first witness after a run of seconds that one domain has to itself is where the run ends.
-    is_shared = F.col("low") != F.col("high")
-    ends_run = is_shared | (F.col("previous.low") != F.col("low"))
-    marked = materialize(
-        posted_seconds.select(
-            "story",
-            "second",
-            (F.col("n_in_reach") - 1).alias("n_other_domains"),
-            is_shared.alias("is_shared"),
-            F.when(ends_run, second).alias("run_end"),
+    numbered = materialize(
+        attach(links, repeated, ["story"], "n_rows").select(
+            *POST_KEY,
+            "domain",
+            F.col("story_no").alias("story"),
+            F.unix_seconds("post_time").alias("second"),
         ),
-        "story-seconds",
-    )
-    answered = running(
-        marked,
-        ["story"],
-        [-second],
-        integer_block(-second),
-        next_run_end=Running(F.min, F.col("run_end"), "before"),
-    )
-    wait = F.when(F.col("is_shared"), 0).otherwise(F.col("next_run_end") - second)
-    return links.join(answered, ["story", "second"]).select(
-        *POST_KEY, "domain", "n_other_domains", wait.alias("seconds_to_next")
+        "story-links",
     )
+    shared = numbered.where("story IS NOT NULL")
+    witnessed = shared.join(_witnesses_by_second(shared, reach_seconds), ["second", "story"])
+    alone = numbered.where("story IS NULL").withColumn("n_other_domains", F.lit(0))
+    return witnessed.unionByName(alone, allowMissingColumns=True).drop("story", "second")
 
 
 def spread(posts: DataFrame) -> DataFrame:
@@ -162,32 +136,46 @@ def reposted_links(posts: DataFrame) -> DataFrame:
 
 
 def clusters(posts: DataFrame) -> DataFrame:
-    """Group post ids into news events, through any chain of shared stories and shared URLs."""
-    # Ids, stories and URLs become nodes of one graph; a one-letter prefix keeps them apart.
-    ties = F.array(F.concat(F.lit("s"), story()), F.when(has_web_url(), F.concat(F.lit("u"), "url")))
-    mentions = materialize(posts.select("post_id", F.explode(ties).alias("tie")), "mentions")
-    tied = mentions.where("tie IS NOT NULL")
-    shared = tied.groupBy("tie").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
-    edges = attach(tied, shared, ["tie"], "n_rows").where("n_rows IS NOT NULL")
-    components = connected_components(edges.select("tie", F.concat(F.lit("p"), "post_id")))
-
-    node, name = F.col("node"), F.substr("node", F.lit(2))
-    is_post = node.startswith("p")
-    members = components.where(is_post).select(name.alias("post_id"), "component")
-    own_stories = mentions.select("post_id", F.when(F.col("tie").startswith("s"), F.col("tie")).alias("story"))
-    placed = materialize(
-        own_stories.distinct()
-        .join(members, "post_id", "left")
-        .withColumn("component", F.coalesce("component", F.concat(F.lit("p"), "post_id"))),
-        "placed",
-    )
-    events = placed.groupBy("component").agg(
-        F.min("post_id").alias("cluster_id"),
-        F.count_distinct("post_id").alias("n_ids"),
-        F.count_distinct("story").alias("n_stories"),
-    )
-    ids = placed.select("post_id", "component").distinct()
-    return attach(ids, events, ["component"], "n_ids").drop("component")
+    """Group post ids into news events, through any chain of shared stories and shared URLs.
+
+    The posts that share a story or a URL are tied to the first of them and not to each other, so
+    there are never more edges than mentions.
+    """
+    # A web URL holds a colon and a story never does, so the two cannot be confused.
+    ties = F.explode(F.array(story(), F.when(has_web_url(), F.col("url")))).alias("tie")
+    mentions = posts.select(*POST_KEY, ties).where("tie IS NOT NULL")
+    groups = materialize(
+        mentions.groupBy("tie").agg(F.count("*").alias("n_rows"), F.min("post_id").alias("first_id")),
+        "ties",
+    )
+    edges = attach(mentions, groups.where("n_rows > 1"), ["tie"], "n_rows").where("post_id > first_id")
+    components = connected_components(edges.select("first_id", "post_id")).toDF("post_id", "component")
+
+    # Counting each story at its first post makes the counts add up within a cluster.
+    credits = groups.where(~F.col("tie").contains(":")).selectExpr("first_id", "1")
+    ids = materialize(
+        posts.selectExpr("post_id", "0 AS credit")
+        .union(credits)
+        .groupBy("post_id")
+        .agg(F.sum("credit").alias("own_stories"))
+        .join(components, "post_id", "left"),
+        "clustered-ids",
+    )
+    events = (
+        ids.where("component IS NOT NULL")
+        .groupBy("component")
+        .agg(
+            F.min("post_id").alias("cluster_id"),
+            F.count("*").alias("n_ids"),
+            F.sum("own_stories").alias("n_stories"),
+        )
+    )
+    return attach(ids, events, ["component"], "n_ids").select(
+        "post_id",
+        F.coalesce("cluster_id", "post_id").alias("cluster_id"),
+        F.coalesce("n_ids", F.lit(1)).alias("n_ids"),
+        F.coalesce("n_stories", "own_stories").alias("n_stories"),
+    )
 
 
 def reworded_pairs(posts: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
@@ -220,6 +208,49 @@ def nearest_checked(
     )
 
 
+def _witnesses_by_second(links: DataFrame, reach: int) -> DataFrame:
+    """The two answers for every second in which a story was posted; its posts share them."""
+    second = F.col("second")
+    postings = links.select("story", "second", F.lit(0).alias("change"), "domain")
+    time_line = (
+        postings.unionByName(_reach_changes(links, reach), allowMissingColumns=True)
+        .groupBy("story", "second")
+        .agg(F.sum("change").alias("change"), F.min("domain").alias("low"), F.max("domain").alias("high"))
+    )
+    has_post = F.isnotnull("low")
+    posted_seconds = running(
+        time_line,
+        ["story"],
+        [second],
+        integer_block(second),
+        n_in_reach=Running(F.sum, F.col("change")),
+        previous=Running(F.max, F.when(has_post, F.struct(second, "low", "high")), "before"),
+    ).where(has_post)
+
+    # The first witness after a run of seconds that one domain has to itself is where the run ends.
+    is_shared = F.col("low") != F.col("high")
+    ends_run = is_shared | (F.col("previous.low") != F.col("low"))
+    marked = materialize(
+        posted_seconds.select(
+            "story",
+            "second",
+            (F.col("n_in_reach") - 1).alias("n_other_domains"),
+            is_shared.alias("is_shared"),
+            F.when(ends_run, second).alias("run_end"),
+        ),
+        "story-seconds",
+    )
+    answered = running(
+        marked,
+        ["story"],
+        [-second],
+        integer_block(-second),
+        next_run_end=Running(F.min, F.col("run_end"), "before"),
+    )
+    wait = F.when(F.col("is_shared"), 0).otherwise(F.col("next_run_end") - second)
+    return answered.select("story", "second", "n_other_domains", wait.alias("seconds_to_next"))
+
+
 def _reach_changes(links: DataFrame, reach: int) -> DataFrame:
     """+1 at each second at which a domain comes within reach on a story, -1 where it leaves.
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsgauge.functions.clock import micros_between, utc_date
-from newsgauge.functions.message_json import field_types
+from newsgauge.functions.message_json import json_type, marked_fields, unmarked
 from newsgauge.functions.scores import is_pending, is_scored, label
 from newsgauge.operators.joins import attach
 from newsgauge.operators.messages import newest_posts, valid_messages
+from newsgauge.operators.rows import derive
 from newsgauge.operators.running import (
     Running,
     cumulative_histogram,
@@ -109,18 +110,27 @@ def scoring_queue(
 
 
 def field_profile(records: DataFrame) -> DataFrame:
-    """Which fields and JSON types the messages carry, since when, and whether that is declared."""
+    """Which fields and JSON types the messages carry, since when, and whether that is declared.
+
+    Of a name that one message gives twice, the last counts.
+    """
+    names = F.map_keys("fields")
+    if_repeated = F.when(F.size(F.array_distinct(names)) < F.size(names), names)
+    entries = derive(derive(records.distinct(), fields=marked_fields()), names=if_repeated).select(
+        "msg_time", "names", F.posexplode("fields").alias("index", "key", "content")
+    )
+    later_names = F.slice("names", F.col("index") + 2, F.size("names"))
     name, kind = F.col("field_name"), F.col("json_type")
     declared = F.coalesce(*[F.when(name == f.name, _json_type_of(f.dataType)) for f in MESSAGE])
     return (
-        records.distinct()
-        .select("msg_time", F.inline(field_types(F.col("value"))))
-        .groupBy(name, kind)
+        entries.where(F.isnull("names") | ~F.array_contains(later_names, F.col("key")))
+        .groupBy(F.col("key").alias("field_name"), json_type(F.col("content")).alias("json_type"))
         .agg(
             F.count("*").alias("n_messages"),
             F.min("msg_time").alias("first_seen"),
             F.max("msg_time").alias("last_seen"),
         )
+        .withColumn("field_name", unmarked(name))
         .withColumn("as_declared", declared.isNotNull() & kind.isin(declared, "null"))
     )
 

@@ -1 +1,5 @@
-"""Column expressions: the vocabulary that batch jobs and streams share."""
+"""Column expressions: the vocabulary that batch jobs and streams share.
+
+Columns are immutable, and building one takes many calls into the JVM, so the common ones are
+cached.
+"""

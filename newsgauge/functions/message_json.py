@@ -1,4 +1,4 @@
-"""Write and read the JSON object in a record's ``value``.
+"""Write and read the JSON object in a record's binary ``value`` column.
 
 ``from_json`` alone is too lenient for a topic that anyone can write to: it stops at the first
 closing brace, repairs bad UTF-8 and reads a quoted ``"NaN"`` as a number. These expressions close
@@ -6,6 +6,7 @@ those gaps and still parse a sound message only once.
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,13 +24,14 @@ _UNTYPED_MESSAGE = schema(
     **{f.name: T.VariantType() if f.name in _ACCEPTED_TYPES else f.dataType for f in MESSAGE}
 )
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "s"
-
 
 def encode_message() -> Column:
     """The nine message columns as one UTF-8 JSON object, null fields included."""
-    return F.to_json(F.struct(*MESSAGE.names), {"ignoreNullFields": "false"}).cast("binary")
+    text = F.to_json(F.struct(*MESSAGE.names), {"ignoreNullFields": "false"})
+    # Spark puts NaN and the infinities in quotes, where a reader would take them for text.
+    unquoted = F.regexp_replace(text, '(,"created_utc":)"([^"]*)"', "$1$2")
+    is_quoted = F.abs("created_utc") >= float("inf")
+    return F.when(is_quoted, unquoted).otherwise(text).cast("binary")
 
 
 def decode_text(value: Column) -> Column:
@@ -37,12 +39,13 @@ def decode_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def decode_message(value: Column) -> Column:
+@cache
+def decode_message() -> Column:
     """The nine fields as a struct; null unless ``value`` is one complete JSON object.
 
     A field that is missing or of the wrong type is null and leaves the others intact.
     """
-    text = decode_text(value)
+    text = F.col("value").cast("string")
 
     def settle(typed: Column) -> Column:
         is_sound = F.abs(typed["created_utc"]) < float("inf")
@@ -52,29 +55,30 @@ def decode_message(value: Column) -> Column:
     return _let(_whole_object(text, MESSAGE), settle)
 
 
-def field_types(value: Column) -> Column:
-    """An object's top-level fields as ``(field_name, json_type)``; null for any other value.
+def marked_fields() -> Column:
+    """All top-level fields of ``value`` as a map of text; null unless it is one JSON object.
 
-    Of a name that is given twice, the last counts.
+    Read as text, 12 and "12" would look alike. A space is therefore put after every quote: it
+    means nothing behind a string and marks the inside of one. ``unmarked`` and ``json_type``
+    interpret the map's keys and values.
     """
-    # Read as text, 12 and "12" look alike, so every JSON string first gets a leading mark.
-    marked = F.regexp_replace(decode_text(value), _JSON_STRING, f'"{_STRING_MARK}$1"')
+    marked = F.replace(F.col("value").cast("string"), F.lit('"'), F.lit('" '))
+    return _whole_object(marked, T.MapType(STRING, STRING))
 
-    def describe(fields: Column) -> Column:
-        names = F.map_keys(fields)
 
-        def is_last(entry: Column, index: Column) -> Column:
-            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+def unmarked(name: Column) -> Column:
+    return F.replace(F.substr(name, F.lit(2)), F.lit('" '), F.lit('"'))
 
-        return F.transform(
-            F.filter(F.map_entries(fields), is_last),
-            lambda entry: F.struct(
-                F.substr(entry["key"], F.lit(2)).alias("field_name"),
-                _json_type(entry["value"]).alias("json_type"),
-            ),
-        )
 
-    return _let(_whole_object(marked, T.MapType(STRING, STRING)), describe)
+def json_type(marked: Column) -> Column:
+    return (
+        F.when(marked.isNull(), "null")
+        .when(marked.startswith(" "), "string")
+        .when(marked.startswith("{"), "object")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -85,10 +89,10 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _whole_object(text: Column, kind: T.DataType) -> Column:
     """``text`` as ``kind``; null unless it is exactly one JSON object that fits without error.
 
-    The text is parsed inside an envelope that ends with its checksum. The parser reaches that
-    seal only if the object is complete and nothing trails it.
+    The text is parsed inside an envelope that ends with the record's checksum. The parser reaches
+    that seal only if the object is complete and nothing trails it.
     """
-    seal = F.xxhash64(text)
+    seal = F.xxhash64("value")
     envelope = F.concat(
         F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")
     )
@@ -102,7 +106,7 @@ def _whole_object(text: Column, kind: T.DataType) -> Column:
         is_whole = result["error"].isNull() & (result["seal"] == seal)
         return F.when(is_whole & (F.size(result["items"]) == 1), F.get(result["items"], 0))
 
-    return _let(parsed, unwrap)
+    return F.when(F.is_valid_utf8(F.col("value").cast("string")), _let(parsed, unwrap))
 
 
 def _keep_well_typed(untyped: Column) -> Column:
@@ -114,14 +118,3 @@ def _keep_well_typed(untyped: Column) -> Column:
         return F.when(fits, value.try_cast(field.dataType))
 
     return F.when(untyped.isNotNull(), F.struct(*[field_value(f).alias(f.name) for f in MESSAGE]))
-
-
-def _json_type(marked: Column) -> Column:
-    return (
-        F.when(marked.isNull(), "null")
-        .when(marked.startswith(_STRING_MARK), "string")
-        .when(marked.startswith("{"), "object")
-        .when(marked.startswith("["), "array")
-        .when(marked.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )

@@ -1,5 +1,7 @@
 """Who posted a row and what it links to, from its ``author``, ``url`` and ``is_self``."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,11 +13,13 @@ def author_or_placeholder() -> Column:
     return F.coalesce("author", F.lit(NO_AUTHOR))
 
 
+@cache
 def known_author() -> Column:
     """The author, or null if deleted, so that deleted accounts are not taken for one person."""
     return F.when(F.col("author") != NO_AUTHOR, F.col("author"))
 
 
+@cache
 def is_link_post() -> Column:
     """True unless the row is known to be a text post."""
     return ~F.col("is_self").eqNullSafe(True)
@@ -25,6 +29,7 @@ def has_web_url() -> Column:
     return F.col("url").rlike("(?i)^https?://")
 
 
+@cache
 def domain() -> Column:
     """The linked host in lower case, less one ``www.`` or ``m.``; null without a web link."""
     host = F.regexp_extract(F.lower("url"), r"^https?://(?:www\.|m\.)?([^/:?#]*)", 1)

@@ -1,5 +1,7 @@
 """What a ``prob_fake`` value means, and how logits become one."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,34 +15,41 @@ TRUE = "True"
 FAKE_CLASS = 1
 
 
+@cache
 def probability() -> Column:
     """``prob_fake`` widened to double, the type in which it is compared and summed."""
     return F.col("prob_fake").cast("double")
 
 
+@cache
 def is_pending() -> Column:
     return F.col("prob_fake").isNull() | (F.col("prob_fake") == PENDING)
 
 
+@cache
 def is_scored() -> Column:
     """True for a real probability; false for pending, NaN and out-of-range values."""
     return F.col("prob_fake").isNotNull() & probability().between(0, 1)
 
 
+@cache
 def is_fake() -> Column:
     """Scored and strictly above the threshold. The float nearest to 0.85 is above it."""
     return is_scored() & (probability() > FAKE_THRESHOLD)
 
 
+@cache
 def is_true() -> Column:
     return is_scored() & (probability() <= FAKE_THRESHOLD)
 
 
+@cache
 def valid_score() -> Column:
     """``prob_fake`` of scored rows and null otherwise: the only form that may be averaged."""
     return F.when(is_scored(), F.col("prob_fake"))
 
 
+@cache
 def label(threshold: float = FAKE_THRESHOLD) -> Column:
     """The prediction that goes with ``prob_fake``; null for a row that is not scored."""
     return F.when(is_scored(), F.when(probability() > threshold, FAKE).otherwise(TRUE))

@@ -1,5 +1,7 @@
 """Words, tokens and stories of a post's ``title`` and ``text``."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,20 +15,24 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+@cache
 def full_text() -> Column:
     """What a classifier reads: the title, one space and the body, with nulls as empty."""
     return F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("text", F.lit("")))
 
 
+@cache
 def input_tokens() -> Column:
     """The words of a post that fit into a classifier's input."""
     return F.slice(words(full_text()), 1, INPUT_TOKENS)
 
 
+@cache
 def headline_words() -> Column:
     return words(F.lower("title"))
 
 
+@cache
 def story() -> Column:
     """The title without case, punctuation or spacing, which identifies a story across posts.
 

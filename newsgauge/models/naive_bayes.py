@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsgauge.functions.clock import utc_week
 from newsgauge.functions.scores import sigmoid
 from newsgauge.functions.text import full_text, input_tokens, words
-from newsgauge.models.scorer import as_vocabulary, read_parameters
+from newsgauge.models.scorer import Vocabulary, read_parameters
 from newsgauge.models.verdicts import with_verdict
 from newsgauge.models.word import WordModel
 from newsgauge.operators.joins import attach
@@ -57,7 +57,7 @@ def train(posts: DataFrame, fact_checks: DataFrame, path: str, prior_posts: floa
 
 def load_trained(spark: SparkSession, path: str) -> WordModel:
     """Load a classifier that ``train`` saved."""
-    return WordModel(as_vocabulary(read_parameters(spark, path, _WEIGHTS), path, 1), _distinct_words)
+    return WordModel(Vocabulary(read_parameters(spark, path, _WEIGHTS), path, 1), _distinct_words)
 
 
 def cross_validate(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.scores import sigmoid
 from newsgauge.functions.text import input_tokens
-from newsgauge.models.scorer import ModelNotFoundError, as_vocabulary, read_parameters
+from newsgauge.models.scorer import ModelNotFoundError, Vocabulary, read_parameters
 from newsgauge.schemas import MODEL_TOKEN, MODEL_UNIT
 
 MAX_UNITS = 256
@@ -21,7 +21,7 @@ MAX_UNITS = 256
 class NetworkModel:
     """A ``Scorer`` made of a ``(token, embedding)`` table and the rows of the hidden layer."""
 
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
     units: Sequence[Row]
 
     @classmethod
@@ -33,7 +33,7 @@ class NetworkModel:
         if len(units) > MAX_UNITS:
             raise ValueError(f"Run a network of over {MAX_UNITS} units as a TransformerModel in ONNX")
         entries = read_parameters(spark, tokens_path, MODEL_TOKEN).select("token", "embedding")
-        return cls(as_vocabulary(entries, tokens_path, len(units[0].in_weights)), units)
+        return cls(Vocabulary(entries, tokens_path, len(units[0].in_weights)), units)
 
     def probabilities(self, posts: DataFrame, by: Sequence[str]) -> DataFrame:
         width = len(self.units[0].in_weights)
@@ -41,9 +41,9 @@ class NetworkModel:
             F.expr(f"sum(coalesce(embedding[{i}], 0D)) / greatest(count(embedding), 1) AS x{i}")
             for i in range(width)
         ]
+        occurrences = posts.select(*by, F.explode_outer(input_tokens()).alias("token"))
         return (
-            posts.select(*by, F.explode_outer(input_tokens()).alias("token"))
-            .join(self.vocabulary, "token", "left")
+            self.vocabulary.joined_to(occurrences)
             .groupBy(*by)
             .agg(*mean)
             .select(*by, sigmoid(F.expr(self._log_odds_sql())).cast("float").alias("prob_fake"))

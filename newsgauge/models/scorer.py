@@ -42,10 +42,16 @@ def read_parameters(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def as_vocabulary(entries: DataFrame, path: str, numbers_per_token: int) -> DataFrame:
-    """Measure a model's table of tokens, and mark it for broadcast if it is small enough."""
-    entry_bytes = F.octet_length("token") + 8 * (numbers_per_token + 4)
-    n_bytes = entries.agg(F.sum(entry_bytes)).first()[0]
-    if n_bytes is None:
-        raise ModelNotFoundError(f"The model at {path} has no tokens")
-    return broadcast_if_small(entries, n_bytes)
+class Vocabulary:
+    """A model's table with one row per ``token``. Its size is measured once, when it is loaded."""
+
+    def __init__(self, entries: DataFrame, path: str, numbers_per_token: int):
+        entry_bytes = F.octet_length("token") + 8 * (numbers_per_token + 4)
+        self.entries = entries
+        self.n_bytes = entries.agg(F.sum(entry_bytes)).first()[0]
+        if self.n_bytes is None:
+            raise ModelNotFoundError(f"The model at {path} has no tokens")
+
+    def joined_to(self, occurrences: DataFrame) -> DataFrame:
+        """Add its entry to each row with a ``token``: by broadcast if small, else by shuffle."""
+        return occurrences.join(broadcast_if_small(self.entries, self.n_bytes), "token", "left")

@@ -1,53 +1,61 @@
-"""Discover news topics from titles and bodies, with latent Dirichlet allocation."""
+"""Discover news topics from titles and bodies.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+Most posts are a single headline, too short to mix topics, so the model is a mixture of word
+distributions with one topic per post, fitted by expectation maximisation (Nigam et al. 2000). In
+each iteration every task credits its posts' words to the topics that explain them, and Spark sums
+those credits. The model is a table of at most ``VOCABULARY_SIZE`` words by topics.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.functions.text import full_text, words
-from newsgauge.operators.rows import derive, spread_out
+from newsgauge.operators.rows import derive
 from newsgauge.scratch import materialize
 
 VOCABULARY_SIZE = 20_000
 _MIN_POSTS_PER_WORD = 3
-_MIN_POSTS_PER_STEP = 10_000
 _WORDS_PER_NAME = 8
+_SMOOTHING = 0.1
+
+# However long a post is, it is judged as if by this many words and teaches twice as many. That
+# keeps early assignments soft, and keeps long bodies from outweighing headlines.
+_EFFECTIVE_WORDS = 5
+
+# The task code travels with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def assign_topics(
-    posts: DataFrame, n_topics: int = 12, iterations: int = 15, seed: int = 0
+    posts: DataFrame, n_topics: int = 16, iterations: int = 14, seed: int = 0
 ) -> DataFrame:
-    """Replace ``title`` and ``text`` with each post's main ``topic`` and its ``top_words``.
+    """Replace ``title`` and ``text`` with each post's ``topic`` and that topic's ``top_words``.
 
-    A word counts once per post, so that a long body does not outweigh many headlines. Both columns
-    are null for a post without any word of the vocabulary.
+    Both columns are null for a post without any word of the vocabulary.
     """
-    split = spread_out(posts).withColumn("words", F.array_distinct(words(F.lower(full_text()))))
+    split = posts.withColumn("words", F.array_distinct(words(F.lower(full_text()))))
     documents = materialize(split.drop("title", "text"), "documents")
-    kept = documents.drop("words").columns
-    n_posts = documents.count()
     # A word in more posts than an average topic has cannot belong to a single topic.
-    vocabulary = _vocabulary(documents, max_posts=n_posts / n_topics)
-    if not vocabulary:
-        nothing = {"topic": F.lit(None).cast("int"), "top_words": F.lit(None).cast("string")}
-        return documents.select(*kept).withColumns(nothing)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = vectorizer.transform(documents)
-    # Each step learns from a share of the posts; together the steps make at least one full pass.
-    share = min(1.0, max(1 / iterations, _MIN_POSTS_PER_STEP / n_posts))
-    lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=share, learningOffset=1.0, seed=seed)
-    model = lda.fit(vectors)
-    described = sorted(model.describeTopics(_WORDS_PER_NAME).collect())
-    names = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
-
-    largest = F.array_max("shares")
-    topic = F.when(largest > 0, F.array_position("shares", largest) - 1).cast("int")
-    return derive(model.transform(vectors), shares=vector_to_array("topicDistribution")).select(
-        *kept, topic.alias("topic"), F.get(F.lit(names), topic).alias("top_words")
-    )
+    vocabulary = _vocabulary(documents, max_posts=documents.count() / n_topics)
+    encode = F.arrow_udf(lambda lists: _encode(lists, vocabulary), "array<int>")
+    encoded = materialize(documents.withColumn("words", encode("words")), "documents")
+
+    log_shares = np.random.default_rng(seed).normal(size=(len(vocabulary), n_topics))
+    for _ in range(iterations):
+        credits = _sum_credits(encoded, log_shares) + _SMOOTHING
+        log_shares = np.log(credits / credits.sum(axis=0))
+
+    likeliest = F.arrow_udf(lambda lists: _likeliest_topic(lists, log_shares), "int")
+    name = F.get(F.lit(_names(vocabulary, log_shares)), "topic")
+    return derive(encoded, topic=likeliest("words")).withColumn("top_words", name).drop("words")
 
 
 def _vocabulary(documents: DataFrame, max_posts: float) -> list[str]:
@@ -55,3 +63,62 @@ def _vocabulary(documents: DataFrame, max_posts: float) -> list[str]:
     counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
     telling = counts.where(F.col("count").between(_MIN_POSTS_PER_WORD, max_posts))
     return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+
+
+def _sum_credits(encoded: DataFrame, log_shares: np.ndarray) -> np.ndarray:
+    """One pass over all posts: how much of each word's use belongs to each topic."""
+    topics = [f"topic_{number}" for number in range(log_shares.shape[1])]
+    columns = ", ".join(["word long", *[f"{topic} double" for topic in topics]])
+    per_task = encoded.select("words").mapInArrow(partial(_task_credits, log_shares), columns)
+    sums = per_task.groupBy("word").sum(*topics).toArrow().sort_by("word")
+    return np.column_stack([column.to_numpy() for column in sums.columns[1:]])
+
+
+def _names(vocabulary: list[str], log_shares: np.ndarray) -> list[str]:
+    """Per topic, the words whose share most exceeds their mean share over all topics."""
+    shares = np.exp(log_shares)
+    ranking = np.argsort(shares.mean(axis=1, keepdims=True) - shares, axis=0)[:_WORDS_PER_NAME]
+    return [" ".join(vocabulary[index] for index in best) for best in ranking.T]
+
+
+def _encode(lists: pa.ListArray, vocabulary: list[str]) -> pa.ListArray:
+    """Each post's words as positions in the vocabulary, without the unknown ones."""
+    ids = pc.index_in(lists.flatten(), pa.array(vocabulary, pa.string()))
+    owners = pc.list_parent_indices(lists).filter(ids.is_valid()).to_numpy()
+    ends = np.cumsum(np.bincount(owners, minlength=len(lists)))
+    return pa.ListArray.from_arrays(np.concatenate([[0], ends]), ids.drop_null())
+
+
+def _memberships(lists: pa.ListArray, log_shares: np.ndarray) -> np.ndarray:
+    """For each post of a batch, the probability of each topic."""
+    owners, ids = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    fit = _sum_by(owners, log_shares[ids], len(lists)) * _damping(lists, _EFFECTIVE_WORDS)
+    odds = np.exp(fit - fit.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def _task_credits(
+    log_shares: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    credits = np.zeros_like(log_shares)
+    for batch in batches:
+        lists = batch["words"]
+        taught = _memberships(lists, log_shares) * _damping(lists, 2 * _EFFECTIVE_WORDS)
+        owners = pc.list_parent_indices(lists).to_numpy()
+        credits += _sum_by(lists.flatten().to_numpy(), taught[owners], len(credits))
+    by_topic = {f"topic_{number}": column for number, column in enumerate(credits.T)}
+    yield pa.record_batch({"word": np.arange(len(credits)), **by_topic})
+
+
+def _likeliest_topic(lists: pa.ListArray, log_shares: np.ndarray) -> pa.Array:
+    has_no_words = lists.value_lengths().to_numpy() == 0
+    return pa.array(_memberships(lists, log_shares).argmax(axis=1), pa.int32(), mask=has_no_words)
+
+
+def _damping(lists: pa.ListArray, n_words: int) -> np.ndarray:
+    """Per post, the factor that scales it down to at most ``n_words`` words."""
+    return n_words / np.maximum(lists.value_lengths().to_numpy(), n_words)[:, None]
+
+
+def _sum_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column, n_groups) for column in rows.T])

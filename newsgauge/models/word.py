@@ -4,6 +4,7 @@ Tokens are joined with the vocabulary and summed in the task that read the post,
 narrow row per post is shuffled.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.scores import FAKE_THRESHOLD, sigmoid
 from newsgauge.functions.text import INPUT_TOKENS, full_text, input_tokens, words
-from newsgauge.models.scorer import as_vocabulary, read_parameters
+from newsgauge.models.scorer import Vocabulary, read_parameters
 from newsgauge.operators.ranking import top_k
 from newsgauge.operators.rows import derive
 from newsgauge.schemas import MODEL_TOKEN, POST_KEY
@@ -22,12 +23,16 @@ START_ID = 0
 END_ID = 2
 UNKNOWN_ID = 3
 
+# A vocabulary up to this size may be written into the query plan, as a table of hash buckets.
+MAX_INLINE_BYTES = 4 << 20
+_INLINE_BUCKETS = 8192
+
 
 @dataclass(frozen=True)
 class WordModel:
     """A ``Scorer`` made of a ``(token, weight)`` table and the way to split a post into tokens."""
 
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
     tokens: Callable[[], Column] = input_tokens
 
     @classmethod
@@ -35,35 +40,40 @@ class WordModel:
         """Load a table with the ``MODEL_TOKEN`` schema."""
         weight = F.col("weight_fake") - F.col("weight_true")
         entries = read_parameters(spark, path, MODEL_TOKEN)
-        return cls(as_vocabulary(entries.select("token", "token_id", weight.alias("weight")), path, 2))
+        return cls(Vocabulary(entries.select("token", "token_id", weight.alias("weight")), path, 2))
 
     def probabilities(self, posts: DataFrame, by: Sequence[str]) -> DataFrame:
-        occurrences = posts.select(*by, F.explode_outer(self.tokens()).alias("token"))
-        return (
-            occurrences.join(self.vocabulary, "token", "left")
-            .groupBy(*by)
-            .agg(_probability().cast("float").alias("prob_fake"))
-        )
+        return self.exact_probabilities(posts, by).selectExpr(*by, "float(prob) AS prob_fake")
+
+    def exact_probabilities(self, posts: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The columns ``by`` and ``prob``, a double."""
+        return self.occurrences(posts, by).groupBy(*by).agg(_probability().alias("prob"))
+
+    def occurrences(self, posts: DataFrame, by: Sequence[str]) -> DataFrame:
+        """One row per token with its weight; a post without tokens keeps one row of nulls."""
+        tokens = posts.select(*by, F.explode_outer(self.tokens()).alias("token"))
+        return self.vocabulary.joined_to(tokens)
 
 
-def tokenize(posts: DataFrame, model: WordModel) -> DataFrame:
-    """Each post's classifier input as token ids, and what the length limit did to it."""
+def tokenize(
+    posts: DataFrame, model: WordModel, max_inline_bytes: int = MAX_INLINE_BYTES
+) -> DataFrame:
+    """Each post's classifier input as token ids, and what the length limit did to it.
+
+    A small vocabulary is looked up in place, without a shuffle. A large one is joined.
+    """
     split = derive(posts, tokens=words(full_text())).select(
         *POST_KEY, F.size("tokens").alias("n_tokens"), F.slice("tokens", 1, INPUT_TOKENS).alias("kept")
     )
-    occurrences = split.select(
-        *POST_KEY, "n_tokens", F.posexplode_outer("kept").alias("position", "token")
-    ).join(model.vocabulary, "token", "left")
-
-    is_token = F.col("token").isNotNull()
-    entry = F.struct("position", F.coalesce("token_id", F.lit(UNKNOWN_ID)).alias("id"))
-    ids = F.sort_array(F.collect_list(F.when(is_token, entry)))["id"]
-    encoded = occurrences.groupBy(*POST_KEY, "n_tokens").agg(
-        F.concat(F.array(F.lit(START_ID)), ids, F.array(F.lit(END_ID))).alias("input_ids"),
-        F.count_if(is_token & F.col("token_id").isNull()).cast("int").alias("n_unknown"),
+    with_ids = _ids_in_place if model.vocabulary.n_bytes <= max_inline_bytes else _ids_by_join
+    filled = F.transform("ids", lambda token_id: F.coalesce(token_id, F.lit(UNKNOWN_ID)))
+    return with_ids(split, model.vocabulary).select(
+        *POST_KEY,
+        F.concat(F.lit([START_ID]), filled, F.lit([END_ID])).alias("input_ids"),
+        "n_tokens",
+        F.size(F.filter("ids", F.isnull)).alias("n_unknown"),
+        (F.col("n_tokens") > INPUT_TOKENS).alias("truncated"),
     )
-    truncated = (F.col("n_tokens") > INPUT_TOKENS).alias("truncated")
-    return encoded.select(*POST_KEY, "input_ids", "n_tokens", "n_unknown", truncated)
 
 
 def score_in_pieces(posts: DataFrame, model: WordModel) -> DataFrame:
@@ -74,9 +84,9 @@ def score_in_pieces(posts: DataFrame, model: WordModel) -> DataFrame:
     # Tokens are separated by at least one character, so shorter texts need not be split at all.
     may_be_long = posts.where(F.octet_length(full_text()) > 2 * INPUT_TOKENS)
     long_posts = derive(may_be_long, tokens=words(full_text())).where(F.size("tokens") > INPUT_TOKENS)
+    occurrences = long_posts.select(*POST_KEY, F.posexplode("tokens").alias("position", "token"))
     pieces = (
-        long_posts.select(*POST_KEY, F.posexplode("tokens").alias("position", "token"))
-        .join(model.vocabulary, "token", "left")
+        model.vocabulary.joined_to(occurrences)
         .groupBy(*POST_KEY, F.floor(F.col("position") / INPUT_TOKENS).alias("piece"))
         .agg(_probability().alias("prob"), F.count("*").alias("n_tokens"))
     )
@@ -95,21 +105,41 @@ def score_in_pieces(posts: DataFrame, model: WordModel) -> DataFrame:
 
 def explain_fakes(posts: DataFrame, model: WordModel, n_tokens: int = 3) -> DataFrame:
     """For each post that the model calls fake, the tokens that raised its score most."""
+    fakes = model.exact_probabilities(posts, POST_KEY).where(F.col("prob") > FAKE_THRESHOLD)
     contributions = (
-        posts.select(*POST_KEY, F.explode_outer(model.tokens()).alias("token"))
-        .join(model.vocabulary, "token")
+        model.occurrences(posts.join(fakes, POST_KEY, "left_semi"), POST_KEY)
+        .where("weight > 0")
         .groupBy(*POST_KEY, "token", "weight")
         .agg(F.count("*").cast("int").alias("n_occurrences"))
         .withColumn("contribution", F.col("n_occurrences") * F.col("weight"))
-        .withColumn("log_odds", F.sum("contribution").over(Window.partitionBy(*POST_KEY)))
-    )
-    raising = contributions.where(
-        (sigmoid(F.col("log_odds")) > FAKE_THRESHOLD) & (F.col("contribution") > 0)
     )
-    strongest = top_k(raising, POST_KEY, [F.desc("contribution"), "token"], n_tokens)
+    strongest = top_k(contributions, POST_KEY, [F.desc("contribution"), "token"], n_tokens)
     return strongest.select(*POST_KEY, "place", "token", "n_occurrences", "contribution")
 
 
+def _ids_in_place(split: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    def bucket_of(token: Column) -> Column:
+        return F.pmod(F.hash(token), F.lit(_INLINE_BUCKETS))
+
+    buckets = [{} for _ in range(_INLINE_BUCKETS)]
+    entries = vocabulary.entries.select(bucket_of(F.col("token")), "token", "token_id")
+    for bucket, token, token_id in entries.collect():
+        buckets[bucket][token] = token_id
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, bigint>>")
+    ids = F.transform("kept", lambda token: F.try_element_at(F.get(table, bucket_of(token)), token))
+    return derive(split, ids=ids)
+
+
+def _ids_by_join(split: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    tokens = F.posexplode_outer("kept").alias("position", "token")
+    entry = F.when(F.isnotnull("token"), F.struct("position", "token_id"))
+    return (
+        vocabulary.joined_to(split.select(*POST_KEY, "n_tokens", tokens))
+        .groupBy(*POST_KEY, "n_tokens")
+        .agg(F.sort_array(F.collect_list(entry))["token_id"].alias("ids"))
+    )
+
+
 def _probability() -> Column:
     """Aggregate joined tokens into a probability. Unknown tokens add nothing."""
     return sigmoid(F.coalesce(F.sum("weight"), F.lit(0.0)))

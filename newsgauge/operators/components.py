@@ -60,19 +60,24 @@ def _contract(edges: DataFrame, step: int, chunk_edges: int) -> DataFrame:
         partial(_local_roots, chunk_edges=chunk_edges), "node string, root string"
     )
     parent = F.min_by("root", F.xxhash64("root", F.lit(step)))
-    level = local.groupBy("node").agg(parent.alias("parent"), F.collect_set("root").alias("roots"))
+    # A node occurs once per chunk, so there is nothing to combine before the shuffle.
+    level = (
+        local.repartition("node")
+        .groupBy("node")
+        .agg(parent.alias("parent"), F.collect_set("root").alias("roots"))
+    )
     return materialize(level, "components")
 
 
 def _local_roots(batches: Iterable[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
-    held, n_held = [], 0
+    held = []
     for batch in batches:
-        held.append(batch)
-        n_held += batch.num_rows
-        if n_held >= chunk_edges:
-            yield _roots_of(pa.Table.from_batches(held))
-            held, n_held = [], 0
-    if n_held:
+        edges = pa.Table.from_batches([*held, batch])
+        while edges.num_rows > chunk_edges:
+            yield _roots_of(edges.slice(0, chunk_edges))
+            edges = edges.slice(chunk_edges)
+        held = edges.to_batches()
+    if held:
         yield _roots_of(pa.Table.from_batches(held))
 
 

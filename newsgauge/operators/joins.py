@@ -10,6 +10,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MAX_HOT_KEYS = 4096
 HOT_KEY_ROWS = 10_000
@@ -17,9 +18,20 @@ TILE_ROWS = 1000
 MAX_BROADCAST_BYTES = 64 << 20
 
 
+def row_bytes(schema: T.StructType) -> Column:
+    """About how much memory a row of flat columns takes in a broadcast."""
+    sized = [f.name for f in schema if isinstance(f.dataType, T.StringType | T.BinaryType)]
+    lengths = [f"coalesce(octet_length({name}), 0)" for name in sized]
+    return F.expr(" + ".join([f"{8 * (len(schema) + 2)}L", *lengths]))
+
+
+def fits_broadcast(n_bytes: int) -> bool:
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Ask for a broadcast only if the measured size allows one."""
-    return F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(n_bytes) else rows
 
 
 def hot_keys(sizes: DataFrame, on: Sequence[str], size: Column, at_least: int) -> DataFrame:

@@ -30,8 +30,15 @@ def poll_heads(listings: DataFrame, limit: int = POSTS_PER_POLL) -> DataFrame:
     return top_k(listings.distinct(), ["subreddit", "poll_seq"], newest_first(), limit).drop("place")
 
 
-def first_sightings(listings: DataFrame) -> DataFrame:
-    """Each post as the first poll saw it."""
+def first_sightings(listings: DataFrame, limit: int | None = None) -> DataFrame:
+    """Each post as the first poll saw it; with ``limit``, the first that had it among its newest.
+
+    The heads are worked out on four narrow columns, so the posts' text is shuffled only once.
+    """
+    if limit is not None:
+        heads = poll_heads(listings.select("subreddit", "poll_seq", "id", "created_utc"), limit)
+        first_polls = heads.groupBy("id").agg(F.min("poll_seq").alias("poll_seq"))
+        listings = listings.join(first_polls, ["poll_seq", "id"], "left_semi")
     return earliest(listings, ["id"], ["poll_seq"])
 
 

@@ -13,7 +13,7 @@ from newsgauge.schemas import ARRIVAL, POST_KEY, STORED_POST
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add ``is_object`` and the nine message fields. No record is dropped and none can fail."""
-    decoded = derive(records, message=decode_message(F.col("value")))
+    decoded = derive(records, message=decode_message())
     return decoded.select(
         *records.columns, F.col("message").isNotNull().alias("is_object"), "message.*"
     )

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.operators.joins import HOT_KEY_ROWS, MAX_BROADCAST_BYTES, hot_keys
+from newsgauge.operators.joins import hot_keys
 from newsgauge.scratch import materialize
 
+EDGES_PER_LANE = 1_000_000
 _HOPS_PER_CUT = 5
-_BYTES_PER_NODE = 64
 
 
 @dataclass(frozen=True)
@@ -26,26 +26,19 @@ class Hop:
 
 
 def propagate(
-    edges: DataFrame,
-    values: DataFrame,
-    hops: Sequence[Hop],
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    lane_edges: int = HOT_KEY_ROWS,
+    edges: DataFrame, values: DataFrame, hops: Sequence[Hop], edges_per_lane: int = EDGES_PER_LANE
 ) -> list[DataFrame]:
     """The ``(node, value)`` rows after each hop, starting from ``values``.
 
-    ``edges`` is read once per hop and should be a stored table. Values are broadcast while their
-    measured size allows it. Beyond that they are joined by shuffle, with a hub's edges split into
-    lanes. Lineage is cut every few hops.
+    ``edges`` should be a stored table. The sum of one hop leaves the values partitioned by node,
+    ready for the next join, and the hops between two cuts of the lineage share one shuffle of the
+    edges. The edges of a hub are split into lanes, each of which gets a copy of its value.
     """
-    senders = {
-        source: _Senders(edges, source, max_broadcast_bytes, lane_edges)
-        for source in {hop.source for hop in hops}
-    }
+    senders = {source: _Senders(edges, source, edges_per_lane) for source in {h.source for h in hops}}
     history = []
     for number, hop in enumerate(hops, start=1):
         sent = senders[hop.source].send(values)
-        values = sent.groupBy(F.col(hop.target).alias("node")).agg(hop.combine.alias("value"))
+        values = sent.groupBy(hop.target).agg(hop.combine).toDF("node", "value")
         if (len(hops) - number) % _HOPS_PER_CUT == 1:
             values = materialize(values, "propagation")
         history.append(values)
@@ -55,25 +48,24 @@ def propagate(
 class _Senders:
     """The nodes at one end of the edges, and the way their values reach those edges."""
 
-    def __init__(self, edges: DataFrame, source: str, max_broadcast_bytes: int, lane_edges: int):
-        self.edges = edges
+    def __init__(self, edges: DataFrame, source: str, edges_per_lane: int):
         self.source = source
+        self.edges = edges
         self.hubs = None
-        degrees = edges.groupBy(source).agg(F.ceil(F.count("*") / lane_edges).alias("_lanes"))
-        n_bytes = degrees.agg(F.sum(F.octet_length(source) + _BYTES_PER_NODE)).first()[0]
-        if (n_bytes or 0) > max_broadcast_bytes:
-            hubs = hot_keys(degrees, [source], F.col("_lanes"), at_least=2)
+        lanes = edges.groupBy(source).agg(F.ceil(F.count("*") / edges_per_lane).alias("n_lanes"))
+        hubs = hot_keys(lanes, [source], F.col("n_lanes"), at_least=2)
+        if not hubs.isEmpty():
             self.hubs = F.broadcast(materialize(hubs, "hubs"))
+            lane = F.pmod(F.xxhash64(*edges.columns), "n_lanes")
+            self.edges = self._with_lane_count(edges).select(*edges.columns, lane.alias("lane"))
 
     def send(self, values: DataFrame) -> DataFrame:
-        values = values.withColumnRenamed("node", self.source)
+        values = values.toDF(self.source, "value")
         if self.hubs is None:
-            return self.edges.join(F.broadcast(values), self.source)
-        n_lanes = F.coalesce("_lanes", F.lit(1))
-        edges = self.edges.join(self.hubs, self.source, "left").select(
-            *self.edges.columns, F.pmod(F.xxhash64(*self.edges.columns), n_lanes).alias("_lane")
-        )
-        copies = values.join(self.hubs, self.source, "left").select(
-            self.source, "value", F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("_lane")
-        )
-        return edges.join(copies, [self.source, "_lane"])
+            return self.edges.join(values.hint("merge"), self.source)
+        lanes = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+        copies = self._with_lane_count(values).withColumn("lane", lanes)
+        return self.edges.join(copies.hint("merge"), [self.source, "lane"])
+
+    def _with_lane_count(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.hubs, self.source, "left").fillna({"n_lanes": 1})

@@ -23,15 +23,6 @@ def having(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows
 
 
-def spread_out(rows: DataFrame) -> DataFrame:
-    """Give every core a share of freshly read ``rows`` before costly work on each of them.
-
-    Only an input with fewer splits than cores is shuffled, so a large one never is.
-    """
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores) if rows.rdd.getNumPartitions() < n_cores else rows
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it vanish."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]

@@ -59,7 +59,7 @@ class CassandraPostTable:
         with cached(changes.select(*known)) as rows:
             counts = rows_per_day(rows)
             if counts:
-                rows.writeTo(self.identifier).append()
+                self._append(rows)
         return Written(sum(counts.values()), sorted(counts))
 
     def update(self, changes: DataFrame) -> Written:
@@ -67,3 +67,6 @@ class CassandraPostTable:
         with cached(changes) as changes:
             stored = self.read(rows_per_day(changes))
             return self.upsert(changes.join(stored, POST_KEY, "left_semi"))
+
+    def _append(self, rows: DataFrame) -> None:
+        rows.writeTo(self.identifier).append()

@@ -9,10 +9,11 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsgauge.operators.joins import broadcast_if_small, fits_broadcast, row_bytes
 from newsgauge.operators.rows import no_rows
 from newsgauge.schemas import POST_KEY, STORED_POST
 from newsgauge.scratch import cached
@@ -52,6 +53,11 @@ def rows_per_day(rows: DataFrame, day: str = "post_date") -> dict[str | None, in
     return dict(rows.groupBy(day).count().select(F.col(day).cast("string"), "count").collect())
 
 
+def distinct_days(day: Column | str) -> Column:
+    """Aggregate dates into the list of their folder names. The calendar bounds the result."""
+    return F.collect_set(day).cast("array<string>")
+
+
 class DayTable:
     """A table that is unique on ``key``. The key's first column is the date that names a folder."""
 
@@ -92,7 +98,7 @@ class DayTable:
             self.write_days(rows)
             return
         filled = Observation()
-        names = F.collect_set(self.day).cast("array<string>").alias("days")
+        names = distinct_days(self.day).alias("days")
         self._save(self._laid_out(rows).observe(filled, names), "overwrite")
         for day in at_risk - set(filled.get["days"]):
             empty = no_rows(self.spark, self.schema).drop(self.day)
@@ -107,40 +113,58 @@ class DayTable:
         return self._merge(changes, add_new=False)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. No file is rewritten; repeats are harmless."""
-        with cached(rows.select(*self.schema.names).distinct()) as unique:
-            days = rows_per_day(unique, self.day)
-            if days:
-                fresh = unique.join(self.read(days), self.key, "left_anti")
-                self._save(self._laid_out(fresh), "append")
+        """Append the rows whose key is not stored yet; rows with one key must be copies.
+
+        No file is rewritten and a repeated call adds nothing. ``rows`` is read twice.
+        """
+        fresh = rows.select(*self.schema.names).distinct()
+        if self.days():
+            fresh = fresh.join(self.read(rows_per_day(rows, self.day)), self._join_key, "left_anti")
+        self._save(self._laid_out(fresh), "append")
 
     def _merge(self, changes: DataFrame, add_new: bool) -> Written:
         """Apply ``changes``, which hold each key once. Without any, nothing is written."""
         known = [name for name in changes.columns if name in (*self.schema.names, DELETED)]
         with cached(changes.select(*known)) as changes:
-            counts = rows_per_day(changes, self.day)
-            if counts:
-                merged = self._merged(self.read(counts), changes, add_new)
-                if DELETED in known:
-                    self.replace_days(merged.where(~F.col(DELETED).eqNullSafe(True)), counts)
-                else:
-                    self.write_days(merged)
-        return Written(sum(counts.values()), sorted(counts))
-
-    def _merged(self, stored: DataFrame, changes: DataFrame, add_new: bool) -> DataFrame:
+            n_rows, n_bytes, days = changes.agg(
+                F.count("*"), F.sum(row_bytes(changes.schema)), distinct_days(self.day)
+            ).first()
+            if n_rows == 0:
+                return Written(0, [])
+            merged = self._merged(self.read(days), changes, add_new, n_bytes)
+            if DELETED in known:
+                self.replace_days(merged.where(~F.col(DELETED).eqNullSafe(True)), days)
+            elif add_new or not fits_broadcast(n_bytes):
+                self.write_days(merged)
+            else:
+                # The changes came to the rows, which go from file to file without any shuffle.
+                self._save(merged.to(self.schema).sortWithinPartitions(*self.key), "overwrite")
+        return Written(n_rows, sorted(days))
+
+    def _merged(
+        self, stored: DataFrame, changes: DataFrame, add_new: bool, n_bytes: int
+    ) -> DataFrame:
         if add_new and set(self.schema.names) <= set(changes.columns):
-            others = stored.join(changes, self.key, "left_anti")
+            others = stored.join(broadcast_if_small(changes, n_bytes), self._join_key, "left_anti")
             return others.unionByName(changes, allowMissingColumns=True)
+
         given = [name for name in changes.columns if name not in self.key]
-        packed = changes.select(*self.key, F.struct(*given).alias("change"))
-        change = F.col("change")
-        return (
+        packed = broadcast_if_small(changes.select(*self.key, F.struct(*given).alias("new")), n_bytes)
+        updated = (
             stored.withColumn(DELETED, F.lit(False))
-            .join(packed, self.key, "full" if add_new else "left")
-            .withColumns(
-                {n: F.when(change.isNotNull(), change[n]).otherwise(F.col(n)) for n in given}
-            )
+            .join(packed, self._join_key, "left")
+            .withColumns({name: F.expr(f"if(new IS NULL, {name}, new.{name})") for name in given})
+            .drop("new")
         )
+        if not add_new:
+            return updated
+        added = changes.join(stored, self._join_key, "left_anti")
+        return updated.unionByName(added, allowMissingColumns=True)
+
+    @property
+    def _join_key(self) -> list[str]:
+        """The key with the day last: sorting is fastest when the first column tells rows apart."""
+        return [*self.key[1:], self.day]
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Few, key-ordered files per day. Rebalancing splits a busy day over many tasks."""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from newsgauge.schemas import RECORD
 from newsgauge.sources import files
 
+KAFKA_FORMAT = "kafka"
+
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
@@ -43,16 +45,14 @@ class KafkaTopic:
 
     def publish(self, values: DataFrame, delivery: str) -> None:
         """Send unkeyed messages at least once: a ``delivery`` that is repeated is sent again."""
-        values.write.format("kafka").options(**self._connection(), topic=self.name).mode(
-            "append"
-        ).save()
+        values.write.save(format=KAFKA_FORMAT, mode="append", topic=self.name, **self._connection())
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _records(self, reader) -> DataFrame:
-        reader = reader.format("kafka").options(subscribe=self.name, startingOffsets="earliest")
-        return reader.options(**self._connection()).load().select(
+        options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
+        return reader.load(format=KAFKA_FORMAT, **options).select(
             F.col("partition").cast("long").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),
             F.col("timestamp").alias("msg_time"),

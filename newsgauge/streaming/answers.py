@@ -1,13 +1,13 @@
 """Match the message stream with an outside classifier's result stream."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.clock import HOUR, micros_between, period_number, utc_date
 from newsgauge.operators.messages import valid_messages
 from newsgauge.schemas import DATE, LONG, POSITION, STRING, TIMESTAMP, schema
 from newsgauge.scratch import cached
-from newsgauge.sources.tables import DayTable
+from newsgauge.sources.tables import DayTable, distinct_days
 from newsgauge.streaming.job import StreamJob
 
 # A message is identified by partition and offset, an output by 0 and its id.
@@ -43,7 +43,9 @@ class AnswerMatcher(StreamJob):
             self.events.insert_new(batch)
             hour_before = F.timestamp_seconds(F.unix_seconds("time") - HOUR)
             affected = batch.select(F.explode(F.array("day", utc_date(hour_before))).alias("day"))
-            days, next_days = affected.agg(_names(F.col("day")), _names(F.date_add("day", 1))).first()
+            days, next_days = affected.agg(
+                distinct_days("day"), distinct_days(F.date_add("day", 1))
+            ).first()
         if days:
             messages = self.events.read(days).where("kind = 'message'")
             outputs = self.events.read(days + next_days).where("kind = 'output'")
@@ -53,10 +55,6 @@ class AnswerMatcher(StreamJob):
         return self.answers.read().drop("day")
 
 
-def _names(day: Column) -> Column:
-    return F.collect_set(day).cast("array<string>")
-
-
 def _match(messages: DataFrame, outputs: DataFrame) -> DataFrame:
     """Join on the post and the clock hour, so that an id that is sent constantly is spread out."""
     hour = period_number("time", HOUR)

@@ -44,9 +44,8 @@ class Collector(StreamJob):
         return listings.watched(stream, self.subreddits)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.posts_per_poll is not None:
-            batch = listings.poll_heads(batch, self.posts_per_poll)
-        with cached(listings.as_messages(listings.first_sightings(batch))) as offered:
+        firsts = listings.first_sightings(batch, self.posts_per_poll)
+        with cached(listings.as_messages(firsts)) as offered:
             n_offered, lowest, highest = offered.agg(F.count("*"), F.min("id"), F.max("id")).first()
             if n_offered == 0:
                 return
