@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from newsgauge import scratch, stages
-from newsgauge.jobs import publishing
 from newsgauge.plans import (
     collecting,
     ingesting,
@@ -38,77 +37,82 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
-    if arguments.command == "list":
-        for name, query in find_queries().items():
-            print(f"{name:36} {_summary(query)}")
-        return
+    arguments = vars(_parser().parse_args(argv))
+    command = arguments.pop("command")
+    if command is list_queries:
+        return list_queries()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("newsgauge").setLevel(logging.INFO)
-    spark = build_session(f"newsgauge {arguments.command}")
-    if arguments.command == "query":
-        _run_query(spark, arguments)
-    else:
-        _run_stage(spark, Settings.from_file(arguments.settings), arguments)
-
-
-def _run_stage(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
-    match arguments.command:
-        case "collect":
-            stages.collect(spark, settings, arguments.follow)
-        case "ingest":
-            stage = stages.ingest_and_score if arguments.score else stages.ingest
-            stage(spark, settings, arguments.follow)
-        case "score":
-            stages.score(spark, settings, arguments.follow, arguments.today)
-        case "daily":
-            stages.run_daily(spark, settings)
-        case "publish":
-            table = publishing.report_table(spark, arguments.output)
-            publishing.publish_reports(settings.open_posts(spark).read(), table, arguments.day)
-
-
-def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    keep_work = arguments.pop("keep_work")
+    spark = build_session(f"newsgauge {command.__name__}")
     try:
-        result = find_queries()[arguments.name](spark, arguments.data_dir)
-        if arguments.output:
-            result.write.parquet(arguments.output)
-        else:
-            result.show(truncate=60)
+        command(spark, **arguments)
     finally:
-        if arguments.keep_work:
-            print(f"The tables and models of this run are in {scratch.own_folder(spark)}")
+        if keep_work:
+            print("Working tables:", *scratch.own_folders())
         else:
             scratch.release(spark)
 
 
+def list_queries() -> None:
+    """List the ready-made queries."""
+    for name, query in find_queries().items():
+        print(f"{name:36} {_summary(query)}")
+
+
+def run_query(spark: SparkSession, query: str, data_dir: str, output: str | None) -> None:
+    """Run a ready-made query on a data folder."""
+    result = find_queries()[query](spark, data_dir)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
+
+
+_COMMANDS = {
+    "daily": stages.run_daily,
+    "collect": stages.collect,
+    "ingest": stages.ingest,
+    "classify": stages.classify,
+    "score": stages.score,
+    "monitor": stages.monitor,
+    "publish": stages.publish,
+    "load-archive": stages.load_archive,
+    "apply-outputs": stages.apply_outputs,
+    "replay": stages.replay,
+    "backfill": stages.backfill,
+    "refresh": stages.refresh,
+    "repair": stages.repair,
+    "export": stages.export,
+    "list": list_queries,
+    "query": run_query,
+}
+
+# How each parameter of those functions is written on the command line.
+_ARGUMENTS = {
+    "settings": ("settings", {"type": Settings.from_file, "help": "a TOML file of settings"}),
+    "follow": ("--follow", {"action": "store_true", "help": "keep running as a service"}),
+    "today": ("--today", {"action": "store_true", "help": "read only the current UTC day"}),
+    "name": ("name", {"choices": stages.TOPIC_MONITORS}),
+    "source": ("source", {"help": "the Parquet file or folder to read"}),
+    "target": ("target", {"help": "the folder of the table to write"}),
+    "days": ("--days", {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}),
+    "query": ("query", {"choices": find_queries(), "metavar": "query", "help": "see `list`"}),
+    "data_dir": ("data_dir", {"help": "a folder of input tables"}),
+    "output": ("--output", {"help": "a new folder for the result; without it, rows are shown"}),
+    "spark": ("--keep-work", {"action": "store_true", "help": "keep the run's working tables"}),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="newsgauge")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def stage(name: str, function: Callable, is_service: bool = True) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=_summary(function))
-        command.add_argument("settings", help="a TOML file of settings")
-        if is_service:
-            command.add_argument("--follow", action="store_true", help="keep running as a service")
-        return command
-
-    stage("collect", stages.collect)
-    ingest = stage("ingest", stages.ingest)
-    ingest.add_argument("--score", action="store_true", help="score the posts on their way in")
-    score = stage("score", stages.score)
-    score.add_argument("--today", action="store_true", help="read only the current UTC day")
-    stage("daily", stages.run_daily, is_service=False)
-    publish = stage("publish", publishing.publish_reports, is_service=False)
-    publish.add_argument("output", help="the folder of the report table")
-    publish.add_argument("--day", action="append", type=date.fromisoformat, help="may be repeated")
-
-    commands.add_parser("list", help="List the ready-made queries.")
-    query = commands.add_parser("query", help="Run a ready-made query on a data folder.")
-    query.add_argument("name", choices=find_queries(), metavar="name")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="a new folder for the result; without it, rows are shown")
-    query.add_argument("--keep-work", action="store_true", help="keep the run's tables and models")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, function in _COMMANDS.items():
+        command = commands.add_parser(name, help=_summary(function), description=_summary(function))
+        command.set_defaults(command=function)
+        for parameter in inspect.signature(function).parameters:
+            flag, options = _ARGUMENTS[parameter]
+            command.add_argument(flag, **options)
     return parser
 
 

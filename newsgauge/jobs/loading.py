@@ -60,31 +60,35 @@ def load_archive(table: PostStore, archive: DataFrame, quarantine: Quarantine) -
     return written.n_rows
 
 
-def replay_topic(table: PostStore, records: DataFrame, quarantine: Quarantine) -> DataFrame:
-    """Merge a whole topic into the table. A post keeps its score unless its wording changed.
+def keeping_scores(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give ``incoming`` posts their stored score where title and text are unchanged.
 
-    Returns each replayed key with its ``outcome``: inserted, kept or reset.
+    ``outcome`` tells which are new (inserted), keep their score (kept) or lose it (reset).
     """
+    wording = F.struct("title", "text")
+    known = stored.select(*POST_KEY, *SCORE_COLUMNS, wording.alias("stored_wording"))
+    outcome = (
+        F.when(F.isnull("stored_wording"), "inserted")
+        .when(F.col("stored_wording") == wording, "kept")
+        .otherwise("reset")
+    )
+    return (
+        incoming.drop(*SCORE_COLUMNS)
+        .join(known, POST_KEY, "left")
+        .withColumn("outcome", outcome)
+        .withColumns(pending_where(F.col("outcome") != "kept"))
+        .drop("stored_wording")
+    )
+
+
+def replay_topic(table: PostStore, records: DataFrame, quarantine: Quarantine) -> DataFrame:
+    """Merge a whole topic into the table, ``keeping_scores``; return each key's ``outcome``."""
     table.create()
     with cached(messages.check_records(records)) as checked:
+        stored = table.read(rows_per_day(checked))
         quarantine.add(messages.rejected(checked))
-        stored = table.read(rows_per_day(checked)).select(
-            *POST_KEY, *SCORE_COLUMNS, F.struct("title", "text").alias("stored_wording")
-        )
-        outcome = (
-            F.when(F.isnull("stored_wording"), "inserted")
-            .when(F.col("stored_wording") == F.struct("title", "text"), "kept")
-            .otherwise("reset")
-        )
-        replayed = materialize(
-            messages.newest_posts(messages.accepted(checked))
-            .drop(*SCORE_COLUMNS)
-            .join(stored, POST_KEY, "left")
-            .withColumn("outcome", outcome)
-            .withColumns(pending_where(F.col("outcome") != "kept"))
-            .drop("stored_wording"),
-            "replayed",
-        )
+        incoming = messages.newest_posts(messages.accepted(checked))
+        replayed = materialize(keeping_scores(incoming, stored), "replayed")
     log.info("Replayed %d posts", table.upsert(replayed).n_rows)
     return replayed.select(*POST_KEY, "outcome")
 

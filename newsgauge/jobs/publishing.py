@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.analytics.reliability import daily_by_dimension
-from newsgauge.functions.clock import utc_date
+from newsgauge.functions.clock import midnight, utc_date
 from newsgauge.schemas import DATE, DOUBLE, LONG, STRING, schema
-from newsgauge.sources.tables import Days, DayTable
+from newsgauge.sources.tables import Days, DayTable, is_one_of
 
 REPORT = schema(
     report_date=DATE,
@@ -30,7 +30,9 @@ def publish_reports(posts: DataFrame, reports: DayTable, days: Days | None = Non
     reports.create()
     if days is None:
         reports.write_days(daily_by_dimension(posts))
-        return
-    days = [str(day) for day in days]
-    chosen = posts.where(utc_date("post_time").isin([F.lit(day).cast("date") for day in days]))
-    reports.replace_days(daily_by_dimension(chosen), days)
+    elif days := sorted(map(str, days)):
+        # Reports go by post_time, not by the folder. A plain range on it lets the scan skip files.
+        first, last = F.lit(days[0]).cast("date"), F.lit(days[-1]).cast("date")
+        in_range = F.col("post_time").between(midnight(first), midnight(F.date_add(last, 1)))
+        chosen = posts.where(in_range & is_one_of(utc_date("post_time"), days))
+        reports.replace_days(daily_by_dimension(chosen), days)

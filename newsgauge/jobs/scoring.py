@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsgauge.functions import scores
 from newsgauge.functions.clock import parse_utc
 from newsgauge.models.scorer import Scorer, classify
-from newsgauge.operators.ranking import latest
+from newsgauge.operators.ranking import latest, top_k
 from newsgauge.schemas import POST_KEY, SCORE_COLUMNS
 from newsgauge.scratch import materialize
 from newsgauge.sources.quarantine import Quarantine
@@ -38,41 +38,58 @@ def with_scores(posts: DataFrame, new_scores: DataFrame) -> DataFrame:
     return joined.withColumns(scores.pending_where(scores.is_pending())).select(*posts.columns)
 
 
+def next_to_score(
+    posts: DataFrame, scan_limit: int | None = None, batch_limit: int | None = None
+) -> DataFrame:
+    """The pending posts; by default all of them.
+
+    To ration an expensive model, ``batch_limit`` takes only each day's oldest pending posts.
+    ``scan_limit`` looks no further than each day's oldest rows, so later posts are never reached.
+    """
+    if scan_limit is not None:
+        posts = oldest_per_day(posts, scan_limit).drop("place")
+    pending = posts.where(scores.is_pending())
+    return pending if batch_limit is None else oldest_per_day(pending, batch_limit).drop("place")
+
+
+def oldest_per_day(posts: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` posts of every day in the table's own order, with their ``place``."""
+    return top_k(posts, ["post_date"], ["post_time", "post_id"], k)
+
+
 def score_pending(
     table: PostStore,
     scorer: Scorer,
     run_time: datetime | None = None,
+    *,
     days: Days | None = None,
     threshold: float = scores.FAKE_THRESHOLD,
+    scan_limit: int | None = None,
+    batch_limit: int | None = None,
     posts_per_commit: int = POSTS_PER_COMMIT,
 ) -> int:
     """Score the pending posts of ``days``, by default all, and return how many were written.
 
     A long backlog is committed a few whole days at a time, so a run that is stopped keeps what it
-    has finished. Days without pending posts are not rewritten.
+    has finished. Days without pending posts are not rewritten. For the limits see ``next_to_score``.
     """
     run_time = _instant(run_time)
     backlog = rows_per_day(table.read(days).where(scores.is_pending()))
     n_written = 0
     for chunk in _chunks_of_days(backlog, posts_per_commit):
-        pending = table.read(chunk).where(scores.is_pending())
+        pending = next_to_score(table.read(chunk), scan_limit, batch_limit)
         n_written += table.update(stamped_scores(pending, scorer, run_time, threshold)).n_rows
     log.info("Scored %d of %d pending posts", n_written, sum(backlog.values()))
     return n_written
 
 
-def score_today(
-    table: PostStore,
-    scorer: Scorer,
-    run_time: datetime | None = None,
-    threshold: float = scores.FAKE_THRESHOLD,
-) -> int:
-    """Score the pending posts of the run time's UTC date; no other day is read.
+def score_today(table: PostStore, scorer: Scorer, run_time: datetime | None = None, **options) -> int:
+    """``score_pending`` for the run time's UTC date; no other day is read.
 
     The clock is read once, so a pass that ends after midnight still writes to the right day.
     """
     run_time = _instant(run_time)
-    return score_pending(table, scorer, run_time, [run_time.date()], threshold)
+    return score_pending(table, scorer, run_time, days=[run_time.date()], **options)
 
 
 def rescore(

@@ -40,17 +40,26 @@ def hot_keys(sizes: DataFrame, on: Sequence[str], size: Column, at_least: int) -
 
 
 def attach(
-    rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str, hot_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    summary: DataFrame,
+    on: Sequence[str],
+    size: str | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Left join distinct ``rows`` with a ``summary`` that has one row per key.
 
-    The summary's ``size`` column says how many rows a key has. Rows of hot keys get their values
-    from a broadcast. They, and rows without a key, then pass through the shuffle join in lanes
-    of their own instead of piling up in one task.
+    Rows of hot keys get their values from a broadcast. They, and rows without a key, then pass
+    through the shuffle join in lanes of their own instead of piling up in one task. If the summary
+    knows how many rows a key has, naming that column as ``size`` saves counting them again.
     """
     on = list(on)
     names = [name for name in summary.columns if name not in on]
-    hot = hot_keys(summary, on, F.col(size), hot_rows).select(*on, F.struct(*names).alias("_hot"))
+    if size:
+        hot = hot_keys(summary, on, F.col(size), hot_rows)
+    else:
+        keys = hot_keys(rows.groupBy(*on).count(), on, F.col("count"), hot_rows).select(*on)
+        hot = keys.join(summary.join(F.broadcast(keys), on, "left_semi"), on, "left")
+    hot = hot.select(*on, F.struct(*names).alias("_hot"))
     every = summary.select(*on, F.xxhash64(*on).alias("_lane"), F.struct(*names).alias("_cold"))
 
     is_settled = reduce(or_, [F.col(name).isNull() for name in on], F.col("_hot").isNotNull())

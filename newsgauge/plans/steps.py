@@ -16,7 +16,6 @@ from newsgauge.functions.text import full_text, input_tokens
 from newsgauge.jobs import scoring
 from newsgauge.models.scorer import classify
 from newsgauge.operators import listings, messages
-from newsgauge.operators.ranking import top_k
 from newsgauge.operators.rows import derive
 from newsgauge.plans.common import copy_of_posts, new_post_table, word_model
 from newsgauge.plans.scoring import END_OF_DAY, WEEK_LATER
@@ -25,6 +24,7 @@ from newsgauge.scratch import new_folder
 from newsgauge.sources.inputs import input_path, read_input, stream_input
 from newsgauge.sources.topics import FolderTopic
 from newsgauge.streaming.archive import archive_stream
+from newsgauge.streaming.distinct import DistinctRows
 from newsgauge.streaming.ingest import Ingest
 
 
@@ -45,8 +45,10 @@ def newest_per_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed post id once, across all polls and subreddits of the stream."""
-    ids = stream_input(spark, data_dir, "listings").select("id").dropDuplicates()
-    return archive_stream(ids, new_folder(spark, "ids"))
+    ids = stream_input(spark, data_dir, "listings").select("id")
+    job = DistinctRows(spark, new_folder(spark, "ids"), ids.schema)
+    job.run(ids)
+    return job.result()
 
 
 def author_string(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,4 +239,4 @@ def empty_batch_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _oldest_per_day(posts: DataFrame, k: int) -> DataFrame:
-    return top_k(posts.select(*POST_KEY, "prob_fake"), ["post_date"], ["post_time", "post_id"], k)
+    return scoring.oldest_per_day(posts.select(*POST_KEY, "prob_fake"), k)

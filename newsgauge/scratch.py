@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsgauge.sources.files import hadoop_path
 
-_OWN_FOLDER = f"newsgauge-{uuid.uuid4().hex}"
+_OWN_NAME = f"newsgauge-{uuid.uuid4().hex}"
+_own_folders: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,13 +30,16 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def own_folder(spark: SparkSession) -> str:
-    return f"{shared_root(spark)}/{_OWN_FOLDER}"
-
-
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this process's part of the shared folder."""
-    return f"{own_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    own_folder = f"{shared_root(spark)}/{_OWN_NAME}"
+    _own_folders.add(own_folder)
+    return f"{own_folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def own_folders() -> list[str]:
+    """The subfolders that this process has made and not yet released."""
+    return sorted(_own_folders)
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -47,9 +51,10 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 
 
 def release(spark: SparkSession) -> None:
-    """Remove the subfolder that this process made. Results that still read from it are void."""
-    file_system, location = hadoop_path(spark, own_folder(spark))
-    file_system.delete(location, True)
+    """Remove the subfolders that this process made. Results that still read from them are void."""
+    while _own_folders:
+        file_system, location = hadoop_path(spark, _own_folders.pop())
+        file_system.delete(location, True)
 
 
 @contextmanager

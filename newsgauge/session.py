@@ -6,6 +6,15 @@ from pyspark.sql import SparkSession
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# These take effect only when the session is created here.
+STARTUP_CONFIG = {
+    "spark.ui.enabled": "false",
+    # A micro-batch runs more generated classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column operation doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, these timestamps carry statistics that filters can use.
@@ -22,7 +31,7 @@ def build_session(
     name: str = "newsgauge", master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. ``SQL_DEFAULTS`` apply only where nobody has chosen otherwise."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_CONFIG)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(config or {})).getOrCreate()

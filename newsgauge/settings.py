@@ -19,7 +19,6 @@ from newsgauge.sources.files import stream_files
 from newsgauge.sources.inputs import input_path
 from newsgauge.sources.tables import PostStore, post_table
 from newsgauge.sources.topics import FolderTopic, KafkaTopic
-from newsgauge.streaming.ingest import SERVICE_INTERVAL_SECONDS
 
 
 @dataclass(frozen=True)
@@ -33,6 +32,7 @@ class Settings:
         state: A shared folder for checkpoints, seen ids, counts and quarantines.
         model: The classifier's location; see ``load_model``.
         posts_per_poll: How many of a poll's newest posts to take; 0 takes all.
+        keep_scores: Whether a post that is sent again in the same wording keeps its score.
     """
 
     listings: str
@@ -44,9 +44,10 @@ class Settings:
     listings_format: str = "parquet"
     subreddits: Sequence[str] = WATCHED_SUBREDDITS
     posts_per_poll: int = POSTS_PER_POLL
+    keep_scores: bool = False
     fake_threshold: float = FAKE_THRESHOLD
     fake_class: int = FAKE_CLASS
-    interval_seconds: int = SERVICE_INTERVAL_SECONDS
+    interval_seconds: int = 20
     retry_delay_seconds: float = 120
     records_per_batch: int | None = None
     files_per_batch: int | None = None
@@ -57,6 +58,9 @@ class Settings:
         with open(path, "rb") as file:
             return cls(**tomllib.load(file))
 
+    def read_listings(self, spark: SparkSession) -> DataFrame:
+        return spark.read.load(self.listings, self.listings_format, LISTING, recursiveFileLookup=True)
+
     def stream_listings(self, spark: SparkSession) -> DataFrame:
         return stream_files(spark, self.listings, LISTING, self.listings_format, self.files_per_batch)
 

@@ -4,40 +4,69 @@ A batch that runs again overwrites its own folder, so a restart doubles nothing.
 beside the stream's checkpoint: the two share their batch numbers.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsgauge.operators.rows import no_rows
 from newsgauge.schemas import LONG, schema
-from newsgauge.sources.files import partition_values
+from newsgauge.sources import files
+
+BATCHES_PER_BUNDLE = 32
 
 
 class BatchLog:
+    """Entries with the schema ``entry``, each stored with its ``batch_id``."""
+
     def __init__(self, spark: SparkSession, path: str, entry: StructType):
         self.spark = spark
         self.path = path
-        self.entry = entry
+        self.schema = schema(entry, batch_id=LONG)
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        entries = rows.select(*self.entry.names)
-        entries.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-
-    def batches(self, before: int | None = None) -> list[int]:
-        """The logged batch numbers in order; with ``before``, only the earlier ones."""
-        logged = sorted(map(int, partition_values(self.spark, self.path, "batch_id")))
-        return [number for number in logged if before is None or number < before]
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The entries of all or of the given batches, each with its ``batch_id``."""
-        numbered = schema(self.entry, batch_id=LONG)
-        batches = self.batches() if batches is None else batches
-        if not batches:
-            return no_rows(self.spark, numbered)
-        reader = self.spark.read.schema(numbered).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/batch_id={number}" for number in batches])
+        entries = rows.withColumn("batch_id", F.lit(batch_id)).to(self.schema)
+        entries.write.mode("overwrite").parquet(self._batch_folder(batch_id))
+
+    def read(self) -> DataFrame:
+        return self._read(self._existing(f"{self.path}/batches"))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self._read(self._existing(self._batch_folder(batch_id)))
 
     def read_before(self, batch_id: int) -> DataFrame:
-        """The log as batch ``batch_id`` found it, whatever a failed attempt left behind."""
-        return self.read(self.batches(before=batch_id))
+        """The log as batch ``batch_id`` found it, whatever a failed attempt left behind.
+
+        A service would soon have thousands of small folders to open here. Finished batches are
+        therefore read from bundles of 32, of 32 times 32 and so on, made when first needed.
+        """
+        folders, end, size = [], batch_id, 1
+        while end > 0:
+            if end % (size * BATCHES_PER_BUNDLE) == 0:
+                size *= BATCHES_PER_BUNDLE
+            else:
+                end -= size
+                folders += self._bundle(end, size)
+        return self._read(folders)
+
+    def _bundle(self, first: int, size: int) -> list[str]:
+        """The folder, if any, that holds the ``size`` batches from ``first`` on."""
+        if size == 1:
+            return self._existing(self._batch_folder(first))
+        folder = f"{self.path}/bundles/{first}-{first + size - 1}"
+        if not files.is_complete(self.spark, folder):
+            step = size // BATCHES_PER_BUNDLE
+            parts = [part for n in range(first, first + size, step) for part in self._bundle(n, step)]
+            leading = self.schema.names[0]
+            self._read(parts).orderBy(leading).write.mode("overwrite").parquet(folder)
+        return [folder]
+
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self.path}/batches/{batch_id}"
+
+    def _existing(self, folder: str) -> list[str]:
+        return [folder] if files.exists(self.spark, folder) else []
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)

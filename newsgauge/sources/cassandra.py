@@ -5,11 +5,10 @@ The connector must be on the class path. It takes the host and the credentials f
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsgauge.schemas import POST_KEY, STORED_POST
 from newsgauge.scratch import cached
-from newsgauge.sources.tables import DELETED, Days, Written, rows_per_day
+from newsgauge.sources.tables import DELETED, Days, Written, is_one_of, rows_per_day
 
 CATALOG_CLASS = "com.datastax.spark.connector.datasource.CassandraCatalog"
 
@@ -48,9 +47,7 @@ class CassandraPostTable:
 
     def read(self, days: Days | None = None) -> DataFrame:
         rows = self.spark.table(self.identifier).select(*STORED_POST.names)
-        if days is None:
-            return rows
-        return rows.where(F.col("post_date").isin([F.lit(str(day)).cast("date") for day in days]))
+        return rows if days is None else rows.where(is_one_of("post_date", days))
 
     def upsert(self, changes: DataFrame) -> Written:
         if DELETED in changes.columns:

@@ -31,6 +31,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files and bytes there are under ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` ran to its end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values for which ``path`` has a ``column=value`` folder."""
     prefix = f"{column}="

@@ -1,8 +1,9 @@
 """Keyed Parquet tables with one folder per day.
 
-A change rewrites only the days it touches, through Spark's dynamic partition overwrite. The old
-files stay in place until the job commits, so a lost executor costs a retry and nothing else.
-Plain Parquet has no transactions: give each table one writer at a time.
+A change rewrites only the days it touches, through Spark's dynamic partition overwrite, and a large
+day that merely gains rows is appended to. The old files stay in place until the job commits, so a
+lost executor costs a retry and nothing else. Plain Parquet has no transactions: give each table one
+writer at a time.
 """
 
 from collections.abc import Iterable, Sequence
@@ -22,6 +23,9 @@ from newsgauge.sources import files
 # A change that has true in a column of this name removes the row with its key.
 DELETED = "is_deleted"
 
+# A day is worth appending to while it has this many bytes for every file that it holds.
+MIN_BYTES_PER_FILE = 8 << 20
+
 Days = Iterable[date | str]
 
 
@@ -58,6 +62,12 @@ def distinct_days(day: Column | str) -> Column:
     return F.collect_set(day).cast("array<string>")
 
 
+def is_one_of(day: Column | str, days: Days) -> Column:
+    """A filter on a date that reaches the scan and prunes partitions."""
+    day = F.col(day) if isinstance(day, str) else day
+    return day.isin([F.expr(f"DATE '{name}'") for name in days if name is not None])
+
+
 class DayTable:
     """A table that is unique on ``key``. The key's first column is the date that names a folder."""
 
@@ -131,16 +141,40 @@ class DayTable:
             ).first()
             if n_rows == 0:
                 return Written(0, [])
-            merged = self._merged(self.read(days), changes, add_new, n_bytes)
-            if DELETED in known:
-                self.replace_days(merged.where(~F.col(DELETED).eqNullSafe(True)), days)
-            elif add_new or not fits_broadcast(n_bytes):
-                self.write_days(merged)
-            else:
-                # The changes came to the rows, which go from file to file without any shuffle.
-                self._save(merged.to(self.schema).sortWithinPartitions(*self.key), "overwrite")
+            growing = self._days_that_only_grow(changes, days, n_bytes) if add_new else []
+            if growing:
+                added = _surviving(changes).where(is_one_of(self.day, growing))
+                self._save(self._laid_out(added), "append")
+            if changed := sorted(set(days) - set(growing)):
+                self._rewrite(changed, changes.where(is_one_of(self.day, changed)), add_new, n_bytes)
         return Written(n_rows, sorted(days))
 
+    def _days_that_only_grow(self, changes: DataFrame, days: Days, n_bytes: int) -> list[str]:
+        """The large days that hold none of the changed keys.
+
+        A small or fragmented day is rewritten in any case, which also merges its files.
+        """
+        large = {day for day in set(days) & set(self.days()) if self._has_large_files(day)}
+        if not large:
+            return []
+        keys = broadcast_if_small(changes, n_bytes)
+        replaced = self.read(large).join(keys, self._join_key, "left_semi")
+        return sorted(large - set(rows_per_day(replaced, self.day)))
+
+    def _has_large_files(self, day: str) -> bool:
+        n_files, n_bytes = files.folder_size(self.spark, self._folder(day))
+        return n_bytes >= n_files * MIN_BYTES_PER_FILE
+
+    def _rewrite(self, days: Days, changes: DataFrame, add_new: bool, n_bytes: int) -> None:
+        merged = self._merged(self.read(days), changes, add_new, n_bytes)
+        if DELETED in changes.columns:
+            self.replace_days(_surviving(merged), days)
+        elif add_new or not fits_broadcast(n_bytes):
+            self.write_days(merged)
+        else:
+            # The changes came to the rows, which go from file to file without any shuffle.
+            self._save(merged.to(self.schema).sortWithinPartitions(*self.key), "overwrite")
+
     def _merged(
         self, stored: DataFrame, changes: DataFrame, add_new: bool, n_bytes: int
     ) -> DataFrame:
@@ -181,3 +215,7 @@ class DayTable:
 def post_table(spark: SparkSession, path: str) -> DayTable:
     """The post table at ``path``."""
     return DayTable(spark, path, STORED_POST, POST_KEY)
+
+
+def _surviving(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{DELETED} IS NOT TRUE") if DELETED in rows.columns else rows

@@ -85,7 +85,7 @@ class FolderTopic:
         attempts = [name for name in names if name.endswith(f"-{delivery}")]
         number = int(attempts[0].partition("-")[0]) if attempts else len(names)
         folder = f"{self.path}/{number:08d}-{delivery}"
-        if files.exists(spark, f"{folder}/_SUCCESS"):
+        if files.is_complete(spark, folder):
             return
         row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
         values.select(

@@ -1,7 +1,7 @@
-"""The stages of a deployment, wired up from its ``Settings``.
+"""The jobs of a deployment, wired up from its ``Settings``.
 
 Each works off what is available and returns, or with ``follow`` keeps running as a service.
-Repeating a stage changes nothing. When to start them is left to the team's own scheduler.
+Repeating one changes nothing. When to start them is left to the team's own scheduler.
 """
 
 import logging
@@ -10,13 +10,31 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from newsgauge.jobs.scoring import score_pending, score_today
+from newsgauge import schemas
+from newsgauge.jobs import loading, publishing, scoring, upkeep
 from newsgauge.settings import Settings
+from newsgauge.sources.quarantine import Quarantine
+from newsgauge.sources.tables import Days, DayTable
+from newsgauge.streaming.bursts import AuthorBursts
 from newsgauge.streaming.collector import Collector
+from newsgauge.streaming.domains import CredibilityTagger, StoryCorroboration
+from newsgauge.streaming.first_sightings import FirstSightings, HourlyReliability
 from newsgauge.streaming.ingest import Ingest, ScoringIngest
+from newsgauge.streaming.job import StreamJob
+from newsgauge.streaming.topic_health import LateMessages, PartitionProgress
 
 log = logging.getLogger(__name__)
 
+TOPIC_MONITORS = {
+    "first-sightings": FirstSightings,
+    "hourly-reliability": HourlyReliability,
+    "partition-progress": PartitionProgress,
+    "late-messages": LateMessages,
+    "author-bursts": AuthorBursts,
+    "story-corroboration": StoryCorroboration,
+    "source-credibility": CredibilityTagger,
+}
+
 
 def collect(spark: SparkSession, settings: Settings, follow: bool = False) -> None:
     """Publish one message per post that the landed polls show for the first time."""
@@ -32,23 +50,22 @@ def collect(spark: SparkSession, settings: Settings, follow: bool = False) -> No
 
 def ingest(spark: SparkSession, settings: Settings, follow: bool = False) -> None:
     """Store the topic's messages as pending posts."""
-    _consume(Ingest(spark, f"{settings.state}/ingest", settings.open_posts(spark)), settings, follow)
+    folder, posts = f"{settings.state}/ingest", settings.open_posts(spark)
+    _consume(Ingest(spark, folder, posts, settings.keep_scores), settings, follow)
 
 
-def ingest_and_score(spark: SparkSession, settings: Settings, follow: bool = False) -> None:
+def classify(spark: SparkSession, settings: Settings, follow: bool = False) -> None:
     """Store the topic's messages as scored posts. Takes over the progress of ``ingest``."""
     model = settings.load_model(spark)
     folder, posts = f"{settings.state}/ingest", settings.open_posts(spark)
     _consume(ScoringIngest(spark, folder, posts, model, settings.fake_threshold), settings, follow)
 
 
-def score(
-    spark: SparkSession, settings: Settings, follow: bool = False, today_only: bool = False
-) -> None:
+def score(spark: SparkSession, settings: Settings, follow: bool = False, today: bool = False) -> None:
     """Score the pending posts of every day, or of the current UTC day alone."""
     model = settings.load_model(spark)
     posts = settings.open_posts(spark)
-    scoring_pass = score_today if today_only else score_pending
+    scoring_pass = scoring.score_today if today else scoring.score_pending
     while True:
         scoring_pass(posts, model, threshold=settings.fake_threshold)
         if not follow:
@@ -63,6 +80,63 @@ def run_daily(spark: SparkSession, settings: Settings) -> None:
     _with_retries(score, 3, spark, settings)
 
 
+def monitor(spark: SparkSession, settings: Settings, name: str, follow: bool = False) -> None:
+    """Run one monitor of the topic. Its tables are kept under its name in the state folder."""
+    needs = {}
+    if name == "hourly-reliability":
+        needs["scorer"] = settings.load_model(spark)
+    elif name == "source-credibility":
+        needs["history"] = settings.open_posts(spark).read()
+    _consume(TOPIC_MONITORS[name](spark, f"{settings.state}/{name}", **needs), settings, follow)
+
+
+def publish(spark: SparkSession, settings: Settings, target: str, days: Days | None = None) -> None:
+    """Write the dashboard's daily reliability table, for all days or the given ones."""
+    reports = publishing.report_table(spark, target)
+    publishing.publish_reports(settings.open_posts(spark).read(), reports, days)
+
+
+def load_archive(spark: SparkSession, settings: Settings, source: str) -> None:
+    """Load a Parquet archive of typed posts as pending."""
+    archive = spark.read.schema(schemas.ARCHIVE_POST).parquet(source)
+    quarantine = Quarantine.of_archive_posts(spark, f"{settings.state}/archive/quarantine")
+    loading.load_archive(settings.open_posts(spark), archive, quarantine)
+
+
+def apply_outputs(spark: SparkSession, settings: Settings, source: str) -> None:
+    """Take scores from a Parquet table of an outside classifier's logits."""
+    outputs = spark.read.schema(schemas.MODEL_OUTPUT).parquet(source)
+    quarantine = Quarantine.of_model_outputs(spark, f"{settings.state}/outputs/quarantine")
+    scoring.apply_outputs(settings.open_posts(spark), outputs, quarantine)
+
+
+def replay(spark: SparkSession, settings: Settings) -> None:
+    """Merge the whole topic into the post table again, keeping the scores of unchanged posts."""
+    quarantine = Quarantine.of_records(spark, f"{settings.state}/ingest/quarantine")
+    loading.replay_topic(settings.open_posts(spark), settings.open_topic().read(spark), quarantine)
+
+
+def backfill(spark: SparkSession, settings: Settings) -> None:
+    """Fill in author, votes, link and kind from the topic where posts lack them."""
+    upkeep.backfill_metadata(settings.open_posts(spark), settings.open_topic().read(spark))
+
+
+def refresh(spark: SparkSession, settings: Settings) -> None:
+    """Apply later votes and edits from the landed polls."""
+    upkeep.refresh_from_listings(settings.open_posts(spark), settings.read_listings(spark))
+
+
+def repair(spark: SparkSession, settings: Settings) -> None:
+    """Move scores that were filed under the wrong day to their posts."""
+    upkeep.repair_misdated(settings.open_posts(spark))
+
+
+def export(spark: SparkSession, settings: Settings, target: str) -> None:
+    """Copy the post table into Parquet day folders and check the row counts."""
+    copy = DayTable(spark, target, schemas.POST, schemas.POST_KEY)
+    loading.export_posts(settings.open_posts(spark).read(), copy)
+
+
 def _with_retries(stage: Callable, retries: int, spark: SparkSession, settings: Settings) -> None:
     for remaining in range(retries, 0, -1):
         try:
@@ -73,7 +147,7 @@ def _with_retries(stage: Callable, retries: int, spark: SparkSession, settings:
     return stage(spark, settings)
 
 
-def _consume(job: Ingest, settings: Settings, follow: bool) -> None:
+def _consume(job: StreamJob, settings: Settings, follow: bool) -> None:
     topic = settings.open_topic()
     topic.create(job.spark)
     job.run(topic.stream(job.spark), _interval(settings, follow))

@@ -10,6 +10,7 @@ from newsgauge.operators.ranking import latest
 from newsgauge.schemas import LONG, STRING, TIMESTAMP, schema
 from newsgauge.scratch import cached
 from newsgauge.sources.batch_log import BatchLog
+from newsgauge.streaming.distinct import new_rows
 from newsgauge.streaming.job import StreamJob
 
 _BURST = schema(author=STRING, burst_start=TIMESTAMP, burst_end=TIMESTAMP, n_posts=LONG)
@@ -23,6 +24,8 @@ class AuthorBursts(StreamJob):
     changed; one that was absorbed into another is logged with no posts.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 1800, min_posts: int = 3):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
@@ -31,7 +34,7 @@ class AuthorBursts(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         signed = valid_messages(stream).where(known_author().isNotNull())
-        return signed.select("author", "id", "post_time").dropDuplicates()
+        return new_rows(signed.select("author", "id", "post_time"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Posts within one gap-long slot of the clock belong together. Summing them up first leaves

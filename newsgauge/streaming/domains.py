@@ -100,15 +100,10 @@ class CredibilityTagger(StreamJob):
         return links.select(utc_date("msg_time").alias("msg_date"), *POSITION, "domain")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            ratings = (
-                batch.groupBy("domain")
-                .agg(F.count("*").alias("n_links"))
-                .join(self.records, "domain", "left")
-                .fillna(0)
-                .withColumn("credibility", credibility(F.lit(self.overall_share).cast("double")))
-            )
-            self.tagged.insert_new(attach(batch, ratings, ["domain"], "n_links"))
+        rating = credibility(F.lit(self.overall_share).cast("double"))
+        with cached(batch.distinct()) as links:
+            with_record = attach(links, self.records, ["domain"]).fillna(0, ["n_scored", "n_true"])
+            self.tagged.insert_new(with_record.withColumn("credibility", rating))
 
     def result(self) -> DataFrame:
         return self.tagged.read().drop("msg_date")
@@ -132,7 +127,7 @@ class StoryCorroboration(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.arrivals.write(batch_id, _first_arrivals(batch))
-        mentioned = self.arrivals.read([batch_id])
+        mentioned = self.arrivals.read_batch(batch_id)
         earlier = self.arrivals.read_before(batch_id).join(mentioned, "story", "left_semi")
         self.stories.write(batch_id, _corroborated(_first_arrivals(mentioned.unionByName(earlier))))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.scores import FAKE_THRESHOLD
+from newsgauge.jobs.loading import keeping_scores
 from newsgauge.jobs.scoring import stamped_scores, with_scores
 from newsgauge.models.scorer import Scorer
 from newsgauge.operators import messages
@@ -13,14 +14,11 @@ from newsgauge.schemas import ARRIVAL, DATE, LONG, POST_KEY, schema
 from newsgauge.scratch import cached
 from newsgauge.sources.batch_log import BatchLog
 from newsgauge.sources.quarantine import Quarantine
-from newsgauge.sources.tables import PostStore, rows_per_day
+from newsgauge.sources.tables import Days, PostStore, rows_per_day
 from newsgauge.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
-# How often the services look for new input.
-SERVICE_INTERVAL_SECONDS = 20
-
 
 def newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Drop the posts whose stored row came from the same delivery or a later one."""
@@ -37,12 +35,14 @@ class Ingest(StreamJob):
     """Upsert every valid message as a pending post and quarantine the other records.
 
     Of several messages for one key, the one that was sent last wins, in whichever batch it comes.
-    ``counts`` logs each batch's records per post date, with a null date for the rejected ones.
+    With ``keep_scores``, a post that is sent again in the same wording keeps its score. ``counts``
+    logs each batch's records per post date, with a null date for the rejected ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: PostStore):
+    def __init__(self, spark: SparkSession, folder: str, table: PostStore, keep_scores: bool = False):
         super().__init__(spark, folder)
         self.table = table
+        self.keep_scores = keep_scores
         self.quarantine = Quarantine.of_records(spark, f"{folder}/quarantine")
         self.counts = BatchLog(spark, f"{folder}/counts", schema(post_date=DATE, n_records=LONG))
         table.create()
@@ -59,14 +59,19 @@ class Ingest(StreamJob):
             if n_rejected:
                 self.quarantine.add(messages.rejected(batch))
             if valid_per_day:
-                incoming = messages.newest_posts(messages.accepted(batch))
-                self.store(newer_than_stored(incoming, self.table.read(valid_per_day)), batch_id)
-            self.counts.write(batch_id, batch.groupBy("post_date").agg(F.count("*").alias("n_records")))
+                self.consume(messages.accepted(batch), list(valid_per_day), batch_id)
+            counts = batch.groupBy("post_date").agg(F.count("*").alias("n_records"))
+            self.counts.write(batch_id, counts)
         n_records = n_rejected + sum(valid_per_day.values())
         log.info("Ingest batch %d held %d records, %d rejected", batch_id, n_records, n_rejected)
 
+    def consume(self, valid: DataFrame, days: Days, batch_id: int) -> None:
+        """Turn one batch's valid messages, which fall on ``days``, into stored posts."""
+        stored = self.table.read(days)
+        posts = newer_than_stored(messages.newest_posts(valid), stored)
+        self.store(keeping_scores(posts, stored) if self.keep_scores else posts, batch_id)
+
     def store(self, posts: DataFrame, batch_id: int) -> None:
-        """Write one batch's pending posts."""
         self.table.upsert(posts)
 
 
@@ -86,6 +91,9 @@ class ScoringIngest(Ingest):
         self.threshold = threshold
 
     def store(self, posts: DataFrame, batch_id: int) -> None:
-        with cached(posts), cached(stamped_scores(posts, self.scorer, None, self.threshold)) as scores:
+        scores = stamped_scores(posts, self.scorer, threshold=self.threshold)
+        with cached(posts), cached(scores):
+            # Both derive from the table, so they are only good until it is written.
+            n_scored = scores.count()
             self.table.upsert(with_scores(posts, scores))
-            log.info("Ingest batch %d scored %d posts", batch_id, scores.count())
+        log.info("Ingest batch %d scored %d posts", batch_id, n_scored)

@@ -6,15 +6,40 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.schemas import POSITION
-from newsgauge.sources.tables import post_table
+from newsgauge.functions.clock import utc_week
+from newsgauge.schemas import DATE, LONG, schema
+from newsgauge.sources.tables import Days, DayTable, PostStore, post_table
 from newsgauge.sources.topics import FolderTopic
 from newsgauge.streaming.ingest import Ingest
 
+_RECEIPT = schema(week_sent=DATE, msg_offset=LONG, msg_partition=LONG, post_date=DATE)
 _OUTAGE = "Post table made unavailable by the recovery drill"
 
 
-class _IngestDuringOutage(Ingest):
+class AuditedIngest(Ingest):
+    """An ingest that also keeps one receipt per valid message, however often it is delivered."""
+
+    def __init__(self, spark: SparkSession, folder: str, table: PostStore):
+        super().__init__(spark, folder, table)
+        self.receipts = DayTable(spark, f"{folder}/receipts", _RECEIPT, _RECEIPT.names[:3])
+
+    def consume(self, valid: DataFrame, days: Days, batch_id: int) -> None:
+        super().consume(valid, days, batch_id)
+        self.receipts.insert_new(valid.withColumn("week_sent", utc_week("msg_time")))
+
+    def balance(self) -> DataFrame:
+        """Stored posts beside consumed messages per post date; quarantined ones have no date."""
+        return (
+            self.table.read()
+            .selectExpr("post_date", "1 AS n_posts", "0 AS n_messages")
+            .union(self.receipts.read().selectExpr("post_date", "0", "1"))
+            .union(self.quarantine.read().selectExpr("NULL", "0", "1"))
+            .groupBy("post_date")
+            .agg(F.sum("n_posts").alias("n_posts"), F.sum("n_messages").alias("n_messages"))
+        )
+
+
+class _IngestDuringOutage(AuditedIngest):
     """Gets as far as the quarantine and then fails to write the post table."""
 
     def store(self, posts: DataFrame, batch_id: int) -> None:
@@ -29,9 +54,8 @@ def recovery_drill(spark: SparkSession, records: DataFrame, folder: str) -> Data
     """
     topic = _in_two_batches(records, f"{folder}/topic")
     table = post_table(spark, f"{folder}/posts")
-    # A dump may hold a record twice, and the counts are to be those of distinct messages.
-    stream = topic.stream(spark).dropDuplicates(POSITION)
-    ingest = Ingest(spark, folder, table)
+    stream = topic.stream(spark)
+    ingest = AuditedIngest(spark, folder, table)
 
     first_run = ingest.start(stream, every="1 day")
     while first_run.lastProgress is None and not first_run.awaitTermination(0.05):
@@ -43,21 +67,7 @@ def recovery_drill(spark: SparkSession, records: DataFrame, folder: str) -> Data
         if _OUTAGE not in str(error):
             raise
     ingest.run(stream)
-    return ingest_balance(ingest)
-
-
-def ingest_balance(ingest: Ingest) -> DataFrame:
-    """Stored posts beside consumed messages per post date; quarantined records have no date."""
-    one, zero = F.lit(1), F.lit(0)
-    stored = ingest.table.read().select("post_date", one.alias("n_posts"), zero.alias("n_messages"))
-    consumed = ingest.counts.read().where("post_date IS NOT NULL").select("post_date", zero, "n_records")
-    quarantined = ingest.quarantine.read().select(F.lit(None), zero, one)
-    return (
-        stored.union(consumed)
-        .union(quarantined)
-        .groupBy("post_date")
-        .agg(F.sum("n_posts").alias("n_posts"), F.sum("n_messages").alias("n_messages"))
-    )
+    return ingest.balance()
 
 
 def _in_two_batches(records: DataFrame, path: str) -> FolderTopic:

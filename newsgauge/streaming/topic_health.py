@@ -11,6 +11,7 @@ from newsgauge.operators.running import Running, integer_block, running
 from newsgauge.schemas import ARRIVAL, LONG, POSITION, STRING, TIMESTAMP, schema
 from newsgauge.scratch import cached
 from newsgauge.sources.batch_log import BatchLog
+from newsgauge.streaming.distinct import new_rows
 from newsgauge.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,8 @@ class PartitionProgress(StreamJob):
     ``progress`` logs what each batch added; the running counts are its sums.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.progress = BatchLog(spark, f"{folder}/progress", _PROGRESS)
@@ -49,7 +52,7 @@ class PartitionProgress(StreamJob):
         """Every delivery, and a second row with ``is_invalid`` for the first of each position."""
         checked = check_records(stream).select(*ARRIVAL, F.isnotnull("reason").alias("is_invalid"))
         deliveries = stream.select(*ARRIVAL)
-        return checked.dropDuplicates(POSITION).unionByName(deliveries, allowMissingColumns=True)
+        return new_rows(checked).unionByName(deliveries, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         added = batch.groupBy("msg_partition").agg(
@@ -98,7 +101,7 @@ class LateMessages(StreamJob):
         return valid_messages(stream).select(*POSITION, "id", "post_time")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        marks = self.marks.read(self.marks.batches(before=batch_id)[-1:]).drop("batch_id")
+        marks = self.marks.read_batch(batch_id - 1).drop("batch_id")
         read_up_to = marks.select("msg_partition", F.col("msg_offset").alias("last_read"))
         unread = (
             batch.distinct()

@@ -14,14 +14,15 @@ pytest.register_assert_rewrite("tests.expected")
 def spark(tmp_path_factory):
     session = build_session(
         "newsgauge tests",
-        "local[4]",
+        "local[4, 2]",
         {
             # A zone with a half-hour offset and daylight saving exposes any reliance on UTC.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.ui.retainedExecutions": "1",
             "spark.sql.ui.explainMode": "simple",
         },

@@ -41,12 +41,12 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("crowded_key", ["hot", None])
-def test_attach_is_a_left_join_that_spreads_a_crowded_key(spark, plain_shuffles, crowded_key):
+@pytest.mark.parametrize(("crowded_key", "size"), [("hot", "n"), (None, "n"), ("hot", None), ("new", None)])
+def test_attach_is_a_left_join_that_spreads_a_crowded_key(spark, plain_shuffles, crowded_key, size):
     keys = [crowded_key] * 600 + ["cold", "cold", "unknown"]
     rows = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
     summary = spark.createDataFrame([("hot", 600, None), ("cold", 2, "c")], "key string, n int, tag string")
-    attached = attach(rows, summary, ["key"], "n", hot_rows=100)
+    attached = attach(rows, summary, ["key"], size, hot_rows=100)
     assert values(attached, "id", "n", "tag") == values(rows.join(summary, "key", "left"), "id", "n", "tag")
     assert largest_share(attached.where("n IS NULL OR n > 0")) < 0.5
 

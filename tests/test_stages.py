@@ -30,7 +30,11 @@ def settings_file(tmp_path, crowded_dir) -> str:
         subreddits=["science"],
         retry_delay_seconds=0,
     )
-    path = tmp_path / "settings.toml"
+    return write_settings(tmp_path, entries)
+
+
+def write_settings(folder: Path, entries: dict) -> str:
+    path = folder / "settings.toml"
     path.write_text("\n".join(f"{name} = {json.dumps(value)}" for name, value in entries.items()))
     return str(path)
 
@@ -42,14 +46,41 @@ def test_a_daily_run_goes_from_json_polls_to_reports_and_can_be_repeated(spark,
     assert values(spark.read.parquet(str(tmp_path / "state/ingest/quarantine")), "reason") == ["bad_time"]
 
     written = data_files(tmp_path)
-    for command in (["daily"], ["collect"], ["ingest", "--score"], ["score", "--today"]):
+    for command in (["daily"], ["collect"], ["classify"], ["score", "--today"]):
         cli.main([*command, settings_file])
     assert data_files(tmp_path) == written
 
-    cli.main(["publish", settings_file, str(tmp_path / "reports"), "--day", "2025-11-01"])
+    cli.main(["publish", settings_file, str(tmp_path / "reports"), "--days", "2025-11-01"])
     assert values(spark.read.parquet(str(tmp_path / "reports")), "name", "n_scored") == [("science", 1)]
 
 
+def test_upkeep_commands_work_on_the_deployment_tables(spark, crowded_dir, tmp_path):
+    entries = {
+        "listings": input_path(crowded_dir, "listings"),
+        "topic": input_path(crowded_dir, "post_messages"),
+        "model": input_path(crowded_dir, "model_tokens"),
+        "posts": str(tmp_path / "posts"),
+        "state": str(tmp_path / "state"),
+    }
+    settings_file = write_settings(tmp_path, entries)
+    for command, *rest in [
+        ["load-archive", input_path(crowded_dir, "archive_posts")],
+        ["backfill"],
+        ["replay"],
+        ["refresh"],
+        ["apply-outputs", input_path(crowded_dir, "model_outputs")],
+        ["repair"],
+        ["export", str(tmp_path / "export")],
+        ["monitor", "source-credibility"],
+    ]:
+        cli.main([command, settings_file, *rest])
+    exported, stored = (spark.read.parquet(str(tmp_path / name)) for name in ("export", "posts"))
+    assert values(exported, "post_id", "prediction") == values(stored, "post_id", "prediction")
+    assert set(values(exported, "prediction")) == {"Fake", "True", None}
+    tagged = spark.read.parquet(str(tmp_path / "state/source-credibility/tagged"))
+    assert all(0 < credibility < 1 for credibility in values(tagged, "credibility"))
+
+
 @pytest.mark.parametrize(
     ("failures", "expected", "succeeds"),
     [
@@ -83,7 +114,7 @@ def test_stages_are_retried_and_none_follows_one_that_failed(
 
 def test_a_missing_model_stops_a_stage_before_it_writes(spark, settings_file, tmp_path):
     settings = replace(Settings.from_file(settings_file), model=str(tmp_path / "missing"))
-    for stage in (stages.ingest_and_score, stages.score):
+    for stage in (stages.classify, stages.score):
         with pytest.raises(ModelNotFoundError):
             stage(spark, settings)
     assert not (tmp_path / "posts").exists()
@@ -92,7 +123,7 @@ def test_a_missing_model_stops_a_stage_before_it_writes(spark, settings_file, tm
 def test_the_classifier_service_looks_for_messages_every_twenty_seconds(spark, settings_file, monkeypatch):
     intervals = []
     monkeypatch.setattr(StreamJob, "run", lambda job, stream, every: intervals.append(every))
-    stages.ingest_and_score(spark, Settings.from_file(settings_file), follow=True)
+    stages.classify(spark, Settings.from_file(settings_file), follow=True)
     assert intervals == ["20 seconds"]
 
 

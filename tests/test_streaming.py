@@ -23,9 +23,20 @@ from newsgauge.streaming.collector import Collector
 from newsgauge.streaming.domains import CredibilityTagger, DomainAlerts, StoryCorroboration
 from newsgauge.streaming.first_sightings import FirstSightings, HourlyReliability
 from newsgauge.streaming.ingest import Ingest, ScoringIngest
-from newsgauge.streaming.recovery import ingest_balance
+from newsgauge.streaming.recovery import AuditedIngest
 from newsgauge.streaming.topic_health import LateMessages, PartitionProgress
-from tests.builders import DAY, at, data_files, land, listing, post, raw_record, record, values
+from tests.builders import (
+    DAY,
+    at,
+    data_files,
+    land,
+    listing,
+    post,
+    raw_record,
+    record,
+    stored_posts,
+    values,
+)
 from tests.expected import assert_matches_sql
 
 
@@ -185,14 +196,32 @@ def test_ingest_over_shuffled_batches(spark, feeder, crowded_dir):
 
 def test_scoring_ingest_over_shuffled_batches(spark, feeder, crowded_dir, word_model, tmp_path):
     table = post_table(spark, str(tmp_path / "posts"))
-    job = feeder.feed(
-        lambda *place: ScoringIngest(*place, table, word_model),
-        in_any_order(rows_of(crowded_dir, "post_messages")),
-        prepare=lambda records: records.dropDuplicates(POSITION),
-    )
+    instalments = in_any_order(rows_of(crowded_dir, "post_messages"))
+    feeder.feed(lambda *place: ScoringIngest(*place, table, word_model), instalments)
     scored = table.read().select(*table.key, "subreddit", "prob_fake", "prediction")
     assert_matches_sql(scored, scoring_sql.SCORED_MESSAGES, crowded_dir)
-    assert_matches_sql(ingest_balance(job), ingesting_sql.INGEST_BALANCE, crowded_dir)
+
+
+def test_an_audited_ingest_accounts_for_each_message_once(spark, feeder, crowded_dir, tmp_path):
+    table = post_table(spark, str(tmp_path / "posts"))
+    instalments = in_any_order(rows_of(crowded_dir, "post_messages"))
+    job = feeder.feed(lambda *place: AuditedIngest(*place, table), instalments)
+    assert_matches_sql(job.balance(), ingesting_sql.INGEST_BALANCE, crowded_dir)
+
+
+def test_ingest_can_keep_the_scores_of_posts_sent_again_unchanged(spark, feeder, tmp_path):
+    table = stored_posts(spark, tmp_path / "posts", [post(name, prob_fake=0.5) for name in "ab"])
+    again = [record(1, "a", title="rates held", upvotes=7), record(2, "b", title="rates cut")]
+    Ingest(spark, feeder.folder, table, keep_scores=True).run(feeder.stream(again))
+    assert values(table.read(), "post_id", "upvotes", "prob_fake") == [("a", 7, 0.5), ("b", None, -1.0)]
+
+
+def test_the_classifier_reports_what_each_batch_scored(spark, feeder, word_model, tmp_path, caplog):
+    job = ScoringIngest(spark, feeder.folder, post_table(spark, str(tmp_path / "posts")), word_model)
+    with caplog.at_level(logging.INFO, "newsgauge"):
+        job.run(feeder.stream([record(1, "a")]))
+        job.run(feeder.stream([record(1, "a"), record(2, "b"), record(3, "c")]))
+    assert caplog.messages[::2] == ["Ingest batch 0 scored 1 posts", "Ingest batch 1 scored 2 posts"]
 
 
 def test_scoring_the_message_stream_stamps_every_post(spark, sample_dir):

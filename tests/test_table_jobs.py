@@ -51,9 +51,17 @@ def test_a_pass_over_today_goes_by_the_utc_date_and_touches_no_other_day(spark,
     assert data_files(tmp_path) == after_first_pass
 
 
-def test_a_busy_day_is_drained_in_one_pass(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("limits", "per_pass"),
+    [
+        ({}, [200, 0]),
+        ({"batch_limit": 50}, [50, 50, 50, 50]),
+        ({"batch_limit": 50, "scan_limit": 150}, [50, 50, 50, 0]),
+    ],
+)
+def test_a_busy_day_is_drained_at_once_unless_limits_are_set(spark, tmp_path, limits, per_pass):
     table = stored_posts(spark, tmp_path, [post(f"p{n}", n, title="0.1") for n in range(200)])
-    assert scoring.score_pending(table, TitleAsScore()) == 200
+    assert [scoring.score_pending(table, TitleAsScore(), **limits) for _ in per_pass] == per_pass
 
 
 def test_a_stopped_backlog_run_continues_without_scoring_finished_posts_again(spark, tmp_path):

@@ -6,12 +6,14 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from newsgauge import scratch
 from newsgauge.operators import joins
 from newsgauge.schemas import POST_KEY, STORED_POST
+from newsgauge.sources import batch_log, tables
 from newsgauge.sources.tables import DELETED, Written, post_table
 from tests.builders import DAY, data_files, frame, post, stored_posts, values
 
@@ -57,6 +59,17 @@ def test_a_partial_upsert_keeps_the_other_columns(spark, table, any_join):
     assert found == [("a", None, "ann"), ("b", "rates held", None), ("z", "new", None)]
 
 
+def test_a_large_day_is_appended_to_unless_one_of_its_keys_changes(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_BYTES_PER_FILE", 1)
+    growing, changing = (data_files(tmp_path / f"post_date=2025-11-0{day}") for day in (1, 2))
+    rows = [post("z", title="new"), post("c", DAY, title="new"), post("y", DAY, title="new")]
+    table.upsert(changes(spark, *rows))
+    assert growing < data_files(tmp_path) and not changing & data_files(tmp_path)
+    table.upsert(changes(spark, *rows))
+    assert values(table.read().where("title = 'new'"), "post_id") == ["c", "y", "z"]
+    assert table.read().count() == 5
+
+
 def test_update_adds_no_row(spark, table, any_join):
     rows = [post(name, second, upvotes=1) for name, second in [("a", 0), ("z", 0), ("a", 9 * DAY)]]
     table.update(changes(spark, *rows, columns=["upvotes"]))
@@ -90,6 +103,33 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
     assert values(table.read(), "title") == ["rates held"] * 3
 
 
+def test_a_rewrite_survives_tasks_that_fail_once(table, tmp_path_factory):
+    failures = tmp_path_factory.mktemp("failures")
+
+    @F.udf("string")
+    def fails_at_first(post_id):
+        if TaskContext.get().attemptNumber() == 0:
+            (failures / post_id).touch()
+            raise OSError("executor lost")
+        return post_id
+
+    table.write_days(table.read().withColumn("title", fails_at_first("post_id")))
+    assert any(failures.iterdir())
+    assert values(table.read(), "title") == ["a", "b", "c"]
+
+
+def test_a_batch_log_reads_its_history_from_few_bundles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "BATCHES_PER_BUNDLE", 2)
+    log = batch_log.BatchLog(spark, str(tmp_path), spark.range(1).schema)
+    for batch_id in [0, 1, 4, 5, 6, 6, 7]:
+        log.write(batch_id, spark.range(batch_id, batch_id + 1, 1, 1))
+    history = log.read_before(7)
+    assert values(history, "id") == values(history, "batch_id") == [0, 1, 4, 5, 6]
+    assert {Path(path).parent.name for path in history.inputFiles()} == {"0-3", "4-5", "6"}
+    assert values(log.read(), "id") == [0, 1, 4, 5, 6, 7]
+    assert log.read_before(0).isEmpty()
+
+
 def test_reading_a_day_opens_only_its_files(table):
     assert all("post_date=2025-11-02" in path for path in table.read(["2025-11-02"]).inputFiles())
 
