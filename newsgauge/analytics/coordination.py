@@ -10,7 +10,7 @@ from newsgauge.operators import overlap
 from newsgauge.operators.components import connected_components
 from newsgauge.operators.joins import attach, join_in_tiles
 from newsgauge.operators.propagation import Hop, propagate
-from newsgauge.operators.rows import having
+from newsgauge.operators.rows import having, shared
 from newsgauge.scratch import materialize
 
 # Two posts of one URL coincide if they are at most this many seconds apart.
@@ -32,7 +32,7 @@ def co_coverage(posts: DataFrame) -> DataFrame:
 
 def lead_rank(posts: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over domains, where running a story is a vote for the domain that had it first."""
-    arrivals = (
+    arrivals = shared(
         having(posts, story=story(), domain=domain())
         .groupBy("story", "domain")
         .agg(F.min("post_time").alias("time"))
@@ -85,9 +85,7 @@ def link_partners(posts: DataFrame, seconds: int = COINCIDENCE_SECONDS) -> DataF
         ["url", "slot"],
     )
     # Side a is the author with fewer rows, whose slots are the cheaper ones to go through below.
-    is_lighter = F.struct(F.col("n_rows_a").alias("n"), F.col("author_a").alias("author")) < F.struct(
-        F.col("n_rows_b").alias("n"), F.col("author_b").alias("author")
-    )
+    is_lighter = "(n_rows_a, author_a) < (n_rows_b, author_b)"
     met = materialize(
         _coinciding(neighbours.where(is_lighter), seconds)
         .groupBy("author_a", "author_b", "url", overlap.unsettled_group().alias("unsettled"))
@@ -150,26 +148,25 @@ def _in_neighbouring_slots(rows: DataFrame) -> DataFrame:
 def _coinciding(pairs: DataFrame, seconds: int) -> DataFrame:
     """The pairs of slots with posts within ``seconds``: their least ``gap``, and ``is_fake``."""
 
-    def distance(second: Column, side: str) -> Column:
-        return F.array_min(F.transform(f"seconds_{side}", lambda other: F.abs(other - second)))
-
-    # A slot's first and last fake post are the ones nearest to the slots on either side of it.
-    fake_gaps = [
-        distance(F.col(f"{end}_fake_{side}"), other)
-        for side, other in ("ab", "ba")
-        for end in ("first", "last")
-    ]
-    measured = pairs.withColumns(
-        {
-            "gap": F.array_min(F.transform("seconds_a", lambda second: distance(second, "b"))),
-            "is_fake": F.coalesce(F.least(*fake_gaps) <= seconds, F.lit(False)),
-        }
-    )
-    apart = F.greatest(
-        F.array_min("seconds_a") - F.array_max("seconds_b"),
-        F.array_min("seconds_b") - F.array_max("seconds_a"),
-    )
-    return measured.where(apart <= seconds)
+    def reaches(first: Column, last: Column, side: str) -> Column:
+        """No slot is longer than ``seconds``, so it is enough to compare first and last posts."""
+        others = f"seconds_{side}"
+        return (F.array_min(others) - last <= seconds) & (first - F.array_max(others) <= seconds)
+
+    def has_fake(side: str, other: str) -> Column:
+        return reaches(F.col(f"first_fake_{side}"), F.col(f"last_fake_{side}"), other)
+
+    # In the merged order of both authors' posts, the closest two are neighbours. The lowest bit
+    # tells whose post it is.
+    merged = "sort_array(transform(seconds_a, s -> 2 * s) || transform(seconds_b, s -> 2 * s + 1))"
+    gaps = """zip_with(merged, slice(merged, 2, size(merged)),
+                       (x, y) -> if((x ^ y) & 1 = 1, (y >> 1) - (x >> 1), NULL))"""
+    return (
+        pairs.where(reaches(F.array_min("seconds_a"), F.array_max("seconds_a"), "b"))
+        .withColumn("merged", F.expr(merged))
+        .withColumn("gap", F.array_min(F.expr(gaps)))
+        .withColumn("is_fake", (has_fake("a", "b") | has_fake("b", "a")).eqNullSafe(True))
+    )
 
 
 def _rank_graph(votes: DataFrame, domains: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ from newsgauge.functions.scores import is_fake, is_scored, is_true
 from newsgauge.functions.text import story
 from newsgauge.operators.joins import attach
 from newsgauge.operators.propagation import Hop, propagate
-from newsgauge.operators.rows import derive, having
+from newsgauge.operators.rows import derive, having, shared
 from newsgauge.operators.running import Running, integer_block, running
 from newsgauge.schemas import POST_KEY
 from newsgauge.scratch import materialize
@@ -39,7 +39,7 @@ def credibility(overall_share: Column, prior_posts: int = PRIOR_POSTS) -> Column
 
 def by_source(posts: DataFrame, prior_posts: int = PRIOR_POSTS) -> DataFrame:
     """Each domain's track record and credibility."""
-    records = track_records(posts)
+    records = shared(track_records(posts))
     return records.withColumn(
         "overall_true_share", records.agg(overall_true_share()).scalar()
     ).withColumn("credibility", credibility(F.col("overall_true_share"), prior_posts))

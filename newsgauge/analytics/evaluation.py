@@ -7,6 +7,7 @@ from newsgauge.functions.clock import utc_week
 from newsgauge.functions.scores import is_fake, is_scored, probability
 from newsgauge.models.verdicts import with_verdict
 from newsgauge.operators.ranking import top_k
+from newsgauge.operators.rows import shared
 from newsgauge.operators.running import Running, running
 from newsgauge.schemas import POST_KEY
 
@@ -24,40 +25,7 @@ def evaluate(posts: DataFrame, fact_checks: DataFrame) -> DataFrame:
     # A row without a verdict counts for nothing, but makes sure that the overall row exists.
     placeholder = posts.sparkSession.range(0, 1, 1, 1).select(F.lit("all").alias("scope"))
     rows = labelled.select("scope", "subreddit", "prob_fake", "ruled_fake")
-    return quality(rows.unionByName(placeholder, allowMissingColumns=True), "scope", "subreddit")
-
-
-def quality(labelled: DataFrame, *by: str) -> DataFrame:
-    """Measure ``prob_fake`` against ``ruled_fake`` per group.
-
-    The AUC is exact. It comes from a running count over the distinct scores, not from pairs.
-    """
-    ruled_fake, score = F.col("ruled_fake"), probability()
-    per_score = labelled.groupBy(*by, "prob_fake").agg(
-        F.count_if(ruled_fake).alias("positives"), F.count_if(~ruled_fake).alias("negatives")
-    )
-    positives, negatives = F.col("positives"), F.col("negatives")
-    # Floats are densest near 0. On this scale, no block holds more than 100,000 of them.
-    block = F.floor(F.log2(score) * 128)
-    ranked = running(per_score, by, ["prob_fake"], block, negatives_so_far=Running(F.sum, negatives))
-
-    def total(count: Column, condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
-
-    tp, fp = total(positives, is_fake()), total(negatives, is_fake())
-    fn, tn = total(positives, ~is_fake()), total(negatives, ~is_fake())
-    pairs_won = F.sum(positives * (F.col("negatives_so_far") - negatives / 2))
-    squared_error = F.sum(positives * (1 - score) ** 2 + negatives * score**2)
-    return ranked.groupBy(*by).agg(
-        tp.alias("tp"),
-        fp.alias("fp"),
-        fn.alias("fn"),
-        tn.alias("tn"),
-        F.try_divide(tp, tp + fp).alias("fake_precision"),
-        F.try_divide(tp, tp + fn).alias("fake_recall"),
-        F.try_divide(pairs_won, F.sum(positives).cast("double") * F.sum(negatives)).alias("roc_auc"),
-        F.try_divide(squared_error, F.sum(positives + negatives)).alias("brier"),
-    )
+    return _quality(rows.unionByName(placeholder, allowMissingColumns=True), "scope", "subreddit")
 
 
 def sweep_thresholds(posts: DataFrame, fact_checks: DataFrame) -> DataFrame:
@@ -136,7 +104,7 @@ def stratified_sample(
     """
     band = F.when(is_fake(), "fake").when(probability() > 0.5, "doubtful").otherwise("low")
     stratum = ["subreddit", "band"]
-    candidates = (
+    candidates = shared(
         posts.where(is_scored() & F.isnotnull("subreddit"))
         .select(*POST_KEY, "subreddit", band.alias("band"))
         .join(fact_checks, "post_id", "left_anti")
@@ -149,3 +117,36 @@ def stratified_sample(
         .join(sizes, stratum)
         .select(*POST_KEY, *stratum, "stratum_size", weight.alias("weight"))
     )
+
+
+def _quality(labelled: DataFrame, *by: str) -> DataFrame:
+    """Measure ``prob_fake`` against ``ruled_fake`` per group.
+
+    The AUC is exact. It comes from a running count over the distinct scores, not from pairs.
+    """
+    ruled_fake, score = F.col("ruled_fake"), probability()
+    per_score = labelled.groupBy(*by, "prob_fake").agg(
+        F.count_if(ruled_fake).alias("positives"), F.count_if(~ruled_fake).alias("negatives")
+    )
+    positives, negatives = F.col("positives"), F.col("negatives")
+    # Floats are densest near 0. On this scale, no block holds more than 100,000 of them.
+    block = F.floor(F.log2(score) * 128)
+    ranked = running(per_score, by, ["prob_fake"], block, negatives_so_far=Running(F.sum, negatives))
+
+    def total(count: Column, condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
+    tp, fp = total(positives, is_fake()), total(negatives, is_fake())
+    fn, tn = total(positives, ~is_fake()), total(negatives, ~is_fake())
+    pairs_won = F.sum(positives * (F.col("negatives_so_far") - negatives / 2))
+    squared_error = F.sum(positives * (1 - score) ** 2 + negatives * score**2)
+    return ranked.groupBy(*by).agg(
+        tp.alias("tp"),
+        fp.alias("fp"),
+        fn.alias("fn"),
+        tn.alias("tn"),
+        F.try_divide(tp, tp + fp).alias("fake_precision"),
+        F.try_divide(tp, tp + fn).alias("fake_recall"),
+        F.try_divide(pairs_won, F.sum(positives).cast("double") * F.sum(negatives)).alias("roc_auc"),
+        F.try_divide(squared_error, F.sum(positives + negatives)).alias("brier"),
+    )

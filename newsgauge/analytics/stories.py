@@ -13,7 +13,7 @@ from newsgauge.models.verdicts import with_verdict
 from newsgauge.operators.components import connected_components
 from newsgauge.operators.joins import attach
 from newsgauge.operators.ranking import earliest
-from newsgauge.operators.rows import having
+from newsgauge.operators.rows import having, shared
 from newsgauge.operators.running import (
     Running,
     cumulative_histogram,
@@ -83,15 +83,15 @@ def corroboration_in_time(posts: DataFrame, reach_seconds: int = DAY) -> DataFra
         ),
         "story-links",
     )
-    shared = numbered.where("story IS NOT NULL")
-    witnessed = shared.join(_witnesses_by_second(shared, reach_seconds), ["second", "story"])
+    retold = numbered.where("story IS NOT NULL")
+    witnessed = retold.join(_witnesses_by_second(retold, reach_seconds), ["second", "story"])
     alone = numbered.where("story IS NULL").withColumn("n_other_domains", F.lit(0))
     return witnessed.unionByName(alone, allowMissingColumns=True).drop("story", "second")
 
 
 def spread(posts: DataFrame) -> DataFrame:
     """Per pair of subreddits: the stories that one had first, and how fast the other followed."""
-    arrivals = (
+    arrivals = shared(
         having(posts.where("subreddit IS NOT NULL"), story=story())
         .groupBy("story", "subreddit")
         .agg(F.min(F.unix_seconds("post_time")).alias("second"), F.some(is_fake()).alias("has_fake"))
@@ -215,7 +215,11 @@ def _witnesses_by_second(links: DataFrame, reach: int) -> DataFrame:
     time_line = (
         postings.unionByName(_reach_changes(links, reach), allowMissingColumns=True)
         .groupBy("story", "second")
-        .agg(F.sum("change").alias("change"), F.min("domain").alias("low"), F.max("domain").alias("high"))
+        .agg(
+            F.sum("change").alias("change"),
+            F.min("domain").alias("low"),
+            F.max("domain").alias("high"),
+        )
     )
     has_post = F.isnotnull("low")
     posted_seconds = running(
@@ -230,15 +234,12 @@ def _witnesses_by_second(links: DataFrame, reach: int) -> DataFrame:
     # The first witness after a run of seconds that one domain has to itself is where the run ends.
     is_shared = F.col("low") != F.col("high")
     ends_run = is_shared | (F.col("previous.low") != F.col("low"))
-    marked = materialize(
-        posted_seconds.select(
-            "story",
-            "second",
-            (F.col("n_in_reach") - 1).alias("n_other_domains"),
-            is_shared.alias("is_shared"),
-            F.when(ends_run, second).alias("run_end"),
-        ),
-        "story-seconds",
+    marked = posted_seconds.select(
+        "story",
+        "second",
+        (F.col("n_in_reach") - 1).alias("n_other_domains"),
+        is_shared.alias("is_shared"),
+        F.when(ends_run, second).alias("run_end"),
     )
     answered = running(
         marked,

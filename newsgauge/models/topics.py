@@ -3,7 +3,7 @@
 Most posts are a single headline, too short to mix topics, so the model is a mixture of word
 distributions with one topic per post, fitted by expectation maximisation (Nigam et al. 2000). In
 each iteration every task credits its posts' words to the topics that explain them, and Spark sums
-those credits. The model is a table of at most ``VOCABULARY_SIZE`` words by topics.
+those credits. The model is a table of at most ``VOCABULARY_SIZE`` words per topic.
 """
 
 import sys
@@ -48,10 +48,10 @@ def assign_topics(
     encode = F.arrow_udf(lambda lists: _encode(lists, vocabulary), "array<int>")
     encoded = materialize(documents.withColumn("words", encode("words")), "documents")
 
-    log_shares = np.random.default_rng(seed).normal(size=(len(vocabulary), n_topics))
+    log_shares = np.random.default_rng(seed).normal(size=(n_topics, len(vocabulary)))
     for _ in range(iterations):
         credits = _sum_credits(encoded, log_shares) + _SMOOTHING
-        log_shares = np.log(credits / credits.sum(axis=0))
+        log_shares = np.log(credits / credits.sum(axis=1, keepdims=True))
 
     likeliest = F.arrow_udf(lambda lists: _likeliest_topic(lists, log_shares), "int")
     name = F.get(F.lit(_names(vocabulary, log_shares)), "topic")
@@ -67,18 +67,18 @@ def _vocabulary(documents: DataFrame, max_posts: float) -> list[str]:
 
 def _sum_credits(encoded: DataFrame, log_shares: np.ndarray) -> np.ndarray:
     """One pass over all posts: how much of each word's use belongs to each topic."""
-    topics = [f"topic_{number}" for number in range(log_shares.shape[1])]
+    topics = [f"topic_{number}" for number in range(len(log_shares))]
     columns = ", ".join(["word long", *[f"{topic} double" for topic in topics]])
     per_task = encoded.select("words").mapInArrow(partial(_task_credits, log_shares), columns)
     sums = per_task.groupBy("word").sum(*topics).toArrow().sort_by("word")
-    return np.column_stack([column.to_numpy() for column in sums.columns[1:]])
+    return np.stack([column.to_numpy() for column in sums.columns[1:]])
 
 
 def _names(vocabulary: list[str], log_shares: np.ndarray) -> list[str]:
     """Per topic, the words whose share most exceeds their mean share over all topics."""
     shares = np.exp(log_shares)
-    ranking = np.argsort(shares.mean(axis=1, keepdims=True) - shares, axis=0)[:_WORDS_PER_NAME]
-    return [" ".join(vocabulary[index] for index in best) for best in ranking.T]
+    ranking = np.argsort(shares.mean(axis=0) - shares)[:, :_WORDS_PER_NAME]
+    return [" ".join(vocabulary[index] for index in best) for best in ranking]
 
 
 def _encode(lists: pa.ListArray, vocabulary: list[str]) -> pa.ListArray:
@@ -90,35 +90,37 @@ def _encode(lists: pa.ListArray, vocabulary: list[str]) -> pa.ListArray:
 
 
 def _memberships(lists: pa.ListArray, log_shares: np.ndarray) -> np.ndarray:
-    """For each post of a batch, the probability of each topic."""
-    owners, ids = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    fit = _sum_by(owners, log_shares[ids], len(lists)) * _damping(lists, _EFFECTIVE_WORDS)
-    odds = np.exp(fit - fit.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+    """The probability of each topic (rows) for each post of a batch (columns)."""
+    posts, ids = _occurrences(lists)
+    fit = np.stack([np.bincount(posts, topic[ids], len(lists)) for topic in log_shares])
+    odds = np.exp((fit - fit.max(axis=0)) * _damping(lists, _EFFECTIVE_WORDS))
+    return odds / odds.sum(axis=0)
 
 
 def _task_credits(
     log_shares: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    n_words = log_shares.shape[1]
     credits = np.zeros_like(log_shares)
     for batch in batches:
         lists = batch["words"]
+        posts, ids = _occurrences(lists)
         taught = _memberships(lists, log_shares) * _damping(lists, 2 * _EFFECTIVE_WORDS)
-        owners = pc.list_parent_indices(lists).to_numpy()
-        credits += _sum_by(lists.flatten().to_numpy(), taught[owners], len(credits))
-    by_topic = {f"topic_{number}": column for number, column in enumerate(credits.T)}
-    yield pa.record_batch({"word": np.arange(len(credits)), **by_topic})
+        credits += np.stack([np.bincount(ids, topic[posts], n_words) for topic in taught])
+    by_topic = {f"topic_{number}": row for number, row in enumerate(credits)}
+    yield pa.record_batch({"word": np.arange(n_words), **by_topic})
 
 
 def _likeliest_topic(lists: pa.ListArray, log_shares: np.ndarray) -> pa.Array:
     has_no_words = lists.value_lengths().to_numpy() == 0
-    return pa.array(_memberships(lists, log_shares).argmax(axis=1), pa.int32(), mask=has_no_words)
+    return pa.array(_memberships(lists, log_shares).argmax(axis=0), pa.int32(), mask=has_no_words)
 
 
-def _damping(lists: pa.ListArray, n_words: int) -> np.ndarray:
-    """Per post, the factor that scales it down to at most ``n_words`` words."""
-    return n_words / np.maximum(lists.value_lengths().to_numpy(), n_words)[:, None]
+def _occurrences(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """For every word in a batch, its post's position in the batch and its own in the vocabulary."""
+    return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy().astype(np.intp)
 
 
-def _sum_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, n_groups) for column in rows.T])
+def _damping(lists: pa.ListArray, n_words: int) -> np.ndarray:
+    """Per post, the factor that scales it down to at most ``n_words`` words."""
+    return n_words / np.maximum(lists.value_lengths().to_numpy(), n_words)

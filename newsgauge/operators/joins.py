@@ -99,8 +99,10 @@ def join_in_tiles(
             F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
         )
 
+    # The sides are often exploded rows, whose size Spark underestimates, so rule out a broadcast.
     return (
         tiled(left, "_row", height, "_column", width)
+        .hint("merge")
         .join(tiled(right, "_column", width, "_row", height), [*on, "_row", "_column"])
         .drop("_row", "_column")
     )

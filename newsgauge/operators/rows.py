@@ -23,6 +23,15 @@ def having(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """Let the branches of a query that use ``rows`` share the shuffles that produce them.
+
+    Spark reuses a shuffle only if the plans below it are identical, and each branch would push
+    its own filters and column choice down there. Neither passes a generator of whole rows.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it vanish."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]

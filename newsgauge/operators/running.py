@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsgauge.operators.rows import shared
 from newsgauge.scratch import materialize
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -44,7 +45,7 @@ def running(
     if block is None:
         return rows.withColumns(_over(Window.partitionBy(*by).orderBy(*order), measures))
 
-    rows = rows.withColumn("_block", block)
+    rows = shared(rows.withColumn("_block", block))
     carries = _carries(rows, by, measures).withColumn("_is_row", F.lit(False))
     stretch = Window.partitionBy(*by, "_block").orderBy("_is_row", *order)
     return (

@@ -10,7 +10,6 @@ from newsgauge.analytics import evaluation
 from newsgauge.analytics.reliability import reliability
 from newsgauge.models import calibration, naive_bayes, topics, trust
 from newsgauge.models.scorer import classify
-from newsgauge.models.verdicts import with_verdict
 from newsgauge.schemas import POST_KEY
 from newsgauge.scratch import materialize, new_folder
 from newsgauge.sources.inputs import read_input
@@ -49,11 +48,10 @@ def train_fake_classifier(
     path = new_folder(spark, "classifier")
     naive_bayes.train(posts.where(~is_held_out), fact_checks, path)
     model = naive_bayes.load_trained(spark, path)
-    scored = materialize(classify(posts.where(is_held_out), model), "held-out")
-    labelled = with_verdict(scored, fact_checks).withColumn("model", F.lit(path))
-    for quality in evaluation.quality(labelled, "model").collect():
-        log.info("Quality on the held-out posts: %s", quality.asDict())
-    return scored
+    scored = materialize(classify(posts.where(is_held_out), model, [*POST_KEY, "subreddit"]), "held-out")
+    quality = evaluation.evaluate(scored, fact_checks).where("scope = 'all'").first()
+    log.info("Quality on the held-out posts: %s", quality.asDict())
+    return scored.drop("subreddit")
 
 
 def cross_validate_word_model(spark: SparkSession, data_dir: str) -> DataFrame:

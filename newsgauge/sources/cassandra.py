@@ -32,9 +32,12 @@ class CassandraPostTable:
             spark.conf.set(f"spark.sql.catalog.{catalog}", CATALOG_CLASS)
 
     def create(self) -> None:
-        """Create the keyspace and the table if missing: one partition per day, in time order."""
+        """Create the keyspace and the table if missing: one partition per day, in time order.
+
+        A table from an older writer gets the columns that it lacks.
+        """
         day, *clustering = POST_KEY
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORED_POST)
+        columns = _declared(STORED_POST.names)
         order = ",".join(f"{name}.asc" for name in clustering)
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} WITH DBPROPERTIES "
@@ -44,6 +47,9 @@ class CassandraPostTable:
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({columns}) USING cassandra "
             f"PARTITIONED BY ({day}) TBLPROPERTIES (clustering_key = '{order}')"
         )
+        present = self.spark.table(self.identifier).columns
+        if missing := [name for name in STORED_POST.names if name not in present]:
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({_declared(missing)})")
 
     def read(self, days: Days | None = None) -> DataFrame:
         rows = self.spark.table(self.identifier).select(*STORED_POST.names)
@@ -67,3 +73,7 @@ class CassandraPostTable:
 
     def _append(self, rows: DataFrame) -> None:
         rows.writeTo(self.identifier).append()
+
+
+def _declared(names: list[str]) -> str:
+    return ", ".join(f"{name} {STORED_POST[name].dataType.simpleString()}" for name in names)

@@ -11,7 +11,7 @@ from newsgauge.functions.text import story
 from newsgauge.operators.joins import attach
 from newsgauge.operators.messages import valid_messages
 from newsgauge.operators.ranking import latest, top_k
-from newsgauge.operators.rows import having
+from newsgauge.operators.rows import having, shared
 from newsgauge.schemas import DATE, DOUBLE, LONG, POSITION, STRING, TIMESTAMP, schema
 from newsgauge.scratch import cached, materialize
 from newsgauge.sources.batch_log import BatchLog
@@ -140,7 +140,8 @@ def _first_arrivals(arrivals: DataFrame) -> DataFrame:
 
 
 def _corroborated(arrivals: DataFrame) -> DataFrame:
-    sizes = arrivals.groupBy("story").agg(F.count("reached_at").alias("n_domains"))
+    arrivals = shared(arrivals)
+    sizes = arrivals.groupBy("story").agg(F.count("*").alias("n_domains"))
     return (
         top_k(arrivals, ["story"], ["reached_at", "domain"], 2)
         .join(sizes.where("n_domains >= 2"), "story")

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from newsgauge import scratch
 from newsgauge.models.word import WordModel
 from newsgauge.session import build_session
 from newsgauge.sources.inputs import input_path
@@ -29,6 +30,7 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("OFF")
     yield session
+    scratch.release(session)
     session.stop()
 
 

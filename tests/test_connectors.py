@@ -70,13 +70,15 @@ def test_the_cassandra_table_is_partitioned_by_day_and_clustered_by_time_and_id(
     statements = []
     session = spark.newSession()
     monkeypatch.setattr(session, "sql", statements.append)
+    monkeypatch.setattr(session, "table", lambda name: frame(spark, [], STORED_POST).drop("url"))
     CassandraPostTable(session, "news", "posts").create()
     assert session.conf.get("spark.sql.catalog.cassandra") == CATALOG_CLASS
     for statement in statements:
-        assert "IF NOT EXISTS" in statement
         spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
-    assert "PARTITIONED BY (post_date)" in statements[1]
-    assert "'post_time.asc,post_id.asc'" in statements[1]
+    keyspace, table, upgrade = statements
+    assert "IF NOT EXISTS" in keyspace and "IF NOT EXISTS" in table
+    assert "PARTITIONED BY (post_date)" in table and "'post_time.asc,post_id.asc'" in table
+    assert upgrade.endswith("ADD COLUMNS (url string)")
 
 
 def test_cassandra_updates_send_only_the_given_columns_of_stored_keys(spark, monkeypatch):
