@@ -8,7 +8,7 @@ from newsgauge.functions.scores import is_fake, is_scored
 from newsgauge.functions.text import story
 from newsgauge.operators import overlap
 from newsgauge.operators.components import connected_components
-from newsgauge.operators.joins import attach, join_in_tiles
+from newsgauge.operators.joins import as_side, attach, join_in_tiles
 from newsgauge.operators.propagation import Hop, propagate
 from newsgauge.operators.rows import having, shared
 from newsgauge.scratch import materialize
@@ -80,8 +80,8 @@ def link_partners(posts: DataFrame, seconds: int = COINCIDENCE_SECONDS) -> DataF
     ranked = overlap.with_largest_group(slots, "author", "url")
     kept = ranked.where(~overlap.is_set_aside("url"))
     neighbours = join_in_tiles(
-        _in_neighbouring_slots(overlap.as_side(kept, "a", "url", "slot")),
-        overlap.as_side(kept, "b", "url", "slot"),
+        _in_neighbouring_slots(as_side(kept, "a", "url", "slot")),
+        as_side(kept, "b", "url", "slot"),
         ["url", "slot"],
     )
     # Side a is the author with fewer rows, whose slots are the cheaper ones to go through below.
@@ -93,9 +93,9 @@ def link_partners(posts: DataFrame, seconds: int = COINCIDENCE_SECONDS) -> DataF
         "coincidences",
     )
     to_settle = met.select("author_a", "author_b", F.col("unsettled").alias("url")).distinct()
-    slots_of_a = to_settle.join(overlap.as_side(ranked, "a", "url", "slot"), ["url", "author_a"])
+    slots_of_a = to_settle.join(as_side(ranked, "a", "url", "slot"), ["url", "author_a"])
     settled = _in_neighbouring_slots(slots_of_a).join(
-        overlap.as_side(ranked, "b", "url", "slot"), ["url", "slot", "author_b"]
+        as_side(ranked, "b", "url", "slot"), ["url", "slot", "author_b"]
     )
 
     columns = ["author_a", "author_b", "url", "gap", "is_fake"]

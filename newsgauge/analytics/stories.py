@@ -12,7 +12,6 @@ from newsgauge.functions.text import story
 from newsgauge.models.verdicts import with_verdict
 from newsgauge.operators.components import connected_components
 from newsgauge.operators.joins import attach
-from newsgauge.operators.ranking import earliest
 from newsgauge.operators.rows import having, shared
 from newsgauge.operators.running import (
     Running,
@@ -21,7 +20,7 @@ from newsgauge.operators.running import (
     median,
     running,
 )
-from newsgauge.operators.similarity import similar_pairs, similar_targets
+from newsgauge.operators.similarity import nearest_targets, similar_pairs
 from newsgauge.schemas import POST_KEY
 from newsgauge.scratch import materialize
 
@@ -199,10 +198,10 @@ def nearest_checked(
         .agg((F.count(fake) > 0).alias("is_target"), majority.alias("verdict")),
         "stories",
     )
-    best = earliest(similar_targets(stories, threshold), ["text_a"], [F.desc("similarity"), "text_b"])
     verdicts = stories.where("is_target").select(F.col("text").alias("text_b"), "verdict")
     return (
-        best.join(verdicts, "text_b")
+        nearest_targets(stories, threshold)
+        .join(verdicts, "text_b")
         .select("text_a", "text_b", "similarity", "verdict")
         .toDF("story", "matched_story", "similarity", "verdict")
     )

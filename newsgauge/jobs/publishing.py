@@ -29,7 +29,7 @@ def publish_reports(posts: DataFrame, reports: DayTable, days: Days | None = Non
     """Replace the reports of ``days``, by default of every day that has posts, and no others."""
     reports.create()
     if days is None:
-        reports.write_days(daily_by_dimension(posts))
+        reports.write(daily_by_dimension(posts))
     elif days := sorted(map(str, days)):
         # Reports go by post_time, not by the folder. A plain range on it lets the scan skip files.
         first, last = F.lit(days[0]).cast("date"), F.lit(days[-1]).cast("date")

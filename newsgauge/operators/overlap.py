@@ -9,7 +9,7 @@ settles that. A group that is the largest for all of its members produces no pai
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.operators.joins import attach, join_in_tiles
+from newsgauge.operators.joins import as_side, attach, join_in_tiles
 from newsgauge.scratch import materialize
 
 
@@ -39,12 +39,6 @@ def unsettled_group() -> Column:
     return F.least("largest_a", "largest_b")["name"]
 
 
-def as_side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
-    """Give every column but the ``shared`` ones the suffix of one side of a pair."""
-    own = [F.col(name).alias(f"{name}_{side}") for name in rows.columns if name not in shared]
-    return rows.select(*shared, *own)
-
-
 def pairs_sharing_groups(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Pairs of members, the smaller first, that have at least two groups in common.
 

@@ -13,8 +13,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.operators.joins import join_in_tiles
-from newsgauge.operators.overlap import as_side
+from newsgauge.operators.joins import as_side, join_in_tiles
+from newsgauge.operators.ranking import earliest
 from newsgauge.operators.rows import derive
 from newsgauge.scratch import materialize
 
@@ -34,23 +34,28 @@ def similar_pairs(texts: DataFrame, threshold: Fraction) -> DataFrame:
     in_order = (F.col("size_a") < F.col("size_b")) | (
         (F.col("size_a") == F.col("size_b")) & (F.col("text_a") < F.col("text_b"))
     )
-    return _matches(smaller, larger, threshold, in_order).select(
+    pairs = _matches(smaller, larger, threshold, in_order).distinct()
+    return pairs.select(
         F.least("text_a", "text_b").alias("text_a"),
         F.greatest("text_a", "text_b").alias("text_b"),
         "similarity",
     )
 
 
-def similar_targets(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """As ``similar_pairs``, but ``text_b`` has ``is_target`` true and ``text_a`` has it false."""
+def nearest_targets(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each ``text_a`` that is no target, the most similar ``text_b`` with ``is_target``.
+
+    Ties go to the smaller target. A text without a target that is alike enough gets no row.
+    """
     word_sets = _word_sets(texts)
     probes = _join_keys(word_sets.where("NOT is_target"), threshold, threshold)
     targets = _join_keys(word_sets.where("is_target"), threshold, threshold)
-    return _matches(probes, targets, threshold, F.lit(True))
-
-
-def _distinct_words(text: str) -> Column:
-    return F.array_distinct(F.split(text, " "))
+    # A match is found under its first two shared words, and from there on only the commoner words
+    # count. Targets that agree in those and in size are interchangeable, so the smallest stands
+    # for all. A headline that recurs with one word changed thus costs a few rows, not all pairs.
+    distinct_targets = earliest(targets, ["key", "rest", "size"], ["text"])
+    matches = _matches(probes, distinct_targets, threshold, F.lit(True))
+    return earliest(matches, ["text_a"], [F.desc("similarity"), "text_b"])
 
 
 def _word_sets(texts: DataFrame) -> DataFrame:
@@ -64,7 +69,8 @@ def _word_sets(texts: DataFrame) -> DataFrame:
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
     bits = "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(1L, CAST(code % 64 AS INT)))"
-    coded = derive(texts, codes=F.sort_array(F.transform(_distinct_words("text"), code)))
+    words = F.array_distinct(F.split("text", " "))
+    coded = derive(texts, codes=F.sort_array(F.transform(words, code)))
     return materialize(coded.withColumn("bits", F.expr(bits)), "word-sets")
 
 
@@ -84,23 +90,27 @@ def _commonness_table(texts: DataFrame) -> bytes:
 def _join_keys(word_sets: DataFrame, threshold: Fraction, shared_part: Fraction) -> DataFrame:
     """One row per text and ``key``, for texts that share at least ``shared_part`` of their words.
 
-    A single word is written as the pair of that word with itself.
+    A single word is written as the pair of that word with itself. ``rest`` is a hash of the text's
+    words that are commoner than the key's.
     """
-    size = F.size("codes")
+    size = F.col("size")
     n_shared = F.ceil(size * shared_part.numerator / shared_part.denominator).cast("int")
-    rare = word_sets.select(
-        "text",
-        "bits",
-        size.alias("size"),
-        F.slice("codes", 1, size - n_shared + 2).alias("rare"),
-        ((n_shared == 1) | (size > math.floor(threshold * _MAX_PAIRED_WORDS))).alias("singles"),
-    )
-    start = F.col("index") + F.when(F.col("singles"), 1).otherwise(2)
-    length = F.when(F.col("size") <= _MAX_PAIRED_WORDS, F.col("size")).otherwise(1)
+    needs_singles = (n_shared == 1) | (size > math.floor(threshold * _MAX_PAIRED_WORDS))
+    first, second = F.col("first"), F.col("second")
+    last_rare = F.least(size - n_shared + 1, size - 1)
+    last_partner = F.when(size <= _MAX_PAIRED_WORDS, last_rare).otherwise(first)
     return (
-        rare.select("*", F.posexplode("rare").alias("index", "first"))
-        .select("*", F.explode(F.slice("rare", start, length)).alias("second"))
-        .select(F.xxhash64("first", "second").alias("key"), "text", "size", "bits")
+        word_sets.withColumn("size", F.size("codes"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last_rare)))
+        .withColumn("second", F.explode(F.sequence(first, last_partner)))
+        .where((first < second) | needs_singles)
+        .select(
+            F.xxhash64(F.get("codes", first), F.get("codes", second)).alias("key"),
+            F.xxhash64(F.slice("codes", second + 2, size)).alias("rest"),
+            "text",
+            "size",
+            "bits",
+        )
     )
 
 
@@ -111,9 +121,8 @@ def _matches(left: DataFrame, right: DataFrame, threshold: Fraction, wanted: Col
     # A word in only one of the sets flips at most one bit (bitmap filter, Sandes et al. 2020).
     n_flipped = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
     digests_fit = (bottom + top) * n_flipped <= (bottom - top) * (size_a + size_b)
-    candidates = join_in_tiles(as_side(left, "a", "key"), as_side(right, "b", "key"), ["key"]).where(
-        sizes_fit & digests_fit & wanted
-    )
+    side_a, side_b = as_side(left.drop("rest"), "a", "key"), as_side(right.drop("rest"), "b", "key")
+    candidates = join_in_tiles(side_a, side_b, ["key"]).where(sizes_fit & digests_fit & wanted)
 
     common = F.array_intersect(F.split("text_a", " "), F.split("text_b", " "))
     n_either = size_a + size_b - F.col("n_both")
@@ -121,5 +130,4 @@ def _matches(left: DataFrame, right: DataFrame, threshold: Fraction, wanted: Col
         derive(candidates, n_both=F.size(common))
         .where(bottom * F.col("n_both") >= top * n_either)
         .select("text_a", "text_b", (F.col("n_both") / n_either).alias("similarity"))
-        .distinct()
     )

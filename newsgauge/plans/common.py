@@ -18,7 +18,7 @@ def copy_of_posts(spark: SparkSession, data_dir: str) -> DayTable:
     """A stored, day-partitioned copy of the data folder's posts, for a job to change."""
     table = new_post_table(spark)
     posts = read_input(spark, data_dir, "posts")
-    table.write_days(no_rows(spark, table.schema).unionByName(posts, allowMissingColumns=True))
+    table.write(no_rows(spark, table.schema).unionByName(posts, allowMissingColumns=True))
     return table
 
 

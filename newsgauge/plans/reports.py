@@ -98,7 +98,7 @@ def approx_top_fake_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_fake_spreaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct authors and links behind fake posts, from stored daily sketches."""
     summaries = sketches.summary_table(spark, new_folder(spark, "spreaders"))
-    summaries.write_days(sketches.daily_spreader_summaries(read_input(spark, data_dir, "posts")))
+    summaries.write(sketches.daily_spreader_summaries(read_input(spark, data_dir, "posts")))
     return sketches.spreaders_by_period(summaries.read())
 
 

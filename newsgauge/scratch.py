@@ -44,17 +44,23 @@ def own_folders() -> list[str]:
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once into a shared table and read that back, which cuts their lineage."""
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary(rows: DataFrame, label: str = "rows") -> Iterator[DataFrame]:
+    """``materialize`` for the length of the block, so that a service leaves nothing behind."""
+    path = new_folder(rows.sparkSession, label)
+    try:
+        yield _write_and_read(rows, path)
+    finally:
+        _remove_own(rows.sparkSession, path)
 
 
 def release(spark: SparkSession) -> None:
     """Remove the subfolders that this process made. Results that still read from them are void."""
     while _own_folders:
-        file_system, location = hadoop_path(spark, _own_folders.pop())
-        file_system.delete(location, True)
+        _remove_own(spark, _own_folders.pop())
 
 
 @contextmanager
@@ -65,3 +71,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    file_system, location = hadoop_path(spark, path)
+    file_system.delete(location, True)

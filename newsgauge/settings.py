@@ -33,6 +33,7 @@ class Settings:
         model: The classifier's location; see ``load_model``.
         posts_per_poll: How many of a poll's newest posts to take; 0 takes all.
         keep_scores: Whether a post that is sent again in the same wording keeps its score.
+        slice_minutes: Split each day of a large Parquet post table into subfolders of this length.
     """
 
     listings: str
@@ -49,6 +50,7 @@ class Settings:
     fake_class: int = FAKE_CLASS
     interval_seconds: int = 20
     retry_delay_seconds: float = 120
+    slice_minutes: int | None = None
     records_per_batch: int | None = None
     files_per_batch: int | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict)
@@ -72,7 +74,7 @@ class Settings:
 
     def open_posts(self, spark: SparkSession) -> PostStore:
         if not self.posts.startswith("cassandra://"):
-            return post_table(spark, self.posts)
+            return post_table(spark, self.posts, self.slice_minutes)
         keyspace, name = self.posts.removeprefix("cassandra://").split("/")
         return CassandraPostTable(spark, keyspace, name)
 

@@ -53,7 +53,7 @@ class CassandraPostTable:
 
     def read(self, days: Days | None = None) -> DataFrame:
         rows = self.spark.table(self.identifier).select(*STORED_POST.names)
-        return rows if days is None else rows.where(is_one_of("post_date", days))
+        return rows if days is None else rows.where(is_one_of(rows.post_date, days))
 
     def upsert(self, changes: DataFrame) -> Written:
         if DELETED in changes.columns:

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsgauge import schemas
-from newsgauge.functions.clock import utc_date
+from newsgauge.functions.clock import utc_week
 from newsgauge.sources.tables import DayTable
 
 
 class Quarantine:
-    """Rejected rows, filed under their own day. A row that is rejected again is stored once."""
+    """Rejected rows, filed under their own week. A row that is rejected again is stored once."""
 
     def __init__(
         self, spark: SparkSession, path: str, source: StructType, key: Sequence[str], time: Column
     ):
-        stored = schemas.schema(source, reason=schemas.STRING, filed_on=schemas.DATE)
-        self._table = DayTable(spark, path, stored, ["filed_on", *key])
+        stored = schemas.schema(source, reason=schemas.STRING, week=schemas.DATE)
+        self._table = DayTable(spark, path, stored, ["week", *key])
         self._time = time
 
     @classmethod
@@ -32,12 +32,12 @@ class Quarantine:
 
     @classmethod
     def of_archive_posts(cls, spark: SparkSession, path: str) -> "Quarantine":
-        """For archive rows. Those without a time are filed under 1970-01-01."""
+        """For archive rows. Those without a time are filed under the first week of 1970."""
         time = F.coalesce("post_time", F.timestamp_seconds(F.lit(0)))
         return cls(spark, path, schemas.ARCHIVE_POST, ["load_seq"], time)
 
     def add(self, rows: DataFrame) -> None:
-        self._table.insert_new(rows.withColumn("filed_on", utc_date(self._time)))
+        self._table.insert_new(rows.withColumn("week", utc_week(self._time)))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("filed_on")
+        return self._table.read().drop("week")

@@ -1,12 +1,12 @@
-"""Keyed Parquet tables with one folder per day.
+"""Keyed Parquet tables, partitioned by day.
 
-A change rewrites only the days it touches, through Spark's dynamic partition overwrite, and a large
-day that merely gains rows is appended to. The old files stay in place until the job commits, so a
-lost executor costs a retry and nothing else. Plain Parquet has no transactions: give each table one
-writer at a time.
+A change rewrites only the folders it touches, through Spark's dynamic partition overwrite, and a
+large folder that merely gains rows is appended to. The old files stay in place until the job
+commits, so a lost executor costs a retry and nothing else. Plain Parquet has no transactions: give
+each table one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple, Protocol
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsgauge.functions.clock import DAY
 from newsgauge.operators.joins import broadcast_if_small, fits_broadcast, row_bytes
 from newsgauge.operators.rows import no_rows
 from newsgauge.schemas import POST_KEY, STORED_POST
@@ -23,7 +24,7 @@ from newsgauge.sources import files
 # A change that has true in a column of this name removes the row with its key.
 DELETED = "is_deleted"
 
-# A day is worth appending to while it has this many bytes for every file that it holds.
+# A folder is worth appending to while it has this many bytes for every file that it holds.
 MIN_BYTES_PER_FILE = 8 << 20
 
 Days = Iterable[date | str]
@@ -36,6 +37,13 @@ class Written(NamedTuple):
     days: list[str]
 
 
+class Slicing(NamedTuple):
+    """Subfolders within each day: their column's name, and its value as a function of the key."""
+
+    name: str
+    value: Column
+
+
 class PostStore(Protocol):
     """What the jobs need from the post table, wherever it is kept."""
 
@@ -58,25 +66,34 @@ def rows_per_day(rows: DataFrame, day: str = "post_date") -> dict[str | None, in
 
 
 def distinct_days(day: Column | str) -> Column:
-    """Aggregate dates into the list of their folder names. The calendar bounds the result."""
+    """Aggregate dates into a list of their names. The calendar bounds the result."""
     return F.collect_set(day).cast("array<string>")
 
 
-def is_one_of(day: Column | str, days: Days) -> Column:
+def is_one_of(day: Column, days: Days) -> Column:
     """A filter on a date that reaches the scan and prunes partitions."""
-    day = F.col(day) if isinstance(day, str) else day
     return day.isin([F.expr(f"DATE '{name}'") for name in days if name is not None])
 
 
 class DayTable:
-    """A table that is unique on ``key``. The key's first column is the date that names a folder."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+    """A table that is unique on ``key``, whose first column is the date that names a folder."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        slicing: Slicing | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.day = key[0]
+        self.slicing = slicing
+        # Sorting for a join is fastest when the first column tells most rows apart.
+        self._join_key = [*key[1:], self.day]
 
     def create(self) -> None:
         """Create the table if it is missing; existing rows stay."""
@@ -87,32 +104,17 @@ class DayTable:
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The whole table, or the given days without listing or opening the files of others."""
-        stored = self.days()
         if days is None:
-            paths = [self.path] if stored else []
-        else:
-            paths = [self._folder(day) for day in sorted(set(map(str, days)) & set(stored))]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+            return self._read([""] if self.days() else [])
+        return self._read(self._day_folders(days))
 
-    def write_days(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the days they fall on; other days stay."""
+    def write(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the folders they fall into; other folders stay."""
         self._save(self._laid_out(rows), "overwrite")
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
-        """As ``write_days``, but those of ``days`` that get no row end up empty."""
-        at_risk = set(map(str, days)) & set(self.days())
-        if not at_risk:
-            self.write_days(rows)
-            return
-        filled = Observation()
-        names = distinct_days(self.day).alias("days")
-        self._save(self._laid_out(rows).observe(filled, names), "overwrite")
-        for day in at_risk - set(filled.get["days"]):
-            empty = no_rows(self.spark, self.schema).drop(self.day)
-            empty.write.mode("overwrite").parquet(self._folder(day))
+        """As ``write``, but whatever else ``days`` held is gone as well."""
+        self._replace(rows, self._stored_folders(days))
 
     def upsert(self, changes: DataFrame) -> Written:
         """Set the columns that ``changes`` has, by key. A new key has null in all others."""
@@ -135,86 +137,145 @@ class DayTable:
     def _merge(self, changes: DataFrame, add_new: bool) -> Written:
         """Apply ``changes``, which hold each key once. Without any, nothing is written."""
         known = [name for name in changes.columns if name in (*self.schema.names, DELETED)]
+        folder = self._folder_of_row()
         with cached(changes.select(*known)) as changes:
-            n_rows, n_bytes, days = changes.agg(
-                F.count("*"), F.sum(row_bytes(changes.schema)), distinct_days(self.day)
-            ).first()
-            if n_rows == 0:
-                return Written(0, [])
-            growing = self._days_that_only_grow(changes, days, n_bytes) if add_new else []
+            sizes = changes.groupBy(F.col(self.day).cast("string"), folder).agg(
+                F.count("*"), F.sum(row_bytes(changes.schema))
+            )
+            touched = sizes.toDF("day", "folder", "n_rows", "n_bytes").collect()
+            days = sorted({part.day for part in touched})
+            folders = {part.folder for part in touched}
+            n_bytes = sum(part.n_bytes for part in touched)
+            stored = folders & self._stored_folders(days)
+
+            growing = self._only_growing(stored, changes, n_bytes) if add_new else set()
             if growing:
-                added = _surviving(changes).where(is_one_of(self.day, growing))
+                added = _surviving(changes).where(folder.isin(*growing))
                 self._save(self._laid_out(added), "append")
-            if changed := sorted(set(days) - set(growing)):
-                self._rewrite(changed, changes.where(is_one_of(self.day, changed)), add_new, n_bytes)
-        return Written(n_rows, sorted(days))
+                changes = changes.where(~folder.isin(*growing))
+            if folders - growing:
+                self._rewrite(stored - growing, changes, add_new, n_bytes)
+        return Written(sum(part.n_rows for part in touched), days)
 
-    def _days_that_only_grow(self, changes: DataFrame, days: Days, n_bytes: int) -> list[str]:
-        """The large days that hold none of the changed keys.
+    def _only_growing(self, folders: set[str], changes: DataFrame, n_bytes: int) -> set[str]:
+        """The large folders that hold none of the changed keys.
 
-        A small or fragmented day is rewritten in any case, which also merges its files.
+        A small or fragmented folder is rewritten in any case, which also merges its files.
         """
-        large = {day for day in set(days) & set(self.days()) if self._has_large_files(day)}
+        large = set()
+        for folder in folders:
+            n_files, size = files.folder_size(self.spark, f"{self.path}/{folder}")
+            if size >= n_files * MIN_BYTES_PER_FILE:
+                large.add(folder)
         if not large:
-            return []
+            return large
         keys = broadcast_if_small(changes, n_bytes)
-        replaced = self.read(large).join(keys, self._join_key, "left_semi")
-        return sorted(large - set(rows_per_day(replaced, self.day)))
-
-    def _has_large_files(self, day: str) -> bool:
-        n_files, n_bytes = files.folder_size(self.spark, self._folder(day))
-        return n_bytes >= n_files * MIN_BYTES_PER_FILE
+        replaced = self._read(large).join(keys, self._join_key, "left_semi")
+        return large - {row[0] for row in replaced.select(self._folder_of_row()).distinct().collect()}
 
-    def _rewrite(self, days: Days, changes: DataFrame, add_new: bool, n_bytes: int) -> None:
-        merged = self._merged(self.read(days), changes, add_new, n_bytes)
+    def _rewrite(self, folders: set[str], changes: DataFrame, add_new: bool, n_bytes: int) -> None:
+        merged = _merged(self._read(folders), changes, self._join_key, add_new, n_bytes)
         if DELETED in changes.columns:
-            self.replace_days(_surviving(merged), days)
-        elif add_new or not fits_broadcast(n_bytes):
-            self.write_days(merged)
+            self._replace(_surviving(merged), folders)
         else:
-            # The changes came to the rows, which go from file to file without any shuffle.
-            self._save(merged.to(self.schema).sortWithinPartitions(*self.key), "overwrite")
-
-    def _merged(
-        self, stored: DataFrame, changes: DataFrame, add_new: bool, n_bytes: int
-    ) -> DataFrame:
-        if add_new and set(self.schema.names) <= set(changes.columns):
-            others = stored.join(broadcast_if_small(changes, n_bytes), self._join_key, "left_anti")
-            return others.unionByName(changes, allowMissingColumns=True)
-
-        given = [name for name in changes.columns if name not in self.key]
-        packed = broadcast_if_small(changes.select(*self.key, F.struct(*given).alias("new")), n_bytes)
-        updated = (
-            stored.withColumn(DELETED, F.lit(False))
-            .join(packed, self._join_key, "left")
-            .withColumns({name: F.expr(f"if(new IS NULL, {name}, new.{name})") for name in given})
-            .drop("new")
-        )
-        if not add_new:
-            return updated
-        added = changes.join(stored, self._join_key, "left_anti")
-        return updated.unionByName(added, allowMissingColumns=True)
-
-    @property
-    def _join_key(self) -> list[str]:
-        """The key with the day last: sorting is fastest when the first column tells rows apart."""
-        return [*self.key[1:], self.day]
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Few, key-ordered files per day. Rebalancing splits a busy day over many tasks."""
-        return rows.to(self.schema).hint("rebalance", self.day).sortWithinPartitions(*self.key)
-
-    def _save(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.day).parquet(self.path)
+            # Where the changes came to the rows, these go from file to file without any shuffle.
+            in_place = fits_broadcast(n_bytes) and not add_new
+            self._save(self._laid_out(merged, rebalance=not in_place), "overwrite")
+
+    def _replace(self, rows: DataFrame, folders: set[str]) -> None:
+        """``write``, and put an empty file in place of those ``folders`` that get no row."""
+        if not folders:
+            self.write(rows)
+            return
+        written = Observation()
+        filled = F.collect_set(self._folder_of_row()).alias("folders")
+        self._save(self._laid_out(rows).observe(written, filled), "overwrite")
+        for folder in folders - set(written.get["folders"]):
+            empty = no_rows(self.spark, self.schema).drop(self.day)
+            empty.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
-    def _folder(self, day: str) -> str:
-        return f"{self.path}/{self.day}={day}"
+    def _read(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.schema.names)
 
+    def _laid_out(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """Few, key-ordered files per folder. Rebalancing splits a busy one over many tasks."""
+        partitions = self._partitions()
+        rows = rows.to(self.schema).withColumns(partitions)
+        if rebalance:
+            rows = rows.hint("rebalance", *partitions)
+        return rows.sortWithinPartitions(*partitions, *self.key[1:])
 
-def post_table(spark: SparkSession, path: str) -> DayTable:
-    """The post table at ``path``."""
-    return DayTable(spark, path, STORED_POST, POST_KEY)
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self._partitions()).parquet(self.path)
+
+    def _partitions(self) -> dict[str, Column]:
+        return dict([(self.day, F.col(self.day)), *([self.slicing] if self.slicing else [])])
+
+    def _folder_of_row(self) -> Column:
+        levels = [F.concat_ws("=", F.lit(name), value) for name, value in self._partitions().items()]
+        return F.concat_ws("/", *levels)
+
+    def _day_folders(self, days: Days) -> set[str]:
+        return {f"{self.day}={day}" for day in set(map(str, days)) & set(self.days())}
+
+    def _stored_folders(self, days: Days) -> set[str]:
+        """The innermost folders of ``days``."""
+        self._check_slicing()
+        day_folders = self._day_folders(days)
+        if not self.slicing:
+            return day_folders
+        return {f"{day}/{name}" for day in day_folders for name in self._data_names(day)}
+
+    def _check_slicing(self) -> None:
+        """Under another slicing than it was written with, the table would store keys twice."""
+        expected = self.slicing.name if self.slicing else ""
+        for day in self.days()[:1]:
+            for name in self._data_names(f"{self.day}={day}"):
+                if (found := name.rpartition("=")[0]) != expected:
+                    raise ValueError(f"{self.path} is sliced by {found!r}, not by {expected!r}")
+
+    def _data_names(self, folder: str) -> list[str]:
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        return [name for name in names if not name.startswith(("_", "."))]
+
+
+def post_table(spark: SparkSession, path: str, slice_minutes: int | None = None) -> DayTable:
+    """The post table at ``path``.
+
+    With ``slice_minutes``, each day has one subfolder per so many minutes of ``post_time``, and a
+    change to a post rewrites only that much. The number is fixed once the table has rows.
+    """
+    slicing = None
+    if slice_minutes:
+        second_of_day = F.pmod(F.unix_seconds("post_time"), F.lit(DAY))
+        slicing = Slicing(f"slice_{slice_minutes}m", F.floor(second_of_day / (60 * slice_minutes)))
+    return DayTable(spark, path, STORED_POST, POST_KEY, slicing)
+
+
+def _merged(
+    stored: DataFrame, changes: DataFrame, key: list[str], add_new: bool, n_bytes: int
+) -> DataFrame:
+    """The ``stored`` rows with the ``changes`` applied, which measure ``n_bytes``."""
+    if add_new and set(stored.columns) <= set(changes.columns):
+        others = stored.join(broadcast_if_small(changes, n_bytes), key, "left_anti")
+        return others.unionByName(changes, allowMissingColumns=True)
+
+    given = [name for name in changes.columns if name not in key]
+    packed = broadcast_if_small(changes.select(*key, F.struct(*given).alias("new")), n_bytes)
+    updated = (
+        stored.withColumn(DELETED, F.lit(False))
+        .join(packed, key, "left")
+        .withColumns({name: F.expr(f"if(new IS NULL, {name}, new.{name})") for name in given})
+        .drop("new")
+    )
+    if not add_new:
+        return updated
+    return updated.unionByName(changes.join(stored, key, "left_anti"), allowMissingColumns=True)
 
 
 def _surviving(rows: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ class AnswerMatcher(StreamJob):
         if days:
             messages = self.events.read(days).where("kind = 'message'")
             outputs = self.events.read(days + next_days).where("kind = 'output'")
-            self.answers.write_days(_match(messages, outputs))
+            self.answers.write(_match(messages, outputs))
 
     def result(self) -> DataFrame:
         return self.answers.read().drop("day")

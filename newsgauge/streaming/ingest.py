@@ -11,7 +11,7 @@ from newsgauge.jobs.scoring import stamped_scores, with_scores
 from newsgauge.models.scorer import Scorer
 from newsgauge.operators import messages
 from newsgauge.schemas import ARRIVAL, DATE, LONG, POST_KEY, schema
-from newsgauge.scratch import cached
+from newsgauge.scratch import cached, temporary
 from newsgauge.sources.batch_log import BatchLog
 from newsgauge.sources.quarantine import Quarantine
 from newsgauge.sources.tables import Days, PostStore, rows_per_day
@@ -92,8 +92,6 @@ class ScoringIngest(Ingest):
 
     def store(self, posts: DataFrame, batch_id: int) -> None:
         scores = stamped_scores(posts, self.scorer, threshold=self.threshold)
-        with cached(posts), cached(scores):
-            # Both derive from the table, so they are only good until it is written.
-            n_scored = scores.count()
+        with cached(posts), temporary(scores, "scores") as scores:
             self.table.upsert(with_scores(posts, scores))
-        log.info("Ingest batch %d scored %d posts", batch_id, n_scored)
+            log.info("Ingest batch %d scored %d posts", batch_id, scores.count())

@@ -42,8 +42,12 @@ class StreamJob(ABC):
         )
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
-        """``start`` and wait for the end; a failed batch raises."""
-        self.start(stream, every).awaitTermination()
+        """``start`` and wait for the end. A failed batch raises; an interrupt stops the query."""
+        query = self.start(stream, every)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def _write_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         """Spark turns adaptive execution off in a stateful stream's private session.

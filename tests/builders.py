@@ -61,7 +61,7 @@ def land(folder: Path, rows: list[dict], schema) -> None:
 
 def stored_posts(spark, folder: Path, rows: list[dict]):
     table = post_table(spark, str(folder))
-    table.write_days(frame(spark, rows, STORED_POST))
+    table.write(frame(spark, rows, STORED_POST))
     return table
 
 

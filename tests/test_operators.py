@@ -170,9 +170,16 @@ def test_similar_pairs_misses_nothing(spark, near_copies, threshold):
     assert sorted(map(tuple, similarity.similar_pairs(texts, threshold).collect())) == expected
 
 
-def test_similar_targets_misses_nothing(spark, near_copies):
-    rows = [(text, index % 2 == 1) for index, text in enumerate(near_copies)]
+def test_nearest_targets_equals_brute_force(spark, near_copies):
+    headline = "storm hits coast town again".split()
+    one_word_changed = [
+        " ".join([*headline[:place], f"x{number}", *headline[place + 1 :]])
+        for place, number in product(range(5), range(15))
+    ]
+    every = near_copies + one_word_changed
+    rows = [(text, index % 2 == 1) for index, text in enumerate(every)]
+    threshold = Fraction(3, 5)
+    best = [(a, *min((-jaccard(a, b), b) for b in every[1::2])) for a in sorted(every[::2])]
+    expected = [(a, b, float(-share)) for a, share, b in best if -share >= threshold]
     texts = spark.createDataFrame(rows, "text string, is_target boolean")
-    pairs = [(a, b, jaccard(a, b)) for a, b in product(near_copies[::2], near_copies[1::2])]
-    expected = [(a, b, float(share)) for a, b, share in pairs if share >= Fraction(3, 5)]
-    assert sorted(map(tuple, similarity.similar_targets(texts, Fraction(3, 5)).collect())) == expected
+    assert sorted(map(tuple, similarity.nearest_targets(texts, threshold).collect())) == expected

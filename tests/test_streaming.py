@@ -79,7 +79,9 @@ def crash_after_writing(job, stream) -> None:
 
 
 @pytest.fixture
-def feeder(spark, tmp_path) -> Feeder:
+def feeder(spark, tmp_path, monkeypatch) -> Feeder:
+    # With bundles of two, the third batch already reads its history from one.
+    monkeypatch.setattr("newsgauge.sources.batch_log.BATCHES_PER_BUNDLE", 2)
     return Feeder(spark, tmp_path)
 
 

@@ -152,8 +152,8 @@ def test_an_export_replaces_the_previous_one(spark, tmp_path):
 
 def test_an_export_that_loses_rows_fails(spark, tmp_path):
     class LossyTable(DayTable):
-        def write_days(self, rows):
-            super().write_days(rows.where("post_id != 'b'"))
+        def write(self, rows):
+            super().write(rows.where("post_id != 'b'"))
 
     target = LossyTable(spark, str(tmp_path), POST, POST_KEY)
     with pytest.raises(loading.ExportMismatchError, match="2025-11-01"):

@@ -70,6 +70,26 @@ def test_a_large_day_is_appended_to_unless_one_of_its_keys_changes(spark, table,
     assert table.read().count() == 5
 
 
+def test_a_change_to_a_sliced_table_rewrites_only_its_slice(spark, tmp_path):
+    table = post_table(spark, str(tmp_path), slice_minutes=10)
+    table.upsert(changes(spark, post("a", 599), post("b", 600), post("c", 1200)))
+    untouched = data_files(tmp_path / "post_date=2025-11-01/slice_10m=0")
+    table.update(changes(spark, post("b", 600, upvotes=1), columns=["upvotes"]))
+    table.update(changes(spark, post("c", 1200)).withColumn(DELETED, F.lit(True)))
+    assert values(table.read(["2025-11-01"]), "post_id", "upvotes") == [("a", None), ("b", 1)]
+    assert untouched and untouched < data_files(tmp_path)
+
+    table.replace_days(changes(spark, post("z", 5000)), ["2025-11-01"])
+    assert values(table.read(), "post_id") == ["z"]
+
+
+@pytest.mark.parametrize(("written_with", "opened_with"), [(10, None), (None, 10), (10, 60)])
+def test_a_table_refuses_changes_under_another_slicing(spark, tmp_path, written_with, opened_with):
+    post_table(spark, str(tmp_path), written_with).upsert(changes(spark, post("a")))
+    with pytest.raises(ValueError, match="sliced"):
+        post_table(spark, str(tmp_path), opened_with).upsert(changes(spark, post("b", DAY)))
+
+
 def test_update_adds_no_row(spark, table, any_join):
     rows = [post(name, second, upvotes=1) for name, second in [("a", 0), ("z", 0), ("a", 9 * DAY)]]
     table.update(changes(spark, *rows, columns=["upvotes"]))
@@ -99,7 +119,7 @@ def test_insert_new_appends_each_key_once(spark, table, tmp_path):
 def test_a_failed_write_leaves_the_table_as_it_was(table):
     failing = F.when(F.col("post_id") == "c", F.raise_error("disk full")).otherwise("new")
     with pytest.raises(PySparkException, match="disk full"):
-        table.write_days(table.read().withColumn("title", failing))
+        table.write(table.read().withColumn("title", failing))
     assert values(table.read(), "title") == ["rates held"] * 3
 
 
@@ -113,7 +133,7 @@ def test_a_rewrite_survives_tasks_that_fail_once(table, tmp_path_factory):
             raise OSError("executor lost")
         return post_id
 
-    table.write_days(table.read().withColumn("title", fails_at_first("post_id")))
+    table.write(table.read().withColumn("title", fails_at_first("post_id")))
     assert any(failures.iterdir())
     assert values(table.read(), "title") == ["a", "b", "c"]
 
