@@ -38,5 +38,5 @@ def domain() -> Column:
 
 def article() -> Column:
     """The domain and path of the link: equal for all the ways of writing one article's URL."""
-    path = F.regexp_extract("url", r"(?i)^https?://[^/?#]*([^?#]*)", 1)
-    return F.concat(domain(), F.rtrim(path, F.lit("/")))
+    path = "regexp_extract(url, '(?i)^https?://[^/?#]*([^?#]*)', 1)"
+    return F.concat(domain(), F.expr(f"trim(TRAILING '/' FROM {path})"))

@@ -1,6 +1,7 @@
 """A neural classifier: the mean embedding of a post's tokens, then one hidden tanh layer.
 
-The layer is small enough to become a column expression, so scoring never leaves the JVM.
+A unit's input is linear in the embeddings, so its weights are multiplied into the vocabulary once.
+A post then needs just one mean per unit, and scoring never leaves the JVM.
 """
 
 from collections.abc import Sequence
@@ -14,12 +15,13 @@ from newsgauge.functions.text import input_tokens
 from newsgauge.models.scorer import ModelNotFoundError, Vocabulary, read_parameters
 from newsgauge.schemas import MODEL_TOKEN, MODEL_UNIT
 
+# Every hidden unit becomes a column, which bounds their number.
 MAX_UNITS = 256
 
 
 @dataclass(frozen=True)
 class NetworkModel:
-    """A ``Scorer`` made of a ``(token, embedding)`` table and the rows of the hidden layer."""
+    """A ``Scorer`` made of the hidden ``units`` and each token's ``inputs`` to them."""
 
     vocabulary: Vocabulary
     units: Sequence[Row]
@@ -31,28 +33,25 @@ class NetworkModel:
         if not units:
             raise ModelNotFoundError(f"The model at {units_path} has no units")
         if len(units) > MAX_UNITS:
-            raise ValueError(f"Run a network of over {MAX_UNITS} units as a TransformerModel in ONNX")
-        entries = read_parameters(spark, tokens_path, MODEL_TOKEN).select("token", "embedding")
-        return cls(Vocabulary(entries, tokens_path, len(units[0].in_weights)), units)
+            raise ValueError(f"Run a network of over {MAX_UNITS} units as an ONNX TransformerModel")
+
+        matrix = f"from_json('{[unit.in_weights for unit in units]}', 'array<array<double>>')"
+        products = " + ".join(f"row[{i}] * embedding[{i}]" for i in range(len(units[0].in_weights)))
+        entries = read_parameters(spark, tokens_path, MODEL_TOKEN).selectExpr(
+            "token", f"transform({matrix}, row -> {products}) AS inputs"
+        )
+        return cls(Vocabulary(entries, tokens_path, len(units)), units)
 
     def probabilities(self, posts: DataFrame, by: Sequence[str]) -> DataFrame:
-        width = len(self.units[0].in_weights)
-        mean = [
-            F.expr(f"sum(coalesce(embedding[{i}], 0D)) / greatest(count(embedding), 1) AS x{i}")
-            for i in range(width)
-        ]
         occurrences = posts.select(*by, F.explode_outer(input_tokens()).alias("token"))
+        sums = [F.expr(f"sum(coalesce(inputs[{i}], 0D)) AS sum_{i}") for i in range(len(self.units))]
+        log_odds = " + ".join(
+            f"{unit.out_fake - unit.out_true!r}D * tanh({unit.bias!r}D + sum_{i} * per_token)"
+            for i, unit in enumerate(self.units)
+        )
         return (
             self.vocabulary.joined_to(occurrences)
             .groupBy(*by)
-            .agg(*mean)
-            .select(*by, sigmoid(F.expr(self._log_odds_sql())).cast("float").alias("prob_fake"))
+            .agg(F.expr("1 / greatest(count(inputs), 1) AS per_token"), *sums)
+            .select(*by, sigmoid(F.expr(log_odds)).cast("float").alias("prob_fake"))
         )
-
-    def _log_odds_sql(self) -> str:
-        """The fake logit minus the true logit, over the input columns ``x0``, ``x1``, ..."""
-        terms = []
-        for unit in self.units:
-            inputs = " + ".join(f"{weight!r}D * x{i}" for i, weight in enumerate(unit.in_weights))
-            terms.append(f"{unit.out_fake - unit.out_true!r}D * tanh({unit.bias!r}D + {inputs})")
-        return " + ".join(terms)

@@ -58,12 +58,13 @@ def running(
 
 
 def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
-    """Add ``range_no``, a ``block`` of even size for any ``order``, however it is distributed.
+    """Add ``range_no``, a ``block`` of at most 65,536 rows for any unique ``order``.
 
-    The ranges come from a sample, so the result is written down to keep them fixed.
+    The rows are numbered along a distributed sort. That sort splits them by a sample, so the
+    result is written down to keep the numbers fixed.
     """
-    ranged = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
-    return materialize(ranged, "ranges")
+    range_no = integer_block(F.monotonically_increasing_id())
+    return materialize(rows.orderBy(*order).withColumn("range_no", range_no), "ranges")
 
 
 def integer_block(value: Column | str) -> Column:
