@@ -10,7 +10,7 @@ from newsgauge.operators.joins import hot_keys
 from newsgauge.scratch import materialize
 
 EDGES_PER_LANE = 1_000_000
-_HOPS_PER_CUT = 5
+_HOPS_PER_CUT = 10
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,7 @@ def propagate(
     for number, hop in enumerate(hops, start=1):
         sent = senders[hop.source].send(values)
         values = sent.groupBy(hop.target).agg(hop.combine).toDF("node", "value")
+        # The last cut comes one hop before the end, so both final results are cheap to read.
         if (len(hops) - number) % _HOPS_PER_CUT == 1:
             values = materialize(values, "propagation")
         history.append(values)

@@ -112,7 +112,7 @@ def _carries(rows: DataFrame, by: Sequence[str], measures: dict[str, Running]) -
     for name, measure in measures.items():
         frame = blocks.rowsBetween(_START, _END if measure.span == "whole" else -1)
         carried[name] = measure.combine(name).over(frame)
-    return summaries.withColumns(carried)
+    return summaries.withColumns(carried).dropna("all", subset=list(measures))
 
 
 def _over(window, measures: dict[str, Running], carried: bool = False) -> dict[str, Column]:

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # The rest only shortens the many tiny jobs that the tests run.
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

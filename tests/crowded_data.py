@@ -98,8 +98,9 @@ def _content(rng) -> dict:
     headline = " ".join(rng.sample(WORDS, rng.randint(1, 9)))
     link = f"https://{rng.choice('aabcdefgh')}.example/{rng.choice('xxy')}"
     long_body = " ".join(rng.choices(WORDS, k=rng.choice([505, 509, 1100])))
+    titles = ["rates held", rng.choice(WORDS), headline, headline, rng.choice(ODD_TITLES)]
     return {
-        "title": rng.choice(["rates held", rng.choice(WORDS), headline, headline, rng.choice(ODD_TITLES)]),
+        "title": rng.choice(titles),
         "text": long_body if rng.random() < 0.03 else rng.choice([None, "", "", 'a "cure"\\\n\tshock']),
         "subreddit": rng.choice(SUBREDDITS),
         "author": rng.choice(AUTHORS),
@@ -143,10 +144,9 @@ def _records(rng, posts: list[dict]) -> list[dict]:
         value = json.dumps(fields, ensure_ascii=rng.random() < 0.5).encode()
         partition = rng.choice([0, 0, 1, 2])
         offsets[partition] += rng.choice([1, 1, 2, 40_000])
-        broken = rng.random() < 0.08
-        rows.append(
-            raw_record(offsets[partition], rng.choice(BROKEN_VALUES) if broken else value, _second(rng), partition)
-        )
+        if rng.random() < 0.08:
+            value = rng.choice(BROKEN_VALUES)
+        rows.append(raw_record(offsets[partition], value, _second(rng), partition))
     return rows + rng.sample(rows, 40)
 
 

@@ -19,6 +19,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return list(zip(*[column.to_pylist() for column in run_sql(sql, data_dir).columns]))
+
+
 def assert_matches_sql(result, sql: str, data_dir: str) -> None:
     assert_same_table(result.toArrow(), run_sql(sql, data_dir))
 

@@ -12,7 +12,7 @@ from newsgauge.plans import common_sql as sql
 from newsgauge.schemas import FACT_CHECK, POST, POST_KEY
 from newsgauge.sources.inputs import read_input
 from tests.builders import DAY, frame, post, values
-from tests.expected import assert_matches_sql, run_sql
+from tests.expected import assert_matches_sql, sql_rows
 
 
 def test_edit_history_is_the_same_when_posts_are_split_over_tasks(spark, crowded_dir):
@@ -23,7 +23,7 @@ def test_edit_history_is_the_same_when_posts_are_split_over_tasks(spark, crowded
 @pytest.mark.parametrize("folder", ["crowded_dir", "sample_dir"])
 def test_spreader_estimates_are_close_to_the_true_counts(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
-    exact = [tuple(row.values()) for row in run_sql(reports_sql.EXACT_FAKE_SPREADERS, data_dir).to_pylist()]
+    exact = sql_rows(reports_sql.EXACT_FAKE_SPREADERS, data_dir)
     estimates = {row[:4]: row[4:] for row in reports.approx_fake_spreaders(spark, data_dir).collect()}
     assert estimates == {row[:4]: pytest.approx(row[4:], rel=0.02) for row in exact}
 
@@ -33,14 +33,15 @@ def test_sketches_stay_small_and_count_an_author_once_across_days(spark):
     summaries = sketches.daily_spreader_summaries(frame(spark, rows, POST))
     assert max(map(len, values(summaries, "authors"))) < 17_000
     overall = sketches.spreaders_by_period(summaries).where("grain = 'all'").first()
-    assert (overall.n_fake, overall.n_authors, overall.n_urls) == (60_000, pytest.approx(30_000, rel=0.03), 0)
+    assert (overall.n_fake, overall.n_urls) == (60_000, 0)
+    assert overall.n_authors == pytest.approx(30_000, rel=0.03)
 
 
 @pytest.mark.parametrize("folder", ["crowded_dir", "sample_dir"])
 def test_score_quantiles_are_scores_of_about_the_right_rank(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
     listed = f"SELECT domain, list(prob_fake) FROM {sql.DESCRIBED_POSTS} WHERE scored GROUP BY domain"
-    scores = {domain: np.array(own) for domain, own in map(dict.values, run_sql(listed, data_dir).to_pylist())}
+    scores = {domain: np.array(own) for domain, own in sql_rows(listed, data_dir)}
     result = reports.approx_score_quantiles(spark, data_dir).collect()
     assert {row.domain for row in result} == set(scores) - {None}
     for row in result:
@@ -52,12 +53,11 @@ def test_score_quantiles_are_scores_of_about_the_right_rank(request, spark, fold
 
 
 def test_the_sample_draws_twenty_candidates_per_stratum_with_weights(spark, crowded_dir):
-    candidates = run_sql(
-        f"""SELECT {sql.KEY}, subreddit, if({sql.FAKE}, 'fake', if(prob_fake > 0.5, 'doubtful', 'low'))
-            FROM posts ANTI JOIN fact_checks USING (post_id) WHERE {sql.SCORED} AND subreddit IS NOT NULL""",
-        crowded_dir,
-    )
-    candidates = {tuple(row.values()) for row in candidates.to_pylist()}
+    unchecked = f"""
+        SELECT {sql.KEY}, subreddit, if({sql.FAKE}, 'fake', if(prob_fake > 0.5, 'doubtful', 'low'))
+        FROM posts ANTI JOIN fact_checks USING (post_id)
+        WHERE {sql.SCORED} AND subreddit IS NOT NULL"""
+    candidates = set(sql_rows(unchecked, crowded_dir))
     sizes = Counter(row[3:] for row in candidates)
     sample = learning.review_sample(spark, crowded_dir)
     drawn = values(sample, *sample.columns)
@@ -70,7 +70,8 @@ def test_the_sample_depends_on_the_seed_and_not_on_time_or_row_order(spark):
     posts = frame(spark, [post(f"p{n}", n, prob_fake=0.1) for n in range(2000)], POST)
 
     def draw(rows, seed):
-        return values(evaluation.stratified_sample(rows, frame(spark, [], FACT_CHECK), 400, seed), *POST_KEY)
+        sample = evaluation.stratified_sample(rows, frame(spark, [], FACT_CHECK), 400, seed)
+        return values(sample, *POST_KEY)
 
     drawn = draw(posts, 1)
     assert drawn == draw(posts.orderBy(F.desc("post_id")).repartition(5), 1) != draw(posts, 2)

@@ -72,8 +72,9 @@ def test_domain_and_article_of_a_url(spark):
     cases = {
         "HTTPS://WWW.Alpha.example:8080/A/b//?q=/x": ("alpha.example", "alpha.example/A/b"),
         "http://www.m.alpha.example#/top": ("m.alpha.example", "m.alpha.example"),
-        **dict.fromkeys(["/r/news", "https:///x", "http://www.", " http://a.example", None], (None, None)),
     }
+    no_web_links = ["/r/news", "https:///x", "http://www.", " http://a.example", None]
+    cases.update(dict.fromkeys(no_web_links, (None, None)))
     rows = [{"url": url} for url in cases]
     found = zip(evaluate(spark, origin.domain(), rows), evaluate(spark, origin.article(), rows))
     assert list(found) == list(cases.values())

@@ -2,7 +2,7 @@
 
 import logging
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -18,8 +18,12 @@ from tests.builders import DAY, frame, land, post, values
 from tests.expected import run_sql
 
 
+def verdict_rows(**by_id) -> list[dict]:
+    return [{"post_id": name, "verdict": verdict} for name, verdict in by_id.items()]
+
+
 def verdicts(spark, **by_id):
-    return frame(spark, [{"post_id": name, "verdict": verdict} for name, verdict in by_id.items()], FACT_CHECK)
+    return frame(spark, verdict_rows(**by_id), FACT_CHECK)
 
 
 def in_key_order(result, column: str) -> list:
@@ -84,7 +88,8 @@ def test_trust_is_the_optimum_of_the_penalised_log_loss(request, spark, folder):
 
 def test_trust_weights_are_saved_and_are_null_with_one_class(spark, tmp_path):
     posts = frame(spark, [post(name, prob_fake=0.5, url="http://a.example") for name in "ab"], POST)
-    assert values(trust.learn_trust(posts, verdicts(spark, a="True"), str(tmp_path / "m")), "trust") == [None] * 2
+    result = trust.learn_trust(posts, verdicts(spark, a="True"), str(tmp_path / "m"))
+    assert values(result, "trust") == [None, None]
     saved = spark.read.parquet(str(tmp_path / "m")).first().asDict()
     assert saved == dict.fromkeys(["intercept", *trust.FEATURES])
 
@@ -95,7 +100,8 @@ def test_the_trained_classifier_ranks_held_out_fakes_first(spark, sample_dir, ca
     later = read_input(spark, sample_dir, "posts").where("post_date >= '2025-11-03'")
     assert values(scored, *POST_KEY) == values(later, *POST_KEY)
     labelled = scored.join(read_input(spark, sample_dir, "fact_checks"), "post_id")
-    fake, true = (np.array(values(labelled.where(f"verdict = '{v}'"), "prob_fake")) for v in ("Fake", "True"))
+    fake = np.array(values(labelled.where("verdict = 'Fake'"), "prob_fake"))
+    true = np.array(values(labelled.where("verdict = 'True'"), "prob_fake"))
     auc = np.mean(np.sign(fake[:, None] - true) / 2 + 0.5)
     assert auc > 0.8
     assert caplog.records[-1].args["roc_auc"] == pytest.approx(auc)
@@ -108,9 +114,9 @@ def test_later_verdicts_and_stored_scores_do_not_reach_the_trained_classifier(sp
             post(post_id, 0 if len(post_id) == 1 else 5 * DAY, title=title, prob_fake=stored_score)
             for post_id, title in texts.items()
         ]
-        ruled = zip(["a", "b", "later"], ["Fake", "True", later_verdict])
+        ruled = verdict_rows(a="Fake", b="True", later=later_verdict)
         land(tmp_path / name / "posts.parquet", posts, POST)
-        land(tmp_path / name / "fact_checks.parquet", [dict(zip(FACT_CHECK.names, r)) for r in ruled], FACT_CHECK)
+        land(tmp_path / name / "fact_checks.parquet", ruled, FACT_CHECK)
         return in_key_order(learning.train_fake_classifier(spark, str(tmp_path / name)), "prob_fake")
 
     empty, later, twin = scores("one", "Fake", 0.9)
@@ -143,8 +149,8 @@ def test_planted_topics_are_recovered(spark):
     posts = frame(spark, [*rows, post("none", title=None), post("rare", title="the aardvark")], POST)
     assigned = topics.assign_topics(posts, n_topics=5, iterations=8).collect()
     assert sorted(row.post_id for row in assigned if row.topic is None) == ["none", "rare"]
-    named_after_own_theme = Counter(row.top_words.startswith(row.subreddit) for row in assigned if row.top_words)
-    assert named_after_own_theme[True] >= 0.95 * len(rows)
+    in_own_theme = [row for row in assigned if (row.top_words or "").startswith(row.subreddit)]
+    assert len(in_own_theme) >= 0.95 * len(rows)
 
 
 def test_the_topic_report_accounts_for_every_post(spark, sample_dir):

@@ -56,7 +56,8 @@ FIELDS = {
     b'{"upvotes": 3.0, "is_self": "true", "title": " kept "}': {"title": " kept "},
     b'{"upvotes": [1], "is_self": 1, "created_utc": "NaN"}': {},
     b'{"upvotes": 1, "upvotes": "x", "id": "a", "id": "b"}': {"id": "b"},
-    b'{"id": 12, "url": true, "text": {"a":[1,null]}}': {"id": "12", "url": "true", "text": '{"a":[1,null]}'},
+    b'{"id": 12, "url": true}': {"id": "12", "url": "true"},
+    b'{"text": {"a":[1,null]}}': {"text": '{"a":[1,null]}'},
     b'{"\\u0069d": "\\u00e9\\ud83d\\udd25\\n", "is_self": false}': {"id": "é🔥\n", "is_self": False},
 }
 

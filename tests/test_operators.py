@@ -41,13 +41,16 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize(("crowded_key", "size"), [("hot", "n"), (None, "n"), ("hot", None), ("new", None)])
+@pytest.mark.parametrize(
+    ("crowded_key", "size"), [("hot", "n"), (None, "n"), ("hot", None), ("new", None)]
+)
 def test_attach_is_a_left_join_that_spreads_a_crowded_key(spark, plain_shuffles, crowded_key, size):
     keys = [crowded_key] * 600 + ["cold", "cold", "unknown"]
     rows = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
-    summary = spark.createDataFrame([("hot", 600, None), ("cold", 2, "c")], "key string, n int, tag string")
+    summary = spark.createDataFrame([("hot", 600, None), ("cold", 2, "c")], ["key", "n", "tag"])
     attached = attach(rows, summary, ["key"], size, hot_rows=100)
-    assert values(attached, "id", "n", "tag") == values(rows.join(summary, "key", "left"), "id", "n", "tag")
+    joined = rows.join(summary, "key", "left")
+    assert values(attached, "id", "n", "tag") == values(joined, "id", "n", "tag")
     assert largest_share(attached.where("n IS NULL OR n > 0")) < 0.5
 
 
@@ -78,16 +81,16 @@ def test_running_equals_a_walk_through_each_group(spark, blocks):
     def amounts(key, end):
         return [a for k, place, a in data if k == key and place < end and a is not None]
 
-    expected = [
-        (place, sum(amounts(key, place + 1)), max(amounts(key, place), default=None), sum(amounts(key, 99)))
-        for key, place, _ in data
-    ]
+    expected = []
+    for key, place, _ in data:
+        best = max(amounts(key, place), default=None)
+        expected.append((place, sum(amounts(key, place + 1)), best, sum(amounts(key, 99))))
     assert values(result, "place", "so_far", "best", "total") == expected
 
 
 def test_quantiles_are_exact(spark):
     rng = random.Random(0)
-    groups = {size: [rng.choice([-70_000, 1, 1, 2, 2**40]) for _ in range(size)] for size in range(1, 22)}
+    groups = {size: rng.choices([-70_000, 1, 1, 2, 2**40], k=size) for size in range(1, 22)}
     data = [(size, value) for size, group in groups.items() for value in [*group, None]]
     histogram = cumulative_histogram(spark.createDataFrame(data, "key int, x long"), ["key"], "x")
     result = histogram.groupBy("key").agg(median(F.col("x")), percentile(F.col("x"), 95)).toDF(*"abc")
@@ -114,7 +117,8 @@ def test_components_of_chains_stars_and_cycles_across_many_chunks(spark):
 
 @pytest.mark.parametrize("edges_per_lane", [3, 1000])
 def test_propagation_equals_repeated_averaging(spark, edges_per_lane):
-    edges = [(f"n{a}", f"n{b}") for a, b in product(range(12), repeat=2) if a == 0 or (a + 2 * b) % 5 == 0]
+    ends = product(range(12), repeat=2)
+    edges = [(f"n{a}", f"n{b}") for a, b in ends if a == 0 or (a + 2 * b) % 5 == 0]
     expected = {f"n{number}": float(number) for number in range(12)}
     start = spark.createDataFrame(list(expected.items()))
     hops = [Hop("source", "target", F.avg("value"))] * 3
@@ -138,7 +142,8 @@ def test_pairs_sharing_groups_equals_brute_force(spark):
 
 def test_a_group_that_holds_everyone_is_never_paired_up(spark):
     memberships = [(member, club) for member in range(200) for club in (-1, member // 2)]
-    ranked = with_largest_group(spark.createDataFrame(memberships, "member int, club int"), "member", "club")
+    rows = spark.createDataFrame(memberships, "member int, club int")
+    ranked = with_largest_group(rows, "member", "club")
     assert max(Counter(values(ranked.where(~is_set_aside("club")), "club")).values()) == 2
 
 

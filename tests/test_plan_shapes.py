@@ -28,7 +28,8 @@ def test_a_report_reads_only_its_columns_and_sums_before_its_one_shuffle(final_p
 
 
 def test_the_pending_filter_reaches_the_scan(final_plan):
-    assert "PushedFilters: [Or(IsNull(prob_fake),EqualTo(prob_fake,-1.0))]" in final_plan(steps.stamp_score)
+    plan = final_plan(steps.stamp_score)
+    assert "PushedFilters: [Or(IsNull(prob_fake),EqualTo(prob_fake,-1.0))]" in plan
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 """Settings, the daily run and the command line."""
 
 import json
+from contextlib import nullcontext
 from dataclasses import replace
 from pathlib import Path
 
@@ -43,7 +44,8 @@ def test_a_daily_run_goes_from_json_polls_to_reports_and_can_be_repeated(spark,
     cli.main(["daily", settings_file])
     posts = Settings.from_file(settings_file).open_posts(spark).read()
     assert values(posts.where("prob_fake >= 0"), "post_id", "author") == [("a", "None")]
-    assert values(spark.read.parquet(str(tmp_path / "state/ingest/quarantine")), "reason") == ["bad_time"]
+    quarantine = spark.read.parquet(str(tmp_path / "state/ingest/quarantine"))
+    assert values(quarantine, "reason") == ["bad_time"]
 
     written = data_files(tmp_path)
     for command in (["daily"], ["collect"], ["classify"], ["score", "--today"]):
@@ -82,34 +84,31 @@ def test_upkeep_commands_work_on_the_deployment_tables(spark, crowded_dir, tmp_p
 
 
 @pytest.mark.parametrize(
-    ("failures", "expected", "succeeds"),
+    ("failures", "attempts", "outcome"),
     [
-        ({"collect": 2, "ingest": 3, "score": 3}, ["collect"] * 3 + ["ingest"] * 4 + ["score"] * 4, True),
-        ({"collect": 3}, ["collect"] * 3, False),
-        ({"ingest": 4}, ["collect"] + ["ingest"] * 4, False),
+        ([2, 3, 3], [3, 4, 4], nullcontext()),
+        ([3, 0, 0], [3, 0, 0], pytest.raises(OSError, match="collect")),
+        ([0, 4, 0], [1, 4, 0], pytest.raises(OSError, match="ingest")),
     ],
 )
 def test_stages_are_retried_and_none_follows_one_that_failed(
-    settings_file, monkeypatch, failures, expected, succeeds
+    settings_file, monkeypatch, failures, attempts, outcome
 ):
-    calls = []
+    names, calls = ["collect", "ingest", "score"], []
 
-    def flaky(name):
+    def flaky(name, n_failures):
         def stage(spark, settings):
             calls.append(name)
-            if calls.count(name) <= failures.get(name, 0):
+            if calls.count(name) <= n_failures:
                 raise OSError(name)
 
         return stage
 
-    for name in ("collect", "ingest", "score"):
-        monkeypatch.setattr(stages, name, flaky(name))
-    if succeeds:
+    for name, n_failures in zip(names, failures):
+        monkeypatch.setattr(stages, name, flaky(name, n_failures))
+    with outcome:
         stages.run_daily(None, Settings.from_file(settings_file))
-    else:
-        with pytest.raises(OSError):
-            stages.run_daily(None, Settings.from_file(settings_file))
-    assert calls == expected
+    assert calls == [name for name, count in zip(names, attempts) for _ in range(count)]
 
 
 def test_a_missing_model_stops_a_stage_before_it_writes(spark, settings_file, tmp_path):
@@ -120,7 +119,7 @@ def test_a_missing_model_stops_a_stage_before_it_writes(spark, settings_file, tm
     assert not (tmp_path / "posts").exists()
 
 
-def test_the_classifier_service_looks_for_messages_every_twenty_seconds(spark, settings_file, monkeypatch):
+def test_the_classifier_service_runs_every_twenty_seconds(spark, settings_file, monkeypatch):
     intervals = []
     monkeypatch.setattr(StreamJob, "run", lambda job, stream, every: intervals.append(every))
     stages.classify(spark, Settings.from_file(settings_file), follow=True)

@@ -55,7 +55,7 @@ class Feeder:
         land(self.root / name, rows, schema)
         return stream_files(self.spark, str(self.root / name), schema)
 
-    def feed(self, make_job: Callable, instalments: list[list[dict]], schema=RECORD, prepare=lambda s: s):
+    def feed(self, make_job: Callable, instalments: list, schema=RECORD, prepare=lambda s: s):
         """The second batch is written in full but fails before its commit, so it runs twice."""
         for number, rows in enumerate(instalments):
             stream = prepare(self.stream(rows, schema))
@@ -97,8 +97,10 @@ def in_order_of(column: str, rows: list[dict]) -> list[list[dict]]:
     """Three instalments in order, each of which repeats some rows of those before it."""
     cuts = sorted({row[column] for row in rows})
     first, second = cuts[len(cuts) // 3], cuts[2 * len(cuts) // 3]
-    parts = [[row for row in rows if (row[column] > first) + (row[column] > second) == n] for n in range(3)]
-    return [parts[0], parts[1] + parts[0], parts[2] + parts[0]]
+    early = [row for row in rows if row[column] <= first]
+    middle = [row for row in rows if first < row[column] <= second]
+    late = [row for row in rows if second < row[column]]
+    return [early, middle + early, late + early]
 
 
 @pytest.mark.parametrize(
@@ -137,11 +139,12 @@ def test_late_messages_over_batches_in_offset_order(feeder, crowded_dir):
 
 def test_answers_are_matched_whichever_side_comes_first(feeder, crowded_dir):
     outputs = iter(in_any_order(rows_of(crowded_dir, "model_outputs")))
-    job = feeder.feed(
-        AnswerMatcher,
-        in_any_order(rows_of(crowded_dir, "post_messages")),
-        prepare=lambda records: both_streams(records, feeder.stream(next(outputs), MODEL_OUTPUT, "outputs")),
-    )
+
+    def with_next_outputs(records):
+        return both_streams(records, feeder.stream(next(outputs), MODEL_OUTPUT, "outputs"))
+
+    instalments = in_any_order(rows_of(crowded_dir, "post_messages"))
+    job = feeder.feed(AnswerMatcher, instalments, prepare=with_next_outputs)
     assert_matches_sql(job.result(), monitors_sql.ANSWERED_MESSAGES, crowded_dir)
 
 
@@ -232,7 +235,7 @@ def test_scoring_the_message_stream_stamps_every_post(spark, sample_dir):
     assert_matches_sql(scored.drop("last_checked"), scoring_sql.SCORED_MESSAGES, sample_dir)
 
 
-def test_ingest_writes_nothing_for_an_empty_batch_and_reports_the_others(spark, feeder, tmp_path, caplog):
+def test_ingest_skips_an_empty_batch_and_reports_the_others(spark, feeder, tmp_path, caplog):
     job = Ingest(spark, feeder.folder, post_table(spark, str(tmp_path / "posts")))
     with caplog.at_level(logging.INFO, "newsgauge"):
         job.run(feeder.stream([]))

@@ -32,7 +32,8 @@ class TitleAsScore:
 
 
 def test_a_post_that_the_model_gives_nan_stays_pending_and_uncounted(spark, tmp_path):
-    table = stored_posts(spark, tmp_path, [post("a", title="NaN"), post("b", title="0.9", prob_fake=None)])
+    rows = [post("a", title="NaN"), post("b", title="0.9", prob_fake=None)]
+    table = stored_posts(spark, tmp_path, rows)
     assert scoring.score_pending(table, TitleAsScore(), at(9)) == 1
     found = values(table.read(), "post_id", "prob_fake", "prediction", "last_checked")
     assert found == [("a", -1.0, None, None), ("b", pytest.approx(0.9), "Fake", at(9))]
@@ -77,7 +78,8 @@ def test_a_stopped_backlog_run_continues_without_scoring_finished_posts_again(sp
 def test_unusable_and_unmatched_outputs_are_quarantined_once_with_their_reason(spark, tmp_path):
     table = stored_posts(spark, tmp_path / "posts", [post("a")])
     sound = {**post("a"), "post_time": "2025-11-1 0:0:0", "logits": [0.0, 0.0], "scored_at": at(5)}
-    flaws = [{}, {"post_id": None}, {"post_time": "NaT"}, {"logits": [1.0]}, {"post_date": at(DAY).date()}]
+    wrong_day = {"post_date": at(DAY).date()}
+    flaws = [{}, {"post_id": None}, {"post_time": "NaT"}, {"logits": [1.0]}, wrong_day]
     rows = [{**sound, **flaw, "output_id": number} for number, flaw in enumerate(flaws)]
     quarantine = Quarantine.of_model_outputs(spark, str(tmp_path / "quarantine"))
     for _ in range(2):
@@ -108,18 +110,21 @@ def test_accepted_and_quarantined_records_add_up_to_the_distinct_input(spark, cr
     assert set(values(quarantine.read(), *records.columns)) < set(values(records, *records.columns))
 
 
-@pytest.mark.parametrize("job", ["repair", "backfill", "refresh"])
-def test_a_second_upkeep_run_writes_nothing(spark, crowded_dir, job):
+@pytest.mark.parametrize(
+    ("job", "sources"),
+    [
+        (upkeep.repair_misdated, []),
+        (upkeep.backfill_metadata, ["post_messages"]),
+        (upkeep.refresh_from_listings, ["listings"]),
+    ],
+)
+def test_a_second_upkeep_run_writes_nothing(spark, crowded_dir, job, sources):
     table = copy_of_posts(spark, crowded_dir)
-    run = {
-        "repair": lambda: upkeep.repair_misdated(table),
-        "backfill": lambda: upkeep.backfill_metadata(table, read_input(spark, crowded_dir, "post_messages")),
-        "refresh": lambda: upkeep.refresh_from_listings(table, read_input(spark, crowded_dir, "listings")),
-    }[job]
+    inputs = [read_input(spark, crowded_dir, name) for name in sources]
     original = set(table.read().inputFiles())
-    run()
+    job(table, *inputs)
     after_first_run = set(table.read().inputFiles())
-    run()
+    job(table, *inputs)
     assert original != after_first_run == set(table.read().inputFiles())
 
 

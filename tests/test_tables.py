@@ -112,7 +112,8 @@ def test_insert_new_appends_each_key_once(spark, table, tmp_path):
     before = data_files(tmp_path)
     for _ in range(2):
         table.insert_new(changes(spark, post("a"), post("z"), post("z")))
-    assert values(table.read(), "post_id", "author") == [("a", "ann"), ("b", None), ("c", None), ("z", None)]
+    found = values(table.read(), "post_id", "author")
+    assert found == [("a", "ann"), ("b", None), ("c", None), ("z", None)]
     assert before < data_files(tmp_path)
 
 

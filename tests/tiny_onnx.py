@@ -23,8 +23,10 @@ def masked_sum_classifier(token_logits: np.ndarray) -> bytes:
     for operator, inputs, output in nodes:
         graph.append((1, [*[(1, name) for name in inputs], (2, output), (4, operator)]))
     for name, (value, kind) in constants.items():
-        graph.append((5, [*[(1, size) for size in value.shape], (2, kind), (8, name), (9, value.tobytes())]))
-    for role, name, kind in [(11, "input_ids", _INT64), (11, "attention_mask", _INT64), (12, "logits", _FLOAT)]:
+        dimensions = [(1, size) for size in value.shape]
+        graph.append((5, [*dimensions, (2, kind), (8, name), (9, value.tobytes())]))
+    ports = [(11, "input_ids", _INT64), (11, "attention_mask", _INT64), (12, "logits", _FLOAT)]
+    for role, name, kind in ports:
         graph.append((role, [(1, name), (2, [(1, [(1, kind)])])]))
     return _encode([(1, 8), (7, graph), (8, [(2, 17)])])
 
