@@ -1,7 +1,6 @@
 """The collector: landed polls in, one JSON message per newly seen post out."""
 
 import logging
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,13 +50,13 @@ class Collector(StreamJob):
                 return
             # Ids tend to rise with time, so this range lets the scan skip most of the history.
             nearby = self.seen.read_before(batch_id).where(F.col("id").between(lowest, highest))
-            repeats = nearby.join(offered, "id", "left_semi")
-            new = offered.join(repeats, "id", "left_anti")
-            self.topic.publish(new.select(encode_message().alias("value")), self._delivery(batch_id))
-            self.seen.write(batch_id, new.select("id").sortWithinPartitions("id"))
+            with cached(nearby.join(offered, "id", "left_semi")) as repeats:
+                self._publish(offered.join(repeats, "id", "left_anti"), batch_id)
         log.info("Collector batch %d listed %d distinct posts", batch_id, n_offered)
 
-    def _delivery(self, batch_id: int) -> str:
-        """A name that every attempt at a batch shares with no other batch or collector."""
+    def _publish(self, messages: DataFrame, batch_id: int) -> None:
+        """Send first and remember afterwards, so that a crash in between loses no post."""
+        # The query's id survives restarts, so all attempts at this batch, and only they, share it.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        return f"{uuid.uuid5(uuid.NAMESPACE_URL, f'{self.folder}#{query_id}').hex}.{batch_id}"
+        self.topic.publish(messages.select(encode_message().alias("value")), f"{query_id}.{batch_id}")
+        self.seen.write(batch_id, messages.select("id").sortWithinPartitions("id"))

@@ -80,7 +80,8 @@ def crash_after_writing(job, stream) -> None:
 
 @pytest.fixture
 def feeder(spark, tmp_path, monkeypatch) -> Feeder:
-    # With bundles of two, the third batch already reads its history from one.
+    # With these limits, three small batches already bundle their logs and append to their tables.
+    monkeypatch.setattr("newsgauge.sources.tables.MIN_BYTES_PER_FILE", 1)
     monkeypatch.setattr("newsgauge.sources.batch_log.BATCHES_PER_BUNDLE", 2)
     return Feeder(spark, tmp_path)
 
@@ -182,6 +183,14 @@ def test_the_collector_publishes_each_id_once_across_restarts(spark, feeder, cro
     assert records.select(*POSITION).distinct().count() == records.count()
 
 
+def test_a_collector_with_fresh_state_adds_to_an_existing_topic(spark, feeder, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    polls = feeder.stream([listing(1, "a")], LISTING)
+    for state in ("first", "second"):
+        Collector(spark, str(tmp_path / state), topic).run(polls)
+    assert topic.read(spark).select(*POSITION).distinct().count() == 2
+
+
 @pytest.mark.parametrize(("limit", "expected"), [(2, ["b", "c"]), (None, ["a", "b", "c"])])
 def test_the_collector_follows_its_settings(spark, feeder, tmp_path, limit, expected):
     topic = FolderTopic(str(tmp_path / "topic"))
