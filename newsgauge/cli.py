@@ -77,6 +77,8 @@ _COMMANDS = {
     "score": stages.score,
     "monitor": stages.monitor,
     "publish": stages.publish,
+    "train": stages.train,
+    "rescore": stages.rescore,
     "load-archive": stages.load_archive,
     "apply-outputs": stages.apply_outputs,
     "replay": stages.replay,
@@ -95,11 +97,11 @@ _ARGUMENTS = {
     "today": ("--today", {"action": "store_true", "help": "read only the current UTC day"}),
     "name": ("name", {"choices": stages.TOPIC_MONITORS}),
     "source": ("source", {"help": "the Parquet file or folder to read"}),
-    "target": ("target", {"help": "the folder of the table to write"}),
+    "target": ("target", {"help": "the folder to write to"}),
     "days": ("--days", {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}),
     "query": ("query", {"choices": find_queries(), "metavar": "query", "help": "see `list`"}),
     "data_dir": ("data_dir", {"help": "a folder of input tables"}),
-    "output": ("--output", {"help": "a new folder for the result; without it, rows are shown"}),
+    "output": ("--output", {"help": "a new folder to write the result to"}),
     "spark": ("--keep-work", {"action": "store_true", "help": "keep the run's working tables"}),
 }
 

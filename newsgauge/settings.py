@@ -33,6 +33,7 @@ class Settings:
         model: The classifier's location; see ``load_model``.
         posts_per_poll: How many of a poll's newest posts to take; 0 takes all.
         keep_scores: Whether a post that is sent again in the same wording keeps its score.
+        posts_per_pass: Ration the model to so many of each day's oldest pending posts per pass.
         slice_minutes: Split each day of a large Parquet post table into subfolders of this length.
     """
 
@@ -50,6 +51,7 @@ class Settings:
     fake_class: int = FAKE_CLASS
     interval_seconds: int = 20
     retry_delay_seconds: float = 120
+    posts_per_pass: int | None = None
     slice_minutes: int | None = None
     records_per_batch: int | None = None
     files_per_batch: int | None = None

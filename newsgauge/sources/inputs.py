@@ -22,8 +22,9 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(input_path(data_dir, name))
+    """One input table, with its declared columns in order even if it is partitioned."""
+    schema = TABLES[name]
+    return spark.read.schema(schema).parquet(input_path(data_dir, name)).selectExpr(*schema.names)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -34,14 +34,14 @@ class KafkaTopic:
         """Nothing to do: topics are the brokers' business."""
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._records(spark.read)
+        return self._records(spark, spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic from its earliest offset, or from where the query's checkpoint stands."""
         reader = spark.readStream
         if self.records_per_batch is not None:
             reader = reader.option("maxOffsetsPerTrigger", self.records_per_batch)
-        return self._records(reader)
+        return self._records(spark, reader)
 
     def publish(self, values: DataFrame, delivery: str) -> None:
         """Send unkeyed messages at least once: a ``delivery`` that is repeated is sent again."""
@@ -50,8 +50,14 @@ class KafkaTopic:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _records(self, reader) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
+    def _records(self, spark: SparkSession, reader) -> DataFrame:
+        options = {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            # Otherwise each partition of the topic, however busy, would be read by a single task.
+            "minPartitions": spark.sparkContext.defaultParallelism,
+            **self._connection(),
+        }
         return reader.load(format=KAFKA_FORMAT, **options).select(
             F.col("partition").cast("long").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),

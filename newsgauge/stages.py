@@ -12,9 +12,10 @@ from pyspark.sql import SparkSession
 
 from newsgauge import schemas
 from newsgauge.jobs import loading, publishing, scoring, upkeep
+from newsgauge.models import naive_bayes
 from newsgauge.settings import Settings
 from newsgauge.sources.quarantine import Quarantine
-from newsgauge.sources.tables import Days, DayTable
+from newsgauge.sources.tables import Days, DayTable, post_table
 from newsgauge.streaming.bursts import AuthorBursts
 from newsgauge.streaming.collector import Collector
 from newsgauge.streaming.domains import CredibilityTagger, StoryCorroboration
@@ -55,7 +56,7 @@ def ingest(spark: SparkSession, settings: Settings, follow: bool = False) -> Non
 
 
 def classify(spark: SparkSession, settings: Settings, follow: bool = False) -> None:
-    """Store the topic's messages as scored posts. Takes over the progress of ``ingest``."""
+    """Store the topic's messages as scored posts, continuing from where ingest stopped."""
     model = settings.load_model(spark)
     folder, posts = f"{settings.state}/ingest", settings.open_posts(spark)
     _consume(ScoringIngest(spark, folder, posts, model, settings.fake_threshold), settings, follow)
@@ -66,8 +67,9 @@ def score(spark: SparkSession, settings: Settings, follow: bool = False, today:
     model = settings.load_model(spark)
     posts = settings.open_posts(spark)
     scoring_pass = scoring.score_today if today else scoring.score_pending
+    options = {"threshold": settings.fake_threshold, "batch_limit": settings.posts_per_pass}
     while True:
-        scoring_pass(posts, model, threshold=settings.fake_threshold)
+        scoring_pass(posts, model, **options)
         if not follow:
             return
         time.sleep(settings.interval_seconds)
@@ -80,14 +82,36 @@ def run_daily(spark: SparkSession, settings: Settings) -> None:
     _with_retries(score, 3, spark, settings)
 
 
-def monitor(spark: SparkSession, settings: Settings, name: str, follow: bool = False) -> None:
-    """Run one monitor of the topic. Its tables are kept under its name in the state folder."""
+def monitor(
+    spark: SparkSession, settings: Settings, name: str, follow: bool = False, output: str | None = None
+) -> None:
+    """Run one monitor of the topic. Its tables are kept under its name in the state folder.
+
+    With ``output``, its result as it stands at the end is also written to that new folder.
+    """
     needs = {}
     if name == "hourly-reliability":
         needs["scorer"] = settings.load_model(spark)
     elif name == "source-credibility":
         needs["history"] = settings.open_posts(spark).read()
-    _consume(TOPIC_MONITORS[name](spark, f"{settings.state}/{name}", **needs), settings, follow)
+    job = TOPIC_MONITORS[name](spark, f"{settings.state}/{name}", **needs)
+    _consume(job, settings, follow)
+    if output:
+        job.result().write.parquet(output)
+
+
+def train(spark: SparkSession, settings: Settings, source: str, target: str) -> None:
+    """Fit a classifier to the stored posts and a Parquet table of fact-checkers' verdicts."""
+    fact_checks = spark.read.schema(schemas.FACT_CHECK).parquet(source)
+    naive_bayes.train(settings.open_posts(spark).read(), fact_checks, target)
+
+
+def rescore(spark: SparkSession, settings: Settings, target: str) -> None:
+    """Score all stored posts anew into a new post table, and show the labels that change."""
+    model = settings.load_model(spark)
+    rescored = post_table(spark, target, settings.slice_minutes)
+    changes = scoring.rescore(settings.open_posts(spark).read(), model, rescored)
+    changes.groupBy("old_label", "prediction").sum("n_posts").show()
 
 
 def publish(spark: SparkSession, settings: Settings, target: str, days: Days | None = None) -> None:

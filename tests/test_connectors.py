@@ -56,6 +56,7 @@ def test_kafka_records_come_from_the_earliest_offset_with_their_position(kafka_s
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "posts",
         "startingoffsets": "earliest",
+        "minpartitions": str(kafka_session.sparkContext.defaultParallelism),
     }
 
 

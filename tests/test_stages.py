@@ -9,10 +9,11 @@ import pytest
 
 from newsgauge import cli, stages
 from newsgauge.models.scorer import ModelNotFoundError
+from newsgauge.schemas import FACT_CHECK
 from newsgauge.settings import Settings
 from newsgauge.sources.inputs import input_path
 from newsgauge.streaming.job import StreamJob
-from tests.builders import data_files, epoch, values
+from tests.builders import data_files, epoch, land, post, stored_posts, values
 
 
 @pytest.fixture
@@ -73,16 +74,29 @@ def test_upkeep_commands_work_on_the_deployment_tables(spark, crowded_dir, tmp_p
         ["apply-outputs", input_path(crowded_dir, "model_outputs")],
         ["repair"],
         ["export", str(tmp_path / "export")],
-        ["monitor", "source-credibility"],
+        ["monitor", "source-credibility", "--output", str(tmp_path / "tagged")],
     ]:
         cli.main([command, settings_file, *rest])
     exported, stored = (spark.read.parquet(str(tmp_path / name)) for name in ("export", "posts"))
     assert values(exported, "post_id", "prediction") == values(stored, "post_id", "prediction")
     assert set(values(exported, "prediction")) == {"Fake", "True", None}
-    tagged = spark.read.parquet(str(tmp_path / "state/source-credibility/tagged"))
+    tagged = spark.read.parquet(str(tmp_path / "tagged"))
     assert all(0 < credibility < 1 for credibility in values(tagged, "credibility"))
 
 
+def test_a_trained_model_can_be_rolled_out_into_a_new_table(spark, tmp_path):
+    posts = stored_posts(spark, tmp_path / "posts", [post("a", title="shock cure"), post("b")])
+    verdicts = [{"post_id": "a", "verdict": "Fake"}, {"post_id": "b", "verdict": "True"}]
+    land(tmp_path / "verdicts", verdicts, FACT_CHECK)
+    entries = {name: str(tmp_path / name) for name in ("listings", "topic", "posts", "state", "model")}
+    settings_file = write_settings(tmp_path, {**entries, "model_kind": "trained"})
+    cli.main(["train", settings_file, str(tmp_path / "verdicts"), entries["model"]])
+    cli.main(["rescore", settings_file, str(tmp_path / "rescored")])
+    scores = dict(values(spark.read.parquet(str(tmp_path / "rescored")), "post_id", "prob_fake"))
+    assert scores["a"] > 0.5 > scores["b"]
+    assert values(posts.read(), "prob_fake") == [-1.0, -1.0]
+
+
 @pytest.mark.parametrize(
     ("failures", "attempts", "outcome"),
     [

@@ -139,6 +139,21 @@ def test_a_rewrite_survives_tasks_that_fail_once(table, tmp_path_factory):
     assert values(table.read(), "title") == ["a", "b", "c"]
 
 
+def test_a_merge_survives_losing_all_that_the_executors_hold(spark, table, monkeypatch):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    save = table._save
+
+    def lose_everything_and_save(rows, mode):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached_id, True)
+        save(rows, mode)
+
+    monkeypatch.setattr(table, "_save", lose_everything_and_save)
+    table.update(table.read().groupBy(*POST_KEY).agg(F.count("*").cast("int").alias("upvotes")))
+    assert values(table.read(), "upvotes") == [1, 1, 1]
+
+
 def test_a_batch_log_reads_its_history_from_few_bundles(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_log, "BATCHES_PER_BUNDLE", 2)
     log = batch_log.BatchLog(spark, str(tmp_path), spark.range(1).schema)
