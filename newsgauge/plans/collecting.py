@@ -14,14 +14,22 @@ from newsgauge.sources.inputs import input_path, read_input
 
 
 def collect_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the collector and return what it published: one JSON message per newly seen post."""
+    """Run the collector and return what it published: one JSON message per newly seen post.
+
+    Only the ten newest posts of each poll of a watched subreddit are considered, and a post is sent
+    as the first such poll showed it. One row per id, with the nine message fields.
+    """
     settings = _new_deployment(spark, data_dir)
     stages.collect(spark, settings)
     return parse_records(settings.open_topic().read(spark)).select(*MESSAGE.names)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect, ingest and score in order, with retries, and return the scored table."""
+    """Collect, ingest and score in order, with retries, and return the scored table.
+
+    Each stage reads what the one before it wrote, starting from the listings and an empty table. A
+    post without a usable time ends in the quarantine. One row per post.
+    """
     settings = _new_deployment(spark, data_dir)
     stages.run_daily(spark, settings)
     posts = settings.open_posts(spark).read()
@@ -29,7 +37,10 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed posts of the watched subreddits that the post table lacks, ready to be sent."""
+    """The listed posts of the watched subreddits that the post table lacks, ready to be sent.
+
+    One row per id, as its first poll (``poll_seq``) showed it; ``n_sightings`` counts its polls.
+    """
     stored = read_input(spark, data_dir, "posts").select(F.col("post_id").alias("id"))
     return unseen(watched(read_input(spark, data_dir, "listings")), stored)
 
@@ -40,12 +51,21 @@ def newest_posts_per_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's versions, which show the edits and removals made after it was first seen."""
+    """Each post's versions, which show the edits and removals made after it was first seen.
+
+    A change of title, body or author starts a version, while a change of votes does not. A version
+    is valid from the poll that first showed it until the next version; the last has no end.
+    """
     return polls.edit_history(read_input(spark, data_dir, "listings"))
 
 
 def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per subreddit, what a limit of ten posts per poll misses."""
+    """Per subreddit, what a limit of ten posts per poll misses.
+
+    ``n_missed`` counts posts that were never among a poll's ten newest. Many ``n_gap_polls`` (no
+    overlap with the poll before) call for polling more often, many ``n_idle_polls`` (nothing new)
+    for less.
+    """
     return polls.coverage(read_input(spark, data_dir, "listings"))
 
 

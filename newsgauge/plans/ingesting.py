@@ -17,13 +17,21 @@ from newsgauge.streaming.recovery import recovery_drill
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct record of the topic as a typed row with its position."""
+    """Every distinct record of the topic as a typed row with its position.
+
+    Nothing is dropped: where ``is_object`` is false, all nine fields are null.
+    """
     records = read_input(spark, data_dir, "post_messages").select(*POSITION, "value").distinct()
     return parse_records(records).select(*POSITION, "is_object", *MESSAGE.names)
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the topic into accepted messages and a quarantine; return the latter with reasons."""
+    """Sort the topic into accepted messages and a quarantine; return the latter with reasons.
+
+    The reason is ``malformed`` (not one JSON object), ``missing_id`` or ``bad_time``, whichever
+    applies first. The stored quarantine keeps the raw bytes, so that a record can be repaired
+    later.
+    """
     folder = new_folder(spark, "triage")
     quarantine = Quarantine.of_records(spark, f"{folder}/quarantine")
     accepted = loading.message_table(spark, f"{folder}/accepted")
@@ -33,12 +41,20 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields and JSON types the messages really carry, and since when."""
+    """Which fields and JSON types the messages really carry, and since when.
+
+    One row per top-level field and type. Rows that are not ``as_declared`` reveal a producer that
+    has drifted from the schema, and ``first_seen`` dates the change.
+    """
     return table_health.field_profile(read_input(spark, data_dir, "post_messages"))
 
 
 def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into the post table as pending posts, and return the table."""
+    """Stream the topic into the post table as pending posts, and return the table.
+
+    The message that was sent last replaces the whole stored row of its key, score included. Invalid
+    records are quarantined, and stored posts without a message stay as they are.
+    """
     table = copy_of_posts(spark, data_dir)
     ingest = Ingest(spark, new_folder(spark, "ingest"), table)
     ingest.run(stream_input(spark, data_dir, "post_messages"))
@@ -46,13 +62,21 @@ def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic across a stop and a failed write; count posts and messages per day."""
+    """Ingest the topic across a stop and a failed write; count posts and messages per day.
+
+    The counts equal those of an undisturbed run. ``n_messages`` counts distinct positions in the
+    topic; the row without a date holds the quarantined ones.
+    """
     records = read_input(spark, data_dir, "post_messages")
     return recovery_drill(spark, records, new_folder(spark, "recovery"))
 
 
 def replay_topic_keeping_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the whole topic into the post table without losing the scores of unchanged posts."""
+    """Replay the whole topic into the post table without losing the scores of unchanged posts.
+
+    This heals a table that missed batches without paying for the classifier again. ``outcome`` is
+    inserted, kept (same wording), reset (new wording, pending again) or untouched (no message).
+    """
     table = copy_of_posts(spark, data_dir)
     quarantine = Quarantine.of_records(spark, new_folder(spark, "quarantine"))
     outcomes = loading.replay_topic(table, read_input(spark, data_dir, "post_messages"), quarantine)
@@ -62,7 +86,11 @@ def replay_topic_keeping_scores(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def bulk_load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archive into the post table as pending posts, and return the table."""
+    """Load the archive into the post table as pending posts, and return the table.
+
+    Times are cut to whole seconds, and the greatest ``load_seq`` of a key wins. Stored authors,
+    votes and links survive. Rows without an id or a time are quarantined.
+    """
     table = copy_of_posts(spark, data_dir)
     quarantine = Quarantine.of_archive_posts(spark, new_folder(spark, "quarantine"))
     loading.load_archive(table, read_input(spark, data_dir, "archive_posts"), quarantine)
@@ -70,6 +98,10 @@ def bulk_load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_post_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the posts as day folders in key order, and describe each day from the written files."""
+    """Write the posts as day folders in key order, and describe each day from the written files.
+
+    The export fails if a day's row count differs from the input. First and last id, null bodies and
+    text size give a recipient something to check its copy against.
+    """
     target = DayTable(spark, new_folder(spark, "export"), POST, POST_KEY)
     return loading.export_posts(read_input(spark, data_dir, "posts"), target)

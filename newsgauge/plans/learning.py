@@ -20,29 +20,49 @@ FIRST_HELD_OUT_DAY = date(2025, 11, 3)
 
 
 def evaluate_stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored scores measured against the verdicts, overall and per subreddit."""
+    """The stored scores measured against the verdicts, overall and per subreddit.
+
+    A positive is a post ruled Fake, and it is flagged above 0.85. Gives the confusion counts,
+    precision, recall, ROC AUC and Brier score; a ratio without a denominator is null.
+    """
     return evaluation.evaluate(*_posts_and_verdicts(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every cut-off would flag, and which agrees best with the verdicts."""
+    """What every cut-off would flag, and which agrees best with the verdicts.
+
+    One row per whole percent. ``is_best`` marks the greatest F1 score, and the higher cut-off in a
+    tie.
+    """
     return evaluation.sweep_thresholds(*_posts_and_verdicts(spark, data_dir))
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each subreddit's scores move from one week to the next."""
+    """How far each subreddit's scores move from one week to the next.
+
+    ``drift`` compares the shares of ten score bins, each smoothed by one post; 0 means no change.
+    It needs no verdicts, so it warns early of a model that no longer fits the posts.
+    """
     return evaluation.weekly_drift(read_input(spark, data_dir, "posts"))
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random sample of unchecked posts, balanced over subreddits and score bands."""
+    """A random sample of unchecked posts, balanced over subreddits and score bands.
+
+    Up to 20 posts per subreddit and band: low up to 0.5, doubtful up to 0.85, and fake. ``weight``
+    is the number of posts that a drawn one stands for, for unbiased estimates from its verdict.
+    """
     return evaluation.stratified_sample(*_posts_and_verdicts(spark, data_dir))
 
 
 def train_fake_classifier(
     spark: SparkSession, data_dir: str, first_held_out: date = FIRST_HELD_OUT_DAY
 ) -> DataFrame:
-    """Train a text classifier on the verdicts of earlier posts, and score the later posts with it."""
+    """Train a text classifier on the verdicts of earlier posts, and score the later posts with it.
+
+    The model is saved and loaded back before use. Its quality on the later posts that have a
+    verdict is logged.
+    """
     posts, fact_checks = _posts_and_verdicts(spark, data_dir)
     is_held_out = F.col("post_date") >= first_held_out
     path = new_folder(spark, "classifier")
@@ -55,25 +75,39 @@ def train_fake_classifier(
 
 
 def cross_validate_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare smoothings of a word-count classifier by holding out one week at a time."""
+    """Compare smoothings of a word-count classifier by holding out one week at a time.
+
+    One row per smoothing and held-out week; a lower ``brier`` is better. The best smoothing is
+    logged.
+    """
     folds = materialize(naive_bayes.cross_validate(*_posts_and_verdicts(spark, data_dir)), "folds")
     log.info("The smoothing with the lowest mean Brier score is %s", naive_bayes.best_smoothing(folds))
     return folds
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scored post with the share of fakes that the verdicts show for such a score."""
+    """Every scored post with the share of fakes that the verdicts show for such a score.
+
+    ``calibrated_prob`` never falls as the score rises, so it keeps the ranking and corrects the
+    scale.
+    """
     path = new_folder(spark, "calibration")
     return calibration.calibrate(*_posts_and_verdicts(spark, data_dir), path)
 
 
 def learn_trust_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One learned trust score per link, from its score, its source's record and corroboration."""
+    """One learned trust score per link, from its score, its source's record and corroboration.
+
+    ``trust`` is the fitted probability that fact-checkers would rule the post True.
+    """
     return trust.learn_trust(*_posts_and_verdicts(spark, data_dir), new_folder(spark, "trust"))
 
 
 def story_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover topics, store each post's topic, and report the reliability of every topic."""
+    """Discover topics, store each post's topic, and report the reliability of every topic.
+
+    One row per topic, named by its ``top_words``, and a null row for posts without a telling word.
+    """
     posts = read_input(spark, data_dir, "posts").select(*POST_KEY, "prob_fake", "title", "text")
     return reliability(materialize(topics.assign_topics(posts), "post-topics"), "topic", "top_words")
 

@@ -13,56 +13,81 @@ from newsgauge.streaming.topic_health import LateMessages, PartitionProgress
 
 
 def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post id once, by the first message that was sent for it."""
+    """Each post id once, by the first message that was sent for it.
+
+    Later copies change nothing, whatever their votes, text or time, and no id ever expires.
+    """
     job = FirstSightings(spark, new_folder(spark, "first-sightings"))
     job.run(stream_input(spark, data_dir, "post_messages"))
     return job.result()
 
 
 def stream_hourly_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly reliability per subreddit, kept current as posts arrive and are scored."""
+    """Hourly reliability per subreddit, kept current as posts arrive and are scored.
+
+    Each id counts once, by its first message, in the hour of its creation however late it comes.
+    """
     job = HourlyReliability(spark, new_folder(spark, "hourly"), word_model(spark, data_dir))
     job.run(stream_input(spark, data_dir, "post_messages"))
     return job.result()
 
 
 def stream_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running counts of records, repeats, rejects and offset gaps per partition of the topic."""
+    """Running counts of records, repeats, rejects and offset gaps per partition of the topic.
+
+    ``n_records`` counts deliveries and ``n_messages`` distinct offsets, of which ``n_invalid``
+    cannot become a post. ``n_missing_offsets`` are the holes between the first offset and the last.
+    """
     job = PartitionProgress(spark, new_folder(spark, "progress"))
     job.run(stream_input(spark, data_dir, "post_messages"))
     return job.result()
 
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts that arrive over an hour behind newer ones, which a lateness limit would drop."""
+    """The posts that arrive over an hour behind newer ones, which a lateness limit would drop.
+
+    A message is measured against the newest post time at any smaller offset of its partition.
+    """
     job = LateMessages(spark, new_folder(spark, "late"))
     job.run(stream_input(spark, data_dir, "post_messages"))
     return job.result()
 
 
 def stream_domain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding six-hour windows in which most of a domain's posts are fake."""
+    """The sliding six-hour windows in which most of a domain's posts are fake.
+
+    A window starts at every full hour and needs three scored posts.
+    """
     job = DomainAlerts(spark, new_folder(spark, "alerts"))
     job.run(stream_input(spark, data_dir, "posts"))
     return job.result()
 
 
 def stream_author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rapid bursts in which bots and campaigns post."""
+    """The rapid bursts in which bots and campaigns post.
+
+    A burst is three or more posts of one author with no pause of over half an hour.
+    """
     job = AuthorBursts(spark, new_folder(spark, "bursts"))
     job.run(stream_input(spark, data_dir, "post_messages"))
     return job.result()
 
 
 def stream_story_corroboration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each story from the moment a second news domain carries it."""
+    """Each story from the moment a second news domain carries it.
+
+    Gives the first two domains with the times their messages were sent, and the number of all.
+    """
     job = StoryCorroboration(spark, new_folder(spark, "corroboration"))
     job.run(stream_input(spark, data_dir, "post_messages"))
     return job.result()
 
 
 def stream_source_credibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arriving link tagged with its source's credibility from the stored history."""
+    """Each arriving link tagged with its source's credibility from the stored history.
+
+    This is available before any model has seen the post. A new domain gets the overall true share.
+    """
     history = read_input(spark, data_dir, "posts")
     job = CredibilityTagger(spark, new_folder(spark, "tagger"), history)
     job.run(stream_input(spark, data_dir, "post_messages"))
@@ -70,7 +95,10 @@ def stream_source_credibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_match_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message with the classifier results that answered it within an hour, or with none."""
+    """Each message with the classifier results that answered it within an hour, or with none.
+
+    One row per message and answer. A null ``output_id`` exposes a message that was left unanswered.
+    """
     records = stream_input(spark, data_dir, "post_messages")
     job = AnswerMatcher(spark, new_folder(spark, "answers"))
     job.run(both_streams(records, stream_input(spark, data_dir, "model_outputs")))

@@ -9,37 +9,62 @@ from newsgauge.sources.inputs import read_input
 
 
 def reliability_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reliability of the news in each subreddit."""
+    """The reliability of the news in each subreddit.
+
+    ``n_posts`` counts all rows. ``avg_prob_fake``, ``fake_rate`` and ``reliability`` (1 minus that
+    average) cover the scored ones and are null without any. The other reports share these columns.
+    """
     return reliability.by_subreddit(read_input(spark, data_dir, "posts"))
 
 
 def reliability_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reliability of the news that each user posts."""
+    """The reliability of the news that each user posts.
+
+    Deleted accounts are left out. ``n_subreddits`` shows how widely an author posts.
+    """
     return reliability.by_author(read_input(spark, data_dir, "posts"))
 
 
 def reliability_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reliability of each linked news domain."""
+    """The reliability of each linked news domain.
+
+    Text posts and URLs that are not web links are left out.
+    """
     return reliability.by_domain(read_input(spark, data_dir, "posts"))
 
 
 def reliability_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reliability per hour, day and week."""
+    """Reliability per hour, day and week.
+
+    Periods go by ``post_time`` in UTC, and weeks start on Monday.
+    """
     return reliability.by_period(read_input(spark, data_dir, "posts"))
 
 
 def reliability_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reliability by subreddit, domain and week, with all subtotals."""
+    """Reliability by subreddit, domain and week, with all subtotals.
+
+    ``rolled_up`` adds 4 if a row spans all subreddits, 2 for all domains and 1 for all weeks. It
+    tells a subtotal from a group whose subreddit or domain is missing.
+    """
     return reliability.cube(read_input(spark, data_dir, "posts"))
 
 
 def reliability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subreddit's seven-day reliability for every day, beside that of the week before."""
+    """Each subreddit's seven-day reliability for every day, beside that of the week before.
+
+    Days without posts are included from a subreddit's first post to its last, so a chart has no
+    holes.
+    """
     return reliability.trend(read_input(spark, data_dir, "posts"))
 
 
 def upvote_weighted_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reliability weighted by upvotes, with the votes that fake and true posts get."""
+    """Reliability weighted by upvotes, with the votes that fake and true posts get.
+
+    One row per subreddit and ``is_self``, over scored posts with known votes. Negative votes weigh
+    nothing; the medians are exact and use the votes as they are.
+    """
     return reliability.upvote_weighted(read_input(spark, data_dir, "posts"))
 
 
@@ -51,27 +76,46 @@ def publish_reliability_reports(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def source_credibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A credibility score per domain that pulls rarely seen sources towards the average."""
+    """A credibility score per domain that pulls rarely seen sources towards the average.
+
+    It is the domain's share of true posts after adding ten imagined posts at
+    ``overall_true_share``.
+    """
     return credibility.by_source(read_input(spark, data_dir, "posts")).drop("n_posts")
 
 
 def post_trust_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every post with its label, its source's credibility and its corroboration."""
+    """Every post with its label, its source's credibility and its corroboration.
+
+    ``n_other_domains`` counts the domains other than the post's own that carry its story at any
+    time.
+    """
     return credibility.trust_signals(read_input(spark, data_dir, "posts"))
 
 
 def credibility_at_post_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each link with its source's track record as it was known at the time of posting."""
+    """Each link with its source's track record as it was known at the time of posting.
+
+    A score counts only once it has been written, so the result can train a model without leaking
+    the future into it.
+    """
     return credibility.at_post_time(read_input(spark, data_dir, "posts"))
 
 
 def propagate_source_trust(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trust for domains and authors that also rates barely scored sources by who shares them."""
+    """Trust for domains and authors that also rates barely scored sources by who shares them.
+
+    One row per author and per domain (``kind``), after ten exchanges along their ``n_links`` links.
+    """
     return credibility.propagated_trust(read_input(spark, data_dir, "posts"))
 
 
 def fake_spike_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a subreddit got far more fake posts than usual."""
+    """The hours in which a subreddit got far more fake posts than usual.
+
+    An hour needs two fake posts, and over three times the hourly mean of the 24 hours before it.
+    Few ``n_authors`` behind a spike suggest a campaign.
+    """
     return moderation.spike_hours(read_input(spark, data_dir, "posts"))
 
 
@@ -81,27 +125,44 @@ def top_fake_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_fake_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five domains that bring each subreddit the most fake posts."""
+    """The five domains that bring each subreddit the most fake posts.
+
+    ``running_share`` is the part of the subreddit's fake links that blocking the domains up to this
+    place would remove.
+    """
     return moderation.top_domains(read_input(spark, data_dir, "posts"))
 
 
 def fake_headline_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline words that go with posts scored as fake."""
+    """The headline words that go with posts scored as fake.
+
+    One row per word in at least five scored posts. An ``odds_ratio`` above 1 leans towards fake.
+    """
     return moderation.telling_words(read_input(spark, data_dir, "posts"))
 
 
 def approx_top_fake_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's most repeated two-word phrases in fake headlines."""
+    """Each week's most repeated two-word phrases in fake headlines.
+
+    A phrase needs three occurrences and 0.02 percent of the week's ``n_total``.
+    """
     return moderation.frequent_phrases(read_input(spark, data_dir, "posts"))
 
 
 def approx_fake_spreaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct authors and links behind fake posts, from stored daily sketches."""
+    """Estimated distinct authors and links behind fake posts, from stored daily sketches.
+
+    One row per subreddit and day, week or whole history (``grain``). Longer periods merge the
+    sketches and never read the posts again.
+    """
     summaries = sketches.summary_table(spark, new_folder(spark, "spreaders"))
     summaries.write(sketches.daily_spreader_summaries(read_input(spark, data_dir, "posts")))
     return sketches.spreaders_by_period(summaries.read())
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of the scores of every news domain."""
+    """The estimated spread of the scores of every news domain.
+
+    ``p10``, ``p50`` and ``p90`` are real scores whose rank is off by at most a thousandth.
+    """
     return sketches.score_quantiles(read_input(spark, data_dir, "posts"))

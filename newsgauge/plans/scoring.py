@@ -26,7 +26,11 @@ WEEK_LATER = datetime(2025, 11, 17, tzinfo=UTC)
 
 
 def subreddit_reliability_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw messages to the main answer: how reliable the news in each watched subreddit is."""
+    """From raw messages to the main answer: how reliable the news in each watched subreddit is.
+
+    Each post counts once, by its last message, and is scored with the word model. Nothing is
+    stored.
+    """
     model = word_model(spark, data_dir)
     return reliability.from_messages(read_input(spark, data_dir, "post_messages"), model)
 
@@ -34,7 +38,10 @@ def subreddit_reliability_from_messages(spark: SparkSession, data_dir: str) -> D
 def score_current_day(
     spark: SparkSession, data_dir: str, run_time: datetime = END_OF_DAY
 ) -> DataFrame:
-    """Score the pending posts of the run time's UTC day, and return the rows that got a score."""
+    """Score the pending posts of the run time's UTC day, and return the rows that got a score.
+
+    This is the frequent, cheap pass: it reads and rewrites one day of the table and no other.
+    """
     model = word_model(spark, data_dir)
     table = copy_of_posts(spark, data_dir)
     scoring.score_today(table, model, run_time)
@@ -47,7 +54,11 @@ def score_current_day(
 def score_pending_posts(
     spark: SparkSession, data_dir: str, run_time: datetime = WEEK_LATER
 ) -> DataFrame:
-    """Score every pending post of every day, and return the table's scores."""
+    """Score every pending post of every day, and return the table's scores.
+
+    This catches the posts that passes over the current day have missed. Rows that are not pending
+    keep their values, even unusable ones.
+    """
     model = word_model(spark, data_dir)
     table = copy_of_posts(spark, data_dir)
     scoring.score_pending(table, model, run_time)
@@ -57,7 +68,11 @@ def score_pending_posts(
 def score_with_transformer(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, run_time: datetime = WEEK_LATER
 ) -> DataFrame:
-    """Score every pending post with a pretrained transformer, by default ``<data_dir>/transformer``."""
+    """Score every pending post with a pretrained transformer, by default ``<data_dir>/transformer``.
+
+    Title and body are cut to 512 subword tokens. Returns the key and score columns of the whole
+    table.
+    """
     model = TransformerModel.load(spark, model_dir or f"{data_dir}/transformer")
     table = copy_of_posts(spark, data_dir)
     scoring.score_pending(table, model, run_time)
@@ -65,7 +80,11 @@ def score_with_transformer(
 
 
 def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score posts as their messages arrive, and return the scored table."""
+    """Score posts as their messages arrive, and return the scored table.
+
+    The table starts empty. However late a message is, its post is scored and filed under its own
+    day; ``last_checked`` is the time of scoring.
+    """
     model = word_model(spark, data_dir)
     table = new_post_table(spark)
     classifier = ScoringIngest(spark, new_folder(spark, "classifier"), table, model)
@@ -74,7 +93,11 @@ def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn an outside classifier's logits into scores, update the table and return it."""
+    """Turn an outside classifier's logits into scores, update the table and return it.
+
+    A post takes its newest usable result, whether or not it had a score. Results with a broken key,
+    time or logits, or for a post that is not stored, are quarantined.
+    """
     table = copy_of_posts(spark, data_dir)
     quarantine = Quarantine.of_model_outputs(spark, new_folder(spark, "quarantine"))
     applied = scoring.apply_outputs(table, read_input(spark, data_dir, "model_outputs"), quarantine)
@@ -85,7 +108,11 @@ def apply_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_all_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the whole history into a new table, and count the labels that change."""
+    """Score the whole history into a new table, and count the labels that change.
+
+    This previews a new model while the old table stays in service. One row per subreddit, old label
+    (Unscored without a usable score) and new prediction.
+    """
     model = word_model(spark, data_dir)
     target = DayTable(spark, new_folder(spark, "rescored"), POST, POST_KEY)
     return scoring.rescore(read_input(spark, data_dir, "posts"), model, target)
@@ -99,15 +126,26 @@ def score_with_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's title and body as a classifier input of at most 512 token ids."""
+    """Each post's title and body as a classifier input of at most 512 token ids.
+
+    ``input_ids`` holds a start mark, the first 510 words and an end mark. ``n_tokens`` counts all
+    words, and ``n_unknown`` those of the 510 that the vocabulary lacks.
+    """
     return word.tokenize(read_input(spark, data_dir, "posts"), word_model(spark, data_dir))
 
 
 def score_long_posts_in_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the whole of the posts that a classifier cuts off, to show what that hides."""
+    """Score the whole of the posts that a classifier cuts off, to show what that hides.
+
+    One row per post of over 510 tokens, with the probability of its first piece, of its worst
+    piece, and the mean over all pieces weighted by their length.
+    """
     return word.score_in_pieces(read_input(spark, data_dir, "posts"), word_model(spark, data_dir))
 
 
 def explain_fake_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each post that the word model calls fake, the three tokens that raised its score most."""
+    """For each post that the word model calls fake, the three tokens that raised its score most.
+
+    A token's ``contribution`` is its weight times its number of occurrences, in log odds.
+    """
     return word.explain_fakes(read_input(spark, data_dir, "posts"), word_model(spark, data_dir))

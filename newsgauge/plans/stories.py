@@ -7,56 +7,95 @@ from newsgauge.sources.inputs import read_input
 
 
 def cross_verification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per story, how many domains and subreddits carry it, and whether it is corroborated."""
+    """Per story, how many domains and subreddits carry it, and whether it is corroborated.
+
+    A story is a headline without case and punctuation. Two distinct domains corroborate it.
+    """
     return stories.cross_verify(read_input(spark, data_dir, "posts"))
 
 
 def corroboration_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per link, the other sources that ran its story within a day, and how soon the next did."""
+    """Per link, the other sources that ran its story within a day, and how soon the next did.
+
+    ``n_other_domains`` looks 24 hours back and ahead. ``seconds_to_next`` looks ahead without
+    limit, and is null if no other domain follows.
+    """
     return stories.corroboration_in_time(read_input(spark, data_dir, "posts"))
 
 
 def story_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which subreddits have stories first, which follow, and how fast."""
+    """Which subreddits have stories first, which follow, and how fast.
+
+    One row per ``origin`` and ``follower``. ``n_fake_stories`` counts the stories that had a fake
+    post in the origin.
+    """
     return stories.spread(read_input(spark, data_dir, "posts"))
 
 
 def link_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles posted more than once under varying URLs, and whether their labels disagree."""
+    """Articles posted more than once under varying URLs, and whether their labels disagree.
+
+    A ``link`` is domain and path; scheme, port, query, fragment and trailing slashes are ignored.
+    """
     return stories.reposted_links(read_input(spark, data_dir, "posts"))
 
 
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts grouped into news events through shared headlines and links."""
+    """Posts grouped into news events through shared headlines and links.
+
+    One row per post id. A cluster is named after its smallest id, and an id without ties is its
+    own.
+    """
     return stories.clusters(read_input(spark, data_dir, "posts"))
 
 
 def similar_story_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reworded headlines of one story, which exact cross-verification misses."""
+    """Reworded headlines of one story, which exact cross-verification misses.
+
+    All pairs of stories that share at least 70 percent of the distinct words in either.
+    """
     return stories.reworded_pairs(read_input(spark, data_dir, "posts"))
 
 
 def match_fact_checked_stories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unchecked story with the most similar one that already has a verdict."""
+    """Each unchecked story with the most similar one that already has a verdict.
+
+    A match shares at least 60 percent of the words. Its ``verdict`` is the majority among its
+    posts, and Fake in a tie.
+    """
     posts = read_input(spark, data_dir, "posts")
     return stories.nearest_checked(posts, read_input(spark, data_dir, "fact_checks"))
 
 
 def domain_co_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of domains that run the same stories, and so confirm each other only weakly."""
+    """Pairs of domains that run the same stories, and so confirm each other only weakly.
+
+    A pair needs two shared stories. A ``jaccard`` near 1 marks mirrors of one source.
+    """
     return coordination.co_coverage(read_input(spark, data_dir, "posts"))
 
 
 def domain_lead_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domains ranked by how much others follow the stories they break."""
+    """Domains ranked by how much others follow the stories they break.
+
+    ``n_led`` counts the stories that a domain had first. The ``lead_rank`` values sum to 1.
+    """
     return coordination.lead_rank(read_input(spark, data_dir, "posts"))
 
 
 def coordinated_link_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of authors who keep posting the same links within minutes of each other."""
+    """Pairs of authors who keep posting the same links within minutes of each other.
+
+    A pair must have posted two different URLs at most ten minutes apart. ``n_fake_urls`` counts
+    those where one of the coinciding posts is fake.
+    """
     return coordination.link_partners(read_input(spark, data_dir, "posts"))
 
 
 def coordinated_author_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole rings of authors who push the same links, and how much of their output is fake."""
+    """Whole rings of authors who push the same links, and how much of their output is fake.
+
+    A ring joins the pairs of ``coordinated_link_sharing`` through any chain, and is named after its
+    smallest author. One row per member.
+    """
     return coordination.author_rings(read_input(spark, data_dir, "posts"))
