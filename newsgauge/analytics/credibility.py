@@ -97,6 +97,7 @@ def at_post_time(posts: DataFrame) -> DataFrame:
         n_fake_before=Running(F.sum, F.col("n_fake")),
     )
     fake_rate = F.try_divide("n_fake_before", "n_scored_before").alias("fake_rate_before")
+    # The key includes the second, which spreads a busy domain; adaptive execution splits the rest.
     return (
         links.withColumn("second", posted)
         .join(records, ["second", "domain"])

@@ -83,6 +83,7 @@ def corroboration_in_time(posts: DataFrame, reach_seconds: int = DAY) -> DataFra
         "story-links",
     )
     retold = numbered.where("story IS NOT NULL")
+    # The key includes the second, which spreads a busy story; adaptive execution splits the rest.
     witnessed = retold.join(_witnesses_by_second(retold, reach_seconds), ["second", "story"])
     alone = numbered.where("story IS NULL").withColumn("n_other_domains", F.lit(0))
     return witnessed.unionByName(alone, allowMissingColumns=True).drop("story", "second")

@@ -7,7 +7,10 @@ from newsgauge.functions.scores import FAKE, TRUE
 
 
 def with_verdict(posts: DataFrame, fact_checks: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the boolean ``ruled_fake``. Only a verdict of exactly Fake or True is a label."""
+    """Add the boolean ``ruled_fake``. Only a verdict of exactly Fake or True is a label.
+
+    Both sides come straight from a scan, so adaptive execution can split an id with many rows.
+    """
     verdict = F.col("verdict")
     labels = fact_checks.where(verdict.isin(FAKE, TRUE))
     return posts.join(labels.select("post_id", (verdict == FAKE).alias("ruled_fake")), "post_id", how)

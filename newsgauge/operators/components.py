@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
         if torn.isEmpty():
             break
         links = torn.select(F.col("parent").alias("a"), F.explode("roots").alias("b"))
-        edges = links.where("a != b").distinct()
+        edges = links.where("a != b").distinct().hint("rebalance", "a")
 
     labels = levels.pop().toDF("node", "component")
     for level in reversed(levels):
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
 def _contract(edges: DataFrame, step: int, chunk_edges: int) -> DataFrame:
     """Per node, the ``roots`` of its local components (one per chunk) and the first as ``parent``."""
-    ranked = edges.hint("rebalance", "a").select(
+    ranked = edges.select(
         "a",
         "b",
         F.xxhash64("a", F.lit(step)).alias("priority_a"),

@@ -31,7 +31,7 @@ Days = Iterable[date | str]
 
 
 class Written(NamedTuple):
-    """How many changes a write applied, and to which days."""
+    """How many changes a write held, and on which days they fall."""
 
     n_rows: int
     days: list[str]
