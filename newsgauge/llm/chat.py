@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from newsgauge.functions.lookup import bind
 from newsgauge.llm.bpe import decode
 from newsgauge.llm.chat_template import ChatTemplate
-from newsgauge.llm.columns import add_fields, bind, or_empty
+from newsgauge.llm.columns import add_fields, or_empty
 from newsgauge.llm.vocabulary import Codec, Vocabulary
 
 TREE_SCHEMA = """input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,

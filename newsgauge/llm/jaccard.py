@@ -19,8 +19,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsgauge.functions.lookup import bind
 from newsgauge.llm.block_product import LINK_SCHEMA, link_tiles
-from newsgauge.llm.columns import ascii_lower, bind, filter_by_id, gram_hashes, words_of
+from newsgauge.llm.columns import ascii_lower, filter_by_id, gram_hashes, words_of
 from newsgauge.operators.components import connected_components
 from newsgauge.operators.joins import hot_keys
 from newsgauge.operators.running import Running, in_ranges, running

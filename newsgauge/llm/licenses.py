@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from newsgauge.llm.columns import add_fields, bind
+from newsgauge.functions.lookup import bind
+from newsgauge.llm.columns import add_fields
 from newsgauge.llm.license_templates import TEMPLATES
 
 VARIABLE_WORDS = 12

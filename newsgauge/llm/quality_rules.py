@@ -13,16 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.llm.columns import (
-    WORD,
-    add_fields,
-    bind,
-    constant_array,
-    gram_hashes,
-    indexes,
-    or_empty,
-    words_of,
-)
+from newsgauge.functions.lookup import bind, constant
+from newsgauge.llm.columns import WORD, add_fields, gram_hashes, indexes, or_empty, words_of
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
@@ -75,7 +67,7 @@ class NgramRatios:
 
     def score(self, words: Column) -> Column:
         """The mean log ratio of the words and word pairs; 0 without words."""
-        table = constant_array(self.log_ratios, "double")
+        table = constant(self.log_ratios, "array<double>")
         return bind(
             gram_buckets(words, len(self.log_ratios)),
             lambda buckets: F.aggregate(buckets, F.lit(0.0), lambda total, at: total + table[at])

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsgauge.llm.columns import constant_array, count_at_most, or_empty, other_columns
+from newsgauge.functions.lookup import constant, count_at_most
+from newsgauge.llm.columns import or_empty, other_columns
 from newsgauge.operators.joins import broadcast_if_small
 from newsgauge.operators.running import integer_block
 from newsgauge.scratch import materialize
@@ -78,8 +79,9 @@ def write_shards(docs: DataFrame, path: str, n_shards: int) -> None:
     sizes = docs.select("doc_id", stored_size("text").alias("size"))
     heads = assign_shards(sizes, n_shards, F.col("size")).groupBy("shard").agg(F.min("doc_id"))
     cuts = sorted((first_id, shard) for shard, first_id in heads.dropna().collect())
-    n_passed = count_at_most(F.col("doc_id"), [first_id for first_id, _ in cuts])
-    shard = constant_array([0, *[shard for _, shard in cuts]], "int")[n_passed]
+    first_ids = constant([first_id for first_id, _ in cuts], "array<long>")
+    n_passed = count_at_most(F.col("doc_id"), first_ids, len(cuts))
+    shard = constant([0, *[shard for _, shard in cuts]], "array<int>")[n_passed]
     (
         docs.withColumn("shard", shard)
         .repartitionByRange("doc_id")

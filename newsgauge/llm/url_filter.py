@@ -10,7 +10,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.llm.columns import add_fields, ascii_lower, bind, constant_array, indexes, or_empty
+from newsgauge.functions.lookup import bind, constant
+from newsgauge.llm.columns import add_fields, ascii_lower, indexes, or_empty
 from newsgauge.scratch import cached
 
 GRAM_SIZES = (3, 4, 5)
@@ -114,7 +115,7 @@ class UrlModel:
         return self.probability_of(hashed_grams(host, path, len(self.weights)))
 
     def probability_of(self, grams: Column) -> Column:
-        weights = constant_array(self.weights, "double")
+        weights = constant(self.weights, "array<double>")
         margin = F.aggregate(
             grams, F.lit(self.bias), lambda total, gram: total + weights[gram.bucket] * gram.value
         )
@@ -133,8 +134,8 @@ def judge_urls(
     path, and the model's bias decides. URLs are read whole. Columns with these names are replaced.
     """
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block", rule))
-    table = constant_array(
-        [rule._asdict() for rule in ranked], "struct<verdict: string, host: string, path: string>"
+    table = constant(
+        [rule._asdict() for rule in ranked], "array<struct<verdict: string, host: string, path: string>>"
     )
 
     def decide(url: Column) -> Column:

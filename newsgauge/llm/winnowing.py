@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.llm.columns import add_fields, bind, indexes, words_of
+from newsgauge.functions.lookup import bind
+from newsgauge.llm.columns import add_fields, indexes, words_of
 
 # A fold copies its array at every step, so the hash is rolled in short runs.
 _RUN_LENGTH = 16
