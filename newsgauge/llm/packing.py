@@ -4,7 +4,9 @@ Pieces that fill a sequence need no packing and no shuffle. The others are dealt
 fixed mean size, and each pool is packed by one task with ``bin_completion``.
 """
 
+import zlib
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsgauge.llm.bin_completion import pack_sizes
-from newsgauge.llm.columns import indexes, other_columns
+from newsgauge.llm.columns import other_columns
+from newsgauge.llm.vocabulary import chunks
 from newsgauge.scratch import materialize
 
 POOL_PIECES = 8192
@@ -22,23 +25,22 @@ STEPS_PER_POOL = 1_000_000
 _PLACE = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
 
 
-def cut_into_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
-    """``(doc_id, piece, start, length, ids)`` for each row's ``ids`` followed by ``end_id``.
+def cut_into_pieces(encoded: DataFrame, capacity: int, end_id: int, with_ids: bool = True) -> DataFrame:
+    """``(doc_id, piece, start, length, ids_crc32, ids)`` for each row's ``ids`` plus ``end_id``.
 
     A document of more than ``capacity`` ids is cut so that all pieces but the first are full.
-    ``start`` counts its ids before the piece. Null or no ids give one piece that holds ``end_id``.
+    ``start`` counts its ids before the piece, and the checksum is over little-endian 32-bit ids.
+    Null or no ids give one piece that holds ``end_id``. To plan a packing, leave the ids out.
     """
-    ids = F.array_append(F.coalesce("ids", F.array().cast("array<int>")), end_id)
-    n_ids = F.size("ids").cast("long")
-    n_pieces = F.ceil(n_ids / capacity).cast("int")
-    end = n_ids - (n_pieces - 1 - F.col("piece")) * capacity
-    start = F.greatest(end - capacity, F.lit(0))
-    return (
-        encoded.select("doc_id", F.explode(F.array(ids)).alias("ids"))
-        .withColumn("piece", F.explode(indexes(n_pieces)))
-        .select("doc_id", "piece", start.alias("start"), (end - start).alias("length"), "ids")
-        .withColumn("ids", F.slice("ids", F.col("start").cast("int") + 1, F.col("length").cast("int")))
-    )
+    fields = "piece: int, start: long, length: long, ids_crc32: long" + ", ids: array<int>" * with_ids
+
+    # Spark runs this in the same call as the encoder, so the ids do not pass through the JVM.
+    @F.arrow_udf(f"array<struct<{fields}>>")
+    def cut(lists: pa.Array) -> pa.Array:
+        parts = chunks(lists.value_lengths().fill_null(0))
+        return pa.concat_arrays([_cut(lists[part], capacity, end_id, with_ids) for part in parts])
+
+    return encoded.select("doc_id", cut("ids").alias("pieces")).select("doc_id", F.inline_outer("pieces"))
 
 
 def pack(
@@ -98,6 +100,23 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
+def _cut(lists: pa.ListArray, capacity: int, end_id: int, with_ids: bool) -> pa.ListArray:
+    n_own = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    ids = np.insert(lists.flatten().to_numpy(), np.cumsum(n_own), end_id).astype("<i4", copy=False)
+    first_pieces = np.concatenate([[0], np.cumsum(n_own // capacity + 1)])
+    row = np.repeat(np.arange(len(lists)), np.diff(first_pieces))
+    piece = np.arange(len(row)) - first_pieces[row]
+    end = n_own[row] % capacity + 1 + piece * capacity
+    length = np.minimum(end, capacity)
+    bounds = np.concatenate([[0], np.cumsum(length)])
+
+    fields = {"piece": piece.astype(np.int32), "start": end - length, "length": length}
+    fields["ids_crc32"] = [zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds)]
+    if with_ids:
+        fields["ids"] = pa.ListArray.from_arrays(bounds, ids)
+    return pa.ListArray.from_arrays(first_pieces, pa.record_batch(fields).to_struct_array())
+
+
 def _placed(pool: pa.Table, capacity: int, max_steps: int) -> pa.Table:
     """The pool with its places. A sequence takes the number of its first piece as its id."""
     lengths, numbers = pool["length"].to_pylist(), pool["number"].to_numpy()

@@ -5,7 +5,6 @@ texts by their checksums, so that a result is small and can be compared between
 """
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,9 +42,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    pieces = recipes.training_pieces(read_table(spark, data_dir, "documents"))
-    summed = pieces.withColumn("ids_crc32", F.arrow_udf(_crc32_of_ids, "long")("ids")).drop("ids")
-    return pack(summed, recipes.SEQUENCE_TOKENS)
+    pieces = recipes.training_pieces(read_table(spark, data_dir, "documents"), with_ids=False)
+    return pack(pieces, recipes.SEQUENCE_TOKENS)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +101,6 @@ def _sha256_of_ids(lists: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(data).hexdigest() for data in _as_bytes(lists)], pa.string())
 
 
-def _crc32_of_ids(lists: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(data) for data in _as_bytes(lists)], pa.int64())
-
-
 def _as_bytes(lists: pa.Array) -> Iterator[bytes]:
     """Each list of ids as little-endian unsigned 32-bit integers."""
     return (ids.values.to_numpy().astype("<u4").tobytes() for ids in lists)

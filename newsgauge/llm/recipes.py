@@ -30,7 +30,7 @@ def fit_ratios(docs: DataFrame, labels: DataFrame) -> NgramRatios:
     return NgramRatios.fit(filter_by_id(docs, labels.where(F.col("quality") == 1)), docs)
 
 
-def training_pieces(docs: DataFrame) -> DataFrame:
+def training_pieces(docs: DataFrame, with_ids: bool = True) -> DataFrame:
     """The tokens of every document, in pieces that fit into a training sequence."""
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_path(BYTE_TOKENIZER))
-    return cut_into_pieces(bpe.encode(docs, vocabulary), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return cut_into_pieces(bpe.encode(docs, vocabulary), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID, with_ids)

@@ -19,9 +19,10 @@ from tokenizers import Tokenizer
 from newsgauge.operators.joins import MAX_BROADCAST_BYTES
 
 CHUNK_SIZE = 4 << 20
-REMEMBERED_BYTES = 10 << 20
+REMEMBERED_BYTES = 48 << 20
 
 _WORDS_PER_CALL = 4096
+_WORDS_PER_CHUNK = 65_536
 # The UTF-8 forms, as numbers, of all white space beyond ASCII.
 _WIDE_SPACES = [int.from_bytes(chr(at).encode()) for at in range(0x80, 0x3001) if chr(at).isspace()]
 # A tokenizer whose tokens reach from one word into the next gives itself away on this text.
@@ -71,8 +72,8 @@ class Codec:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._decoder = (json.loads(definition)["decoder"] or {}).get("type")
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._words = pa.chunked_array([], pa.large_string())
+        self._ids = pa.chunked_array([], pa.list_(pa.int32()))
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([_PROBE, *added, "end"])
         self._by_word = self._encode_words(pa.array([probe]))[0].as_py() == self.encode_one(probe)
@@ -104,17 +105,24 @@ class Codec:
 
     def _encode_words(self, texts: pa.Array) -> pa.ListArray:
         words, first_words = _cut_after_words(texts.cast(pa.large_string()))
-        # A dictionary lists values as they first appear, so the known words keep their numbers.
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        known = numbered.dictionary
-        known_ids = pa.concat_arrays([self._ids, self._encode_each(known[n_known:])])
-        n_kept = np.searchsorted(np.cumsum(pc.binary_length(known)), REMEMBERED_BYTES)
-        self._words, self._ids = known[:n_kept], known_ids[:n_kept]
-
-        by_word = known_ids.take(numbered.indices[n_known:])
+        numbered = words.dictionary_encode()
+        by_word = self._ids_of(numbered.dictionary).take(numbered.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. New ones are remembered while there is room."""
+        # The few asked-for words make the hash table, and the many known ones only probe it.
+        asked_at = pc.index_in(self._words, distinct)
+        known = asked_at.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        new_words = distinct.take(unknown)
+        new_ids = self._encode_each(new_words)
+        ids = pa.concat_arrays([*self._ids.filter(asked_at.is_valid()).chunks, new_ids])
+        room = REMEMBERED_BYTES - self._words.nbytes - self._ids.nbytes
+        if len(unknown) and new_words.nbytes + new_ids.nbytes <= room:
+            self._words, self._ids = _appended(self._words, new_words), _appended(self._ids, new_ids)
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
+
     def _decode_chunk(self, ids: pa.ListArray) -> list[str | None]:
         flat = ids.flatten()
         if self._spellings is None or (pc.max(flat).as_py() or 0) >= len(self._spellings):
@@ -148,6 +156,14 @@ def chunks(sizes: pa.Array, limit: int = CHUNK_SIZE) -> Iterator[slice]:
         start = end
 
 
+def _appended(values: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """Small additions join the last chunk, so that chunks stay few and large ones are not copied."""
+    parts = values.chunks
+    if parts and len(parts[-1]) < _WORDS_PER_CHUNK:
+        more = pa.concat_arrays([parts.pop(), more])
+    return pa.chunked_array([*parts, more])
+
+
 def _cut_after_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
     """The texts cut at the ends of words, and the number of each text's first part.
 

@@ -1,4 +1,6 @@
 import random
+import struct
+import zlib
 from collections import defaultdict
 from functools import cache
 
@@ -52,7 +54,9 @@ def test_the_search_beats_best_fit_and_never_loses_to_it():
 def test_only_long_documents_are_cut_and_the_first_piece_is_the_short_one(spark):
     rows = [(0, None), (1, []), (2, [5, 6, 7]), (3, [5, 6, 7, 8]), (None, [1, 3, 4, 5, 6, 7, 8])]
     encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>").withColumn("piece", F.lit("x"))
-    assert [tuple(row) for row in packing.cut_into_pieces(encoded, 4, end_id=2).collect()] == [
+    pieces = packing.cut_into_pieces(encoded, 4, end_id=2).collect()
+    assert all(row.ids_crc32 == zlib.crc32(struct.pack(f"<{row.length}I", *row.ids)) for row in pieces)
+    assert [(row.doc_id, row.piece, row.start, row.length, row.ids) for row in pieces] == [
         (0, 0, 0, 1, [2]),
         (1, 0, 0, 1, [2]),
         (2, 0, 0, 4, [5, 6, 7, 2]),

@@ -8,8 +8,9 @@ from tokenizers import Tokenizer
 
 from newsgauge.llm import queries, queries_sql, recipes
 from newsgauge.llm.bin_completion import best_fit
+from newsgauge.llm.tables import read_table
 from newsgauge.llm.vocabulary import tokenizer_path
-from tests.llm.corpus import ODD_TEXTS, assert_agrees_with_sql, junk, prose, write_corpus
+from tests.llm.corpus import ODD_TEXTS, assert_agrees_with_sql, junk, plan_of, prose, write_corpus
 
 CASES = [
     (queries.similar_documents, queries_sql.SIMILARITY_GROUPS),
@@ -102,3 +103,8 @@ def test_the_likelihood_ratio_keeps_good_documents_and_rejects_bad_ones(spark, s
     for label, share in ((0, 0.9), (1, 0.99)):
         kept = [row.kept for row in rows if labels.get(row.doc_id) == label]
         assert kept.count(bool(label)) >= share * len(kept) > 0
+
+
+def test_packing_tokenizes_and_cuts_each_document_in_one_python_call(spark, sample_dir):
+    plan = plan_of(recipes.training_pieces(read_table(spark, sample_dir, "documents")))
+    assert (plan.count("ArrowEvalPython"), plan.count("cut(encoded(")) == (3, 1)
