@@ -6,6 +6,7 @@ tokens next to it, so a window around each join is encoded again, and doubled un
 into those of both sides.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -13,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from newsgauge.llm.columns import indexes, or_empty
-from newsgauge.llm.vocabulary import Vocabulary
+from newsgauge.llm.vocabulary import Vocabulary, chunks
 
 LEAF_CHARS = 32_768
 FIRST_WINDOW_CHARS = 64
@@ -23,6 +25,9 @@ FIRST_WINDOW_CHARS = 64
 # encodings may be spliced where they overlap; the margin also covers what decides word boundaries.
 AGREED_TOKENS = 8
 
+_IDS_PER_DECODING = 1 << 19
+_DIGESTS = pa.struct({"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()})
+
 
 class Span(NamedTuple):
     """A stretch of text, and the ids that it has when encoded alone."""
@@ -80,6 +85,25 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return decoded(ids)
 
 
+def round_trip_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` for the rows that ``encode`` gives.
+
+    The digests are of the ids as little-endian 32-bit integers and of their decoding as UTF-8. They
+    show whether two runs or tools agree, without either leaving the task.
+    """
+
+    @F.arrow_udf(from_arrow_type(_DIGESTS))
+    def digests(lists: pa.Array) -> pa.Array:
+        rows = []
+        for part in chunks(lists.value_lengths(), _IDS_PER_DECODING):
+            for ids, text in zip(lists[part], vocabulary.codec().decode(lists[part])):
+                data = ids.values.to_numpy().astype("<u4"), text.as_buffer()
+                rows.append((len(ids), *[hashlib.sha256(content).hexdigest() for content in data]))
+        return pa.array(rows, _DIGESTS)
+
+    return encoded.select("doc_id", digests("ids").alias("digests")).select("doc_id", "digests.*")
+
+
 def concatenate(spans: Sequence[Span], encode_one: Callable[[str], list[int]]) -> Span:
     """The encoding of consecutive spans as one text, joined pairwise up a balanced tree."""
     if len(spans) == 1:

@@ -4,10 +4,6 @@ They apply one operator with the settings of ``recipes`` to a whole table, and r
 texts by their checksums, so that a result is small and can be compared between runs.
 """
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +28,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the word-level vocabulary, and decode it again."""
     vocabulary = Vocabulary(spark, tokenizer_path(recipes.WORD_TOKENIZER))
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_sha256_of_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    return bpe.round_trip_digests(encoded, vocabulary)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +87,3 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     ratios = recipes.fit_ratios(docs, read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judge_documents(docs, ratios).select("doc_id", *counts, "base_failed", "kept", "score")
-
-
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(data).hexdigest() for data in _as_bytes(lists)], pa.string())
-
-
-def _as_bytes(lists: pa.Array) -> Iterator[bytes]:
-    """Each list of ids as little-endian unsigned 32-bit integers."""
-    return (ids.values.to_numpy().astype("<u4").tobytes() for ids in lists)

@@ -59,7 +59,9 @@ def test_the_round_trip_has_the_checksums_of_the_library(spark, data_dir):
         )
         for doc_id, ids in by_id.items()
     ]
-    assert sorted(queries.token_round_trip(spark, data_dir).collect()) == sorted(expected)
+    result = queries.token_round_trip(spark, data_dir)
+    assert plan_of(result).count("digests(encoded(") == 1
+    assert sorted(result.collect()) == sorted(expected)
 
 
 def test_packed_pieces_cover_every_document_in_no_more_sequences_than_best_fit(spark, data_dir):
