@@ -21,6 +21,7 @@ from newsgauge.operators.joins import MAX_BROADCAST_BYTES
 CHUNK_SIZE = 4 << 20
 REMEMBERED_BYTES = 48 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WORDS_PER_CALL = 4096
 _WORDS_PER_CHUNK = 65_536
 # The UTF-8 forms, as numbers, of all white space beyond ASCII.
@@ -36,7 +37,11 @@ class Vocabulary:
         """Load a ``tokenizers`` JSON file, without truncation or padding.
 
         ``marks`` are further special tokens. Those that the file lacks get ids after its own.
+        Texts take many times their size while they are encoded, so unless the session has a limit of
+        its own for the bytes of an Arrow batch, it gets one.
         """
+        if spark.conf.get(_BATCH_BYTES, None) is None:
+            spark.conf.set(_BATCH_BYTES, CHUNK_SIZE * 7 // 8)
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()

@@ -108,3 +108,14 @@ def test_a_missing_tokenizer_folder_is_explained(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(RuntimeError, match="TOKENIZER_DIR"):
         tokenizer_path(BYTE_TOKENIZER)
+
+
+def test_batches_of_long_texts_reach_python_in_bounded_size(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    session = spark.newSession()
+    Vocabulary(session, tokenizer_path(BYTE_TOKENIZER))
+    texts = session.range(1000, numPartitions=1).select(batch_bytes(F.lpad("id", 20_000, "x")))
+    assert max(texts.collect())[0] <= vocabulary_module.CHUNK_SIZE
