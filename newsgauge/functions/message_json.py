@@ -1,28 +1,28 @@
 """Write and read the JSON object in a record's binary ``value`` column.
 
 ``from_json`` alone is too lenient for a topic that anyone can write to: it stops at the first
-closing brace, repairs bad UTF-8 and reads a quoted ``"NaN"`` as a number. These expressions close
-those gaps and still parse a sound message only once.
+closing brace, repairs bad UTF-8, reads a quoted ``"NaN"`` as a number and respells numbers that it
+reads as text. These expressions close those gaps and still parse a plain message only once.
 """
 
-from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsgauge.functions.lookup import bind
 from newsgauge.schemas import LONG, MESSAGE, STRING, schema
 
-# The message fields that are not text, with the variant types that each may take.
-_ACCEPTED_TYPES = {
-    "upvotes": "^BIGINT",
-    "created_utc": "^(BIGINT|DECIMAL|DOUBLE)",
-    "is_self": "^BOOLEAN",
-}
-_UNTYPED_MESSAGE = schema(
-    **{f.name: T.VariantType() if f.name in _ACCEPTED_TYPES else f.dataType for f in MESSAGE}
-)
+# The message fields that are not text, with the bare JSON values that each may take.
+_ACCEPTED_LITERALS = {"upvotes": r"^-?\d+$", "created_utc": "^[^tf]", "is_self": "^[tf]"}
+_TEXT_FIELDS = [name for name in MESSAGE.names if name not in _ACCEPTED_LITERALS]
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LITERAL = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity|true|false)(?!\s*:)"
+_UP_TO_NEXT_LITERAL = rf'\G((?:{_STRING}|(?!{_LITERAL})[^"])*+)({_LITERAL})'
+# How a text starts if the parser may have made it from a number, or from a value that holds one.
+_MAY_BE_RESPELT = r'[-\d"{\[]'
 
 
 def encode_message() -> Column:
@@ -43,16 +43,18 @@ def decode_text(value: Column) -> Column:
 def decode_message() -> Column:
     """The nine fields as a struct; null unless ``value`` is one complete JSON object.
 
-    A field that is missing or of the wrong type is null and leaves the others intact.
+    A field that is missing or of the wrong type is null and leaves the others intact. A text field
+    takes any other value as its JSON text, with numbers as they were written.
     """
     text = F.col("value").cast("string")
 
     def settle(typed: Column) -> Column:
-        is_sound = F.abs(typed["created_utc"]) < float("inf")
-        field_by_field = _let(_whole_object(text, _UNTYPED_MESSAGE), _keep_well_typed)
-        return F.when(is_sound, typed).otherwise(field_by_field)
+        initials = F.concat_ws("", *[F.substring(typed[name], 1, 1) for name in _TEXT_FIELDS])
+        is_plain = (F.abs(typed["created_utc"]) < float("inf")) & ~initials.rlike(_MAY_BE_RESPELT)
+        mark = F.concat(F.lit("<"), F.xxhash64("value").cast("string"), F.lit(">"))
+        return F.when(is_plain, typed).otherwise(bind(mark, lambda mark: _field_by_field(text, mark)))
 
-    return _let(_whole_object(text, MESSAGE), settle)
+    return bind(_whole_object(text, MESSAGE), settle)
 
 
 def marked_fields() -> Column:
@@ -81,11 +83,6 @@ def json_type(marked: Column) -> Column:
     )
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _whole_object(text: Column, kind: T.DataType) -> Column:
     """``text`` as ``kind``; null unless it is exactly one JSON object that fits without error.
 
@@ -106,15 +103,30 @@ def _whole_object(text: Column, kind: T.DataType) -> Column:
         is_whole = result["error"].isNull() & (result["seal"] == seal)
         return F.when(is_whole & (F.size(result["items"]) == 1), F.get(result["items"], 0))
 
-    return F.when(F.is_valid_utf8(F.col("value").cast("string")), _let(parsed, unwrap))
+    return F.when(F.is_valid_utf8(F.col("value").cast("string")), bind(parsed, unwrap))
+
+
+def _field_by_field(text: Column, mark: Column) -> Column:
+    """Read all fields as text, which only broken syntax can fail, and then type each on its own.
+
+    Numbers and booleans are first put into quotes, between two copies of a ``mark`` that the record
+    cannot hold. That keeps their spelling and tells them from strings.
+    """
+    quoted = F.regexp_replace(
+        text, F.lit(_UP_TO_NEXT_LITERAL), F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"'))
+    )
 
+    def field_value(read: Column, field: T.StructField) -> Column:
+        if field.name in _TEXT_FIELDS:
+            for added in (F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"')), mark):
+                read = F.replace(read, added)
+            return read
+        literal = F.replace(read, mark)
+        fits = read.startswith(mark) & literal.rlike(_ACCEPTED_LITERALS[field.name])
+        return F.when(fits, literal.try_cast(field.dataType))
 
-def _keep_well_typed(untyped: Column) -> Column:
-    def field_value(field: T.StructField) -> Column:
-        value = untyped[field.name]
-        if field.name not in _ACCEPTED_TYPES:
-            return value
-        fits = F.schema_of_variant(value).rlike(_ACCEPTED_TYPES[field.name])
-        return F.when(fits, value.try_cast(field.dataType))
+    def typed(fields: Column) -> Column:
+        values = [field_value(fields[field.name], field).alias(field.name) for field in MESSAGE]
+        return F.when(fields.isNotNull(), F.struct(*values))
 
-    return F.when(untyped.isNotNull(), F.struct(*[field_value(f).alias(f.name) for f in MESSAGE]))
+    return bind(_whole_object(quoted, schema(**dict.fromkeys(MESSAGE.names, STRING))), typed)

@@ -23,6 +23,11 @@ REASONS = {
     b'{"id": "", "created_utc": 0}': None,
     b'{"id": "a", "created_utc": 253402300799.9}': None,
     b'{"id": "a", %s, "upvotes": "many", "flair": {"id": null}}' % TIME: None,
+    b'{"id": "a", "created_utc": 5, "upvotes": {"x": 1, "x": 2}}': None,
+    b'{"id": "a", "created_utc": 5, "is_self": [{"x": 1, "x": 2}, NaN]}': None,
+    b'{"id": 01, "created_utc": 5}': "malformed",
+    b'{"id": "a", 7: 1, "created_utc": "5"}': "malformed",
+    b'{"id": "a", "created_utc": truefalse}': "malformed",
     None: "malformed",
     b"": "malformed",
     b'""': "malformed",
@@ -57,6 +62,23 @@ FIELDS = {
     b'{"upvotes": [1], "is_self": 1, "created_utc": "NaN"}': {},
     b'{"upvotes": 1, "upvotes": "x", "id": "a", "id": "b"}': {"id": "b"},
     b'{"id": 12, "url": true}': {"id": "12", "url": "true"},
+    b'{"id": NaN, "url": 1.50, "created_utc": 5}': {"id": "NaN", "url": "1.50", "created_utc": 5.0},
+    b'{"id": 12345678901234567890.5, "created_utc": 5}': {
+        "id": "12345678901234567890.5",
+        "created_utc": 5.0,
+    },
+    b'{"id": -0, "text": [1e3, "2", {"b": -Infinity}], "created_utc": 5e-1}': {
+        "id": "-0",
+        "text": '[1e3,"2",{"b":-Infinity}]',
+        "created_utc": 0.5,
+    },
+    b'{"title": "\\"1.50\\" true \\\\", "upvotes": -3, "is_self": true, "created_utc": -Infinity}': {
+        "title": '"1.50" true \\',
+        "upvotes": -3,
+        "is_self": True,
+        "created_utc": -math.inf,
+    },
+    b'{"id": 1.0, "text": "%s"}' % (b"7 \\n" * 50_000): {"id": "1.0", "text": "7 \n" * 50_000},
     b'{"text": {"a":[1,null]}}': {"text": '{"a":[1,null]}'},
     b'{"\\u0069d": "\\u00e9\\ud83d\\udd25\\n", "is_self": false}': {"id": "é🔥\n", "is_self": False},
 }
