@@ -3,124 +3,147 @@
 Most posts are a single headline, too short to mix topics, so the model is a mixture of word
 distributions with one topic per post, fitted by expectation maximisation (Nigam et al. 2000). In
 each iteration every task credits its posts' words to the topics that explain them, and Spark sums
-those credits. The model is a table of at most ``VOCABULARY_SIZE`` words per topic.
+those credits. Every word is hashed into one of ``N_FEATURES``, which fixes the size of the model.
 """
 
 import sys
 from collections.abc import Iterable, Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.functions.text import full_text, words
 from newsgauge.operators.rows import derive
 from newsgauge.scratch import materialize
 
-VOCABULARY_SIZE = 20_000
-_MIN_POSTS_PER_WORD = 3
+N_FEATURES = 1 << 16
 _WORDS_PER_NAME = 8
 _SMOOTHING = 0.1
 
 # However long a post is, it is judged as if by this many words and teaches twice as many. That
 # keeps early assignments soft, and keeps long bodies from outweighing headlines.
-_EFFECTIVE_WORDS = 5
+_EFFECTIVE_WORDS = 4
+# A word counts half if only so many different wordings have it.
+_RARE_WORDINGS = 8
 
 # The task code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def assign_topics(
-    posts: DataFrame, n_topics: int = 16, iterations: int = 14, seed: int = 0
+    posts: DataFrame,
+    n_topics: int = 16,
+    max_iterations: int = 30,
+    tolerance: float = 0.02,
+    seed: int = 0,
 ) -> DataFrame:
     """Replace ``title`` and ``text`` with each post's ``topic`` and that topic's ``top_words``.
 
-    Both columns are null for a post without any word of the vocabulary.
+    Both are null only for a post without any word. A wording teaches the model once, however often
+    it was posted. Fitting stops when an iteration moves less than ``tolerance`` of each distribution.
     """
     split = posts.withColumn("words", F.array_distinct(words(F.lower(full_text()))))
-    documents = materialize(split.drop("title", "text"), "documents")
-    # A word in more posts than an average topic has cannot belong to a single topic.
-    vocabulary = _vocabulary(documents, max_posts=documents.count() / n_topics)
-    encode = F.arrow_udf(lambda lists: _encode(lists, vocabulary), "array<int>")
-    encoded = materialize(documents.withColumn("words", encode("words")), "documents")
-
-    log_shares = np.random.default_rng(seed).normal(size=(n_topics, len(vocabulary)))
-    for _ in range(iterations):
-        credits = _sum_credits(encoded, log_shares) + _SMOOTHING
-        log_shares = np.log(credits / credits.sum(axis=1, keepdims=True))
-
-    likeliest = F.arrow_udf(lambda lists: _likeliest_topic(lists, log_shares), "int")
-    name = F.get(F.lit(_names(vocabulary, log_shares)), "topic")
-    return derive(encoded, topic=likeliest("words")).withColumn("top_words", name).drop("words")
-
-
-def _vocabulary(documents: DataFrame, max_posts: float) -> list[str]:
-    """The most frequent words that are neither too rare nor too common to mark a topic."""
-    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(_MIN_POSTS_PER_WORD, max_posts))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
-
-
-def _sum_credits(encoded: DataFrame, log_shares: np.ndarray) -> np.ndarray:
-    """One pass over all posts: how much of each word's use belongs to each topic."""
-    topics = [f"topic_{number}" for number in range(len(log_shares))]
-    columns = ", ".join(["word long", *[f"{topic} double" for topic in topics]])
-    per_task = encoded.select("words").mapInArrow(partial(_task_credits, log_shares), columns)
-    sums = per_task.groupBy("word").sum(*topics).toArrow().sort_by("word")
-    return np.stack([column.to_numpy() for column in sums.columns[1:]])
-
+    features = F.sort_array(F.array_distinct(F.transform("words", _feature_of)))
+    documents = materialize(split.drop("title", "text").withColumn("features", features), "documents")
+    wordings = materialize(documents.select("features").distinct(), "wordings")
+
+    weights = _feature_weights(wordings, n_topics)
+    start = np.exp(np.random.default_rng(seed).normal(size=(n_topics, N_FEATURES)))
+    mixture = _Mixture.from_credits(start * weights, weights)
+    for _ in range(max_iterations):
+        earlier, mixture = mixture, _Mixture.from_credits(_sum_credits(wordings, mixture), weights)
+        if np.abs(mixture.shares - earlier.shares).sum() / (2 * n_topics) < tolerance:
+            break
+
+    name = F.get(F.lit(_names(documents, mixture.shares)), "topic")
+    assigned = derive(documents, topic=F.arrow_udf(mixture.likeliest, "int")("features"))
+    return assigned.withColumn("top_words", name).drop("words", "features")
+
+
+@dataclass(frozen=True)
+class _Mixture:
+    """Each topic's distribution over the features, and how much each feature counts."""
+
+    shares: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def from_credits(cls, credits: np.ndarray, weights: np.ndarray) -> "_Mixture":
+        smoothed = credits + _SMOOTHING * weights + np.finfo(np.float32).tiny
+        return cls((smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32), weights)
+
+    def likeliest(self, lists: pa.Array) -> pa.Array:
+        has_no_words = lists.value_lengths().to_numpy() == 0
+        return pa.array(self._memberships(lists).argmax(axis=0), pa.int32(), mask=has_no_words)
+
+    def task_credits(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        credits = np.zeros(self.shares.shape)
+        for batch in batches:
+            lists = batch["features"]
+            posts, ids = _occurrences(lists)
+            taught = self._memberships(lists) * self._damping(lists, 2 * _EFFECTIVE_WORDS)
+            credits += np.stack([np.bincount(ids, topic[posts], N_FEATURES) for topic in taught])
+        seen = np.flatnonzero(credits.any(axis=0))
+        by_topic = {f"topic_{at}": row[seen] for at, row in enumerate(credits * self.weights)}
+        yield pa.record_batch({"feature": seen, **by_topic})
+
+    def _memberships(self, lists: pa.ListArray) -> np.ndarray:
+        """The probability of each topic (rows) for each post of a batch (columns)."""
+        posts, ids = _occurrences(lists)
+        evidence = (np.log(topic[ids]) * self.weights[ids] for topic in self.shares)
+        fit = np.stack([np.bincount(posts, of_topic, len(lists)) for of_topic in evidence])
+        odds = np.exp((fit - fit.max(axis=0)) * self._damping(lists, _EFFECTIVE_WORDS))
+        return odds / odds.sum(axis=0)
 
-def _names(vocabulary: list[str], log_shares: np.ndarray) -> list[str]:
-    """Per topic, the words whose share most exceeds their mean share over all topics."""
-    shares = np.exp(log_shares)
-    ranking = np.argsort(shares.mean(axis=0) - shares)[:, :_WORDS_PER_NAME]
-    return [" ".join(vocabulary[index] for index in best) for best in ranking]
+    def _damping(self, lists: pa.ListArray, n_words: int) -> np.ndarray:
+        """Per post, the factor that scales its weight down to that of at most ``n_words`` words."""
+        posts, ids = _occurrences(lists)
+        return n_words / np.maximum(np.bincount(posts, self.weights[ids], len(lists)), n_words)
 
 
-def _encode(lists: pa.ListArray, vocabulary: list[str]) -> pa.ListArray:
-    """Each post's words as positions in the vocabulary, without the unknown ones."""
-    ids = pc.index_in(lists.flatten(), pa.array(vocabulary, pa.string()))
-    owners = pc.list_parent_indices(lists).filter(ids.is_valid()).to_numpy()
-    ends = np.cumsum(np.bincount(owners, minlength=len(lists)))
-    return pa.ListArray.from_arrays(np.concatenate([[0], ends]), ids.drop_null())
+def _feature_of(word: Column) -> Column:
+    return F.pmod(F.hash(word), N_FEATURES)
 
 
-def _memberships(lists: pa.ListArray, log_shares: np.ndarray) -> np.ndarray:
-    """The probability of each topic (rows) for each post of a batch (columns)."""
-    posts, ids = _occurrences(lists)
-    fit = np.stack([np.bincount(posts, topic[ids], len(lists)) for topic in log_shares])
-    odds = np.exp((fit - fit.max(axis=0)) * _damping(lists, _EFFECTIVE_WORDS))
-    return odds / odds.sum(axis=0)
+def _feature_weights(wordings: DataFrame, n_topics: int) -> np.ndarray:
+    """Words count less the rarer they are, and the more they exceed what one topic could hold."""
+    found = wordings.select(F.explode("features").alias("feature")).groupBy("feature").count().toArrow()
+    counts = np.bincount(found["feature"], found["count"], N_FEATURES)
+    topic_size = max(wordings.count(), 1) / n_topics
+    return counts / (counts + _RARE_WORDINGS) / (1 + (counts / topic_size) ** 2)
 
 
-def _task_credits(
-    log_shares: np.ndarray, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    n_words = log_shares.shape[1]
-    credits = np.zeros_like(log_shares)
-    for batch in batches:
-        lists = batch["words"]
-        posts, ids = _occurrences(lists)
-        taught = _memberships(lists, log_shares) * _damping(lists, 2 * _EFFECTIVE_WORDS)
-        credits += np.stack([np.bincount(ids, topic[posts], n_words) for topic in taught])
-    by_topic = {f"topic_{number}": row for number, row in enumerate(credits)}
-    yield pa.record_batch({"word": np.arange(n_words), **by_topic})
+def _sum_credits(wordings: DataFrame, mixture: _Mixture) -> np.ndarray:
+    """One pass over all wordings: how much of each feature's use belongs to each topic."""
+    topics = [f"topic_{number}" for number in range(len(mixture.shares))]
+    columns = ", ".join(["feature long", *[f"{topic} double" for topic in topics]])
+    sums = wordings.mapInArrow(mixture.task_credits, columns).groupBy("feature").sum(*topics).toArrow()
+    credits = np.zeros(mixture.shares.shape)
+    credits[:, sums["feature"].to_numpy()] = [column.to_numpy() for column in sums.columns[1:]]
+    return credits
 
 
-def _likeliest_topic(lists: pa.ListArray, log_shares: np.ndarray) -> pa.Array:
-    has_no_words = lists.value_lengths().to_numpy() == 0
-    return pa.array(_memberships(lists, log_shares).argmax(axis=0), pa.int32(), mask=has_no_words)
+def _names(documents: DataFrame, shares: np.ndarray) -> list[str]:
+    """Per topic, the features whose share most exceeds their mean share, by their commonest words."""
+    ranking = np.argsort(shares.mean(axis=0) - shares)[:, :_WORDS_PER_NAME]
+    spellings = dict(
+        documents.select(F.explode("words").alias("word"))
+        .withColumn("feature", _feature_of(F.col("word")))
+        .where(F.col("feature").isin(ranking.ravel().tolist()))
+        .groupBy("feature", "word")
+        .count()
+        .groupBy("feature")
+        .agg(F.max_by("word", F.struct("count", "word")))
+        .collect()
+    )
+    return [" ".join(spellings[at] for at in best if at in spellings) for best in ranking]
 
 
 def _occurrences(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """For every word in a batch, its post's position in the batch and its own in the vocabulary."""
+    """For every feature in a batch, its post's position in the batch and its own number."""
     return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy().astype(np.intp)
-
-
-def _damping(lists: pa.ListArray, n_words: int) -> np.ndarray:
-    """Per post, the factor that scales it down to at most ``n_words`` words."""
-    return n_words / np.maximum(lists.value_lengths().to_numpy(), n_words)

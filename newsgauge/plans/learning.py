@@ -104,9 +104,10 @@ def learn_trust_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def story_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover topics, store each post's topic, and report the reliability of every topic.
+    """Discover topics, assign each post to one, and report the reliability of every topic.
 
-    One row per topic, named by its ``top_words``, and a null row for posts without a telling word.
+    One row per topic, named by its ``top_words``, and a null row for posts without any word. The
+    ``topics`` command saves each post's topic.
     """
     posts = read_input(spark, data_dir, "posts").select(*POST_KEY, "prob_fake", "title", "text")
     return reliability(materialize(topics.assign_topics(posts), "post-topics"), "topic", "top_words")

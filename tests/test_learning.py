@@ -2,11 +2,12 @@
 
 import logging
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.ml.regression import IsotonicRegressionModel
+from pyspark.sql import functions as F
 
 from newsgauge.models import calibration, naive_bayes, topics, trust
 from newsgauge.models.scorer import classify
@@ -147,12 +148,33 @@ def test_planted_topics_are_recovered(spark):
         for n in range(80)
     ]
     posts = frame(spark, [*rows, post("none", title=None), post("rare", title="the aardvark")], POST)
-    assigned = topics.assign_topics(posts, n_topics=5, iterations=8).collect()
-    assert sorted(row.post_id for row in assigned if row.topic is None) == ["none", "rare"]
+    assigned = topics.assign_topics(posts, n_topics=5).collect()
+    assert sorted(row.post_id for row in assigned if row.topic is None) == ["none"]
     in_own_theme = [row for row in assigned if (row.top_words or "").startswith(row.subreddit)]
     assert len(in_own_theme) >= 0.95 * len(rows)
 
 
+def test_topics_stay_pure_beside_a_hot_headline_and_a_huge_vocabulary(spark, sample_dir):
+    # A link's first path segment names its section of the paper, which the model never sees.
+    section = F.when(~F.col("is_self"), F.regexp_extract("url", "://[^/]+/([a-z]{2,})/", 1))
+    posts = read_input(spark, sample_dir, "posts").select(section.alias("section"), "title", "text")
+    hot = spark.range(posts.count() // 2).selectExpr("'hot'", "'Breaking: moon stolen'", "NULL")
+    unique = spark.range(300).selectExpr(
+        "NULL", "concat_ws(' ', transform(sequence(1, 100), n -> concat('w', id, 'x', n)))", "NULL"
+    )
+    assigned = topics.assign_topics(posts.union(hot).union(unique)).collect()
+
+    n_without_words = posts.where(r"NOT concat_ws('', title, text) RLIKE r'[\p{L}\p{N}]'").count()
+    assert sum(row.topic is None for row in assigned) == n_without_words
+    assert len({row.topic for row in assigned if row.section == "hot"}) == 1
+    sections = defaultdict(Counter)
+    for row in assigned:
+        if row.section not in (None, "", "hot"):
+            sections[row.topic][row.section] += 1
+    n_in_majority = sum(max(counts.values()) for counts in sections.values())
+    assert n_in_majority > 0.75 * sum(counts.total() for counts in sections.values())
+
+
 def test_the_topic_report_accounts_for_every_post(spark, sample_dir):
     report = learning.story_topics(spark, sample_dir)
     sizes = values(report, "n_posts")
