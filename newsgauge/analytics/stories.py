@@ -200,9 +200,9 @@ def nearest_checked(
         "stories",
     )
     verdicts = stories.where("is_target").select(F.col("text").alias("text_b"), "verdict")
+    nearest = materialize(nearest_targets(stories, threshold), "nearest")
     return (
-        nearest_targets(stories, threshold)
-        .join(verdicts, "text_b")
+        attach(nearest, verdicts, ["text_b"])
         .select("text_a", "text_b", "similarity", "verdict")
         .toDF("story", "matched_story", "similarity", "verdict")
     )

@@ -1,14 +1,14 @@
 """Joins that spread their hottest keys over many tasks.
 
-Each singles out at most ``MAX_HOT_KEYS`` keys, which bounds what is broadcast. Any other key is
-smaller than all of those, so it holds less than 1/4096 of the work and is joined the usual way.
+Each singles out at most ``MAX_HOT_KEYS`` keys and ``MAX_BROADCAST_BYTES``, which bounds what is
+broadcast. Any other key is smaller than all of those, and is joined the usual way.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +36,12 @@ def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
 
 def hot_keys(sizes: DataFrame, on: Sequence[str], size: Column, at_least: int) -> DataFrame:
     """The largest of the keys whose ``size`` is ``at_least``: the same ones on every evaluation."""
-    return sizes.where(size >= at_least).orderBy(size.desc(), *on).limit(MAX_HOT_KEYS)
+    largest = sizes.where(size >= at_least).orderBy(size.desc(), *on).limit(MAX_HOT_KEYS)
+    if all(isinstance(field.dataType, T.NumericType) for field in sizes.schema):
+        return largest
+    n_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(sizes.columns)
+    so_far = F.sum(n_bytes).over(Window.orderBy(size.desc(), *on))
+    return largest.withColumn("_fits", so_far <= MAX_BROADCAST_BYTES).where("_fits").drop("_fits")
 
 
 def attach(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.operators import similarity
 from newsgauge.operators.components import connected_components
-from newsgauge.operators.joins import attach, join_in_tiles
+from newsgauge.operators.joins import attach, hot_keys, join_in_tiles
 from newsgauge.operators.overlap import is_set_aside, pairs_sharing_groups, with_largest_group
 from newsgauge.operators.propagation import Hop, propagate
 from newsgauge.operators.running import (
@@ -188,3 +188,9 @@ def test_nearest_targets_equals_brute_force(spark, near_copies):
     expected = [(a, b, float(-share)) for a, share, b in best if -share >= threshold]
     texts = spark.createDataFrame(rows, "text string, is_target boolean")
     assert sorted(map(tuple, similarity.nearest_targets(texts, threshold).collect())) == expected
+
+
+def test_the_broadcast_of_hot_keys_is_bounded_in_bytes(spark, monkeypatch):
+    monkeypatch.setattr("newsgauge.operators.joins.MAX_BROADCAST_BYTES", 25_000)
+    sizes = spark.range(9).selectExpr("id", "struct(repeat('x', 10000) AS body) AS wording")
+    assert values(hot_keys(sizes, ["id"], F.col("id"), at_least=0), "id") == [7, 8]
