@@ -78,6 +78,9 @@ _COMMANDS = {
     "monitor": stages.monitor,
     "publish": stages.publish,
     "train": stages.train,
+    "calibrate": stages.calibrate,
+    "learn-trust": stages.learn_trust,
+    "topics": stages.find_topics,
     "rescore": stages.rescore,
     "load-archive": stages.load_archive,
     "apply-outputs": stages.apply_outputs,
@@ -95,7 +98,8 @@ _ARGUMENTS = {
     "settings": ("settings", {"type": Settings.from_file, "help": "a TOML file of settings"}),
     "follow": ("--follow", {"action": "store_true", "help": "keep running as a service"}),
     "today": ("--today", {"action": "store_true", "help": "read only the current UTC day"}),
-    "name": ("name", {"choices": stages.TOPIC_MONITORS}),
+    "name": ("name", {"choices": stages.MONITORS}),
+    "feed": ("--feed", {"help": "a folder of scored posts or of model outputs to stream"}),
     "source": ("source", {"help": "the Parquet file or folder to read"}),
     "target": ("target", {"help": "the folder to write to"}),
     "days": ("--days", {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}),

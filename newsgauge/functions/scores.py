@@ -50,9 +50,9 @@ def valid_score() -> Column:
 
 
 @cache
-def label(threshold: float = FAKE_THRESHOLD) -> Column:
+def label() -> Column:
     """The prediction that goes with ``prob_fake``; null for a row that is not scored."""
-    return F.when(is_scored(), F.when(probability() > threshold, FAKE).otherwise(TRUE))
+    return F.when(is_scored(), F.when(probability() > FAKE_THRESHOLD, FAKE).otherwise(TRUE))
 
 
 def pending_columns() -> dict[str, Column]:

@@ -19,7 +19,7 @@ from newsgauge.schemas import (
 )
 from newsgauge.scratch import cached, materialize
 from newsgauge.sources.quarantine import Quarantine
-from newsgauge.sources.tables import DayTable, PostStore, rows_per_day
+from newsgauge.sources.tables import DayTable, PostStore, in_turn, rows_per_day
 
 log = logging.getLogger(__name__)
 
@@ -81,11 +81,12 @@ def keeping_scores(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+@in_turn
 def replay_topic(table: PostStore, records: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Merge a whole topic into the table, ``keeping_scores``; return each key's ``outcome``."""
     table.create()
     with cached(messages.check_records(records)) as checked:
-        stored = table.read(rows_per_day(checked))
+        stored = table.matching(messages.accepted(checked))
         quarantine.add(messages.rejected(checked))
         incoming = messages.newest_posts(messages.accepted(checked))
         replayed = materialize(keeping_scores(incoming, stored), "replayed")

@@ -1,8 +1,9 @@
 """Put scores into the post table: from a classifier, or from another system's logits."""
 
 import logging
-from collections.abc import Iterator
-from datetime import UTC, datetime
+import time
+from collections.abc import Callable, Iterator
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,22 +15,20 @@ from newsgauge.operators.ranking import latest, top_k
 from newsgauge.schemas import POST_KEY, SCORE_COLUMNS
 from newsgauge.scratch import materialize
 from newsgauge.sources.quarantine import Quarantine
-from newsgauge.sources.tables import Days, DayTable, PostStore, rows_per_day
+from newsgauge.sources.tables import Days, DayTable, PostStore, in_turn, rows_per_day
 
 log = logging.getLogger(__name__)
 
 POSTS_PER_COMMIT = 100_000_000
 
+# How far the storage's clock may be behind the scorer's.
+_CLOCK_SLACK = timedelta(minutes=5)
 
-def stamped_scores(
-    posts: DataFrame,
-    scorer: Scorer,
-    run_time: datetime | None = None,
-    threshold: float = scores.FAKE_THRESHOLD,
-) -> DataFrame:
+
+def stamped_scores(posts: DataFrame, scorer: Scorer, run_time: datetime | None = None) -> DataFrame:
     """The key and the three score columns of each post that the model can score."""
     checked = F.lit(_instant(run_time))
-    return classify(posts, scorer, POST_KEY, threshold).withColumn("last_checked", checked)
+    return classify(posts, scorer, POST_KEY).withColumn("last_checked", checked)
 
 
 def with_scores(posts: DataFrame, new_scores: DataFrame) -> DataFrame:
@@ -38,20 +37,6 @@ def with_scores(posts: DataFrame, new_scores: DataFrame) -> DataFrame:
     return joined.withColumns(scores.pending_where(scores.is_pending())).select(*posts.columns)
 
 
-def next_to_score(
-    posts: DataFrame, scan_limit: int | None = None, batch_limit: int | None = None
-) -> DataFrame:
-    """The pending posts; by default all of them.
-
-    To ration an expensive model, ``batch_limit`` takes only each day's oldest pending posts.
-    ``scan_limit`` looks no further than each day's oldest rows, so later posts are never reached.
-    """
-    if scan_limit is not None:
-        posts = oldest_per_day(posts, scan_limit).drop("place")
-    pending = posts.where(scores.is_pending())
-    return pending if batch_limit is None else oldest_per_day(pending, batch_limit).drop("place")
-
-
 def oldest_per_day(posts: DataFrame, k: int) -> DataFrame:
     """The first ``k`` posts of every day in the table's own order, with their ``place``."""
     return top_k(posts, ["post_date"], ["post_time", "post_id"], k)
@@ -63,33 +48,56 @@ def score_pending(
     run_time: datetime | None = None,
     *,
     days: Days | None = None,
-    threshold: float = scores.FAKE_THRESHOLD,
-    scan_limit: int | None = None,
-    batch_limit: int | None = None,
+    changed_since: datetime | None = None,
     posts_per_commit: int = POSTS_PER_COMMIT,
 ) -> int:
-    """Score the pending posts of ``days``, by default all, and return how many were written.
+    """Score all pending posts of ``days``, by default of every day; return how many were written.
 
     A long backlog is committed a few whole days at a time, so a run that is stopped keeps what it
-    has finished. Days without pending posts are not rewritten. For the limits see ``next_to_score``.
+    has finished. Other writers wait from the reading of those days to their commit, so no score
+    lands on a text that has changed. Only slices with a pending post are rewritten. A caller that
+    left nothing pending at some time may give it as ``changed_since``, to spare the search.
     """
     run_time = _instant(run_time)
-    backlog = rows_per_day(table.read(days).where(scores.is_pending()))
+    with table.turn:
+        backlog = rows_per_day(table.read(days, changed_since).where(scores.is_pending()))
     n_written = 0
     for chunk in _chunks_of_days(backlog, posts_per_commit):
-        pending = next_to_score(table.read(chunk), scan_limit, batch_limit)
-        n_written += table.update(stamped_scores(pending, scorer, run_time, threshold)).n_rows
+        with table.turn:
+            pending = table.read(chunk, changed_since).where(scores.is_pending())
+            n_written += table.update(stamped_scores(pending, scorer, run_time)).n_rows
     log.info("Scored %d of %d pending posts", n_written, sum(backlog.values()))
     return n_written
 
 
-def score_today(table: PostStore, scorer: Scorer, run_time: datetime | None = None, **options) -> int:
+def keep_scoring(
+    table: PostStore,
+    scorer: Scorer,
+    pause_seconds: float,
+    is_last_pass: Callable[[], bool],
+    today: bool = False,
+) -> None:
+    """The scoring service: a pass over all days or the current one, a pause, and so on."""
+    changed_since = None
+    while True:
+        is_last, started = is_last_pass(), datetime.now(UTC)
+        if today:
+            score_today(table, scorer)
+        else:
+            score_pending(table, scorer, changed_since=changed_since)
+        if is_last:
+            return
+        changed_since = started - _CLOCK_SLACK
+        time.sleep(pause_seconds)
+
+
+def score_today(table: PostStore, scorer: Scorer, run_time: datetime | None = None) -> int:
     """``score_pending`` for the run time's UTC date; no other day is read.
 
     The clock is read once, so a pass that ends after midnight still writes to the right day.
     """
     run_time = _instant(run_time)
-    return score_pending(table, scorer, run_time, days=[run_time.date()], **options)
+    return score_pending(table, scorer, run_time, days=[run_time.date()])
 
 
 def rescore(
@@ -107,6 +115,7 @@ def rescore(
     )
 
 
+@in_turn
 def apply_outputs(table: PostStore, outputs: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Overwrite scores with an outside classifier's newest results; return the applied scores.
 

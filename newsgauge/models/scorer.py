@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsgauge.functions.scores import FAKE_THRESHOLD, is_scored, label
-from newsgauge.operators.joins import broadcast_if_small
+from newsgauge.functions.scores import is_scored, label
+from newsgauge.operators.joins import attach, fits_broadcast
 from newsgauge.schemas import POST_KEY
 from newsgauge.sources.files import exists
 
@@ -25,15 +25,10 @@ class Scorer(Protocol):
         """
 
 
-def classify(
-    posts: DataFrame,
-    scorer: Scorer,
-    by: Sequence[str] = tuple(POST_KEY),
-    threshold: float = FAKE_THRESHOLD,
-) -> DataFrame:
+def classify(posts: DataFrame, scorer: Scorer, by: Sequence[str] = tuple(POST_KEY)) -> DataFrame:
     """``prob_fake`` and ``prediction`` per post. A post that the model gives NaN gets no row."""
     scores = scorer.probabilities(posts, by)
-    return scores.where(is_scored()).withColumn("prediction", label(threshold))
+    return scores.where(is_scored()).withColumn("prediction", label())
 
 
 def read_parameters(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -53,5 +48,10 @@ class Vocabulary:
             raise ModelNotFoundError(f"The model at {path} has no tokens")
 
     def joined_to(self, occurrences: DataFrame) -> DataFrame:
-        """Add its entry to each row with a ``token``: by broadcast if small, else by shuffle."""
-        return occurrences.join(broadcast_if_small(self.entries, self.n_bytes), "token", "left")
+        """Add its entry to each row with a ``token``.
+
+        Of a vocabulary too large to broadcast, only the commonest tokens are; the rest is shuffled.
+        """
+        if fits_broadcast(self.n_bytes):
+            return occurrences.join(F.broadcast(self.entries), "token", "left")
+        return attach(occurrences, self.entries, ["token"])

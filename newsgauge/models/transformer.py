@@ -2,7 +2,8 @@
 
 The model folder holds the tokenizer (``tokenizer.json``, or byte-level ``vocab.json`` and
 ``merges.txt``) and the weights: ``model.onnx`` for ONNX Runtime, or else a Hugging Face checkpoint
-for ``transformers`` and ``torch``. Every Python worker loads them once.
+for ``transformers`` and ``torch``. The first of each may also be rows of a table. Every Python
+worker loads them once.
 """
 
 import os
@@ -20,10 +21,13 @@ from pyspark.sql import types as T
 
 from newsgauge.functions.scores import FAKE_CLASS, softmax_share
 from newsgauge.functions.text import INPUT_LENGTH, full_text
-from newsgauge.models.scorer import ModelNotFoundError
+from newsgauge.models.scorer import ModelNotFoundError, read_parameters
 from newsgauge.operators.rows import derive
+from newsgauge.schemas import MODEL_FILE
 from newsgauge.sources.files import list_names
 
+MAX_TABLE_MODEL_BYTES = 512 << 20
+
 _TEXTS_PER_CALL = 2048
 _TOKENS_PER_PASS = 4096
 
@@ -68,8 +72,43 @@ class TransformerModel:
 
         def load_on_worker():
             local = path if is_mounted else SparkFiles.get(os.path.basename(path))
-            return _load_classifier(local, input_length, threads)
+            return load_folder(local, input_length, threads)
+
+        return cls._around(load_on_worker, fake_class)
+
+    @classmethod
+    def from_table(
+        cls,
+        spark: SparkSession,
+        path: str,
+        fake_class: int = FAKE_CLASS,
+        input_length: int = INPUT_LENGTH,
+    ) -> "TransformerModel":
+        """Take ``tokenizer.json`` and ``model.onnx`` from a ``MODEL_FILE`` table, by broadcast.
 
+        A model of over ``MAX_TABLE_MODEL_BYTES`` belongs in a folder, for ``load``.
+        """
+        rows = read_parameters(spark, path, MODEL_FILE)
+        rows = rows.where(F.col("file_name").isin("tokenizer.json", "model.onnx"))
+        n_files, n_bytes = rows.agg(F.count("content"), F.sum(F.octet_length("content"))).first()
+        if n_files != 2:
+            raise ModelNotFoundError(f"{path} must hold one tokenizer.json and one model.onnx")
+        if n_bytes > MAX_TABLE_MODEL_BYTES:
+            raise ValueError(f"The model in {path} is too large to broadcast; put it into a folder")
+        contents = spark.sparkContext.broadcast({name: bytes(data) for name, data in rows.collect()})
+        threads = int(spark.conf.get("spark.task.cpus", "1"))
+
+        def load_on_worker():
+            from tokenizers import Tokenizer
+
+            tokenizer = Tokenizer.from_buffer(contents.value["tokenizer.json"])
+            network = _load_onnx(contents.value["model.onnx"], threads)
+            return _classifier(tokenizer, network, input_length)
+
+        return cls._around(load_on_worker, fake_class)
+
+    @classmethod
+    def _around(cls, load_on_worker: Callable, fake_class: int) -> "TransformerModel":
         logits = predict_batch_udf(
             load_on_worker, return_type=T.ArrayType(T.FloatType()), batch_size=_TEXTS_PER_CALL
         )
@@ -86,15 +125,18 @@ class TransformerModel:
         return scored.select(*by, share.cast("float").alias("prob_fake"))
 
 
-def _load_classifier(folder: str, input_length: int, threads: int):
-    """A function from an array of texts to their logits."""
-    tokenizer = _load_tokenizer(folder)
+def load_folder(folder: str, input_length: int, threads: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from an array of texts to their logits, from a folder on this machine."""
+    onnx = os.path.join(folder, "model.onnx")
+    network = _load_onnx(onnx, threads) if os.path.exists(onnx) else _load_checkpoint(folder, threads)
+    return _classifier(_load_tokenizer(folder), network, input_length)
+
+
+def _classifier(tokenizer, network: _Network, input_length: int) -> Callable[[np.ndarray], np.ndarray]:
     padding = tokenizer.padding or {}
     pad_id = padding.get("pad_id", tokenizer.token_to_id("<pad>") or 0)
     tokenizer.no_padding()
     tokenizer.enable_truncation(input_length)
-    has_onnx = os.path.exists(os.path.join(folder, "model.onnx"))
-    network = (_load_onnx if has_onnx else _load_checkpoint)(folder, threads)
 
     def logits_of(texts: np.ndarray) -> np.ndarray:
         inputs = [tokenizer.encode(text).ids for text in texts]
@@ -134,14 +176,14 @@ def _load_tokenizer(folder: str):
     return tokenizer
 
 
-def _load_onnx(folder: str, threads: int) -> _Network:
+def _load_onnx(path_or_content: str | bytes, threads: int) -> _Network:
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = threads
     available = onnxruntime.get_available_providers()
     providers = [p for p in ("CUDAExecutionProvider", "CPUExecutionProvider") if p in available]
-    session = onnxruntime.InferenceSession(os.path.join(folder, "model.onnx"), options, providers)
+    session = onnxruntime.InferenceSession(path_or_content, options, providers)
     wanted = [model_input.name for model_input in session.get_inputs()]
 
     def network(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:

@@ -46,7 +46,8 @@ def stream_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that arrive over an hour behind newer ones, which a lateness limit would drop.
 
-    A message is measured against the newest post time at any smaller offset of its partition.
+    A message is measured against the newest post time at any smaller offset of its partition,
+    in whatever order the two are read.
     """
     job = LateMessages(spark, new_folder(spark, "late"))
     job.run(stream_input(spark, data_dir, "post_messages"))

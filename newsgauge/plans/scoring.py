@@ -15,10 +15,12 @@ from newsgauge.models.transformer import TransformerModel
 from newsgauge.plans.common import copy_of_posts, new_post_table, with_outcome, word_model
 from newsgauge.schemas import POST, POST_KEY, SCORE_COLUMNS
 from newsgauge.scratch import new_folder
+from newsgauge.sources.files import exists
 from newsgauge.sources.inputs import input_path, read_input, stream_input
 from newsgauge.sources.quarantine import Quarantine
-from newsgauge.sources.tables import DayTable
-from newsgauge.streaming.ingest import ScoringIngest
+from newsgauge.sources.tables import DayTable, post_table
+from newsgauge.sources.topics import FolderTopic
+from newsgauge.streaming.ingest import Ingest, ScoringIngest
 
 # Fixed run times make the results repeatable: the last second of a busy day, and a week later.
 END_OF_DAY = datetime(2025, 11, 9, 23, 59, 59, tzinfo=UTC)
@@ -40,7 +42,7 @@ def score_current_day(
 ) -> DataFrame:
     """Score the pending posts of the run time's UTC day, and return the rows that got a score.
 
-    This is the frequent, cheap pass: it reads and rewrites one day of the table and no other.
+    This is the frequent, cheap pass: it reads one day, and rewrites only the slices with pending posts.
     """
     model = word_model(spark, data_dir)
     table = copy_of_posts(spark, data_dir)
@@ -68,12 +70,15 @@ def score_pending_posts(
 def score_with_transformer(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, run_time: datetime = WEEK_LATER
 ) -> DataFrame:
-    """Score every pending post with a pretrained transformer, by default ``<data_dir>/transformer``.
+    """Score every pending post with a pretrained transformer, and return the table's scores.
 
-    Title and body are cut to 512 subword tokens. Returns the key and score columns of the whole
-    table.
+    The model is the folder ``model_dir``, else the data folder's ``transformer`` if there is one,
+    else its table ``model_files``. Title and body are cut to 512 subword tokens.
     """
-    model = TransformerModel.load(spark, model_dir or f"{data_dir}/transformer")
+    if model_dir or exists(spark, f"{data_dir}/transformer"):
+        model = TransformerModel.load(spark, model_dir or f"{data_dir}/transformer")
+    else:
+        model = TransformerModel.from_table(spark, input_path(data_dir, "model_files"))
     table = copy_of_posts(spark, data_dir)
     scoring.score_pending(table, model, run_time)
     return table.read().select(*POST_KEY, *SCORE_COLUMNS)
@@ -92,6 +97,27 @@ def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*POST_KEY, "subreddit", *SCORE_COLUMNS)
 
 
+def ingest_while_scoring(spark: SparkSession, data_dir: str, pause_seconds: float = 0.5) -> DataFrame:
+    """Run ingest and the scorer side by side on one post table, and return the table.
+
+    The topic arrives in about three batches while the scorer makes pass after pass, the last one
+    after ingest has ended. The two take turns at writing, so nothing is lost, nothing stays pending
+    and every score belongs to its row's present text. ``last_checked`` is the time of scoring.
+    """
+    model = word_model(spark, data_dir)
+    table = copy_of_posts(spark, data_dir)
+    folder = new_folder(spark, "ingest")
+    topic = FolderTopic.in_batches(read_input(spark, data_dir, "post_messages"), f"{folder}/topic", 3)
+    ingest = Ingest(spark, folder, table).start(topic.stream(spark))
+    try:
+        scorers_view = post_table(spark, table.path)
+        scoring.keep_scoring(scorers_view, model, pause_seconds, lambda: not ingest.isActive)
+        ingest.awaitTermination()
+    finally:
+        ingest.stop()
+    return table.read().select(*POST_KEY, "title", "text", "upvotes", *SCORE_COLUMNS)
+
+
 def apply_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn an outside classifier's logits into scores, update the table and return it.
 

@@ -1,6 +1,7 @@
 """The expected results of the queries in ``scoring``, in DuckDB's SQL."""
 
 from newsgauge.plans import common_sql as sql
+from newsgauge.plans.ingesting_sql import POSTS_AFTER_INGEST
 
 _NEWLY_SCORED = sql.word_scored(f"(SELECT * FROM posts WHERE {sql.PENDING})")
 
@@ -34,6 +35,15 @@ SELECT {sql.KEY}, subreddit, new_prob AS prob_fake, new_label AS prediction
 FROM {sql.word_scored(sql.NEWEST_MESSAGES)}
 """
 
+# Again all columns but last_checked.
+POSTS_AFTER_INGEST_AND_SCORING = f"""
+WITH ingested AS MATERIALIZED ({POSTS_AFTER_INGEST})
+SELECT {sql.KEY}, title, text, upvotes, prob_fake, prediction FROM ingested WHERE NOT {sql.PENDING}
+UNION ALL
+SELECT {sql.KEY}, title, text, upvotes, new_prob, new_label
+FROM {sql.word_scored(f"(SELECT * FROM ingested WHERE {sql.PENDING})")}
+"""
+
 OUTPUT_TIME = r"""if(
     regexp_full_match(post_time, '\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?') AND post_time >= '0001',
     try_strptime(post_time, '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC', NULL)"""

@@ -3,7 +3,7 @@
 They show what a job's data looks like on the way, which is where to look when a result surprises.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -223,19 +223,15 @@ def scored_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_batch_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the backlog twice; per day, count the rows that the idle second run rewrote."""
+    """Per day, the rows that each of two scoring passes wrote. The second finds nothing to do."""
     model = word_model(spark, data_dir)
     table = copy_of_posts(spark, data_dir)
-    scoring.score_pending(table, model)
-    names = [path.rpartition("/")[2] for path in table.read().inputFiles()]
-    scoring.score_pending(table, model)
-    is_rewritten = ~F.substring_index(F.input_file_name(), "/", -1).isin(names)
-    return (
-        table.read()
-        .select("post_date", is_rewritten.alias("is_rewritten"))
-        .groupBy("post_date")
-        .agg(F.count("*").alias("n_posts"), F.count_if("is_rewritten").alias("n_rewritten"))
-    )
+    written = []
+    for name in ("n_first_pass", "n_second_pass"):
+        run_time = datetime.now(UTC)
+        scoring.score_pending(table, model, run_time)
+        written.append(F.count_if(F.col("last_checked") == run_time).alias(name))
+    return table.read().groupBy("post_date").agg(F.count("*").alias("n_posts"), *written)
 
 
 def _oldest_per_day(posts: DataFrame, k: int) -> DataFrame:

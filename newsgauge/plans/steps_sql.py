@@ -99,6 +99,8 @@ SCORE_UPDATES_PER_DAY = f"""
 SELECT post_date, count(*) AS n_scored FROM {_PENDING_POSTS} GROUP BY post_date
 """
 
-DAYS_AFTER_IDLE_RUN = """
-SELECT post_date, count(*) AS n_posts, 0::BIGINT AS n_rewritten FROM posts GROUP BY post_date
+DAYS_AFTER_IDLE_RUN = f"""
+SELECT post_date, count(*) AS n_posts, count(*) FILTER ({sql.PENDING}) AS n_first_pass,
+       0::BIGINT AS n_second_pass
+FROM posts GROUP BY post_date
 """

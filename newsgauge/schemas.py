@@ -101,3 +101,6 @@ MODEL_TOKEN = schema(
 MODEL_UNIT = schema(
     unit_id=LONG, bias=DOUBLE, in_weights=T.ArrayType(FLOAT), out_true=DOUBLE, out_fake=DOUBLE
 )
+
+# One file of a transformer's folder.
+MODEL_FILE = schema(file_name=STRING, content=BINARY)

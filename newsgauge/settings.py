@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsgauge.functions.scores import FAKE_CLASS, FAKE_THRESHOLD
+from newsgauge.functions.scores import FAKE_CLASS
 from newsgauge.models.naive_bayes import load_trained
 from newsgauge.models.network import NetworkModel
 from newsgauge.models.scorer import Scorer
@@ -33,8 +33,8 @@ class Settings:
         model: The classifier's location; see ``load_model``.
         posts_per_poll: How many of a poll's newest posts to take; 0 takes all.
         keep_scores: Whether a post that is sent again in the same wording keeps its score.
-        posts_per_pass: Ration the model to so many of each day's oldest pending posts per pass.
-        slice_minutes: Split each day of a large Parquet post table into subfolders of this length.
+        records_per_batch: The most records of a Kafka topic that one micro-batch takes.
+        files_per_batch: The same for the files of a folder topic. Polls are never cut by file.
     """
 
     listings: str
@@ -47,12 +47,9 @@ class Settings:
     subreddits: Sequence[str] = WATCHED_SUBREDDITS
     posts_per_poll: int = POSTS_PER_POLL
     keep_scores: bool = False
-    fake_threshold: float = FAKE_THRESHOLD
     fake_class: int = FAKE_CLASS
     interval_seconds: int = 20
     retry_delay_seconds: float = 120
-    posts_per_pass: int | None = None
-    slice_minutes: int | None = None
     records_per_batch: int | None = None
     files_per_batch: int | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict)
@@ -66,7 +63,7 @@ class Settings:
         return spark.read.load(self.listings, self.listings_format, LISTING, recursiveFileLookup=True)
 
     def stream_listings(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.listings, LISTING, self.listings_format, self.files_per_batch)
+        return stream_files(spark, self.listings, LISTING, self.listings_format)
 
     def open_topic(self) -> FolderTopic | KafkaTopic:
         if not self.topic.startswith("kafka://"):
@@ -76,7 +73,7 @@ class Settings:
 
     def open_posts(self, spark: SparkSession) -> PostStore:
         if not self.posts.startswith("cassandra://"):
-            return post_table(spark, self.posts, self.slice_minutes)
+            return post_table(spark, self.posts)
         keyspace, name = self.posts.removeprefix("cassandra://").split("/")
         return CassandraPostTable(spark, keyspace, name)
 
@@ -84,8 +81,8 @@ class Settings:
         """Load ``model`` according to ``model_kind``.
 
         ``word`` takes a token table, ``network`` a data folder with ``model_tokens`` and
-        ``model_units``, ``trained`` what ``naive_bayes.train`` saved, and ``transformer`` a folder
-        with a tokenizer and weights.
+        ``model_units``, ``trained`` what ``naive_bayes.train`` saved, ``transformer`` a folder with a
+        tokenizer and weights, and ``transformer-table`` a table of such a folder's files.
         """
         match self.model_kind:
             case "word":
@@ -97,4 +94,6 @@ class Settings:
                 return load_trained(spark, self.model)
             case "transformer":
                 return TransformerModel.load(spark, self.model, self.fake_class)
+            case "transformer-table":
+                return TransformerModel.from_table(spark, self.model, self.fake_class)
         raise ValueError(f"Unknown model_kind {self.model_kind!r}")

@@ -6,14 +6,13 @@ beside the stream's checkpoint: the two share their batch numbers.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from newsgauge.functions.lookup import constant
 from newsgauge.operators.rows import no_rows
 from newsgauge.schemas import LONG, schema
 from newsgauge.sources import files
 
-BATCHES_PER_BUNDLE = 32
-
 
 class BatchLog:
     """Entries with the schema ``entry``, each stored with its ``batch_id``."""
@@ -27,46 +26,21 @@ class BatchLog:
         entries = rows.withColumn("batch_id", F.lit(batch_id)).to(self.schema)
         entries.write.mode("overwrite").parquet(self._batch_folder(batch_id))
 
+    def write_values(self, batch_id: int, entries: list[dict]) -> None:
+        """Log a few entries that are already at hand, given as JSON values."""
+        listed = constant(entries, ArrayType(self.schema).simpleString())
+        self.write(batch_id, self.spark.range(1, numPartitions=1).select(F.inline(listed)))
+
     def read(self) -> DataFrame:
-        return self._read(self._existing(f"{self.path}/batches"))
+        return self._read(f"{self.path}/batches")
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self._read(self._existing(self._batch_folder(batch_id)))
-
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The log as batch ``batch_id`` found it, whatever a failed attempt left behind.
-
-        A service would soon have thousands of small folders to open here. Finished batches are
-        therefore read from bundles of 32, of 32 times 32 and so on, made when first needed.
-        """
-        folders, end, size = [], batch_id, 1
-        while end > 0:
-            if end % (size * BATCHES_PER_BUNDLE) == 0:
-                size *= BATCHES_PER_BUNDLE
-            else:
-                end -= size
-                folders += self._bundle(end, size)
-        return self._read(folders)
-
-    def _bundle(self, first: int, size: int) -> list[str]:
-        """The folder, if any, that holds the ``size`` batches from ``first`` on."""
-        if size == 1:
-            return self._existing(self._batch_folder(first))
-        folder = f"{self.path}/bundles/{first}-{first + size - 1}"
-        if not files.is_complete(self.spark, folder):
-            step = size // BATCHES_PER_BUNDLE
-            parts = [part for n in range(first, first + size, step) for part in self._bundle(n, step)]
-            leading = self.schema.names[0]
-            self._read(parts).orderBy(leading).write.mode("overwrite").parquet(folder)
-        return [folder]
+        return self._read(self._batch_folder(batch_id))
 
     def _batch_folder(self, batch_id: int) -> str:
         return f"{self.path}/batches/{batch_id}"
 
-    def _existing(self, folder: str) -> list[str]:
-        return [folder] if files.exists(self.spark, folder) else []
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _read(self, folder: str) -> DataFrame:
+        if not files.exists(self.spark, folder):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        return self.spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)

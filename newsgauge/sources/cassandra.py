@@ -4,6 +4,9 @@ The connector must be on the class path. It takes the host and the credentials f
 ``spark.cassandra.*`` settings.
 """
 
+from contextlib import nullcontext
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsgauge.schemas import POST_KEY, STORED_POST
@@ -14,7 +17,13 @@ CATALOG_CLASS = "com.datastax.spark.connector.datasource.CassandraCatalog"
 
 
 class CassandraPostTable:
-    """A ``PostStore`` whose writes are plain appends, since the store itself merges by key."""
+    """A ``PostStore`` whose writes are plain appends, since the store itself merges by key.
+
+    Writers therefore need no turns. The connector's DataFrame writer cannot delete rows.
+    """
+
+    turn = nullcontext()
+    can_delete = False
 
     def __init__(
         self,
@@ -51,10 +60,14 @@ class CassandraPostTable:
         if missing := [name for name in STORED_POST.names if name not in present]:
             self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({_declared(missing)})")
 
-    def read(self, days: Days | None = None) -> DataFrame:
+    def read(self, days: Days | None = None, changed_since: datetime | None = None) -> DataFrame:
         rows = self.spark.table(self.identifier).select(*STORED_POST.names)
         return rows if days is None else rows.where(is_one_of(rows.post_date, days))
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The connector turns an inner join on the whole key into lookups."""
+        return keys.select(*POST_KEY).distinct().join(self.read(rows_per_day(keys)), POST_KEY)
+
     def upsert(self, changes: DataFrame) -> Written:
         if DELETED in changes.columns:
             raise NotImplementedError("The connector's DataFrame writer cannot delete rows.")
@@ -68,8 +81,7 @@ class CassandraPostTable:
     def update(self, changes: DataFrame) -> Written:
         """A write to an unknown key would create a row without content, so those are left out."""
         with cached(changes) as changes:
-            stored = self.read(rows_per_day(changes))
-            return self.upsert(changes.join(stored, POST_KEY, "left_semi"))
+            return self.upsert(changes.join(self.matching(changes), POST_KEY, "left_semi"))
 
     def _append(self, rows: DataFrame) -> None:
         rows.writeTo(self.identifier).append()

@@ -1,14 +1,18 @@
 """Paths on any file system that the session can reach: local, HDFS or an object store."""
 
 import re
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_PARALLEL_LISTINGS = 8
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,10 +36,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """How many files and bytes there are under ``path``."""
-    file_system, location = hadoop_path(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    """How many files and bytes there are under ``path``; none if it does not exist."""
+    return _size(*hadoop_path(spark, path))
+
+
+def folder_sizes(spark: SparkSession, path: str, names: Collection[str]) -> dict[str, tuple[int, int]]:
+    """The ``folder_size`` of each named folder under ``path``, several requests at a time."""
+    file_system, parent = hadoop_path(spark, path)
+    with ThreadPoolExecutor(_PARALLEL_LISTINGS) as pool:
+        sizes = pool.map(lambda name: _size(file_system, parent.suffix(f"/{name}")), names)
+        return dict(zip(names, sizes))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -66,3 +76,10 @@ def stream_files(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(path)
+
+
+def _size(file_system, location) -> tuple[int, int]:
+    if not file_system.exists(location):
+        return 0, 0
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()

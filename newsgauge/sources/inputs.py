@@ -14,6 +14,7 @@ TABLES = {
     "fact_checks": schemas.FACT_CHECK,
     "model_tokens": schemas.MODEL_TOKEN,
     "model_units": schemas.MODEL_UNIT,
+    "model_files": schemas.MODEL_FILE,
 }
 
 

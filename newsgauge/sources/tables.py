@@ -1,31 +1,38 @@
-"""Keyed Parquet tables, partitioned by day.
+"""Keyed Parquet tables in which a change costs what it touches, not what is stored.
 
-A change rewrites only the folders it touches, through Spark's dynamic partition overwrite, and a
-large folder that merely gains rows is appended to. The old files stay in place until the job
-commits, so a lost executor costs a retry and nothing else. Plain Parquet has no transactions: give
-each table one writer at a time.
+A change rewrites only the folders of its keys, through Spark's dynamic partition overwrite, and a
+large folder that merely gains rows is appended to. A slice that outgrows ``MAX_SLICE_BYTES`` is
+divided. The old files stay in place until the job commits, so a lost executor costs a retry and
+nothing else. Plain Parquet has no transactions, so writers take turns.
 """
 
-from collections.abc import Collection, Iterable, Sequence
-from datetime import date
+import math
+from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import AbstractContextManager
+from datetime import UTC, date, datetime
+from functools import wraps
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsgauge.functions.clock import DAY
 from newsgauge.operators.joins import broadcast_if_small, fits_broadcast, row_bytes
 from newsgauge.operators.rows import no_rows
 from newsgauge.schemas import POST_KEY, STORED_POST
 from newsgauge.scratch import cached
 from newsgauge.sources import files
+from newsgauge.sources.layout import FIRST_SLICE, SLICE, Layout, place_of_time
+from newsgauge.sources.turns import WriteTurn
 
 # A change that has true in a column of this name removes the row with its key.
 DELETED = "is_deleted"
 
 # A folder is worth appending to while it has this many bytes for every file that it holds.
-MIN_BYTES_PER_FILE = 8 << 20
+MIN_BYTES_PER_FILE = 1 << 20
+MAX_SLICE_BYTES = 32 << 20
+
+_SAMPLES_PER_SLICE = 64
 
 Days = Iterable[date | str]
 
@@ -37,21 +44,23 @@ class Written(NamedTuple):
     days: list[str]
 
 
-class Slicing(NamedTuple):
-    """Subfolders within each day: their column's name, and its value as a function of the key."""
-
-    name: str
-    value: Column
+class PostStore(Protocol):
+    """What the jobs need from the post table, wherever it is kept.
 
+    A job whose changes depend on what it has read does both within ``turn``.
+    """
 
-class PostStore(Protocol):
-    """What the jobs need from the post table, wherever it is kept."""
+    turn: AbstractContextManager
+    can_delete: bool
 
     def create(self) -> None:
         """Create the table if it is missing."""
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The whole table, or the given days of it."""
+    def read(self, days: Days | None = None, changed_since: datetime | None = None) -> DataFrame:
+        """The table or the given days; rows not written since ``changed_since`` may be left out."""
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows whose key is among ``keys``."""
 
     def upsert(self, changes: DataFrame) -> Written:
         """Set the given columns by key, adding the keys that are new."""
@@ -60,23 +69,47 @@ class PostStore(Protocol):
         """Set the given columns of stored rows."""
 
 
+def in_turn(change: Callable) -> Callable:
+    """Make a function wait for the turn of its first argument, a table, and hold it to the end."""
+
+    @wraps(change)
+    def waiting(table, *arguments, **options):
+        with table.turn:
+            return change(table, *arguments, **options)
+
+    return waiting
+
+
 def rows_per_day(rows: DataFrame, day: str = "post_date") -> dict[str | None, int]:
     """How many rows each day has. The calendar bounds the result."""
     return dict(rows.groupBy(day).count().select(F.col(day).cast("string"), "count").collect())
 
 
-def distinct_days(day: Column | str) -> Column:
-    """Aggregate dates into a list of their names. The calendar bounds the result."""
-    return F.collect_set(day).cast("array<string>")
-
-
 def is_one_of(day: Column, days: Days) -> Column:
     """A filter on a date that reaches the scan and prunes partitions."""
     return day.isin([F.expr(f"DATE '{name}'") for name in days if name is not None])
 
 
-class DayTable:
-    """A table that is unique on ``key``, whose first column is the date that names a folder."""
+class _Footprint(NamedTuple):
+    """Where some rows belong, as ``(partition value, slice start)``, and how large they are."""
+
+    layout: Layout
+    slices: set[tuple[str, str]]
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def folders(self) -> set[str]:
+        return {self.layout.folder(*part) for part in self.slices}
+
+
+class KeyedTable:
+    """A table that is unique on ``key``, with folders by ``partition``, by ``place`` or by both.
+
+    Both must follow from the key; see ``layout``.
+    """
+
+    can_delete = True
 
     def __init__(
         self,
@@ -84,37 +117,58 @@ class DayTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        slicing: Slicing | None = None,
+        place: Column | None = None,
+        partition: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
-        self.day = key[0]
-        self.slicing = slicing
+        self.place = place
+        self.partition = partition
+        self.turn = WriteTurn(spark, f"{path}/_writers")
         # Sorting for a join is fastest when the first column tells most rows apart.
-        self._join_key = [*key[1:], self.day]
+        self._join_key = sorted(key, key=lambda name: name == partition)
 
     def create(self) -> None:
         """Create the table if it is missing; existing rows stay."""
         files.make_folder(self.spark, self.path)
 
-    def days(self) -> list[str]:
-        return files.partition_values(self.spark, self.path, self.day)
+    def read(self) -> DataFrame:
+        return self._read([""] if self._data_names("") else [])
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The whole table, or the given days without listing or opening the files of others."""
-        if days is None:
-            return self._read([""] if self.days() else [])
-        return self._read(self._day_folders(days))
+    def around(self, keys: DataFrame, onward: bool = False) -> DataFrame:
+        """The slices that ``keys`` fall into; with ``onward`` also their partitions' later ones."""
+        footprint = self._footprint(keys)
+        layout, folders = footprint.layout, footprint.folders
+        for value, first in dict(sorted(footprint.slices, reverse=True) if onward else []).items():
+            folders |= {layout.folder(value, at) for at in layout.starts.get(value, []) if at > first}
+        return self._read(folders & layout.folders)
 
-    def write(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the folders they fall into; other folders stay."""
-        self._save(self._laid_out(rows), "overwrite")
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows whose key is among ``keys``, which are read up to three times.
 
-    def replace_days(self, rows: DataFrame, days: Days) -> None:
-        """As ``write``, but whatever else ``days`` held is gone as well."""
-        self._replace(rows, self._stored_folders(days))
+        Only their slices are opened, and those are not shuffled unless the keys are many.
+        """
+        if not self._data_names(""):
+            return self._read([])
+        keys = keys.select(*self.key)
+        footprint = self._footprint(keys)
+        nearby = self._read(footprint.folders & footprint.layout.folders)
+        return nearby.join(broadcast_if_small(keys, footprint.n_bytes), self._join_key, "left_semi")
+
+    @in_turn
+    def write(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions they fall into; others stay."""
+        layout = self._layout()
+        if not layout.folders:
+            self._save(self._laid_out(rows, layout), "overwrite")
+            self._divide_all()
+            return
+        written = self._overwrite(rows, layout)
+        reached = self._layout({value for value, _ in written})
+        self._blank(reached.folders - {layout.folder(*part) for part in written})
+        self._divide(reached.folders, reached)
 
     def upsert(self, changes: DataFrame) -> Written:
         """Set the columns that ``changes`` has, by key. A new key has null in all others."""
@@ -124,137 +178,205 @@ class DayTable:
         """Set the columns that ``changes`` has, by key. A key that is not stored adds nothing."""
         return self._merge(changes, add_new=False)
 
+    @in_turn
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet; rows with one key must be copies.
 
-        No file is rewritten and a repeated call adds nothing. ``rows`` is read twice.
+        A repeated call adds nothing. ``rows`` is read several times.
         """
         fresh = rows.select(*self.schema.names).distinct()
-        if self.days():
-            fresh = fresh.join(self.read(rows_per_day(rows, self.day)), self._join_key, "left_anti")
-        self._save(self._laid_out(fresh), "append")
-
+        if not self._data_names(""):
+            self.write(fresh)
+            return
+        keys = rows.select(*self.key)
+        footprint = self._footprint(keys)
+        nearby = self._read(footprint.folders & footprint.layout.folders)
+        fresh = _without_stored(fresh, nearby, self._join_key, footprint.n_bytes)
+        self._save(self._laid_out(fresh, footprint.layout), "append")
+        self._divide(footprint.folders, footprint.layout)
+
+    @in_turn
     def _merge(self, changes: DataFrame, add_new: bool) -> Written:
         """Apply ``changes``, which hold each key once. Without any, nothing is written."""
         known = [name for name in changes.columns if name in (*self.schema.names, DELETED)]
-        folder = self._folder_of_row()
         with cached(changes.select(*known)) as changes:
-            sizes = changes.groupBy(F.col(self.day).cast("string"), folder).agg(
-                F.count("*"), F.sum(row_bytes(changes.schema))
-            )
-            touched = sizes.toDF("day", "folder", "n_rows", "n_bytes").collect()
-            days = sorted({part.day for part in touched})
-            folders = {part.folder for part in touched}
-            n_bytes = sum(part.n_bytes for part in touched)
-            stored = folders & self._stored_folders(days)
-
-            growing = self._only_growing(stored, changes, n_bytes) if add_new else set()
+            layout, slices, n_rows, n_bytes = footprint = self._footprint(changes)
+            stored = footprint.folders & layout.folders
+
+            growing = self._only_growing(stored, changes, footprint) if add_new else set()
             if growing:
-                added = _surviving(changes).where(folder.isin(*growing))
-                self._save(self._laid_out(added), "append")
-                changes = changes.where(~folder.isin(*growing))
-            if folders - growing:
-                self._rewrite(stored - growing, changes, add_new, n_bytes)
-        return Written(sum(part.n_rows for part in touched), days)
-
-    def _only_growing(self, folders: set[str], changes: DataFrame, n_bytes: int) -> set[str]:
+                is_added = layout.folder_of_row().isin(*growing)
+                self._save(self._laid_out(_surviving(changes).where(is_added), layout), "append")
+                changes = changes.where(~is_added)
+            merged = _merged(self._read(stored - growing), changes, self._join_key, add_new, n_bytes)
+            if DELETED in changes.columns and stored - growing:
+                self._replace(_surviving(merged), stored - growing, layout)
+            elif footprint.folders - growing:
+                # Where the changes came to the rows, these go from file to file without any shuffle.
+                in_place = fits_broadcast(n_bytes) and not add_new
+                self._save(self._laid_out(_surviving(merged), layout, not in_place), "overwrite")
+        self._divide(footprint.folders if add_new else stored, layout)
+        return Written(n_rows, sorted({value for value, _ in slices}))
+
+    def _footprint(self, rows: DataFrame) -> _Footprint:
+        value = self._layout([]).value_of_row().alias("value")
+        sizes = rows.groupBy(value).agg(F.count("*"), F.sum(row_bytes(rows.schema))).collect()
+        layout = self._layout(part.value for part in sizes)
+        slices = {(part.value, FIRST_SLICE) for part in sizes}
+        if layout.is_divided:
+            slices = set(map(tuple, rows.select(value, layout.start_of_row()).distinct().collect()))
+        return _Footprint(layout, slices, sum(part[1] for part in sizes), sum(part[2] for part in sizes))
+
+    def _only_growing(self, folders: set[str], changes: DataFrame, footprint: _Footprint) -> set[str]:
         """The large folders that hold none of the changed keys.
 
         A small or fragmented folder is rewritten in any case, which also merges its files.
         """
-        large = set()
-        for folder in folders:
-            n_files, size = files.folder_size(self.spark, f"{self.path}/{folder}")
-            if size >= n_files * MIN_BYTES_PER_FILE:
-                large.add(folder)
+        sizes = files.folder_sizes(self.spark, self.path, folders)
+        large = {name for name, (n_files, size) in sizes.items() if size >= n_files * MIN_BYTES_PER_FILE}
         if not large:
             return large
-        keys = broadcast_if_small(changes, n_bytes)
+        keys = broadcast_if_small(changes, footprint.n_bytes)
         replaced = self._read(large).join(keys, self._join_key, "left_semi")
-        return large - {row[0] for row in replaced.select(self._folder_of_row()).distinct().collect()}
+        hit = replaced.select(footprint.layout.folder_of_row()).distinct()
+        return large - {row[0] for row in hit.collect()}
 
-    def _rewrite(self, folders: set[str], changes: DataFrame, add_new: bool, n_bytes: int) -> None:
-        merged = _merged(self._read(folders), changes, self._join_key, add_new, n_bytes)
-        if DELETED in changes.columns:
-            self._replace(_surviving(merged), folders)
-        else:
-            # Where the changes came to the rows, these go from file to file without any shuffle.
-            in_place = fits_broadcast(n_bytes) and not add_new
-            self._save(self._laid_out(merged, rebalance=not in_place), "overwrite")
+    def _divide_all(self) -> None:
+        if self.place is not None and files.folder_size(self.spark, self.path)[1] > MAX_SLICE_BYTES:
+            layout = self._layout()
+            self._divide(layout.folders, layout)
 
-    def _replace(self, rows: DataFrame, folders: set[str]) -> None:
-        """``write``, and put an empty file in place of those ``folders`` that get no row."""
-        if not folders:
-            self.write(rows)
+    def _divide(self, folders: set[str], layout: Layout) -> None:
+        """Cut the slices that have grown too large into ones of half the limit, by a sample."""
+        if self.place is None:
             return
+        sizes = files.folder_sizes(self.spark, self.path, folders)
+        oversize = {name: size for name, (_, size) in sizes.items() if size > MAX_SLICE_BYTES}
+        if not oversize:
+            return
+        rows = self._read(oversize)
+        n_rows, n_slices = max(rows.count(), 1), 2 * sum(oversize.values()) / MAX_SLICE_BYTES
+        stride = min(_SAMPLES_PER_SLICE, math.ceil(n_rows / n_slices))
+        in_order = Window.partitionBy("folder").orderBy("place")
+        cuts = (
+            rows.select(layout.folder_of_row(), layout.value_of_row(), self.place)
+            .toDF("folder", "value", "place")
+            .sample(min(1.0, stride * n_slices / n_rows), seed=0)
+            .withColumns({"n": F.row_number().over(in_order), "least": F.first("place").over(in_order)})
+            .where((F.col("n") % stride == 0) & (F.col("place") > F.col("least")))
+            .collect()
+        )
+        if cuts:
+            finer = layout.cut_at((cut.value, cut.place) for cut in cuts)
+            self._save(self._laid_out(self._read({cut.folder for cut in cuts}), finer), "overwrite")
+
+    def _replace(self, rows: DataFrame, folders: set[str], layout: Layout) -> None:
+        """Overwrite the folders of ``rows``, and empty those ``folders`` that get no row."""
+        self._blank(folders - {layout.folder(*part) for part in self._overwrite(rows, layout)})
+
+    def _overwrite(self, rows: DataFrame, layout: Layout) -> list[list[str]]:
+        """Replace the folders that get a row; return their partition values and slice starts."""
         written = Observation()
-        filled = F.collect_set(self._folder_of_row()).alias("folders")
-        self._save(self._laid_out(rows).observe(written, filled), "overwrite")
-        for folder in folders - set(written.get["folders"]):
-            empty = no_rows(self.spark, self.schema).drop(self.day)
+        part = F.concat_ws("/", layout.value_of_row(), layout.start_of_row())
+        laid_out = self._laid_out(rows, layout)
+        self._save(laid_out.observe(written, F.collect_set(part).alias("parts")), "overwrite")
+        return [name.rsplit("/", 1) for name in written.get["parts"]]
+
+    def _blank(self, folders: set[str]) -> None:
+        for folder in folders:
+            empty = no_rows(self.spark, self.schema).drop(*self._layout([]).columns())
             empty.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
-    def _read(self, folders: Collection[str]) -> DataFrame:
+    def _read(self, folders: Collection[str], **options: str) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        reader = self.spark.read.schema(self.schema).options(basePath=self.path, **options)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def _laid_out(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, layout: Layout, rebalance: bool = True) -> DataFrame:
         """Few, key-ordered files per folder. Rebalancing splits a busy one over many tasks."""
-        partitions = self._partitions()
-        rows = rows.to(self.schema).withColumns(partitions)
+        columns = layout.columns()
+        rows = rows.to(self.schema).withColumns(columns)
         if rebalance:
-            rows = rows.hint("rebalance", *partitions)
-        return rows.sortWithinPartitions(*partitions, *self.key[1:])
+            rows = rows.hint("rebalance", *columns)
+        return rows.sortWithinPartitions(*columns, *[name for name in self.key if name not in columns])
 
     def _save(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self._partitions()).parquet(self.path)
-
-    def _partitions(self) -> dict[str, Column]:
-        return dict([(self.day, F.col(self.day)), *([self.slicing] if self.slicing else [])])
-
-    def _folder_of_row(self) -> Column:
-        levels = [F.concat_ws("=", F.lit(name), value) for name, value in self._partitions().items()]
-        return F.concat_ws("/", *levels)
-
-    def _day_folders(self, days: Days) -> set[str]:
-        return {f"{self.day}={day}" for day in set(map(str, days)) & set(self.days())}
-
-    def _stored_folders(self, days: Days) -> set[str]:
-        """The innermost folders of ``days``."""
-        self._check_slicing()
-        day_folders = self._day_folders(days)
-        if not self.slicing:
-            return day_folders
-        return {f"{day}/{name}" for day in day_folders for name in self._data_names(day)}
-
-    def _check_slicing(self) -> None:
-        """Under another slicing than it was written with, the table would store keys twice."""
-        expected = self.slicing.name if self.slicing else ""
-        for day in self.days()[:1]:
-            for name in self._data_names(f"{self.day}={day}"):
-                if (found := name.rpartition("=")[0]) != expected:
-                    raise ValueError(f"{self.path} is sliced by {found!r}, not by {expected!r}")
+        writer.partitionBy(*self._layout([]).columns()).parquet(self.path)
+
+    def _layout(self, values: Iterable[object] | None = None) -> Layout:
+        """The stored folders of the given partition values, by default of all."""
+        wanted = None if values is None else set(map(str, values))
+        stored = [] if wanted == set() else self._values()
+        starts = {value: self._starts(value) for value in stored if wanted is None or value in wanted}
+        return Layout(self.partition, self.place, starts)
+
+    def _values(self) -> list[str]:
+        if not self.partition:
+            return [""]
+        values = files.partition_values(self.spark, self.path, self.partition)
+        # Under another layout than it was written with, the table would store keys twice.
+        for name in self._data_names(f"{self.partition}={values[0]}") if values else []:
+            if name.startswith(f"{SLICE}=") == (self.place is None):
+                raise ValueError(f"{self.path} is sliced in another way; write it to a new table")
+        return values
+
+    def _starts(self, value: str) -> list[str]:
+        if self.place is None:
+            return [FIRST_SLICE]
+        parent = f"{self.path}/{self.partition}={value}" if self.partition else self.path
+        return files.partition_values(self.spark, parent, SLICE)
 
     def _data_names(self, folder: str) -> list[str]:
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         return [name for name in names if not name.startswith(("_", "."))]
 
 
-def post_table(spark: SparkSession, path: str, slice_minutes: int | None = None) -> DayTable:
-    """The post table at ``path``.
+class DayTable(KeyedTable):
+    """A keyed table with a partition for each value of the key's first column, a date."""
 
-    With ``slice_minutes``, each day has one subfolder per so many minutes of ``post_time``, and a
-    change to a post rewrites only that much. The number is fixed once the table has rows.
-    """
-    slicing = None
-    if slice_minutes:
-        second_of_day = F.pmod(F.unix_seconds("post_time"), F.lit(DAY))
-        slicing = Slicing(f"slice_{slice_minutes}m", F.floor(second_of_day / (60 * slice_minutes)))
-    return DayTable(spark, path, STORED_POST, POST_KEY, slicing)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        place: Column | None = None,
+    ):
+        super().__init__(spark, path, schema, key, place, partition=key[0])
+
+    def days(self) -> list[str]:
+        return files.partition_values(self.spark, self.path, self.partition)
+
+    def read(self, days: Days | None = None, changed_since: datetime | None = None) -> DataFrame:
+        """The whole table, or the given days without listing or opening the files of others.
+
+        With ``changed_since``, only the files that were written after that time are opened.
+        """
+        options = {}
+        if changed_since:
+            moment = f"{changed_since.astimezone(UTC):%Y-%m-%dT%H:%M:%S}"
+            options = {"modifiedAfter": moment, "timeZone": "UTC"}
+        if days is None:
+            return self._read([""] if self.days() else [], **options)
+        stored = set(map(str, days)) & set(self.days())
+        return self._read([f"{self.partition}={day}" for day in stored], **options)
+
+    @in_turn
+    def replace_days(self, rows: DataFrame, days: Days) -> None:
+        """As ``write``, but whatever else ``days`` held is gone as well."""
+        if stored := self._layout(days).folders:
+            self._replace(rows, stored, self._layout())
+            self._divide_all()
+        else:
+            self.write(rows)
+
+
+def post_table(spark: SparkSession, path: str) -> DayTable:
+    """The post table at ``path``: a folder per day, sliced by ``post_time`` as the day grows."""
+    return DayTable(spark, path, STORED_POST, POST_KEY, place_of_time("post_time"))
 
 
 def _merged(
@@ -275,7 +397,13 @@ def _merged(
     )
     if not add_new:
         return updated
-    return updated.unionByName(changes.join(stored, key, "left_anti"), allowMissingColumns=True)
+    return updated.unionByName(_without_stored(changes, stored, key, n_bytes), allowMissingColumns=True)
+
+
+def _without_stored(rows: DataFrame, stored: DataFrame, key: list[str], n_bytes: int) -> DataFrame:
+    """An anti-join cannot broadcast its left side, so ``stored`` is first narrowed to the hits."""
+    hits = stored.join(broadcast_if_small(rows.select(*key), n_bytes), key, "left_semi")
+    return rows.join(hits, key, "left_anti")
 
 
 def _surviving(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 Both kinds deliver ``schemas.RECORD`` rows and take a DataFrame with one binary ``value`` column.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -73,6 +74,14 @@ class FolderTopic:
     path: str
     files_per_batch: int | None = None
 
+    @classmethod
+    def in_batches(cls, records: DataFrame, path: str, n_batches: int) -> "FolderTopic":
+        """A new topic that delivers a copy of ``records`` in about so many batches."""
+        per_file = math.ceil(records.count() / n_batches)
+        records.write.option("maxRecordsPerFile", per_file).parquet(path)
+        n_files, _ = files.folder_size(records.sparkSession, path)
+        return cls(path, files_per_batch=max(1, math.ceil((n_files - 1) / n_batches)))
+
     def create(self, spark: SparkSession) -> None:
         """Create the folder if it is missing, so that consumers may start before the publisher."""
         if not files.exists(spark, self.path):

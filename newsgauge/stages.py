@@ -8,17 +8,19 @@ import logging
 import time
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from newsgauge import schemas
 from newsgauge.jobs import loading, publishing, scoring, upkeep
-from newsgauge.models import naive_bayes
+from newsgauge.models import calibration, naive_bayes, topics, trust
 from newsgauge.settings import Settings
+from newsgauge.sources.files import stream_files
 from newsgauge.sources.quarantine import Quarantine
 from newsgauge.sources.tables import Days, DayTable, post_table
+from newsgauge.streaming.answers import AnswerMatcher, both_streams
 from newsgauge.streaming.bursts import AuthorBursts
 from newsgauge.streaming.collector import Collector
-from newsgauge.streaming.domains import CredibilityTagger, StoryCorroboration
+from newsgauge.streaming.domains import CredibilityTagger, DomainAlerts, StoryCorroboration
 from newsgauge.streaming.first_sightings import FirstSightings, HourlyReliability
 from newsgauge.streaming.ingest import Ingest, ScoringIngest
 from newsgauge.streaming.job import StreamJob
@@ -26,7 +28,7 @@ from newsgauge.streaming.topic_health import LateMessages, PartitionProgress
 
 log = logging.getLogger(__name__)
 
-TOPIC_MONITORS = {
+MONITORS = {
     "first-sightings": FirstSightings,
     "hourly-reliability": HourlyReliability,
     "partition-progress": PartitionProgress,
@@ -34,6 +36,8 @@ TOPIC_MONITORS = {
     "author-bursts": AuthorBursts,
     "story-corroboration": StoryCorroboration,
     "source-credibility": CredibilityTagger,
+    "domain-alerts": DomainAlerts,
+    "answers": AnswerMatcher,
 }
 
 
@@ -59,20 +63,14 @@ def classify(spark: SparkSession, settings: Settings, follow: bool = False) -> N
     """Store the topic's messages as scored posts, continuing from where ingest stopped."""
     model = settings.load_model(spark)
     folder, posts = f"{settings.state}/ingest", settings.open_posts(spark)
-    _consume(ScoringIngest(spark, folder, posts, model, settings.fake_threshold), settings, follow)
+    _consume(ScoringIngest(spark, folder, posts, model, settings.keep_scores), settings, follow)
 
 
 def score(spark: SparkSession, settings: Settings, follow: bool = False, today: bool = False) -> None:
     """Score the pending posts of every day, or of the current UTC day alone."""
     model = settings.load_model(spark)
     posts = settings.open_posts(spark)
-    scoring_pass = scoring.score_today if today else scoring.score_pending
-    options = {"threshold": settings.fake_threshold, "batch_limit": settings.posts_per_pass}
-    while True:
-        scoring_pass(posts, model, **options)
-        if not follow:
-            return
-        time.sleep(settings.interval_seconds)
+    scoring.keep_scoring(posts, model, settings.interval_seconds, lambda: not follow, today)
 
 
 def run_daily(spark: SparkSession, settings: Settings) -> None:
@@ -83,33 +81,67 @@ def run_daily(spark: SparkSession, settings: Settings) -> None:
 
 
 def monitor(
-    spark: SparkSession, settings: Settings, name: str, follow: bool = False, output: str | None = None
+    spark: SparkSession,
+    settings: Settings,
+    name: str,
+    follow: bool = False,
+    feed: str | None = None,
+    output: str | None = None,
 ) -> None:
-    """Run one monitor of the topic. Its tables are kept under its name in the state folder.
+    """Run one monitor. Its tables are kept under its name in the state folder.
 
-    With ``output``, its result as it stands at the end is also written to that new folder.
+    Two need a ``feed``, a folder in which Parquet files land: ``domain-alerts`` reads scored posts
+    from it in place of the topic, and ``answers`` an outside classifier's outputs beside the topic.
+    With ``output``, the result as it stands at the end is also written to that new folder.
     """
+    if bool(feed) != (name in ("domain-alerts", "answers")):
+        raise ValueError("The monitors domain-alerts and answers need a feed, and no other takes one.")
     needs = {}
     if name == "hourly-reliability":
         needs["scorer"] = settings.load_model(spark)
     elif name == "source-credibility":
         needs["history"] = settings.open_posts(spark).read()
-    job = TOPIC_MONITORS[name](spark, f"{settings.state}/{name}", **needs)
-    _consume(job, settings, follow)
+    job = MONITORS[name](spark, f"{settings.state}/{name}", **needs)
+
+    if name == "domain-alerts":
+        stream = stream_files(spark, feed, schemas.POST)
+    elif name == "answers":
+        outputs = stream_files(spark, feed, schemas.MODEL_OUTPUT)
+        stream = both_streams(_subscribe(spark, settings), outputs)
+    else:
+        stream = _subscribe(spark, settings)
+    job.run(stream, _interval(settings, follow))
     if output:
         job.result().write.parquet(output)
 
 
 def train(spark: SparkSession, settings: Settings, source: str, target: str) -> None:
     """Fit a classifier to the stored posts and a Parquet table of fact-checkers' verdicts."""
-    fact_checks = spark.read.schema(schemas.FACT_CHECK).parquet(source)
-    naive_bayes.train(settings.open_posts(spark).read(), fact_checks, target)
+    naive_bayes.train(settings.open_posts(spark).read(), _verdicts(spark, source), target)
+
+
+def calibrate(spark: SparkSession, settings: Settings, source: str, target: str) -> None:
+    """Fit what stored scores mean to a table of verdicts; save the model and each post's value."""
+    posts, verdicts = settings.open_posts(spark).read(), _verdicts(spark, source)
+    calibration.calibrate(posts, verdicts, f"{target}/model").write.parquet(f"{target}/posts")
+
+
+def learn_trust(spark: SparkSession, settings: Settings, source: str, target: str) -> None:
+    """Fit one trust score to a table of verdicts; save the model and each link's score."""
+    posts, verdicts = settings.open_posts(spark).read(), _verdicts(spark, source)
+    trust.learn_trust(posts, verdicts, f"{target}/model").write.parquet(f"{target}/posts")
+
+
+def find_topics(spark: SparkSession, settings: Settings, target: str) -> None:
+    """Discover the topics of the stored posts, and save each post's topic."""
+    posts = settings.open_posts(spark).read().select(*schemas.POST_KEY, "title", "text")
+    topics.assign_topics(posts).write.parquet(target)
 
 
 def rescore(spark: SparkSession, settings: Settings, target: str) -> None:
     """Score all stored posts anew into a new post table, and show the labels that change."""
     model = settings.load_model(spark)
-    rescored = post_table(spark, target, settings.slice_minutes)
+    rescored = post_table(spark, target)
     changes = scoring.rescore(settings.open_posts(spark).read(), model, rescored)
     changes.groupBy("old_label", "prediction").sum("n_posts").show()
 
@@ -171,10 +203,18 @@ def _with_retries(stage: Callable, retries: int, spark: SparkSession, settings:
     return stage(spark, settings)
 
 
+def _verdicts(spark: SparkSession, source: str) -> DataFrame:
+    return spark.read.schema(schemas.FACT_CHECK).parquet(source)
+
+
 def _consume(job: StreamJob, settings: Settings, follow: bool) -> None:
+    job.run(_subscribe(job.spark, settings), _interval(settings, follow))
+
+
+def _subscribe(spark: SparkSession, settings: Settings) -> DataFrame:
     topic = settings.open_topic()
-    topic.create(job.spark)
-    job.run(topic.stream(job.spark), _interval(settings, follow))
+    topic.create(spark)
+    return topic.stream(spark)
 
 
 def _interval(settings: Settings, follow: bool) -> str | None:

@@ -4,16 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.clock import HOUR, micros_between, period_number, utc_date
+from newsgauge.operators.joins import broadcast_if_small, join_in_tiles, row_bytes
 from newsgauge.operators.messages import valid_messages
 from newsgauge.schemas import DATE, LONG, POSITION, STRING, TIMESTAMP, schema
 from newsgauge.scratch import cached
-from newsgauge.sources.tables import DayTable, distinct_days
+from newsgauge.sources.layout import place_of_number, place_of_time
+from newsgauge.sources.tables import DELETED, DayTable
 from newsgauge.streaming.job import StreamJob
 
 # A message is identified by partition and offset, an output by 0 and its id.
-_EVENT = schema(day=DATE, kind=STRING, partition=LONG, number=LONG, post_id=STRING, time=TIMESTAMP)
+_EVENT = schema(
+    day=DATE, hour=LONG, kind=STRING, partition=LONG, number=LONG, post_id=STRING, time=TIMESTAMP
+)
+# A key cannot be null, so ``answer`` is the output's id as text, or empty while there is none.
 _ANSWER = schema(
-    day=DATE, msg_partition=LONG, msg_offset=LONG, output_id=LONG, post_id=STRING, wait_millis=LONG
+    day=DATE,
+    time=TIMESTAMP,
+    answer=STRING,
+    msg_partition=LONG,
+    msg_offset=LONG,
+    output_id=LONG,
+    post_id=STRING,
+    wait_millis=LONG,
 )
 
 
@@ -23,58 +35,73 @@ def both_streams(records: DataFrame, outputs: DataFrame) -> DataFrame:
     answered = outputs.where("post_id IS NOT NULL").select(
         F.lit("output"), F.lit(0), "output_id", "post_id", "scored_at"
     )
-    return asked.union(answered).toDF(*_EVENT.names[1:]).withColumn("day", utc_date("time"))
+    events = asked.union(answered).toDF(*_EVENT.names[2:])
+    return events.withColumns({"day": utc_date("time"), "hour": period_number("time", HOUR)})
 
 
 class AnswerMatcher(StreamJob):
     """Keep a table of every message with the outputs that answered it within an hour, or with none.
 
     A stream-to-stream outer join would drop late rows and hold back the newest unanswered ones.
-    Instead both streams are filed by day, and the days that a batch can affect are joined anew.
+    Instead both streams are filed by hour, and a batch's posts are joined anew in the hours it can
+    affect.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = DayTable(spark, f"{folder}/events", _EVENT, _EVENT.names[:4])
-        self.answers = DayTable(spark, f"{folder}/answers", _ANSWER, _ANSWER.names[:4])
+        by_hour, by_time = place_of_number("hour"), place_of_time("time")
+        self.events = DayTable(spark, f"{folder}/events", _EVENT, _EVENT.names[:5], by_hour)
+        self.answers = DayTable(spark, f"{folder}/answers", _ANSWER, _ANSWER.names[:5], by_time)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.events.insert_new(batch)
-            hour_before = F.timestamp_seconds(F.unix_seconds("time") - HOUR)
-            affected = batch.select(F.explode(F.array("day", utc_date(hour_before))).alias("day"))
-            days, next_days = affected.agg(
-                distinct_days("day"), distinct_days(F.date_add("day", 1))
-            ).first()
-        if days:
-            messages = self.events.read(days).where("kind = 'message'")
-            outputs = self.events.read(days + next_days).where("kind = 'output'")
-            self.answers.write(_match(messages, outputs))
+            with cached(self._events_near(batch)) as near:
+                messages = near.where("kind = 'message' AND is_affected")
+                with cached(_pairs(messages, near.where("kind = 'output'"))) as pairs:
+                    self.answers.upsert(_answer_changes(messages, pairs))
 
     def result(self) -> DataFrame:
-        return self.answers.read().drop("day")
+        return self.answers.read().drop("day", "time", "answer")
+
+    def _events_near(self, batch: DataFrame) -> DataFrame:
+        """The events of the batch's posts, from the clock hour before its own to the one after."""
+        slots = (
+            batch.select("post_id", "hour", F.explode(F.lit([-1, 0, 1])).alias("shift"))
+            .groupBy("post_id", (F.col("hour") + F.col("shift")).alias("hour"))
+            .agg((F.min("shift") <= 0).alias("is_affected"))
+            .withColumn("day", utc_date(F.timestamp_seconds(F.col("hour") * HOUR)))
+        )
+        n_bytes = 3 * (batch.agg(F.sum(row_bytes(batch.schema))).first()[0] or 0)
+        wanted = broadcast_if_small(slots, n_bytes)
+        return self.events.around(slots).join(wanted, ["post_id", "hour", "day"])
 
 
-def _match(messages: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Join on the post and the clock hour, so that an id that is sent constantly is spread out."""
-    hour = period_number("time", HOUR)
+def _pairs(messages: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Join on the post and the clock hour, in tiles where one id is sent and answered constantly."""
     offered = outputs.select(
+        "post_id",
+        F.explode(F.array("hour", F.col("hour") - 1)).alias("hour"),
         F.col("number").alias("output_id"),
-        F.col("post_id").alias("answered_id"),
         F.col("time").alias("scored_at"),
-        F.explode(F.array(hour, hour - 1)).alias("asked_in"),
     )
     wait = micros_between("time", "scored_at")
-    answers = [
-        F.col("post_id") == F.col("answered_id"),
-        hour == F.col("asked_in"),
-        wait.between(0, HOUR * 1_000_000),
-    ]
-    return messages.join(offered, answers, "left").select(
-        "day",
-        F.col("partition").alias("msg_partition"),
-        F.col("number").alias("msg_offset"),
-        "output_id",
-        "post_id",
-        F.floor(wait / 1000).alias("wait_millis"),
+    return (
+        join_in_tiles(messages, offered, ["post_id", "hour"])
+        .where(wait.between(0, HOUR * 1_000_000))
+        .select(*messages.columns, "output_id", F.floor(wait / 1000).alias("wait_millis"))
+    )
+
+
+def _answer_changes(messages: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every pair, and per message the row without an answer, which goes once there is one."""
+    waiting = (
+        messages.unionByName(pairs, allowMissingColumns=True)
+        .groupBy(*messages.columns)
+        .agg((F.count("output_id") > 0).alias(DELETED))
+    )
+    return (
+        pairs.unionByName(waiting, allowMissingColumns=True)
+        .withColumn("answer", F.concat_ws("", "output_id"))
+        .withColumnsRenamed({"partition": "msg_partition", "number": "msg_offset"})
     )

@@ -1,27 +1,35 @@
 """Detect authors who post in rapid bursts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import sys
+from functools import partial
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.functions.clock import period_number
+from newsgauge.functions.clock import period_number, utc_date
 from newsgauge.functions.origin import known_author
 from newsgauge.operators.messages import valid_messages
-from newsgauge.operators.ranking import latest
-from newsgauge.schemas import LONG, STRING, TIMESTAMP, schema
-from newsgauge.scratch import cached
-from newsgauge.sources.batch_log import BatchLog
+from newsgauge.schemas import DATE, LONG, STRING, TIMESTAMP, schema
+from newsgauge.sources.layout import place_of_time
+from newsgauge.sources.tables import DELETED, DayTable
 from newsgauge.streaming.distinct import new_rows
 from newsgauge.streaming.job import StreamJob
+from newsgauge.streaming.state import combined, with_state
+
+_BURST = schema(start_date=DATE, author=STRING, burst_start=TIMESTAMP, burst_end=TIMESTAMP, n_posts=LONG)
+_BURST_CHANGE = f"burst_start long, burst_end long, n_posts long, {DELETED} boolean"
 
-_BURST = schema(author=STRING, burst_start=TIMESTAMP, burst_end=TIMESTAMP, n_posts=LONG)
+# The task code travels with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class AuthorBursts(StreamJob):
-    """Group each author's posts into bursts, which a pause of over ``gap_seconds`` separates.
+    """Keep a table of each author's bursts, which a pause of over ``gap_seconds`` separates.
 
     A post may extend or bridge bursts however late it comes, which Spark's session windows allow
-    only by emitting every burst after every batch. Here ``bursts`` logs just those that a batch
-    changed; one that was absorbed into another is logged with no posts.
+    only by emitting every burst after every batch. Here the state store holds each author's runs of
+    posts, and a batch writes just the bursts that it changed.
     """
 
     output_mode = "update"
@@ -30,60 +38,47 @@ class AuthorBursts(StreamJob):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
         self.min_posts = min_posts
-        self.bursts = BatchLog(spark, f"{folder}/bursts", _BURST)
+        key = ["start_date", "burst_start", "author"]
+        self.bursts = DayTable(spark, f"{folder}/bursts", _BURST, key, place_of_time("burst_start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         signed = valid_messages(stream).where(known_author().isNotNull())
-        return new_rows(signed.select("author", "id", "post_time"))
+        posts = new_rows(signed.select("author", "id", "post_time")).select(
+            "author",
+            period_number("post_time", self.gap_seconds).alias("slot"),
+            F.unix_seconds("post_time").alias("first"),
+            F.unix_seconds("post_time").alias("last"),
+            F.lit(1).cast("long").alias("n_posts"),
+        )
+        # Posts within one gap-long slot of the clock belong together. Summing them up first leaves
+        # even the busiest author a few dozen rows per day and task.
+        runs = combined(posts, ["author", "slot"], first="min", last="max", n_posts="sum").drop("slot")
+        condense = partial(_joined_runs, gap=self.gap_seconds)
+        report = partial(_burst_changes, min_posts=self.min_posts)
+        return with_state(runs, "author", condense, report, _BURST_CHANGE)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Posts within one gap-long slot of the clock belong together. Summing them up first leaves
-        # even the busiest author a few dozen rows per day.
-        pieces = batch.groupBy("author", period_number("post_time", self.gap_seconds)).agg(
-            F.min("post_time").alias("burst_start"),
-            F.max("post_time").alias("burst_end"),
-            F.count("*").alias("n_posts"),
-        )
-        with cached(pieces.select(*_BURST.names)) as pieces:
-            oldest = pieces.agg(F.min(F.unix_seconds("burst_start"))).first()[0]
-            if oldest is None:
-                return
-            in_reach = F.col("burst_end") >= F.timestamp_seconds(F.lit(oldest - self.gap_seconds))
-            logged = self.bursts.read_before(batch_id).where(in_reach)
-            stored = _standing(logged.join(pieces, "author", "left_semi"))
-            self.bursts.write(batch_id, self._merge(pieces, stored))
+        times = {name: F.timestamp_seconds(name) for name in ("burst_start", "burst_end")}
+        self.bursts.upsert(batch.withColumns(times).withColumn("start_date", utc_date("burst_start")))
 
     def result(self) -> DataFrame:
-        return _standing(self.bursts.read()).where(F.col("n_posts") >= self.min_posts)
-
-    def _merge(self, pieces: DataFrame, stored: DataFrame) -> DataFrame:
-        """The log entries for joining new ``pieces`` with each other and with ``stored`` bursts."""
-        in_order = Window.partitionBy("author").orderBy("burst_start", "is_stored")
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        pause = F.unix_seconds("burst_start") - F.unix_seconds(F.max("burst_end").over(earlier))
-        merged = (
-            pieces.withColumn("is_stored", F.lit(False))
-            .unionByName(stored.withColumn("is_stored", F.lit(True)))
-            .withColumn("after_pause", pause > self.gap_seconds)
-            .withColumn("burst_no", F.count_if("after_pause").over(in_order))
-            .groupBy("author", "burst_no")
-            .agg(
-                F.min("burst_start").alias("start"),
-                F.max("burst_end").alias("burst_end"),
-                F.sum("n_posts").alias("n_posts"),
-                F.collect_list(F.when(F.col("is_stored"), F.col("burst_start"))).alias("absorbed"),
-                F.every("is_stored").alias("is_unchanged"),
-            )
-        )
-        stands = F.col("burst_start") == F.col("start")
-        return (
-            merged.where("NOT is_unchanged")
-            .withColumn("burst_start", F.explode(F.array_union(F.array("start"), "absorbed")))
-            .withColumn("n_posts", F.when(stands, F.col("n_posts")).otherwise(0))
-        )
+        return self.bursts.read().drop("start_date")
+
+
+def _joined_runs(runs: list[tuple], gap: int) -> list[tuple]:
+    """Merge sorted ``(first second, last second, posts)`` wherever the pause is at most ``gap``."""
+    joined = []
+    for first, last, n_posts in runs:
+        if joined and first - joined[-1][1] <= gap:
+            start, end, n_earlier = joined.pop()
+            first, last, n_posts = start, max(end, last), n_earlier + n_posts
+        joined.append((first, last, n_posts))
+    return joined
 
 
-def _standing(entries: DataFrame) -> DataFrame:
-    """The bursts as last logged, without those that were absorbed."""
-    current = latest(entries, ["author", "burst_start"], ["batch_id"])
-    return current.where("n_posts > 0").drop("batch_id")
+def _burst_changes(before: list[tuple], after: list[tuple], min_posts: int) -> list[tuple]:
+    """New and grown bursts, and the removal of those that were absorbed or now start earlier."""
+    starts = {first for first, _, _ in after}
+    gone = [(*run, True) for run in before if run[0] not in starts]
+    changed = [(*run, False) for run in set(after) - set(before)]
+    return [change for change in gone + changed if change[2] >= min_posts]

@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.message_json import encode_message
 from newsgauge.operators import listings
-from newsgauge.schemas import STRING, schema
+from newsgauge.schemas import LONG, STRING, schema
 from newsgauge.scratch import cached
-from newsgauge.sources.batch_log import BatchLog
+from newsgauge.sources.layout import place_of_id
+from newsgauge.sources.tables import KeyedTable
 from newsgauge.sources.topics import FolderTopic, KafkaTopic
 from newsgauge.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
+_SEEN = schema(id=STRING, batch_id=LONG)
+
 
 class Collector(StreamJob):
     """Publish each post id once, as the first poll saw it. The input is a stream of whole polls.
 
-    Published ids are kept in a table, so they survive restarts. ``posts_per_poll=None`` takes
-    every listed post and not just the newest.
+    A batch should take all files that have landed, so that it does not matter how polls are spread
+    over them. Published ids are kept in a table, so they survive restarts. ``posts_per_poll=None``
+    takes every listed post and not just the newest.
     """
 
     def __init__(
@@ -36,7 +40,7 @@ class Collector(StreamJob):
         self.topic = topic
         self.subreddits = subreddits
         self.posts_per_poll = posts_per_poll
-        self.seen = BatchLog(spark, f"{folder}/seen", schema(id=STRING))
+        self.seen = KeyedTable(spark, f"{folder}/seen", _SEEN, ["id"], place_of_id("id"))
         topic.create(spark)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -45,13 +49,11 @@ class Collector(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         firsts = listings.first_sightings(batch, self.posts_per_poll)
         with cached(listings.as_messages(firsts)) as offered:
-            n_offered, lowest, highest = offered.agg(F.count("*"), F.min("id"), F.max("id")).first()
+            n_offered = offered.count()
             if n_offered == 0:
                 return
-            # Ids tend to rise with time, so this range lets the scan skip most of the history.
-            nearby = self.seen.read_before(batch_id).where(F.col("id").between(lowest, highest))
-            with cached(nearby.join(offered, "id", "left_semi")) as repeats:
-                self._publish(offered.join(repeats, "id", "left_anti"), batch_id)
+            repeats = self.seen.matching(offered).where(F.col("batch_id") < batch_id)
+            self._publish(offered.join(repeats, "id", "left_anti"), batch_id)
         log.info("Collector batch %d listed %d distinct posts", batch_id, n_offered)
 
     def _publish(self, messages: DataFrame, batch_id: int) -> None:
@@ -59,4 +61,4 @@ class Collector(StreamJob):
         # The query's id survives restarts, so all attempts at this batch, and only they, share it.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.topic.publish(messages.select(encode_message().alias("value")), f"{query_id}.{batch_id}")
-        self.seen.write(batch_id, messages.select("id").sortWithinPartitions("id"))
+        self.seen.upsert(messages.select("id", F.lit(batch_id).alias("batch_id")))

@@ -1,35 +1,21 @@
 """Remove repeated rows from a stream, even if one of them makes up a large share of it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsgauge.sources.batch_log import BatchLog
 from newsgauge.streaming.job import StreamJob
+from newsgauge.streaming.state import combined
 
 
 def new_rows(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs the ``update`` output mode.
-
-    A streaming ``dropDuplicates`` shuffles all copies of a row to one task, whereas an aggregation
-    merges them in the task that read them. On a stream, ``current_timestamp`` is the logged start
-    of the batch, so a row is new exactly if it has been seen at only one such time.
-    """
-    batch_time = F.col("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    """Each distinct row once, in the batch that first brings it. Copies merge before the shuffle."""
+    return combined(stream, stream.columns).dropDuplicates()
 
 
 class DistinctRows(StreamJob):
     """Log every distinct row of a stream once, however much later its copies come."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, row: StructType):
         super().__init__(spark, folder)
         self.rows = BatchLog(spark, f"{folder}/rows", row)

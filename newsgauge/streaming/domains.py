@@ -1,5 +1,9 @@
 """Jobs that watch news domains as their links arrive."""
 
+import sys
+from collections.abc import Iterator
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,25 +14,26 @@ from newsgauge.functions.scores import is_fake, is_scored
 from newsgauge.functions.text import story
 from newsgauge.operators.joins import attach
 from newsgauge.operators.messages import valid_messages
-from newsgauge.operators.ranking import latest, top_k
-from newsgauge.operators.rows import having, shared
-from newsgauge.schemas import DATE, DOUBLE, LONG, POSITION, STRING, TIMESTAMP, schema
+from newsgauge.operators.rows import having
+from newsgauge.schemas import ARRIVAL, DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from newsgauge.scratch import cached, materialize
-from newsgauge.sources.batch_log import BatchLog
+from newsgauge.sources.layout import place_of_time
 from newsgauge.sources.tables import DELETED, DayTable
 from newsgauge.streaming.job import StreamJob
+from newsgauge.streaming.state import combined, with_state
 
 _ALERT = schema(alert_date=DATE, domain=STRING, window_start=TIMESTAMP, n_scored=LONG, n_fake=LONG)
 _TAGGED_LINK = schema(
     msg_date=DATE,
+    msg_time=TIMESTAMP,
     msg_partition=LONG,
     msg_offset=LONG,
     domain=STRING,
     n_scored=LONG,
     credibility=DOUBLE,
 )
-_ARRIVAL_OF_DOMAIN = schema(story=STRING, domain=STRING, reached_at=TIMESTAMP)
 _CORROBORATED_STORY = schema(
+    first_date=DATE,
     story=STRING,
     first_domain=STRING,
     first_seen=TIMESTAMP,
@@ -36,35 +41,31 @@ _CORROBORATED_STORY = schema(
     corroborated_at=TIMESTAMP,
     n_domains=LONG,
 )
+_STORY_CHANGE = f"""first_seen long, first_domain string, corroborated_at long, second_domain string,
+    n_domains long, {DELETED} boolean"""
+
+# The task code travels with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class DomainAlerts(StreamJob):
     """Keep a table of the sliding windows in which most of a domain's scored posts are fake.
 
     The input is a stream of posts. An alert is withdrawn if later posts undo it. No post is too
-    late unless ``max_lateness`` is given, which also lets Spark forget old windows.
+    late.
     """
 
     output_mode = "update"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        window_hours: int = 6,
-        min_scored: int = 3,
-        max_lateness: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, window_hours: int = 6, min_scored: int = 3):
         super().__init__(spark, folder)
         self.window_hours = window_hours
         self.min_scored = min_scored
-        self.max_lateness = max_lateness
-        self.alerts = DayTable(spark, f"{folder}/alerts", _ALERT, _ALERT.names[:3])
+        place = place_of_time("window_start")
+        self.alerts = DayTable(spark, f"{folder}/alerts", _ALERT, _ALERT.names[:3], place)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         links = having(stream.where(is_scored()), domain=domain())
-        if self.max_lateness:
-            links = links.withWatermark("post_time", self.max_lateness)
         window = F.window("post_time", f"{self.window_hours} hours", "1 hour")
         return links.groupBy("domain", window).agg(
             F.count("*").alias("n_scored"), F.count_if(is_fake()).alias("n_fake")
@@ -93,11 +94,12 @@ class CredibilityTagger(StreamJob):
         super().__init__(spark, folder)
         self.records = materialize(track_records(history).drop("n_posts"), "track-records")
         self.overall_share = self.records.agg(overall_true_share()).first()[0]
-        self.tagged = DayTable(spark, f"{folder}/tagged", _TAGGED_LINK, ["msg_date", *POSITION])
+        key = ["msg_date", *ARRIVAL]
+        self.tagged = DayTable(spark, f"{folder}/tagged", _TAGGED_LINK, key, place_of_time("msg_time"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         links = having(valid_messages(stream), domain=domain())
-        return links.select(utc_date("msg_time").alias("msg_date"), *POSITION, "domain")
+        return links.select(utc_date("msg_time").alias("msg_date"), *ARRIVAL, "domain")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         rating = credibility(F.lit(self.overall_share).cast("double"))
@@ -106,50 +108,48 @@ class CredibilityTagger(StreamJob):
             self.tagged.insert_new(with_record.withColumn("credibility", rating))
 
     def result(self) -> DataFrame:
-        return self.tagged.read().drop("msg_date")
+        return self.tagged.read().drop("msg_date", "msg_time")
 
 
 class StoryCorroboration(StreamJob):
     """Report each story once a second domain carries it, and keep that report current.
 
-    ``arrivals`` remembers when each domain reached each story. A batch works out only the stories
-    it mentions and appends their new state to ``stories``.
+    Spark's state store remembers when each domain reached each story. ``stories`` is filed by the
+    time a story was first seen, so the stories of one batch mostly share their slices.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.arrivals = BatchLog(spark, f"{folder}/arrivals", _ARRIVAL_OF_DOMAIN)
-        self.stories = BatchLog(spark, f"{folder}/stories", _CORROBORATED_STORY)
+        key, place = ["first_date", "first_seen", "story"], place_of_time("first_seen")
+        self.stories = DayTable(spark, f"{folder}/stories", _CORROBORATED_STORY, key, place)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         links = having(valid_messages(stream), story=story(), domain=domain())
-        return links.select("story", "domain", F.col("msg_time").alias("reached_at"))
+        arrivals = links.select("story", F.unix_micros("msg_time").alias("reached_at"), "domain")
+        earliest = combined(arrivals, ["story", "domain"], reached_at="min")
+        return with_state(earliest, "story", _first_arrivals, _story_changes, _STORY_CHANGE)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.arrivals.write(batch_id, _first_arrivals(batch))
-        mentioned = self.arrivals.read_batch(batch_id)
-        earlier = self.arrivals.read_before(batch_id).join(mentioned, "story", "left_semi")
-        self.stories.write(batch_id, _corroborated(_first_arrivals(mentioned.unionByName(earlier))))
+        times = {name: F.timestamp_micros(name) for name in ("first_seen", "corroborated_at")}
+        self.stories.upsert(batch.withColumns(times).withColumn("first_date", utc_date("first_seen")))
 
     def result(self) -> DataFrame:
-        return latest(self.stories.read(), ["story"], ["batch_id"]).drop("batch_id")
+        return self.stories.read().drop("first_date")
 
 
-def _first_arrivals(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("story", "domain").agg(F.min("reached_at").alias("reached_at"))
+def _first_arrivals(arrivals: list[tuple]) -> list[tuple]:
+    """Of a story's ``(time, domain)`` pairs in order, each domain's first."""
+    first = {}
+    for time, name in arrivals:
+        first.setdefault(name, time)
+    return [(time, name) for name, time in first.items()]
 
 
-def _corroborated(arrivals: DataFrame) -> DataFrame:
-    arrivals = shared(arrivals)
-    sizes = arrivals.groupBy("story").agg(F.count("*").alias("n_domains"))
-    return (
-        top_k(arrivals, ["story"], ["reached_at", "domain"], 2)
-        .join(sizes.where("n_domains >= 2"), "story")
-        .groupBy("story", "n_domains")
-        .agg(
-            F.min_by("domain", "place").alias("first_domain"),
-            F.min("reached_at").alias("first_seen"),
-            F.max_by("domain", "place").alias("second_domain"),
-            F.max("reached_at").alias("corroborated_at"),
-        )
-    )
+def _story_changes(before: list[tuple], after: list[tuple]) -> Iterator[tuple]:
+    """A story's new row, and the removal of its old one if an earlier message has moved it."""
+    if len(before) >= 2 and before[0][0] != after[0][0]:
+        yield *before[0], *before[1], len(before), True
+    if len(after) >= 2:
+        yield *after[0], *after[1], len(after), False

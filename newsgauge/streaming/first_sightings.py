@@ -1,28 +1,35 @@
 """Jobs that count every post id once, by the message that was sent first.
 
-That message may well arrive after a later one, so results are corrected when it does. Spark's
-state store holds only a position per id; the posts' text never enters it.
+That message may well arrive after a later one, so results are corrected when it does. Each job
+keeps its first messages in a table by id, of which a batch opens only the slices of its own ids.
 """
 
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newsgauge import schemas
-from newsgauge.functions.clock import utc_hour
+from newsgauge.functions.clock import utc_date, utc_hour
 from newsgauge.functions.scores import is_fake, valid_score
 from newsgauge.models.scorer import Scorer
+from newsgauge.operators.joins import broadcast_if_small
 from newsgauge.operators.messages import valid_messages
 from newsgauge.operators.ranking import earliest
-from newsgauge.schemas import ARRIVAL, DATE, LONG, POSITION, STRING, TIMESTAMP, schema
+from newsgauge.schemas import ARRIVAL, DATE, LONG, STRING, TIMESTAMP, schema
 from newsgauge.scratch import cached
-from newsgauge.sources.batch_log import BatchLog
-from newsgauge.sources.tables import DELETED, DayTable
+from newsgauge.sources.layout import place_of_id, place_of_time
+from newsgauge.sources.tables import DELETED, DayTable, KeyedTable
 from newsgauge.streaming.job import StreamJob
 
+_BYTES_PER_HOUR = 24
+
+_FIRST_HOUR = schema(
+    id=STRING, msg_time=TIMESTAMP, msg_partition=LONG, msg_offset=LONG, hour_start=TIMESTAMP
+)
 _COUNTED_POST = schema(
-    post_date=DATE, id=STRING, subreddit=STRING, hour_start=TIMESTAMP, prob_fake=schemas.FLOAT
+    post_date=DATE, hour_start=TIMESTAMP, id=STRING, subreddit=STRING, prob_fake=schemas.FLOAT
 )
 _HOUR = schema(
     post_date=DATE,
@@ -35,75 +42,75 @@ _HOUR = schema(
 
 
 class _FirstMessageJob(StreamJob):
-    output_mode = "update"
+    """Keeps the ``remembered`` columns of each id's first message in the table ``sightings``."""
+
+    def __init__(self, spark: SparkSession, folder: str, remembered: StructType):
+        super().__init__(spark, folder)
+        self.sightings = KeyedTable(spark, f"{folder}/sightings", remembered, ["id"], place_of_id("id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The raw records, together with one pointer to the first record of each id they name."""
-        pointers = (
-            valid_messages(stream)
-            .groupBy("id")
-            .agg(F.min(F.struct(*ARRIVAL)).alias("first"), F.collect_set("post_date").alias("dates"))
-            .select("first.*", "dates")
-        )
-        return stream.unionByName(pointers, allowMissingColumns=True)
+        return valid_messages(stream).withColumn("hour_start", utc_hour("post_time"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            pointers = batch.where("dates IS NOT NULL").select(*POSITION, "dates")
-            records = batch.where("dates IS NULL").drop("dates")
-            distinct = earliest(records, POSITION, ["msg_time"])
-            self.write_firsts(valid_messages(distinct.join(pointers, POSITION)), batch_id)
+        with cached(earliest(batch, ["id"], ARRIVAL)) as offered:
+            stored = self.sightings.matching(offered).select("id", F.struct("*").alias("replaced"))
+            was_sent = F.struct(*[f"replaced.{name}" for name in ARRIVAL])
+            is_first = F.isnull("replaced.id") | (F.struct(*ARRIVAL) < was_sent)
+            self.write_firsts(offered.join(stored, "id", "left").where(is_first))
 
     @abstractmethod
-    def write_firsts(self, firsts: DataFrame, batch_id: int) -> None:
-        """Store the batch's messages that are now the first of their id.
-
-        ``dates`` lists every post date that a message with that id has claimed so far.
-        """
+    def write_firsts(self, firsts: DataFrame) -> None:
+        """Store the messages that are now the first of their id; ``replaced`` is the former first."""
 
 
 class FirstSightings(_FirstMessageJob):
     """Keep each post id once, even when a restarted collector sends it again."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.sightings = BatchLog(spark, f"{folder}/sightings", schemas.SENT_MESSAGE)
+        super().__init__(spark, folder, schemas.SENT_MESSAGE)
 
-    def write_firsts(self, firsts: DataFrame, batch_id: int) -> None:
-        self.sightings.write(batch_id, firsts)
+    def write_firsts(self, firsts: DataFrame) -> None:
+        self.sightings.upsert(firsts)
 
     def result(self) -> DataFrame:
-        return earliest(self.sightings.read().drop("batch_id"), ["id"], ARRIVAL)
+        return self.sightings.read()
 
 
 class HourlyReliability(_FirstMessageJob):
     """Score arriving posts and keep a table of hourly figures per subreddit current.
 
-    Only the days that a batch touches are summed again, from one narrow row per post.
+    Only the hours that a batch touches are summed again, from one narrow row per post.
     """
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, _FIRST_HOUR)
         self.scorer = scorer
-        self.counted = DayTable(spark, f"{folder}/counted", _COUNTED_POST, ["post_date", "id"])
+        key, place = _COUNTED_POST.names[:3], place_of_time("hour_start")
+        self.counted = DayTable(spark, f"{folder}/counted", _COUNTED_POST, key, place)
         self.hours = DayTable(spark, f"{folder}/hours", _HOUR, _HOUR.names[:3])
 
-    def write_firsts(self, firsts: DataFrame, batch_id: int) -> None:
-        scored = self.scorer.probabilities(
-            firsts.withColumn("hour_start", utc_hour("post_time")),
-            ["id", "post_date", "dates", "subreddit", "hour_start"],
+    def write_firsts(self, firsts: DataFrame) -> None:
+        # A corrected post may have been counted in another hour, from which it must go.
+        former_hour = F.col("replaced.hour_start")
+        moved = firsts.where(former_hour != F.col("hour_start")).select(
+            utc_date(former_hour).alias("post_date"), former_hour, "id", F.lit(True).alias(DELETED)
         )
-        # A corrected post may have been counted under another date, from which it must go.
-        changes = (
-            scored.withColumnRenamed("post_date", "own_date")
-            .withColumn("post_date", F.explode("dates"))
-            .withColumn(DELETED, F.col("post_date") != F.col("own_date"))
-        )
-        days = self.counted.upsert(changes).days
-        if not days:
-            return
+        touched = moved.select("post_date", "hour_start").union(firsts.select("post_date", "hour_start"))
+        with cached(firsts):
+            scored = self.scorer.probabilities(firsts, [*self.counted.key, "subreddit"])
+            if days := self.counted.upsert(scored.unionByName(moved, allowMissingColumns=True)).days:
+                self._sum_again(touched.distinct(), days)
+                # This comes last, so that a batch which fails before finds the same work again.
+                self.sightings.upsert(firsts)
+
+    def result(self) -> DataFrame:
+        return self.hours.read().drop("post_date")
+
+    def _sum_again(self, touched: DataFrame, days: list[str]) -> None:
+        hours = broadcast_if_small(touched.select("hour_start"), len(days) * 24 * _BYTES_PER_HOUR)
         figures = (
-            self.counted.read(days)
+            self.counted.around(touched)
+            .join(hours, "hour_start", "left_semi")
             .groupBy(*self.hours.key)
             .agg(
                 F.count("*").alias("n_posts"),
@@ -111,7 +118,5 @@ class HourlyReliability(_FirstMessageJob):
                 F.avg(valid_score()).alias("avg_prob_fake"),
             )
         )
-        self.hours.replace_days(figures, days)
-
-    def result(self) -> DataFrame:
-        return self.hours.read().drop("post_date")
+        unchanged = self.hours.read(days).join(hours, "hour_start", "left_anti")
+        self.hours.replace_days(figures.unionByName(unchanged), days)

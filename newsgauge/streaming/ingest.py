@@ -5,16 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.functions.scores import FAKE_THRESHOLD
+from newsgauge.functions.scores import is_pending
 from newsgauge.jobs.loading import keeping_scores
 from newsgauge.jobs.scoring import stamped_scores, with_scores
 from newsgauge.models.scorer import Scorer
 from newsgauge.operators import messages
+from newsgauge.operators.joins import broadcast_if_small, row_bytes
 from newsgauge.schemas import ARRIVAL, DATE, LONG, POST_KEY, schema
-from newsgauge.scratch import cached, temporary
+from newsgauge.scratch import cached
 from newsgauge.sources.batch_log import BatchLog
 from newsgauge.sources.quarantine import Quarantine
-from newsgauge.sources.tables import Days, PostStore, rows_per_day
+from newsgauge.sources.tables import PostStore, rows_per_day
 from newsgauge.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -52,31 +53,31 @@ class Ingest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            valid_per_day = rows_per_day(batch)
-            if not valid_per_day:
+            per_day = rows_per_day(batch)
+            n_records, n_rejected = sum(per_day.values()), per_day.get(None, 0)
+            if not n_records:
                 return
-            n_rejected = valid_per_day.pop(None, 0)
             if n_rejected:
                 self.quarantine.add(messages.rejected(batch))
-            if valid_per_day:
-                self.consume(messages.accepted(batch), list(valid_per_day), batch_id)
-            counts = batch.groupBy("post_date").agg(F.count("*").alias("n_records"))
-            self.counts.write(batch_id, counts)
-        n_records = n_rejected + sum(valid_per_day.values())
+            if n_records > n_rejected:
+                self.consume(messages.accepted(batch), batch_id)
+        counts = [{"post_date": day, "n_records": count} for day, count in per_day.items()]
+        self.counts.write_values(batch_id, counts)
         log.info("Ingest batch %d held %d records, %d rejected", batch_id, n_records, n_rejected)
 
-    def consume(self, valid: DataFrame, days: Days, batch_id: int) -> None:
-        """Turn one batch's valid messages, which fall on ``days``, into stored posts."""
-        stored = self.table.read(days)
-        posts = newer_than_stored(messages.newest_posts(valid), stored)
-        self.store(keeping_scores(posts, stored) if self.keep_scores else posts, batch_id)
+    def consume(self, valid: DataFrame, batch_id: int) -> None:
+        """Turn one batch's valid messages into stored posts."""
+        with self.table.turn:
+            stored = self.table.matching(valid)
+            posts = newer_than_stored(messages.newest_posts(valid), stored)
+            self.store(keeping_scores(posts, stored) if self.keep_scores else posts, batch_id)
 
     def store(self, posts: DataFrame, batch_id: int) -> None:
         self.table.upsert(posts)
 
 
 class ScoringIngest(Ingest):
-    """An ingest that scores posts on their way in, so that the table needs only one writer."""
+    """An ingest that scores posts on their way in, so that each is written once."""
 
     def __init__(
         self,
@@ -84,14 +85,15 @@ class ScoringIngest(Ingest):
         folder: str,
         table: PostStore,
         scorer: Scorer,
-        threshold: float = FAKE_THRESHOLD,
+        keep_scores: bool = False,
     ):
-        super().__init__(spark, folder, table)
+        super().__init__(spark, folder, table, keep_scores)
         self.scorer = scorer
-        self.threshold = threshold
 
     def store(self, posts: DataFrame, batch_id: int) -> None:
-        scores = stamped_scores(posts, self.scorer, threshold=self.threshold)
-        with cached(posts), temporary(scores, "scores") as scores:
-            self.table.upsert(with_scores(posts, scores))
-            log.info("Ingest batch %d scored %d posts", batch_id, scores.count())
+        pending = posts.where(is_pending())
+        with cached(posts), cached(stamped_scores(pending, self.scorer)) as scores:
+            n_scored, n_bytes = scores.agg(F.count("*"), F.sum(row_bytes(scores.schema))).first()
+            scored = with_scores(pending, broadcast_if_small(scores, n_bytes or 0))
+            self.table.upsert(scored.unionByName(posts.where(~is_pending())))
+        log.info("Ingest batch %d scored %d posts", batch_id, n_scored)

@@ -1,19 +1,22 @@
 """A recovery drill: show that ingest survives a stop and a failed write on a given storage."""
 
-import math
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.clock import utc_week
 from newsgauge.schemas import DATE, LONG, schema
-from newsgauge.sources.tables import Days, DayTable, PostStore, post_table
+from newsgauge.sources.batch_log import BatchLog
+from newsgauge.sources.tables import DayTable, PostStore, post_table
 from newsgauge.sources.topics import FolderTopic
 from newsgauge.streaming.ingest import Ingest
 
 _RECEIPT = schema(week_sent=DATE, msg_offset=LONG, msg_partition=LONG, post_date=DATE)
-_OUTAGE = "Post table made unavailable by the recovery drill"
+_OUTAGE = "Storage made unavailable by the recovery drill"
+
+
+class DrillError(RuntimeError):
+    """The drill proved nothing, because the write that it meant to fail never came."""
 
 
 class AuditedIngest(Ingest):
@@ -23,8 +26,8 @@ class AuditedIngest(Ingest):
         super().__init__(spark, folder, table)
         self.receipts = DayTable(spark, f"{folder}/receipts", _RECEIPT, _RECEIPT.names[:3])
 
-    def consume(self, valid: DataFrame, days: Days, batch_id: int) -> None:
-        super().consume(valid, days, batch_id)
+    def consume(self, valid: DataFrame, batch_id: int) -> None:
+        super().consume(valid, batch_id)
         self.receipts.insert_new(valid.withColumn("week_sent", utc_week("msg_time")))
 
     def balance(self) -> DataFrame:
@@ -39,20 +42,18 @@ class AuditedIngest(Ingest):
         )
 
 
-class _IngestDuringOutage(AuditedIngest):
-    """Gets as far as the quarantine and then fails to write the post table."""
-
-    def store(self, posts: DataFrame, batch_id: int) -> None:
+class _UnavailableLog(BatchLog):
+    def write(self, batch_id: int, rows: DataFrame) -> None:
         raise OSError(_OUTAGE)
 
 
 def recovery_drill(spark: SparkSession, records: DataFrame, folder: str) -> DataFrame:
     """Ingest a copy of ``records`` under ``folder`` in three runs, and account for all of them.
 
-    The first run is stopped with half of the input unread, the second fails while writing, and
-    the third finishes.
+    The first run is stopped with half of the input unread, the second stores its posts and then
+    fails to log its counts, and the third repeats that batch and finishes.
     """
-    topic = _in_two_batches(records, f"{folder}/topic")
+    topic = FolderTopic.in_batches(records, f"{folder}/topic", 2)
     table = post_table(spark, f"{folder}/posts")
     stream = topic.stream(spark)
     ingest = AuditedIngest(spark, folder, table)
@@ -61,16 +62,17 @@ def recovery_drill(spark: SparkSession, records: DataFrame, folder: str) -> Data
     while first_run.lastProgress is None and not first_run.awaitTermination(0.05):
         continue
     first_run.stop()
+
+    failing = AuditedIngest(spark, folder, table)
+    failing.counts = _UnavailableLog(spark, ingest.counts.path, schema())
     try:
-        _IngestDuringOutage(spark, folder, table).run(stream)
+        failing.run(stream)
     except StreamingQueryException as error:
         if _OUTAGE not in str(error):
             raise
+    else:
+        # Fewer than two records leave nothing for a second batch.
+        if records.count() > 1:
+            raise DrillError("No write failed, so nothing was recovered from.")
     ingest.run(stream)
     return ingest.balance()
-
-
-def _in_two_batches(records: DataFrame, path: str) -> FolderTopic:
-    records.write.option("maxRecordsPerFile", math.ceil(records.count() / 2)).parquet(path)
-    n_files = len(FolderTopic(path).read(records.sparkSession).inputFiles())
-    return FolderTopic(path, files_per_batch=math.ceil(n_files / 2))

@@ -8,121 +8,130 @@ from pyspark.sql import functions as F
 from newsgauge.functions.clock import HOUR
 from newsgauge.operators.messages import check_records, valid_messages
 from newsgauge.operators.running import Running, integer_block, running
-from newsgauge.schemas import ARRIVAL, LONG, POSITION, STRING, TIMESTAMP, schema
+from newsgauge.schemas import LONG, POSITION, STRING, TIMESTAMP, schema
 from newsgauge.scratch import cached
 from newsgauge.sources.batch_log import BatchLog
-from newsgauge.streaming.distinct import new_rows
+from newsgauge.sources.layout import place_of_number
+from newsgauge.sources.tables import KeyedTable
 from newsgauge.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
-_PROGRESS = schema(
+# One of Spark's bitmaps holds 2 ** 15 offsets.
+_BITMAP_BITS = 15
+
+_COUNTS = schema(
     msg_partition=LONG,
     n_records=LONG,
     n_messages=LONG,
     n_invalid=LONG,
     first_offset=LONG,
     last_offset=LONG,
-    last_msg_time=TIMESTAMP,
 )
-_LATE_MESSAGE = schema(
-    msg_partition=LONG,
-    msg_offset=LONG,
-    id=STRING,
-    post_time=TIMESTAMP,
-    newest_before=TIMESTAMP,
-    seconds_late=LONG,
+_BLOCK = schema(_COUNTS, block=LONG, last_msg_time=TIMESTAMP)
+_PROGRESS = schema(_COUNTS, n_missing_offsets=LONG, last_msg_time=TIMESTAMP)
+_TIMED_MESSAGE = schema(
+    msg_partition=LONG, msg_offset=LONG, id=STRING, post_time=TIMESTAMP, newest_before=TIMESTAMP
 )
-_MARK = schema(msg_partition=LONG, msg_offset=LONG, post_time=TIMESTAMP)
+_LATE_MESSAGE = schema(_TIMED_MESSAGE, seconds_late=LONG)
 
 
 class PartitionProgress(StreamJob):
-    """Count records, repeats, rejects and offset gaps per partition.
+    """Keep the table ``progress`` of records, repeats, rejects and offset gaps per partition.
 
-    ``progress`` logs what each batch added; the running counts are its sums.
+    The state store holds two bits per offset, in blocks. ``batches`` logs each batch's record count.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.progress = BatchLog(spark, f"{folder}/progress", _PROGRESS)
+        by_block, by_partition = place_of_number("block"), place_of_number("msg_partition")
+        self.blocks = KeyedTable(spark, f"{folder}/blocks", _BLOCK, ["block", "msg_partition"], by_block)
+        self.progress = KeyedTable(spark, f"{folder}/progress", _PROGRESS, POSITION[:1], by_partition)
+        self.batches = BatchLog(spark, f"{folder}/counts", schema(n_records=LONG, n_so_far=LONG))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Every delivery, and a second row with ``is_invalid`` for the first of each position."""
-        checked = check_records(stream).select(*ARRIVAL, F.isnotnull("reason").alias("is_invalid"))
-        deliveries = stream.select(*ARRIVAL)
-        return new_rows(checked).unionByName(deliveries, allowMissingColumns=True)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        added = batch.groupBy("msg_partition").agg(
-            F.count_if(F.isnull("is_invalid")).alias("n_records"),
-            F.count("is_invalid").alias("n_messages"),
-            F.count_if("is_invalid").alias("n_invalid"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-            F.max("msg_time").alias("last_msg_time"),
-        )
-        with cached(added):
-            n_records = added.agg(F.sum("n_records")).first()[0]
-            if n_records:
-                self.progress.write(batch_id, added)
-                log.info("Topic batch %d held %d records", batch_id, n_records)
-
-    def result(self) -> DataFrame:
-        first, last = F.min("first_offset"), F.max("last_offset")
+        bit = F.pmod("msg_offset", 1 << _BITMAP_BITS)
+        invalid_bit = F.when(F.isnotnull("reason"), bit)
         return (
-            self.progress.read()
-            .groupBy("msg_partition")
+            check_records(stream)
+            .groupBy("msg_partition", F.shiftright("msg_offset", _BITMAP_BITS).alias("block"))
             .agg(
-                *[F.sum(name).alias(name) for name in ("n_records", "n_messages", "n_invalid")],
-                first.alias("first_offset"),
-                last.alias("last_offset"),
-                (last - first - F.sum("n_messages") + 1).alias("n_missing_offsets"),
-                F.max("last_msg_time").alias("last_msg_time"),
+                F.count("*").alias("n_records"),
+                F.bitmap_count(F.bitmap_construct_agg(bit)).alias("n_messages"),
+                F.bitmap_count(F.bitmap_construct_agg(invalid_bit)).alias("n_invalid"),
+                F.min("msg_offset").alias("first_offset"),
+                F.max("msg_offset").alias("last_offset"),
+                F.max("msg_time").alias("last_msg_time"),
             )
         )
 
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark fails to cache a batch that still carries the sort order of its aggregation.
+        if self.blocks.upsert(batch.repartition("block", "msg_partition")).n_rows:
+            self.progress.write(_partition_totals(self.blocks.read()))
+        n_so_far = self.progress.read().agg(F.sum("n_records")).first()[0] or 0
+        n_earlier = self.batches.read_batch(batch_id - 1).agg(F.sum("n_so_far")).first()[0] or 0
+        self.batches.write_values(batch_id, [{"n_records": n_so_far - n_earlier, "n_so_far": n_so_far}])
+        if n_so_far > n_earlier:
+            log.info("Topic batch %d held %d records", batch_id, n_so_far - n_earlier)
+
+    def result(self) -> DataFrame:
+        return self.progress.read()
+
 
 class LateMessages(StreamJob):
-    """List the posts that arrive over ``allowed_seconds`` behind a newer one in their partition.
+    """Keep a table of the posts that arrive over ``allowed_seconds`` behind a newer one.
 
-    Batches must bring each partition in offset order, as Kafka does. Between batches the job keeps
-    one mark per partition: the last offset and the newest post time.
+    ``messages`` remembers every valid message with the newest post time before it in its partition.
+    A batch works from its least offset on: over the last slice if offsets come in order, as from
+    Kafka, and further back if files land out of order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, allowed_seconds: int = HOUR):
         super().__init__(spark, folder)
         self.allowed_seconds = allowed_seconds
-        self.late = BatchLog(spark, f"{folder}/late", _LATE_MESSAGE)
-        self.marks = BatchLog(spark, f"{folder}/marks", _MARK)
+        layout = {"partition": "msg_partition", "place": place_of_number("msg_offset")}
+        self.messages = KeyedTable(spark, f"{folder}/messages", _TIMED_MESSAGE, POSITION, **layout)
+        self.late = KeyedTable(spark, f"{folder}/late", _LATE_MESSAGE, POSITION, **layout)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_messages(stream).select(*POSITION, "id", "post_time")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        marks = self.marks.read_batch(batch_id - 1).drop("batch_id")
-        read_up_to = marks.select("msg_partition", F.col("msg_offset").alias("last_read"))
-        unread = (
-            batch.distinct()
-            .join(read_up_to, "msg_partition", "left")
-            .where("last_read IS NULL OR msg_offset > last_read")
-            .drop("last_read")
-        )
-        # A mark sorts first in its partition, where it stands in for all earlier messages.
-        with cached(unread.unionByName(marks, allowMissingColumns=True)) as rows:
-            ordered = running(
-                rows,
-                ["msg_partition"],
-                ["msg_offset"],
-                integer_block("msg_offset"),
-                newest_before=Running(F.max, F.col("post_time"), "before"),
-            )
-            lag = F.unix_seconds("newest_before") - F.unix_seconds("post_time")
-            late = ordered.withColumn("seconds_late", lag).where(lag > self.allowed_seconds)
-            self.late.write(batch_id, late)
-            furthest = [F.max(name).alias(name) for name in ("msg_offset", "post_time")]
-            self.marks.write(batch_id, rows.groupBy("msg_partition").agg(*furthest))
+        lag = F.unix_seconds("newest_before") - F.unix_seconds("post_time")
+        with cached(batch), cached(self._changes(batch)) as changes:
+            # A further message can only make others later, so no row ever leaves this table.
+            self.late.upsert(changes.withColumn("seconds_late", lag).where(lag > self.allowed_seconds))
+            self.messages.upsert(changes)
 
     def result(self) -> DataFrame:
-        return self.late.read().drop("batch_id")
+        return self.late.read()
+
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        """The new messages, and the stored ones that now have a newer post before them."""
+        stored = self.messages.around(batch, onward=True).withColumn("is_stored", F.lit(True))
+        rows = (
+            stored.unionByName(batch, allowMissingColumns=True)
+            .groupBy(*batch.columns)
+            .agg(F.max("newest_before").alias("known"), F.max("is_stored").alias("is_stored"))
+        )
+        # What the first stored row knows stands in for all slices before it.
+        newest = Running(F.max, F.greatest("post_time", "known"), "before")
+        return (
+            running(rows, POSITION[:1], POSITION[1:], integer_block("msg_offset"), newest_before=newest)
+            .withColumn("newest_before", F.greatest("newest_before", "known"))
+            .where("is_stored IS NULL OR NOT newest_before <=> known")
+        )
+
+
+def _partition_totals(blocks: DataFrame) -> DataFrame:
+    first, last = F.min("first_offset"), F.max("last_offset")
+    return blocks.groupBy("msg_partition").agg(
+        *[F.sum(name).alias(name) for name in ("n_records", "n_messages", "n_invalid")],
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        (last - first - F.sum("n_messages") + 1).alias("n_missing_offsets"),
+        F.max("last_msg_time").alias("last_msg_time"),
+    )

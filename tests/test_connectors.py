@@ -5,16 +5,26 @@ Cassandra connector. Neither shows that the real connector accepts what it is gi
 """
 
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
-
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    DataSourceWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
+
+from newsgauge.jobs.upkeep import repair_misdated
 from newsgauge.schemas import POST_KEY, RECORD, STORED_POST
 from newsgauge.sources.cassandra import CATALOG_CLASS, CassandraPostTable
-from newsgauge.sources.tables import DELETED, Written
+from newsgauge.sources.tables import DELETED, Written, post_table
 from newsgauge.sources.topics import KafkaTopic
+from newsgauge.streaming.ingest import Ingest
 from tests.builders import DAY, frame, post, values
 
 
@@ -32,6 +42,26 @@ def kafka_session(spark, monkeypatch):
             Path(self.options["echo"]).write_text(json.dumps([self.options, sent]))
             return WriterCommitMessage()
 
+    class LinesAsLog(DataSourceStreamReader):
+        """Each line of the subscribed file is a record, and its number the offset."""
+
+        def __init__(self, options):
+            self.log = Path(options["subscribe"])
+            self.first = 0 if options["startingOffsets"] == "earliest" else self.latestOffset()["at"]
+
+        def initialOffset(self):
+            return {"at": self.first}
+
+        def latestOffset(self):
+            return {"at": len(self.log.read_bytes().splitlines())}
+
+        def partitions(self, start, end):
+            return [InputPartition(range(start["at"], end["at"]))]
+
+        def read(self, partition):
+            lines = self.log.read_bytes().splitlines()
+            return ((None, lines[at], 0, at, datetime.fromtimestamp(at, UTC)) for at in partition.value)
+
     class StandIn(DataSource):
         def schema(self):
             return "key binary, value binary, partition int, offset long, timestamp timestamp"
@@ -39,6 +69,9 @@ def kafka_session(spark, monkeypatch):
         def reader(self, schema):
             return EchoOptions(self.options)
 
+        def streamReader(self, schema):
+            return LinesAsLog(self.options)
+
         def writer(self, schema, overwrite):
             return EchoOptions(self.options)
 
@@ -60,6 +93,18 @@ def test_kafka_records_come_from_the_earliest_offset_with_their_position(kafka_s
     }
 
 
+def test_a_kafka_stream_feeds_ingest_across_a_restart(kafka_session, tmp_path):
+    topic = KafkaTopic("broker.invalid:9092", str(tmp_path / "log"))
+    table = post_table(kafka_session, str(tmp_path / "posts"))
+    lines = [json.dumps({"id": name, "created_utc": 5, "upvotes": n}) for n, name in enumerate("abac")]
+    for n_sent in (2, 5):
+        (tmp_path / "log").write_text("\n".join([*lines, "cut off {"][:n_sent]))
+        job = Ingest(kafka_session, str(tmp_path / "ingest"), table)
+        job.run(topic.stream(kafka_session))
+    assert values(table.read(), "post_id", "upvotes") == [("a", 2), ("b", 1), ("c", 3)]
+    assert values(job.counts.read(), "batch_id", "n_records") == [(0, 2), (1, 1), (1, 2)]
+
+
 def test_kafka_messages_are_published_without_a_key(kafka_session, tmp_path):
     topic = KafkaTopic("broker.invalid:9092", "posts", options={"echo": str(tmp_path / "sent")})
     topic.publish(kafka_session.range(0, 1, 1, 1).select(F.lit(b"{}").alias("value")), "first")
@@ -96,3 +141,8 @@ def test_cassandra_updates_send_only_the_given_columns_of_stored_keys(spark, mon
     assert values(table.read(["2025-11-02"]), "post_id") == ["b"]
     with pytest.raises(NotImplementedError):
         table.upsert(changes.withColumn(DELETED, F.lit(True)))
+
+
+def test_a_repair_of_a_cassandra_table_is_refused_before_any_read(spark):
+    with pytest.raises(NotImplementedError, match="repair"):
+        repair_misdated(CassandraPostTable(spark.newSession(), "news", "posts"))

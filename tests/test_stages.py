@@ -9,11 +9,11 @@ import pytest
 
 from newsgauge import cli, stages
 from newsgauge.models.scorer import ModelNotFoundError
-from newsgauge.schemas import FACT_CHECK
+from newsgauge.schemas import FACT_CHECK, LISTING
 from newsgauge.settings import Settings
 from newsgauge.sources.inputs import input_path
 from newsgauge.streaming.job import StreamJob
-from tests.builders import data_files, epoch, land, post, stored_posts, values
+from tests.builders import data_files, epoch, land, listing, post, stored_posts, values
 
 
 @pytest.fixture
@@ -57,6 +57,46 @@ def test_a_daily_run_goes_from_json_polls_to_reports_and_can_be_repeated(spark,
     assert values(spark.read.parquet(str(tmp_path / "reports")), "name", "n_scored") == [("science", 1)]
 
 
+def test_the_collector_ignores_how_polls_are_spread_over_files(spark, tmp_path):
+    first = [listing(1, f"p{n:02}", n, score=1) for n in range(14)]
+    for rows in ([listing(2, "p13", 13, score=2)], first[:7], first[7:]):
+        land(tmp_path / "polls", rows, LISTING)
+    places = {name: str(tmp_path / name) for name in ("topic", "posts", "state", "model")}
+    settings = Settings(listings=str(tmp_path / "polls"), files_per_batch=1, **places)
+    stages.collect(spark, settings)
+    sent = [json.loads(value) for value in values(settings.open_topic().read(spark), "value")]
+    assert [(one["id"], one["upvotes"]) for one in sent] == [(f"p{n:02}", 1) for n in range(4, 14)]
+
+
+@pytest.mark.parametrize(
+    ("name", "feed", "table"),
+    [("domain-alerts", "posts", "alerts"), ("answers", "model_outputs", "answers")],
+)
+def test_monitors_with_a_feed_can_be_started(spark, crowded_dir, tmp_path, name, feed, table):
+    entries = {place: str(tmp_path / place) for place in ("listings", "posts", "state", "model")}
+    entries["topic"] = input_path(crowded_dir, "post_messages")
+    settings_file = write_settings(tmp_path, entries)
+    with pytest.raises(ValueError, match="feed"):
+        cli.main(["monitor", settings_file, name])
+    cli.main(["monitor", settings_file, name, "--feed", input_path(crowded_dir, feed)])
+    assert not spark.read.parquet(str(tmp_path / "state" / name / table)).isEmpty()
+
+
+def test_fitted_models_and_their_results_outlast_the_command(spark, tmp_path):
+    links = [post(name, prob_fake=p, url="http://a.example") for name, p in (("a", 0.9), ("b", 0.1))]
+    stored_posts(spark, tmp_path / "posts", links)
+    verdicts = [{"post_id": "a", "verdict": "Fake"}, {"post_id": "b", "verdict": "True"}]
+    land(tmp_path / "verdicts", verdicts, FACT_CHECK)
+    entries = {name: str(tmp_path / name) for name in ("listings", "topic", "posts", "state", "model")}
+    settings_file = write_settings(tmp_path, entries)
+    for command in ("calibrate", "learn-trust"):
+        cli.main([command, settings_file, str(tmp_path / "verdicts"), str(tmp_path / command)])
+        assert data_files(tmp_path / command / "model")
+    cli.main(["topics", settings_file, str(tmp_path / "topics")])
+    for result in ("calibrate/posts", "learn-trust/posts", "topics"):
+        assert values(spark.read.parquet(str(tmp_path / result)), "post_id") == ["a", "b"]
+
+
 def test_upkeep_commands_work_on_the_deployment_tables(spark, crowded_dir, tmp_path):
     entries = {
         "listings": input_path(crowded_dir, "listings"),

@@ -8,8 +8,11 @@ from dataclasses import dataclass
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from newsgauge.jobs.scoring import score_pending
 from newsgauge.operators.messages import parse_records
+from newsgauge.operators.rows import no_rows
 from newsgauge.plans import collecting_sql, ingesting_sql, monitors_sql, scoring, scoring_sql
 from newsgauge.plans.common import copy_of_posts
 from newsgauge.schemas import LISTING, MESSAGE, MODEL_OUTPUT, POSITION, POST, RECORD
@@ -23,12 +26,14 @@ from newsgauge.streaming.collector import Collector
 from newsgauge.streaming.domains import CredibilityTagger, DomainAlerts, StoryCorroboration
 from newsgauge.streaming.first_sightings import FirstSightings, HourlyReliability
 from newsgauge.streaming.ingest import Ingest, ScoringIngest
-from newsgauge.streaming.recovery import AuditedIngest
+from newsgauge.streaming.recovery import AuditedIngest, DrillError, recovery_drill
 from newsgauge.streaming.topic_health import LateMessages, PartitionProgress
 from tests.builders import (
     DAY,
     at,
     data_files,
+    epoch,
+    frame,
     land,
     listing,
     post,
@@ -38,6 +43,7 @@ from tests.builders import (
     values,
 )
 from tests.expected import assert_matches_sql
+from tests.work import measured_work
 
 
 @dataclass
@@ -80,9 +86,9 @@ def crash_after_writing(job, stream) -> None:
 
 @pytest.fixture
 def feeder(spark, tmp_path, monkeypatch) -> Feeder:
-    # With these limits, three small batches already bundle their logs and append to their tables.
+    # With these limits, three small batches already append to their tables and divide them.
     monkeypatch.setattr("newsgauge.sources.tables.MIN_BYTES_PER_FILE", 1)
-    monkeypatch.setattr("newsgauge.sources.batch_log.BATCHES_PER_BUNDLE", 2)
+    monkeypatch.setattr("newsgauge.sources.tables.MAX_SLICE_BYTES", 4000)
     return Feeder(spark, tmp_path)
 
 
@@ -105,19 +111,36 @@ def in_order_of(column: str, rows: list[dict]) -> list[list[dict]]:
 
 
 @pytest.mark.parametrize(
-    ("make_job", "source", "sql"),
+    ("make_job", "source", "table", "sql"),
     [
-        (FirstSightings, "post_messages", monitors_sql.FIRST_SIGHTINGS),
-        (PartitionProgress, "post_messages", monitors_sql.PARTITION_PROGRESS),
-        (AuthorBursts, "post_messages", monitors_sql.AUTHOR_BURSTS),
-        (StoryCorroboration, "post_messages", monitors_sql.CORROBORATED_STORIES),
-        (DomainAlerts, "posts", monitors_sql.DOMAIN_ALERTS),
+        (FirstSightings, "post_messages", "sightings", monitors_sql.FIRST_SIGHTINGS),
+        (PartitionProgress, "post_messages", "progress", monitors_sql.PARTITION_PROGRESS),
+        (LateMessages, "post_messages", "late", monitors_sql.LATE_MESSAGES),
+        (AuthorBursts, "post_messages", "bursts", monitors_sql.AUTHOR_BURSTS),
+        (StoryCorroboration, "post_messages", "stories", monitors_sql.CORROBORATED_STORIES),
+        (DomainAlerts, "posts", "alerts", monitors_sql.DOMAIN_ALERTS),
     ],
-    ids=["first sightings", "progress", "bursts", "corroboration", "alerts"],
+    ids=["first sightings", "progress", "late", "bursts", "corroboration", "alerts"],
 )
-def test_monitor_over_shuffled_batches(feeder, crowded_dir, make_job, source, sql):
+def test_monitor_over_shuffled_batches(spark, feeder, crowded_dir, make_job, source, table, sql):
     job = feeder.feed(make_job, in_any_order(rows_of(crowded_dir, source)), TABLES[source])
     assert_matches_sql(job.result(), sql, crowded_dir)
+    plain = spark.read.parquet(f"{feeder.folder}/{table}").to(job.result().schema)
+    assert_matches_sql(plain, sql, crowded_dir)
+
+
+@pytest.mark.parametrize("make_job", [FirstSightings, LateMessages, AuthorBursts, StoryCorroboration])
+def test_a_small_batch_does_not_read_a_long_history(spark, feeder, monkeypatch, make_job):
+    def message(n: int) -> dict:
+        fields = {"author": f"a{n // 4}", "title": f"story {n // 2}", "url": f"http://d{n % 2}.example"}
+        return record(n, f"p{n:05}", 200 * n - 7200 * (n % 4 == 3), sent=200 * n, **fields)
+
+    monkeypatch.setattr("newsgauge.sources.tables.MAX_SLICE_BYTES", 16_000)
+    job = make_job(spark, feeder.folder)
+    job.run(feeder.stream([message(n) for n in range(4000)]))
+    with measured_work(spark, feeder.root) as work:
+        job.run(feeder.stream([message(n) for n in range(4000, 4004)]))
+    assert 0 < work.rows_read < 1500
 
 
 def test_hourly_reliability_over_shuffled_batches(feeder, crowded_dir, word_model):
@@ -165,6 +188,14 @@ def test_a_late_post_bridges_two_bursts(feeder):
     assert values(job.result(), "burst_start", "burst_end", "n_posts") == [(at(0), at(3604), 7)]
 
 
+def test_an_earlier_message_moves_a_story_to_its_own_day(feeder):
+    def link(offset, site, sent):
+        return record(offset, site, sent=sent, title="Rates held", url=f"http://{site}")
+
+    job = feeder.feed(StoryCorroboration, [[link(1, "b", DAY), link(2, "c", DAY)], [link(3, "c", 0)]])
+    assert values(job.result(), "first_domain", "second_domain", "n_domains") == [("c", "b", 2)]
+
+
 def test_later_posts_withdraw_an_alert(spark, feeder):
     job = DomainAlerts(spark, feeder.folder)
     for score, n_alerts in [(0.9, 6), (0.1, 0)]:
@@ -230,6 +261,51 @@ def test_ingest_can_keep_the_scores_of_posts_sent_again_unchanged(spark, feeder,
     assert values(table.read(), "post_id", "upvotes", "prob_fake") == [("a", 7, 0.5), ("b", None, -1.0)]
 
 
+def test_the_classifier_keeps_those_scores_too(spark, feeder, word_model, tmp_path):
+    table = stored_posts(spark, tmp_path / "posts", [post(name, prob_fake=1.0) for name in "ab"])
+    again = [record(1, "a", title="rates held", upvotes=7), record(2, "b", title="")]
+    ScoringIngest(spark, feeder.folder, table, word_model, keep_scores=True).run(feeder.stream(again))
+    assert values(table.read(), "post_id", "upvotes", "prob_fake") == [("a", 7, 1.0), ("b", None, 0.5)]
+
+
+def test_a_resent_post_and_its_score_cost_one_slice_of_a_large_day(spark, word_model, tmp_path):
+    n_posts, table = 80_000, post_table(spark, str(tmp_path / "posts"))
+    day = spark.range(n_posts).select(
+        F.lit(at(0).date()).alias("post_date"),
+        F.timestamp_seconds(F.col("id") + int(epoch(0))).alias("post_time"),
+        F.col("id").cast("string").alias("post_id"),
+        F.concat(*[F.sha2(F.concat("id", F.lit(f"-{n}")), 512) for n in range(8)]).alias("text"),
+        F.lit(0.5).cast("float").alias("prob_fake"),
+    )
+    table.write(no_rows(spark, table.schema).unionByName(day, allowMissingColumns=True))
+    before, feeder = data_files(table.path), Feeder(spark, tmp_path)
+
+    with measured_work(spark, tmp_path, broadcast_by_estimate=False) as work:
+        resent = feeder.stream([record(1, "50000", 50_000)])
+        Ingest(spark, feeder.folder, table, keep_scores=True).run(resent)
+        assert score_pending(table, word_model) == 1
+    assert len({path.parent for path in before}) >= 4
+    assert len({path.parent for path in before ^ data_files(table.path)}) == 1
+    assert work.rows_shuffled < n_posts / 2
+    assert table.read().count() == n_posts
+
+
+@pytest.mark.parametrize("folder", ["crowded_dir", "sample_dir"])
+def test_ingest_and_scorer_side_by_side_lose_nothing(request, spark, folder, caplog):
+    data_dir = request.getfixturevalue(folder)
+    with caplog.at_level(logging.INFO, "newsgauge"):
+        posts = scoring.ingest_while_scoring(spark, data_dir)
+    assert_matches_sql(posts.drop("last_checked"), scoring_sql.POSTS_AFTER_INGEST_AND_SCORING, data_dir)
+    turns = "".join(message[0] for message in caplog.messages)
+    assert turns.count("I") >= 2 and "SI" in turns and turns.endswith("S")
+
+
+def test_the_recovery_drill_fails_if_no_write_did(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("newsgauge.streaming.recovery._UnavailableLog.write")
+    with pytest.raises(DrillError):
+        recovery_drill(spark, frame(spark, [record(1), record(2)], RECORD), str(tmp_path))
+
+
 def test_the_classifier_reports_what_each_batch_scored(spark, feeder, word_model, tmp_path, caplog):
     job = ScoringIngest(spark, feeder.folder, post_table(spark, str(tmp_path / "posts")), word_model)
     with caplog.at_level(logging.INFO, "newsgauge"):

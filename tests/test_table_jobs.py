@@ -1,6 +1,8 @@
 """What the batch jobs do besides their result: reruns, stops, quarantines and untouched days."""
 
 import math
+import os
+import time
 from datetime import timedelta, timezone
 
 import pytest
@@ -52,17 +54,25 @@ def test_a_pass_over_today_goes_by_the_utc_date_and_touches_no_other_day(spark,
     assert data_files(tmp_path) == after_first_pass
 
 
-@pytest.mark.parametrize(
-    ("limits", "per_pass"),
-    [
-        ({}, [200, 0]),
-        ({"batch_limit": 50}, [50, 50, 50, 50]),
-        ({"batch_limit": 50, "scan_limit": 150}, [50, 50, 50, 0]),
-    ],
-)
-def test_a_busy_day_is_drained_at_once_unless_limits_are_set(spark, tmp_path, limits, per_pass):
+def test_a_busy_day_is_drained_at_once(spark, tmp_path):
     table = stored_posts(spark, tmp_path, [post(f"p{n}", n, title="0.1") for n in range(200)])
-    assert [scoring.score_pending(table, TitleAsScore(), **limits) for _ in per_pass] == per_pass
+    assert [scoring.score_pending(table, TitleAsScore()) for _ in range(2)] == [200, 0]
+
+
+def test_after_its_first_pass_the_service_opens_only_new_files(spark, tmp_path):
+    table = stored_posts(spark, tmp_path, [post("old", prob_fake=0.5)])
+    [old_file] = data_files(tmp_path)
+
+    def between_passes():
+        yield False
+        old_file.write_bytes(b"would fail if it were opened")
+        os.utime(old_file, (time.time() - 600,) * 2)
+        table.upsert(frame(spark, [post("new", DAY, title="0.9")], schemas.STORED_POST))
+        yield True
+
+    scorer = TitleAsScore()
+    scoring.keep_scoring(table, scorer, 0, between_passes().__next__)
+    assert scorer.asked == [["new"]]
 
 
 def test_a_stopped_backlog_run_continues_without_scoring_finished_posts_again(spark, tmp_path):

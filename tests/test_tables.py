@@ -1,5 +1,7 @@
 """Keyed day tables and the scratch folder."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 from newsgauge import scratch
 from newsgauge.operators import joins
 from newsgauge.schemas import POST_KEY, STORED_POST
-from newsgauge.sources import batch_log, tables
-from newsgauge.sources.tables import DELETED, Written, post_table
+from newsgauge.sources import tables, turns
+from newsgauge.sources.tables import DELETED, DayTable, Written, post_table
 from tests.builders import DAY, data_files, frame, post, stored_posts, values
 
 
@@ -70,24 +72,64 @@ def test_a_large_day_is_appended_to_unless_one_of_its_keys_changes(spark, table,
     assert table.read().count() == 5
 
 
-def test_a_change_to_a_sliced_table_rewrites_only_its_slice(spark, tmp_path):
-    table = post_table(spark, str(tmp_path), slice_minutes=10)
-    table.upsert(changes(spark, post("a", 599), post("b", 600), post("c", 1200)))
-    untouched = data_files(tmp_path / "post_date=2025-11-01/slice_10m=0")
-    table.update(changes(spark, post("b", 600, upvotes=1), columns=["upvotes"]))
-    table.update(changes(spark, post("c", 1200)).withColumn(DELETED, F.lit(True)))
-    assert values(table.read(["2025-11-01"]), "post_id", "upvotes") == [("a", None), ("b", 1)]
-    assert untouched and untouched < data_files(tmp_path)
-
+def test_a_growing_day_is_divided_and_a_change_rewrites_only_its_slice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SLICE_BYTES", 60_000)
+    rows = [post(f"p{n:03}", 400 * n, text=os.urandom(500).hex()) for n in range(200)]
+    table = stored_posts(spark, tmp_path, rows[::10])
+    assert len(data_files(tmp_path)) == 1
+    table.upsert(changes(spark, *rows))
+    before = data_files(tmp_path)
+    assert len(before) > 3 and all(path.stat().st_size <= 60_000 for path in before)
+
+    table.update(changes(spark, {**rows[70], "upvotes": 1}, columns=["upvotes"]))
+    table.update(changes(spark, rows[199]).withColumn(DELETED, F.lit(True)))
+    assert len(before - data_files(tmp_path)) == 2
+    expected = [(f"p{n:03}", 1 if n == 70 else None) for n in range(199)]
+    assert values(table.read(["2025-11-01"]), "post_id", "upvotes") == expected
+    assert values(table.matching(changes(spark, rows[70], post("z"))), "upvotes") == [1]
+    onward = values(table.around(changes(spark, rows[120]), onward=True), "post_id")
+    assert "p060" < onward[0] <= "p120" and onward[-1] == "p198"
+
+    table.write(changes(spark, post("y", 70_000)))
+    assert values(table.read(), "post_id") == ["y"]
     table.replace_days(changes(spark, post("z", 5000)), ["2025-11-01"])
     assert values(table.read(), "post_id") == ["z"]
 
 
-@pytest.mark.parametrize(("written_with", "opened_with"), [(10, None), (None, 10), (10, 60)])
-def test_a_table_refuses_changes_under_another_slicing(spark, tmp_path, written_with, opened_with):
-    post_table(spark, str(tmp_path), written_with).upsert(changes(spark, post("a")))
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_table_refuses_changes_under_another_slicing(spark, tmp_path, order):
+    path = str(tmp_path)
+    written, opened = [post_table(spark, path), DayTable(spark, path, STORED_POST, POST_KEY)][::order]
+    written.upsert(changes(spark, post("a")))
     with pytest.raises(ValueError, match="sliced"):
-        post_table(spark, str(tmp_path), opened_with).upsert(changes(spark, post("b", DAY)))
+        opened.upsert(changes(spark, post("b", DAY)))
+
+
+def test_writers_side_by_side_lose_none_of_each_others_rows(spark, table):
+    def add_posts(writer: str) -> None:
+        own_view = post_table(spark, table.path)
+        for number in range(3):
+            own_view.upsert(changes(spark, post(f"{writer}{number}")))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(add_posts, "xy"))
+    assert values(table.read(), "post_id") == "a b c x0 x1 x2 y0 y1 y2".split()
+
+
+def test_a_writer_that_cannot_get_its_turn_fails_and_changes_nothing(spark, table, monkeypatch):
+    monkeypatch.setattr(turns, "LEASE_SECONDS", 2)
+    monkeypatch.setattr(turns, "PATIENCE_SECONDS", 3)
+    with table.turn, pytest.raises(turns.TableBusyError):
+        post_table(spark, table.path).upsert(changes(spark, post("z")))
+    assert values(table.read(), "post_id") == ["a", "b", "c"]
+
+
+def test_the_claim_of_a_crashed_writer_lapses_and_is_left_alone(spark, table, tmp_path):
+    claim = tmp_path / "_writers" / "crashed"
+    claim.touch()
+    os.utime(claim, (0, 0))
+    assert table.upsert(changes(spark, post("z"))).n_rows == 1
+    assert list(claim.parent.iterdir()) == [claim]
 
 
 def test_update_adds_no_row(spark, table, any_join):
@@ -154,18 +196,6 @@ def test_a_merge_survives_losing_all_that_the_executors_hold(spark, table, monke
     assert values(table.read(), "upvotes") == [1, 1, 1]
 
 
-def test_a_batch_log_reads_its_history_from_few_bundles(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_log, "BATCHES_PER_BUNDLE", 2)
-    log = batch_log.BatchLog(spark, str(tmp_path), spark.range(1).schema)
-    for batch_id in [0, 1, 4, 5, 6, 6, 7]:
-        log.write(batch_id, spark.range(batch_id, batch_id + 1, 1, 1))
-    history = log.read_before(7)
-    assert values(history, "id") == values(history, "batch_id") == [0, 1, 4, 5, 6]
-    assert {Path(path).parent.name for path in history.inputFiles()} == {"0-3", "4-5", "6"}
-    assert values(log.read(), "id") == [0, 1, 4, 5, 6, 7]
-    assert log.read_before(0).isEmpty()
-
-
 def test_reading_a_day_opens_only_its_files(table):
     assert all("post_date=2025-11-02" in path for path in table.read(["2025-11-02"]).inputFiles())
 
