@@ -20,11 +20,7 @@ PRIOR_POSTS = 10
 
 def track_records(posts: DataFrame) -> DataFrame:
     """Per domain: ``n_posts``, ``n_scored`` and ``n_true``."""
-    return (
-        having(posts, domain=domain())
-        .groupBy("domain")
-        .agg(F.count("*").alias("n_posts"), *_record_counts())
-    )
+    return _records_of(having(posts, domain=domain()))
 
 
 def overall_true_share() -> Column:
@@ -39,25 +35,23 @@ def credibility(overall_share: Column, prior_posts: int = PRIOR_POSTS) -> Column
 
 def by_source(posts: DataFrame, prior_posts: int = PRIOR_POSTS) -> DataFrame:
     """Each domain's track record and credibility."""
-    records = shared(track_records(posts))
-    return records.withColumn(
-        "overall_true_share", records.agg(overall_true_share()).scalar()
-    ).withColumn("credibility", credibility(F.col("overall_true_share"), prior_posts))
+    return _rated(track_records(posts), prior_posts)
 
 
 def trust_signals(posts: DataFrame) -> DataFrame:
     """Every post with its label, its source's credibility and the other domains on its story."""
-    rows = derive(posts, domain=domain(), story=story()).select(
-        *POST_KEY, "domain", "story", F.when(is_scored(), is_fake()).alias("is_fake")
-    )
+    # Several branches need the domain and the story, so titles and links are read only here.
+    described = derive(posts, domain=domain(), story=story())
+    rows = materialize(described.select(*POST_KEY, "domain", "story", "prob_fake"), "signals")
     counts_itself = (F.isnotnull("domain") & F.isnotnull("story")).cast("int")
     corroborated = with_story_domains(rows).select(
         *POST_KEY,
         "domain",
-        "is_fake",
+        F.when(is_scored(), is_fake()).alias("is_fake"),
         (F.col("n_story_domains") - counts_itself).alias("n_other_domains"),
     )
-    sources = by_source(posts).select("domain", "n_posts", "credibility")
+    rated = _rated(_records_of(rows.where("domain IS NOT NULL")), PRIOR_POSTS)
+    sources = rated.select("domain", "n_posts", "credibility")
     return attach(corroborated, sources, ["domain"], "n_posts").select(
         *POST_KEY, "domain", "is_fake", "credibility", "n_other_domains"
     )
@@ -133,5 +127,16 @@ def propagated_trust(posts: DataFrame, iterations: int = 10) -> DataFrame:
     return described("author", authors).unionByName(described("domain", domains))
 
 
+def _records_of(links: DataFrame) -> DataFrame:
+    return links.groupBy("domain").agg(F.count("*").alias("n_posts"), *_record_counts())
+
+
+def _rated(records: DataFrame, prior_posts: int) -> DataFrame:
+    records = shared(records)
+    return records.withColumn(
+        "overall_true_share", records.agg(overall_true_share()).scalar()
+    ).withColumn("credibility", credibility(F.col("overall_true_share"), prior_posts))
+
+
 def _record_counts() -> list[Column]:
     return [F.count_if(is_scored()).alias("n_scored"), F.count_if(is_true()).alias("n_true")]

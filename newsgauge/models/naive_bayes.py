@@ -21,7 +21,7 @@ from newsgauge.scratch import cached, materialize
 
 _WEIGHTS = schema(token=STRING, weight=DOUBLE)
 
-# Every post holds the empty token once, so its weight acts as the model's bias.
+# Training counts the empty token once per post, and saves the model's bias as its weight.
 _BIAS_TOKEN = ""
 
 # Weights are multiples of this step. Their sums are then exact in any order.
@@ -35,7 +35,7 @@ def train(posts: DataFrame, fact_checks: DataFrame, path: str, prior_posts: floa
     imagined posts that favour neither class, which keeps rare words from deciding a score.
     """
     occurrences = with_verdict(posts, fact_checks).select(
-        "ruled_fake", F.explode(_distinct_words()).alias("token")
+        "ruled_fake", F.explode(F.array_append(_distinct_words(), _BIAS_TOKEN)).alias("token")
     )
     is_word = F.col("token") != _BIAS_TOKEN
     with cached(occurrences.groupBy("token").agg(*_class_counts())) as counts:
@@ -57,7 +57,9 @@ def train(posts: DataFrame, fact_checks: DataFrame, path: str, prior_posts: floa
 
 def load_trained(spark: SparkSession, path: str) -> WordModel:
     """Load a classifier that ``train`` saved."""
-    return WordModel(Vocabulary(read_parameters(spark, path, _WEIGHTS), path, 1), _distinct_words)
+    vocabulary = Vocabulary(read_parameters(spark, path, _WEIGHTS), path, 1)
+    bias = vocabulary.entries.where(F.col("token") == _BIAS_TOKEN).first().weight
+    return WordModel(vocabulary, _distinct_words, bias)
 
 
 def cross_validate(
@@ -118,7 +120,7 @@ def best_smoothing(folds: DataFrame) -> int | None:
 
 
 def _distinct_words() -> Column:
-    return F.array_union(words(F.lower(full_text())), F.array(F.lit(_BIAS_TOKEN)))
+    return F.array_distinct(words(F.lower(full_text())))
 
 
 def _class_counts() -> list[Column]:

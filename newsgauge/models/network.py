@@ -1,57 +1,58 @@
 """A neural classifier: the mean embedding of a post's tokens, then one hidden tanh layer.
 
-A unit's input is linear in the embeddings, so its weights are multiplied into the vocabulary once.
-A post then needs just one mean per unit, and scoring never leaves the JVM.
+Embeddings are summed in the task that read the post. The layer is then one array expression over
+that mean, however many units it has, so scoring never leaves the JVM.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsgauge.functions.lookup import bind, constant
 from newsgauge.functions.scores import sigmoid
 from newsgauge.functions.text import input_tokens
 from newsgauge.models.scorer import ModelNotFoundError, Vocabulary, read_parameters
+from newsgauge.operators.rows import derive
 from newsgauge.schemas import MODEL_TOKEN, MODEL_UNIT
 
-# Every hidden unit becomes a column, which bounds their number.
-MAX_UNITS = 256
-
 
 @dataclass(frozen=True)
 class NetworkModel:
-    """A ``Scorer`` made of the hidden ``units`` and each token's ``inputs`` to them."""
+    """A ``Scorer`` made of token embeddings and the hidden ``units``."""
 
     vocabulary: Vocabulary
-    units: Sequence[Row]
+    units: Sequence[dict]
 
     @classmethod
     def load(cls, spark: SparkSession, tokens_path: str, units_path: str) -> "NetworkModel":
         """Load tables with the ``MODEL_TOKEN`` and ``MODEL_UNIT`` schemas."""
-        units = read_parameters(spark, units_path, MODEL_UNIT).orderBy("unit_id").take(MAX_UNITS + 1)
+        units = sorted(read_parameters(spark, units_path, MODEL_UNIT).collect())
         if not units:
             raise ModelNotFoundError(f"The model at {units_path} has no units")
-        if len(units) > MAX_UNITS:
-            raise ValueError(f"Run a network of over {MAX_UNITS} units as an ONNX TransformerModel")
-
-        matrix = f"from_json('{[unit.in_weights for unit in units]}', 'array<array<double>>')"
-        products = " + ".join(f"row[{i}] * embedding[{i}]" for i in range(len(units[0].in_weights)))
-        entries = read_parameters(spark, tokens_path, MODEL_TOKEN).selectExpr(
-            "token", f"transform({matrix}, row -> {products}) AS inputs"
-        )
-        return cls(Vocabulary(entries, tokens_path, len(units)), units)
+        entries = read_parameters(spark, tokens_path, MODEL_TOKEN).select("token", "embedding")
+        vocabulary = Vocabulary(entries, tokens_path, len(units[0].in_weights))
+        return cls(vocabulary, [unit.asDict() for unit in units])
 
     def probabilities(self, posts: DataFrame, by: Sequence[str]) -> DataFrame:
         occurrences = posts.select(*by, F.explode_outer(input_tokens()).alias("token"))
-        sums = [F.expr(f"sum(coalesce(inputs[{i}], 0D)) AS sum_{i}") for i in range(len(self.units))]
-        log_odds = " + ".join(
-            f"{unit.out_fake - unit.out_true!r}D * tanh({unit.bias!r}D + sum_{i} * per_token)"
-            for i, unit in enumerate(self.units)
-        )
-        return (
+        entries = range(len(self.units[0]["in_weights"]))
+        sums = ", ".join(f"coalesce(sum(embedding[{at}]), 0D)" for at in entries)
+        mean = F.transform("sums", lambda total: total / F.greatest("n_known", F.lit(1)))
+        pooled = (
             self.vocabulary.joined_to(occurrences)
             .groupBy(*by)
-            .agg(F.expr("1 / greatest(count(inputs), 1) AS per_token"), *sums)
-            .select(*by, sigmoid(F.expr(log_odds)).cast("float").alias("prob_fake"))
+            .agg(F.expr(f"array({sums}) AS sums"), F.count("embedding").alias("n_known"))
         )
+        scored = derive(pooled, prob_fake=sigmoid(bind(mean, self._log_odds)).cast("float"))
+        return scored.select(*by, "prob_fake")
+
+    def _log_odds(self, mean: Column) -> Column:
+        def add_unit(total: Column, unit: Column) -> Column:
+            products = F.zip_with(unit.in_weights, mean, lambda weight, entry: weight * entry)
+            activation = F.tanh(F.aggregate(products, unit.bias, lambda so_far, term: so_far + term))
+            return total + (unit.out_fake - unit.out_true) * activation
+
+        units = constant(self.units, f"array<{MODEL_UNIT.simpleString()}>")
+        return F.aggregate(units, F.lit(0.0), add_unit)

@@ -30,10 +30,11 @@ _INLINE_BUCKETS = 8192
 
 @dataclass(frozen=True)
 class WordModel:
-    """A ``Scorer`` made of a ``(token, weight)`` table and the way to split a post into tokens."""
+    """A ``Scorer`` made of a ``(token, weight)`` table, a way to split a post and a bias."""
 
     vocabulary: Vocabulary
     tokens: Callable[[], Column] = input_tokens
+    bias: float = 0.0
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "WordModel":
@@ -47,7 +48,11 @@ class WordModel:
 
     def exact_probabilities(self, posts: DataFrame, by: Sequence[str]) -> DataFrame:
         """The columns ``by`` and ``prob``, a double."""
-        return self.occurrences(posts, by).groupBy(*by).agg(_probability().alias("prob"))
+        return self.occurrences(posts, by).groupBy(*by).agg(self.probability().alias("prob"))
+
+    def probability(self) -> Column:
+        """Aggregate ``occurrences`` into a probability. Unknown tokens add nothing."""
+        return sigmoid(F.coalesce(F.sum("weight"), F.lit(0.0)) + self.bias)
 
     def occurrences(self, posts: DataFrame, by: Sequence[str]) -> DataFrame:
         """One row per token with its weight; a post without tokens keeps one row of nulls."""
@@ -88,7 +93,7 @@ def score_in_pieces(posts: DataFrame, model: WordModel) -> DataFrame:
     pieces = (
         model.vocabulary.joined_to(occurrences)
         .groupBy(*POST_KEY, F.floor(F.col("position") / INPUT_TOKENS).alias("piece"))
-        .agg(_probability().alias("prob"), F.count("*").alias("n_tokens"))
+        .agg(model.probability().alias("prob"), F.count("*").alias("n_tokens"))
     )
     missed = (F.col("max_prob") > FAKE_THRESHOLD) & (F.col("first_prob") <= FAKE_THRESHOLD)
     return (
@@ -105,10 +110,13 @@ def score_in_pieces(posts: DataFrame, model: WordModel) -> DataFrame:
 
 def explain_fakes(posts: DataFrame, model: WordModel, n_tokens: int = 3) -> DataFrame:
     """For each post that the model calls fake, the tokens that raised its score most."""
-    fakes = model.exact_probabilities(posts, POST_KEY).where(F.col("prob") > FAKE_THRESHOLD)
+    raising = F.collect_list(F.when(F.col("weight") > 0, F.struct("token", "weight")))
     contributions = (
-        model.occurrences(posts.join(fakes, POST_KEY, "left_semi"), POST_KEY)
-        .where("weight > 0")
+        model.occurrences(posts, POST_KEY)
+        .groupBy(*POST_KEY)
+        .agg(model.probability().alias("prob"), raising.alias("raising"))
+        .where(F.col("prob") > FAKE_THRESHOLD)
+        .select(*POST_KEY, F.inline("raising"))
         .groupBy(*POST_KEY, "token", "weight")
         .agg(F.count("*").cast("int").alias("n_occurrences"))
         .withColumn("contribution", F.col("n_occurrences") * F.col("weight"))
@@ -138,8 +146,3 @@ def _ids_by_join(split: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .groupBy(*POST_KEY, "n_tokens")
         .agg(F.sort_array(F.collect_list(entry))["token_id"].alias("ids"))
     )
-
-
-def _probability() -> Column:
-    """Aggregate joined tokens into a probability. Unknown tokens add nothing."""
-    return sigmoid(F.coalesce(F.sum("weight"), F.lit(0.0)))

@@ -1,17 +1,22 @@
 """Loading and running the supplied kinds of classifier."""
 
 import importlib.util
+import sys
+from types import SimpleNamespace
 
 import numpy as np
+import onnxruntime
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers, processors, trainers
 
 from newsgauge.functions.scores import is_pending
 from newsgauge.models import word
-from newsgauge.models.network import MAX_UNITS, NetworkModel
+from newsgauge.models.network import NetworkModel
 from newsgauge.models.scorer import ModelNotFoundError, classify
-from newsgauge.models.transformer import TransformerModel
+from newsgauge.models.transformer import TransformerModel, load_folder
 from newsgauge.plans import scoring, scoring_sql
 from newsgauge.schemas import MODEL_TOKEN, MODEL_UNIT, POST, POST_KEY
 from newsgauge.sources.inputs import input_path, read_input
@@ -74,6 +79,52 @@ def test_the_transformer_job_scores_exactly_the_pending_posts(spark, crowded_dir
     assert found == pytest.approx(expected, rel=1e-3, nan_ok=True)
 
 
+def test_a_model_in_a_table_scores_as_onnx_runtime_does_for_each_text_alone(spark, sample_dir):
+    files = pq.read_table(input_path(sample_dir, "model_files")).to_pydict()
+    contents = dict(zip(files["file_name"], files["content"]))
+    supplied = Tokenizer.from_buffer(contents["tokenizer.json"])
+    supplied.enable_truncation(512)
+    session = onnxruntime.InferenceSession(contents["model.onnx"])
+
+    def alone(row) -> float:
+        ids = np.array([supplied.encode(f"{row.title or ''} {row.text or ''}").ids])
+        inputs = {"input_ids": ids, "attention_mask": np.ones_like(ids)}
+        true_logit, fake_logit = session.run(None, inputs)[0][0]
+        return 1 / (1 + np.exp(true_logit - fake_logit))
+
+    pending = read_input(spark, sample_dir, "posts").where(is_pending()).drop("prob_fake")
+    rows = pending.join(scoring.score_with_transformer(spark, sample_dir), POST_KEY, "left").collect()
+    assert [row.prob_fake for row in rows] == pytest.approx(list(map(alone, rows)), abs=1e-4)
+
+
+def test_a_checkpoint_is_run_through_torch_and_transformers(tokenizer, tmp_path, monkeypatch):
+    class Tensor(np.ndarray):
+        """The few methods of a tensor that the loader needs, since torch need not be installed."""
+
+        to = float = cpu = numpy = lambda self, *device: self
+
+    def network(input_ids, attention_mask):
+        logits = (TOKEN_LOGITS[input_ids] * attention_mask[..., None]).sum(axis=1)
+        return SimpleNamespace(logits=logits)
+
+    checkpoints = {str(tmp_path): SimpleNamespace(to={"cpu": network}.__getitem__)}
+    loader = SimpleNamespace(from_pretrained=checkpoints.__getitem__)
+    torch = SimpleNamespace(
+        set_num_threads=int,
+        cuda=SimpleNamespace(is_available=lambda: False),
+        inference_mode=lambda: lambda function: function,
+        from_numpy=lambda array: array.view(Tensor),
+    )
+    monkeypatch.setitem(sys.modules, "torch", torch)
+    transformers = SimpleNamespace(AutoModelForSequenceClassification=loader)
+    monkeypatch.setitem(sys.modules, "transformers", transformers)
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+
+    logits = load_folder(str(tmp_path), 512, 1)(np.array([f" {text}" for text in TEXTS]))
+    expected = [scored_by_hand(tokenizer, None, text) for text in TEXTS]
+    assert list(1 / (1 + np.exp(logits[:, 0] - logits[:, 1]))) == pytest.approx(expected, rel=1e-3)
+
+
 @pytest.mark.skipif(importlib.util.find_spec("torch") is not None, reason="torch is installed")
 def test_a_checkpoint_without_torch_fails_with_advice(spark, tokenizer, tmp_path):
     tokenizer.save(str(tmp_path / "tokenizer.json"))
@@ -92,12 +143,42 @@ def test_a_missing_or_empty_model_fails_on_loading(spark, crowded_dir, tmp_path)
             NetworkModel.load(spark, tokens, path)
         with pytest.raises(ModelNotFoundError):
             TransformerModel.load(spark, path)
+        with pytest.raises(ModelNotFoundError):
+            TransformerModel.from_table(spark, path)
 
 
-def test_a_network_too_large_for_an_expression_is_refused(spark, crowded_dir, tmp_path):
-    land(tmp_path, [{"unit_id": number} for number in range(MAX_UNITS + 1)], MODEL_UNIT)
-    with pytest.raises(ValueError, match="ONNX"):
-        NetworkModel.load(spark, input_path(crowded_dir, "model_tokens"), str(tmp_path))
+def test_a_network_of_300_units_scores_as_in_numpy(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    embeddings, weights = (rng.normal(size=(n, 16)).astype(np.float32) for n in (2, 300))
+    biases, outputs = rng.normal(0, 0.1, (2, 300))
+    tokens = [dict(token=name, embedding=row) for name, row in zip(["rates", "held"], embeddings)]
+    units = [
+        dict(unit_id=n, bias=biases[n], in_weights=weights[n], out_true=0.0, out_fake=outputs[n])
+        for n in range(300)
+    ]
+    land(tmp_path / "tokens", tokens, MODEL_TOKEN)
+    land(tmp_path / "units", units, MODEL_UNIT)
+    model = NetworkModel.load(spark, str(tmp_path / "tokens"), str(tmp_path / "units"))
+    scored = classify(frame(spark, [post("a", text="unknown"), post("b", title=None)], POST), model)
+    means = np.array([embeddings.mean(axis=0), np.zeros(16)])
+    expected = 1 / (1 + np.exp(-np.tanh(means @ weights.T + biases) @ outputs))
+    assert [p for _, p in values(scored, "post_id", "prob_fake")] == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_vocabulary_too_large_to_broadcast_spreads_its_commonest_token(spark, crowded_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    model = word.WordModel.load(session, input_path(crowded_dir, "model_tokens"))
+    common, rare = values(model.vocabulary.entries, "token")[:2]
+    posts = session.range(12_000).withColumns(
+        {"title": F.lit(common), "text": F.when(F.col("id") % 100 == 0, f"{rare} unknown")}
+    )
+    broadcast = values(model.probabilities(posts, ["id"]), "id", "prob_fake")
+    model.vocabulary.n_bytes = 1 << 40
+    assert values(model.probabilities(posts, ["id"]), "id", "prob_fake") == broadcast
+    joined = model.occurrences(posts, ["id"]).withColumn("task", F.spark_partition_id())
+    assert max(values(joined.groupBy("task").agg(F.count("weight").alias("n")), "n")) < 6000
 
 
 def test_a_vocabulary_too_large_for_the_plan_gives_the_same_tokens(spark, crowded_dir, word_model):

@@ -52,6 +52,16 @@ def test_branches_share_one_scan_of_the_posts(final_plan, query):
     assert len(re.findall(r"FileScan parquet \[[^\]]*subreddit", final_plan(query))) == 1
 
 
+def test_explanations_take_one_scan_one_tokenization_and_one_shuffle(final_plan):
+    plan = final_plan(scoring.explain_fake_scores)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*title", plan)) == 1
+    assert plan.count("regexp_extract_all") == plan.count("Exchange hashpartitioning") == 1
+
+
+def test_the_branches_of_trust_signals_read_neither_titles_nor_links(final_plan):
+    assert not re.search("regexp_|title#|url#", final_plan(reports.post_trust_signals))
+
+
 def test_tokenizing_needs_no_shuffle_and_no_python(final_plan):
     plan = final_plan(scoring.tokenize_posts)
     assert "Exchange" not in plan
