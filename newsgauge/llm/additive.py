@@ -124,7 +124,7 @@ def _three_leaf_tree(sums: np.ndarray) -> np.ndarray:
 
 
 def _four_leaf_tree(sums: np.ndarray) -> np.ndarray:
-    """Per cell, the leaf value of the best tree that cuts one feature and then each half by the other."""
+    """Per cell, the leaf value of the best tree that cuts one feature, then each half by the other."""
 
     def rows_first(grid: np.ndarray) -> np.ndarray:
         upper = np.cumsum(grid, axis=1)

@@ -32,7 +32,8 @@ from newsgauge.llm.columns import add_fields, or_empty
 from newsgauge.llm.vocabulary import Codec, Vocabulary
 
 TREE_SCHEMA = """input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
-    nodes array<struct<start: int, end: int, parent: int, ancestors: array<struct<start: int, end: int>>>>,
+    nodes array<struct<
+        start: int, end: int, parent: int, ancestors: array<struct<start: int, end: int>>>>,
     conversations array<struct<conv_id: long, node: int>>"""
 
 _TREES_PER_BATCH = 256
@@ -41,7 +42,9 @@ _TREES_PER_BATCH = 256
 class ChatFormat:
     """A template and a tokenizer. Reading back is exact if the tokenizer decodes without loss."""
 
-    def __init__(self, spark: SparkSession, tokenizer_path: str, template: ChatTemplate = ChatTemplate()):
+    def __init__(
+        self, spark: SparkSession, tokenizer_path: str, template: ChatTemplate = ChatTemplate()
+    ):
         self.vocabulary = Vocabulary(spark, tokenizer_path, template.marks)
         controls = sorted({*template.other_controls, *self.vocabulary.special_ids} - {*template.marks})
         self.template = replace(template, other_controls=controls)
@@ -58,7 +61,7 @@ class ChatFormat:
         A null role or text is empty. Rows without a ``conv_id`` belong to nothing and are left out.
         """
         turn = F.struct(
-            F.col("turn").isNull(), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
+            F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
         )
 
         def escaped(row: Column) -> Column:
@@ -98,7 +101,7 @@ class ChatFormat:
         seen = F.array_append(node.ancestors, F.struct(node.start.alias("start"), node.end.alias("end")))
 
         def visible(values: str) -> Column:
-            spans = F.transform(seen, lambda span: F.slice(values, span.start + 1, span.end - span.start))
+            spans = F.transform(seen, lambda at: F.slice(values, at.start + 1, at.end - at.start))
             return F.flatten(spans)
 
         ids = visible("input_ids")
@@ -151,7 +154,9 @@ class _Tree:
 
     def as_row(self) -> dict:
         depths = [sum(end - start for start, end in node["ancestors"]) for node in self.nodes]
-        positions = [np.arange(len(turn.ids), dtype=np.int32) + at for turn, at in zip(self.turns, depths)]
+        positions = [
+            np.arange(len(turn.ids), dtype=np.int32) + depth for turn, depth in zip(self.turns, depths)
+        ]
         return dict(
             input_ids=np.concatenate([turn.ids for turn in self.turns]),
             position_ids=np.concatenate(positions),
@@ -194,7 +199,9 @@ def _grow_trees(
         yield pa.RecordBatch.from_pylist([*finished, tree.as_row()], schema)
 
 
-def _tokenized(batch: pa.RecordBatch, codec: Codec, marks: list[int]) -> Iterator[tuple[int, list[_Turn]]]:
+def _tokenized(
+    batch: pa.RecordBatch, codec: Codec, marks: list[int]
+) -> Iterator[tuple[int, list[_Turn]]]:
     start, separator, end = np.array(marks, np.int32)[:, None]
     rows = batch["turns"].flatten()
     roles, texts = codec.encode(rows.field("role")), codec.encode(rows.field("text"))
@@ -206,5 +213,6 @@ def _tokenized(batch: pa.RecordBatch, codec: Codec, marks: list[int]) -> Iterato
         return _Turn(ids, loss_mask)
 
     turns = map(framed, roles, texts, rows.field("is_learned").to_pylist())
-    for conv_id, n_turns in zip(batch["conv_id"].to_pylist(), batch["turns"].value_lengths().to_pylist()):
+    counts = batch["turns"].value_lengths().to_pylist()
+    for conv_id, n_turns in zip(batch["conv_id"].to_pylist(), counts):
         yield conv_id, [next(turns) for _ in range(n_turns)]

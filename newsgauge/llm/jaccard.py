@@ -105,7 +105,8 @@ def _screen(docs: DataFrame, shingles: Column, percent: int) -> DataFrame:
 
     def summary(hashes: Column) -> Column:
         counted = F.filter(hashes, lambda shingle: F.pmod(shingle, 100) < counted_percent)
-        return F.array(F.struct(F.size(hashes).cast("long").alias("n_shingles"), counted.alias("counted")))
+        n_shingles = F.size(hashes).cast("long")
+        return F.array(F.struct(n_shingles.alias("n_shingles"), counted.alias("counted")))
 
     rows = docs.select("doc_id", F.inline(bind(shingles, summary)))
     with temporary(rows.withColumn("row_id", F.monotonically_increasing_id()), "columns") as rows:
@@ -211,7 +212,7 @@ def _tiles(blocks: DataFrame, percent: int) -> DataFrame:
     pairs = materialize(pairs.select("component", "left_no", "right_no"), "tiles")
     crowded = filter_by_id(blocks, pairs.select("component").distinct(), column="component")
     for side in ("left", "right"):
-        named = crowded.select("component", F.col("block").alias(f"{side}_no"), F.col("sets").alias(side))
+        named = crowded.selectExpr("component", f"block AS {side}_no", f"sets AS `{side}`")
         pairs = pairs.join(named.hint("merge"), ["component", f"{side}_no"])
     diagonal = blocks.select(F.col("sets").alias("left"))
     return pairs.select("left", "right").unionByName(diagonal, allowMissingColumns=True)

@@ -40,7 +40,8 @@ def cut_into_pieces(encoded: DataFrame, capacity: int, end_id: int, with_ids: bo
         parts = chunks(lists.value_lengths().fill_null(0))
         return pa.concat_arrays([_cut(lists[part], capacity, end_id, with_ids) for part in parts])
 
-    return encoded.select("doc_id", cut("ids").alias("pieces")).select("doc_id", F.inline_outer("pieces"))
+    by_document = encoded.select("doc_id", cut("ids").alias("pieces"))
+    return by_document.select("doc_id", F.inline_outer("pieces"))
 
 
 def pack(

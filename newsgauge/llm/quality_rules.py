@@ -55,7 +55,7 @@ class NgramRatios:
         counts = (
             texts.select("is_trusted", F.explode(gram_buckets(words_of("text"), n_buckets)).alias("at"))
             .groupBy("at")
-            .agg(F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw"))
+            .agg(F.count_if("is_trusted").alias("trusted"), F.expr("count_if(NOT is_trusted) AS raw"))
             .collect()
         )
         n_trusted, n_raw = sum(row.trusted for row in counts), sum(row.raw for row in counts)
@@ -142,7 +142,8 @@ def _repeated_words(windows: Column) -> Column:
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return (F.get(ranked, at - 1).hash == entry.hash) | (F.get(ranked, at + 1).hash == entry.hash)
+            before, after = F.get(ranked, at - 1), F.get(ranked, at + 1)
+            return (before.hash == entry.hash) | (after.hash == entry.hash)
 
         return F.sort_array(F.filter(ranked, has_twin).start)
 

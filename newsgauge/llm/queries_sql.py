@@ -11,7 +11,8 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, {_WORDS.format(_LOWER)} AS words FROM documents
 ), entries AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 1, 2)), lambda i: array_to_string(words[i:i + 2], ' '))) AS shingle
+        range(1, greatest(len(words) - 1, 2)),
+        lambda i: array_to_string(words[i:i + 2], ' '))) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN entries USING (doc_id) GROUP BY doc_id
@@ -33,7 +34,8 @@ SHARD_PLACES = """
 WITH sized AS (
     SELECT doc_id, strlen(coalesce(text, '')) + 1 AS size FROM documents
 ), cut AS (
-    SELECT *, ((2 * sum(size) OVER (ORDER BY doc_id) - size) * 8 // (2 * sum(size) OVER ()))::INT AS shard
+    SELECT *,
+           ((2 * sum(size) OVER (ORDER BY doc_id) - size) * 8 // (2 * sum(size) OVER ()))::INT AS shard
     FROM sized
 )
 SELECT *, row_number() OVER in_shard - 1 AS slot, (sum(size) OVER in_shard - size)::BIGINT AS byte_offset
@@ -42,13 +44,14 @@ FROM cut WINDOW in_shard AS (PARTITION BY shard ORDER BY doc_id)
 
 NAMED_LICENSES = rf"""
 WITH worded AS (
-    SELECT doc_id, regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
 ), phrases(label, phrase) AS (
     VALUES ('mit', ['mit', 'license']), ('apache', ['apache', 'license']),
            ('gpl', ['general', 'public', 'license'])
 ), places AS (
     SELECT doc_id, label,
-           unnest(list_filter(range(len(words)), lambda i: words[i + 1:i + len(phrase)] = phrase)) AS place
+           unnest([i FOR i IN range(len(words)) IF words[i + 1:i + len(phrase)] = phrase]) AS place
     FROM worded, phrases WHERE list_contains(words, 'license')
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base,
@@ -62,11 +65,11 @@ WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS text FROM documents
 ), worded AS (
     SELECT *, {_WORDS.format("text")} AS words,
-           list_filter(string_split(text, chr(10)), lambda line: len({_WORDS.format("line")}) > 0) AS lines
+           [line FOR line IN string_split(text, chr(10)) IF len({_WORDS.format("line")}) > 0] AS lines
     FROM texts
 ), windows AS (
     SELECT doc_id, unnest(range(len(words) - 4)) AS start,
-           unnest(list_transform(range(len(words) - 4), lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS gram
+           unnest([array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(len(words) - 4)]) AS gram
     FROM worded
 ), repeated AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1

@@ -27,7 +27,7 @@ _WORDS_PER_CHUNK = 65_536
 # The UTF-8 forms, as numbers, of all white space beyond ASCII.
 _WIDE_SPACES = [int.from_bytes(chr(at).encode()) for at in range(0x80, 0x3001) if chr(at).isspace()]
 # A tokenizer whose tokens reach from one word into the next gives itself away on this text.
-_PROBE = "It's one of the  1000 'odd' words,\n\n e.g. in a  line.\nOr two .  \tÉ é ́ 漢 字 "
+_PROBE = "It's one of the  1000 'odd' words,\n\n e.g. in a  line.\nOr two .  \tÉ e\u0301 \u0301 漢 字 "
 
 
 class Vocabulary:
@@ -188,8 +188,8 @@ def _cut_after_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
     is_cut[1:-1] = is_gap & (before > ord(" ")) | is_stop & after_letter
 
     doubtful = np.flatnonzero(is_gap & (before > 0x7F)) + 1
-    last_bytes = sum(content.take(doubtful - 1 - at, mode="clip").astype(int) << 8 * at for at in range(3))
-    is_cut[doubtful[np.isin(last_bytes, _WIDE_SPACES) | np.isin(last_bytes & 0xFFFF, _WIDE_SPACES)]] = False
+    ending = sum(content.take(doubtful - 1 - at, mode="clip").astype(int) << 8 * at for at in range(3))
+    is_cut[doubtful[np.isin(ending, _WIDE_SPACES) | np.isin(ending & 0xFFFF, _WIDE_SPACES)]] = False
     is_cut[bounds - bounds[0]] = True
 
     cuts = np.flatnonzero(is_cut) + bounds[0]

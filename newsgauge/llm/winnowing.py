@@ -54,7 +54,8 @@ class Winnowing:
 
         def run_from(start: Column) -> Column:
             steps = indexes(F.least(n_grams - start, F.lit(_RUN_LENGTH)) - 1)
-            return F.aggregate(F.transform(steps, lambda step: start + step), F.array(afresh(start)), roll)
+            leaving = F.transform(steps, lambda step: start + step)
+            return F.aggregate(leaving, F.array(afresh(start)), roll)
 
         return F.flatten(F.transform(indexes(n_grams, _RUN_LENGTH), run_from))
 
@@ -80,7 +81,8 @@ class Winnowing:
             step = min(width, self.window - width)
             winners, width = widen(winners, step), width + step
         return F.transform(
-            F.array_distinct(winners), lambda at: F.struct(hashes[at].alias("hash"), at.alias("position"))
+            F.array_distinct(winners),
+            lambda at: F.struct(hashes[at].alias("hash"), at.alias("position")),
         )
 
 

@@ -18,7 +18,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "Two Words",
-    "ÉCOLE École İstanbul ΣΟΦΟΣ é ́e 漢字 😀😀 no break em 　 wide\u0085 next",
+    "ÉCOLE École İstanbul ΣΟΦΟΣ e\u0301 \u0301e 漢字 😀😀 no\u00a0break\u2003em \u3000 wide\u0085 next",
     "same line\nsame line\n\n \nsame line\r\nother line",
     "a b c d e a b c d e a b c d e f g h i j k l m n o p",
     "null\x00byte #*$%&|<> back\\slash  it's <|endoftext|>  <|startoftext|>x 1234567",

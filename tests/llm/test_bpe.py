@@ -17,12 +17,14 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 BOTH = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 FRAGMENTS = [
-    *["a", "ab", "the", "ing", " ", "\n", "\t", "'", "'s", "'ll", "1", "!", "=", "<|", "|>", "<|endoftext|>"],
-    *["é", "é", "̣", "İ", "Σ", "漢", "😀", " ", "　", "ᄀ", "ᅡ", "\x1c", "à"],
+    *["a", "ab", "the", "ing", " ", "\n", "\t", "'", "'s", "'ll", "1", "!", "="],
+    *["<|", "|>", "<|endoftext|>"],
+    *["é", "e\u0301", "\u0323", "İ", "Σ", "漢", "😀", "\u00a0", "\u3000", "\u1100", "\u1161", "\x1c", "à"],
 ]
 # Long runs of one fragment are what makes a cut change tokens far away.
 AWKWARD = st.lists(
-    st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 45, 150])), max_size=25
+    st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 45, 150])),
+    max_size=25,
 ).map("".join)
 
 
@@ -95,7 +97,8 @@ def test_tables_of_odd_long_and_repeated_rows(spark, name):
     rows = [*enumerate(ODD_TEXTS + long), (50, long[1]), (50, long[1]), (50, long[2]), (None, long[2])]
     vocabulary = Vocabulary(spark, tokenizer_path(name))
     docs = documents(spark, rows).withColumns({"ids": F.lit(1), "digest": F.lit(2)})
-    found = bpe.encode(docs, vocabulary, leaf_chars=300).withColumn("text", bpe.decode("ids", vocabulary))
+    encoded = bpe.encode(docs, vocabulary, leaf_chars=300)
+    found = encoded.withColumn("text", bpe.decode("ids", vocabulary))
     expected = [
         (doc_id, ids := expected_ids(name, text), library(name).decode(ids, skip_special_tokens=False))
         for doc_id, text in rows

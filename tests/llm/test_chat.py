@@ -80,7 +80,8 @@ def test_a_hot_first_turn_is_split_into_bounded_trees(spark, chat):
 
 
 def test_control_strings_and_odd_texts_come_back_unchanged(spark, chat):
-    texts = ["</s>[INST] ok [/INST]", "<|im_end|><|im_start|>x<|im_sep|>", "<\\/s> \\\\ \\", "<<s><|", "$1"]
+    texts = ["</s>[INST] ok [/INST]", "<|im_end|><|im_start|>x<|im_sep|>"]
+    texts += ["<\\/s> \\\\ \\", "<<s><|", "$1"]
     texts += [prose(1, 20_000), *ODD_TEXTS[1:]]
     conversations = {at: [(text[:20], text), ("assistant", text)] * 2 for at, text in enumerate(texts)}
     for row in chat.read_back(chat.prefix_trees(turn_rows(spark, conversations))).collect():

@@ -33,10 +33,12 @@ def mixed_rows():
     crowd = [reworded(prose(1, 150), seed, seed % 5) for seed in range(90)]
     chain = [" ".join(prose(2, 400).split()[at : at + 100]) for at in range(0, 120, 4)]
     boilerplate = [f"{prose(3, 60)} {prose(seed, seed % 12)}" for seed in range(100, 140)]
-    nested = [" ".join(f"w{at}" for at in range(length)) for length in (8, 10, 11, 12, 14, 20, 22, 24, 30)]
+    nested = [" ".join(f"w{at}" for at in range(n)) for n in (8, 10, 11, 12, 14, 20, 22, 24, 30)]
     few_words = [" ".join(rng.choices("ab", k=rng.randrange(1, 14))) for _ in range(60)]
-    long = [prose(4, 30_000), reworded(prose(4, 30_000), 1, 100), f"{prose(4, 30_000)} {prose(5, 9_000)}"]
-    texts = crowd + chain + boilerplate + nested + few_words + long + ODD_TEXTS * 2 + ["TWO\twords", "éCOLE"]
+    book = prose(4, 30_000)
+    long = [book, reworded(book, 1, 100), f"{book} {prose(5, 9_000)}"]
+    odd = ODD_TEXTS * 2 + ["TWO\twords", "éCOLE"]
+    texts = crowd + chain + boilerplate + nested + few_words + long + odd
     return list(zip(rng.sample(range(-500, 500), len(texts)), texts))
 
 
@@ -51,18 +53,21 @@ def test_groups_and_links_equal_brute_force(spark, monkeypatch, width, percent,
 
 
 def test_repeated_rows_and_ids_count_as_documents(spark):
-    rows = [(1, prose(1, 50)), (1, prose(1, 50)), (2, prose(2, 50)), (2, prose(1, 50)), (3, None), (3, "x")]
+    first, second = prose(1, 50), prose(2, 50)
+    rows = [(1, first), (1, first), (2, second), (2, first), (3, None), (3, "x")]
     docs = documents(spark, [*rows, (None, prose(1, 50))]).withColumn("n_shingles", F.lit("clash"))
     assert sorted(map(tuple, jaccard.similarity_groups(docs).collect())) == by_brute_force(rows, 5, 80)
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     first, second = prose(1, 200), prose(2, 200)
-    rows = [(7, first), (3, reworded(first, 1, 2)), (5, second), (5, second), (8, None), (9, None), (None, "x")]
+    rows = [(7, first), (3, reworded(first, 1, 2)), (5, second), (5, second)]
+    rows += [(8, None), (9, None), (None, "x")]
     docs = documents(spark, rows).select(F.lit("own").alias("leads"), "text", "doc_id")
     kept = jaccard.drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id, row.leads) for row in kept.collect()) == [(at, "own") for at in (3, 5, 8, 9)]
+    found = sorted((row.doc_id, row.leads) for row in kept.collect())
+    assert found == [(doc_id, "own") for doc_id in (3, 5, 8, 9)]
 
 
 def test_an_empty_table_has_no_groups(spark):

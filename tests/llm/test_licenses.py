@@ -67,7 +67,7 @@ def test_mandatory_wording_must_match_while_the_rest_may_vary(spark):
             "gpl-3.0",
         ],
         "GNU General Public License as published by version 3": ["gpl"],
-        "submit license, MIT licenses, MIT License": [],
+        "submit license, MIT licenses, MIT\u00a0License": [],
     }
     assert {row.text: row.labels for row in scan_licenses(documents(spark, cases)).collect()} == cases
 

@@ -86,5 +86,5 @@ def test_every_piece_gets_a_place_without_gaps_or_overflow(spark):
 
 def test_pieces_that_cannot_be_placed_and_empty_tables(spark):
     pieces = spark.createDataFrame([(None,), (0,), (9,)], "length int")
-    assert [(row.sequence_id, row.offset) for row in packing.pack(pieces, 8).collect()] == [(None, None)] * 3
+    assert packing.pack(pieces, 8).drop("length").collect() == [(None, None)] * 3
     assert packing.pack(pieces.limit(0), 8).collect() == []

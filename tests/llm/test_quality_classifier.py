@@ -22,7 +22,8 @@ def test_a_pair_table_learns_what_no_sum_of_single_tables_can():
     values = np.random.default_rng(2).normal(size=(4000, 4))
     values[:, 1] = 5.0
     labels = (values[:, 0] * values[:, 3] > 0).astype(int)
-    plain, paired = (AdditiveModel.fit(values[:2000], labels[:2000], Boosting(n_pairs=n)) for n in (0, 1))
+    plain = AdditiveModel.fit(values[:2000], labels[:2000], Boosting(n_pairs=0))
+    paired = AdditiveModel.fit(values[:2000], labels[:2000], Boosting(n_pairs=1))
     assert paired.terms[-1].features == (0, 3)
     assert accuracy(plain, values[2000:], labels[2000:]) < 0.6
     assert accuracy(paired, values[2000:], labels[2000:]) > 0.95
@@ -31,7 +32,8 @@ def test_a_pair_table_learns_what_no_sum_of_single_tables_can():
 @pytest.fixture(scope="module")
 def labelled(spark):
     texts = [(prose if at % 4 else junk)(at, 20 + at) for at in range(240)]
-    labels = [(at, int(at % 4 > 0)) for at in range(240)] + [(1, 1), (2, None), (3, 7), (None, 0), (999, 0)]
+    labels = [(at, int(at % 4 > 0)) for at in range(240)]
+    labels += [(1, 1), (2, None), (3, 7), (None, 0), (999, 0)]
     docs = documents(spark, texts).withColumn("quality", F.lit("clash"))
     return docs, spark.createDataFrame(labels, "doc_id long, quality int")
 

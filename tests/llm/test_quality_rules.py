@@ -69,7 +69,7 @@ def test_junk_that_passes_the_fixed_rules_fails_on_its_score(spark):
 
 
 def test_judging_needs_neither_python_nor_a_shuffle(spark):
-    plan = plan_of(judge_documents(spark.range(3).select(F.col("id").cast("string").alias("text")), NEUTRAL))
+    plan = plan_of(judge_documents(spark.range(3).selectExpr("string(id) AS text"), NEUTRAL))
     assert "Exchange" not in plan and "Python" not in plan
 
 

@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from newsgauge.llm import queries, queries_sql, recipes
+from newsgauge.llm.__main__ import main
 from newsgauge.llm.bin_completion import best_fit
 from newsgauge.llm.tables import read_table
 from newsgauge.llm.vocabulary import tokenizer_path
@@ -95,8 +96,9 @@ def test_held_out_labels_do_not_reach_the_scores(spark, tmp_path_factory):
     texts = [(prose if at % 3 else junk)(at, 60) for at in range(80)] + ODD_TEXTS
     labels = {at: int(at % 3 > 0) for at in range(80)}
     flipped = {at: label ^ (zlib.crc32(str(at).encode()) % 4 == 2) for at, label in labels.items()}
-    first, second = (write_corpus(tmp_path_factory.mktemp("corpus"), texts, of) for of in (labels, flipped))
-    assert queries.quality_scores(spark, first).collect() == queries.quality_scores(spark, second).collect()
+    folders = [write_corpus(tmp_path_factory.mktemp("corpus"), texts, of) for of in (labels, flipped)]
+    first, second = (queries.quality_scores(spark, folder).collect() for folder in folders)
+    assert first == second
 
 
 def test_the_likelihood_ratio_keeps_good_documents_and_rejects_bad_ones(spark, sample_dir):
@@ -110,3 +112,8 @@ def test_the_likelihood_ratio_keeps_good_documents_and_rejects_bad_ones(spark, s
 def test_packing_tokenizes_and_cuts_each_document_in_one_python_call(spark, sample_dir):
     plan = plan_of(recipes.training_pieces(read_table(spark, sample_dir, "documents")))
     assert (plan.count("ArrowEvalPython"), plan.count("cut(encoded(")) == (3, 1)
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    main(["license_findings", write_corpus(tmp_path, ["MIT License"], {}), str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).first().labels == "mit"

@@ -54,4 +54,5 @@ def test_written_shards_hold_the_assigned_documents(spark, tmp_path):
     write_shards(docs, str(tmp_path / "shards"), 7)
     columns = ["doc_id", "text", "shard"]
     written = spark.read.parquet(str(tmp_path / "shards")).select(columns).collect()
-    assert sorted(written) == sorted(assign_shards(docs, 7, stored_size("text")).select(columns).collect())
+    assigned = assign_shards(docs, 7, stored_size("text")).select(columns).collect()
+    assert sorted(written) == sorted(assigned)

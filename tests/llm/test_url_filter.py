@@ -8,9 +8,9 @@ from tests.llm.corpus import plan_of
 # Made-up addresses under names that are reserved for examples.
 LABELLED = [
     (f"https://{first}-{second}.example/{second}/{number}", blocked)
-    for blocked, words in ((True, ["casino", "pills", "poker"]), (False, ["museum", "garden", "science"]))
+    for blocked, words in ((True, "casino pills poker"), (False, "museum garden science"))
     for number, first in enumerate(["best", "my", "top", "city"])
-    for second in words
+    for second in words.split()
 ]
 UNTRAINED = UrlModel([0.0] * 16)
 
@@ -82,7 +82,7 @@ def test_the_longest_fitting_rule_decides(spark):
 
 def test_long_and_repeated_urls_and_clashing_columns(spark, model):
     long = "http://plain.test/" + "x" * 50_000 + "/poker" * 20_000
-    pages = urls(spark, [long, long]).withColumns({"Host": F.lit(1), "a.b": F.lit(2), "verdict": F.lit(3)})
+    pages = urls(spark, [long, long]).withColumns(dict.fromkeys(["Host", "a.b", "verdict"], F.lit(1)))
     judged = judge_urls(pages, model)
     assert judged.columns == "page_id url a.b host path rule verdict block_probability".split()
     assert [row.verdict for row in judged.collect()] == ["block", "block"]

@@ -43,8 +43,8 @@ def test_a_shared_run_of_the_guaranteed_length_is_always_found_and_located(spark
         return " ".join(f"{name}{at}" for at in range(count))
 
     pairs = [
-        (at, f"{filler('a', at)} {filler(f's{at}-', 12)} {filler('b', 30)}", f"c {filler(f's{at}-', 12)} d")
-        for at in range(80)
+        (at, f"{filler('a', at)} {shared} {filler('b', 30)}", f"c {shared} d")
+        for at, shared in enumerate(filler(f"s{n}-", 12) for n in range(80))
     ]
     left, right = Winnowing().fingerprint("left"), Winnowing().fingerprint("right")
     rows = spark.createDataFrame(pairs, "start int, left string, right string")
@@ -57,7 +57,8 @@ def test_likeness_follows_the_shared_part(spark):
     pairs = [(whole, whole), (whole, whole[:2500] + prose(2, 500)), (whole, prose(2, 999))]
     rows = spark.createDataFrame([*pairs, (whole, None), ("", None)], "left string, right string")
     value = likeness(Winnowing().fingerprint("left"), Winnowing().fingerprint("right"))
-    assert [row[0] for row in rows.select(value).collect()] == [1, pytest.approx(1 / 3, abs=0.1), 0, 0, 1]
+    found = [row[0] for row in rows.select(value).collect()]
+    assert found == [1, pytest.approx(1 / 3, abs=0.1), 0, 0, 1]
 
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
