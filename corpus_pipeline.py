@@ -4,11 +4,14 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the c
 tables ``documents`` and ``labels``. All but the last return the rows that they keep, unchanged.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsgauge.llm import jaccard, packing, quality_rules, recipes
 from newsgauge.llm.tables import read_table
-from newsgauge.scratch import materialize
+from newsgauge.scratch import materialize, release
+from newsgauge.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("data_dir", help="a folder with the tables documents and labels")
+    parser.add_argument("output", help="a new folder to write one row per sequence to")
+    arguments = parser.parse_args()
+
+    spark = build_session("corpus pipeline")
+    try:
+        packing.assemble(run(spark, arguments.data_dir)).write.parquet(arguments.output)
+    finally:
+        release(spark)
+
+
+if __name__ == "__main__":
+    main()
