@@ -94,7 +94,8 @@ def write_shards(docs: DataFrame, path: str, n_shards: int) -> None:
 def _in_line(rows: DataFrame, size: Column, order: Sequence[str]) -> DataFrame:
     """The sorted rows with a rising ``place``, and a ``part`` for each 65,536 rows of a partition.
 
-    The sort draws its boundaries from a sample, so the result is written down to keep them fixed.
+    The sort draws its boundaries from a sample. Its input is written down so that the sample does not
+    compute it a second time, and its result so that the boundaries stay fixed.
     """
     keyed = rows.select(
         F.struct(*other_columns(rows, ["shard", "slot", "byte_offset"])).alias("row"),
@@ -102,10 +103,11 @@ def _in_line(rows: DataFrame, size: Column, order: Sequence[str]) -> DataFrame:
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         F.monotonically_increasing_id().alias("arrival"),
     )
-    line = keyed.orderBy("key", "size", F.xxhash64("row"), "arrival").select(
-        "row", "size", F.monotonically_increasing_id().alias("place")
-    )
-    return materialize(line, "shard-line").withColumn("part", integer_block("place"))
+    with temporary(keyed, "shard-rows") as keyed:
+        line = keyed.orderBy("key", "size", F.xxhash64("row"), "arrival").select(
+            "row", "size", F.monotonically_increasing_id().alias("place")
+        )
+        return materialize(line, "shard-line").withColumn("part", integer_block("place"))
 
 
 def _stretch_of_middle(n_shards: int, total: int) -> Column:
