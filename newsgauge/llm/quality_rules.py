@@ -26,12 +26,12 @@ class Limits:
 
     A score of 0 means that a text is as likely under either distribution. Good texts lie about there
     when the corpus is mostly good, so ``min_score`` is below it: n-grams must on average be at least
-    three quarters as likely in trusted text as in the corpus.
+    85 percent as likely in trusted text as in the corpus.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    min_score: float = math.log(0.75)
+    min_score: float = math.log(0.85)
 
 
 @dataclass(frozen=True)
@@ -42,12 +42,13 @@ class NgramRatios:
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, raw: DataFrame, n_buckets: int = 1 << 16, smoothing: float = 1.0
+        cls, trusted: DataFrame, raw: DataFrame, n_buckets: int = 1 << 16, smoothing: float = 6.0
     ) -> "NgramRatios":
         """Count every n-gram in the ``text`` of both tables. Only two counts per bucket are gathered.
 
         Raw counts are scaled to the trusted total before ``smoothing`` is added to both, so that a
-        bucket without evidence has the ratio 1. If either table has no words, all buckets do.
+        bucket without evidence has the ratio 1. If either table has no words, all buckets do. Less
+        smoothing makes a small corpus reject good texts merely for not being among the trusted ones.
         """
         texts = trusted.select("text", F.lit(True).alias("is_trusted")).unionByName(
             raw.select("text", F.lit(False).alias("is_trusted"))

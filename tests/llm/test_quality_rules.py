@@ -53,7 +53,7 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     raw = [*trusted, "buy buy now", "the dog sat", "", None]
     good, every = (Counter(gram for text in texts for gram in grams(text)) for texts in (trusted, raw))
     scale = good.total() / every.total()
-    ratios = NgramRatios.fit(documents(spark, trusted), documents(spark, raw))
+    ratios = NgramRatios.fit(documents(spark, trusted), documents(spark, raw), smoothing=1)
     for row in judge_documents(documents(spark, raw), ratios).collect():
         logs = [math.log((good[gram] + 1) / (every[gram] * scale + 1)) for gram in grams(row.text)]
         assert row.score == pytest.approx(sum(logs) / max(len(logs), 1), abs=1e-4)

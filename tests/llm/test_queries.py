@@ -1,4 +1,5 @@
 import hashlib
+import os
 import struct
 import zlib
 
@@ -109,6 +110,13 @@ def test_the_likelihood_ratio_keeps_good_documents_and_rejects_bad_ones(spark, s
         assert kept.count(bool(label)) >= share * len(kept) > 0
 
 
+def test_the_likelihood_ratio_keeps_unlabelled_good_documents_of_a_tiny_corpus(spark):
+    tiny = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    good = queries.quality_scores(spark, tiny).where("predicted = 1").select("doc_id")
+    rows = queries.quality_verdicts(spark, tiny).where("NOT base_failed").join(good, "doc_id").collect()
+    assert sum(row.kept for row in rows) >= 0.98 * len(rows) > 100
+
+
 def test_packing_tokenizes_and_cuts_each_document_in_one_python_call(spark, sample_dir):
     plan = plan_of(recipes.training_pieces(read_table(spark, sample_dir, "documents")))
     assert (plan.count("ArrowEvalPython"), plan.count("cut(encoded(")) == (3, 1)
