@@ -40,7 +40,8 @@ def hot_keys(sizes: DataFrame, on: Sequence[str], size: Column, at_least: int) -
     if all(isinstance(field.dataType, T.NumericType) for field in sizes.schema):
         return largest
     n_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(sizes.columns)
-    so_far = F.sum(n_bytes).over(Window.orderBy(size.desc(), *on))
+    # These few rows are one partition already. Naming it spares a warning about unbounded windows.
+    so_far = F.sum(n_bytes).over(Window.partitionBy(size >= at_least).orderBy(size.desc(), *on))
     return largest.withColumn("_fits", so_far <= MAX_BROADCAST_BYTES).where("_fits").drop("_fits")
 
 
