@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.operators.joins import broadcast_if_small
+from newsgauge.operators.joins import broadcast_if_small, hot_keys
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _BYTES_PER_BROADCAST_ID = 24
+_HOT_ROWS = 256
 
 
 def or_empty(text: Column | str) -> Column:
@@ -71,3 +72,10 @@ def filter_by_id(
     ids = broadcast_if_small(ids, ids.count() * _BYTES_PER_BROADCAST_ID)
     joined = rows.join(ids, column, "left_semi" if keep else "left_anti")
     return joined.select(*other_columns(rows, []))
+
+
+def look_up(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str) -> DataFrame:
+    """Inner join with a row per key. Rows of the hottest keys meet a bounded broadcast instead."""
+    hot = F.broadcast(hot_keys(summary, on, F.col(size), _HOT_ROWS))
+    cold = rows.join(hot, on, "left_anti").join(summary, on)
+    return cold.unionByName(rows.join(hot, on))

@@ -8,7 +8,9 @@ before it is computed. For a threshold t:
 2. Equal sets become one row.
 3. Linked sets have sizes within a factor of t, and share one of the (1 - t) * n + 1 rarest shingles
    of each. Joining sets by that gives families, and the product has no link between two families.
-4. Each family is cut into blocks of rows by size. Blocks whose sizes can match are multiplied.
+4. In a crowded family, the sets close to its centre are sure to link; see ``family_cores``.
+5. Each family is cut into blocks of rows by size. Blocks whose sizes can match are multiplied,
+   unless both belong to that core.
 
 Shingles are compared by 64-bit hashes. No step emits a row per pair of documents.
 """
@@ -21,27 +23,31 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.lookup import bind
 from newsgauge.llm.block_product import LINK_SCHEMA, link_tiles
-from newsgauge.llm.columns import ascii_lower, filter_by_id, gram_hashes, words_of
+from newsgauge.llm.columns import ascii_lower, filter_by_id, gram_hashes, look_up, words_of
+from newsgauge.llm.family_cores import core_links
 from newsgauge.operators.components import connected_components
-from newsgauge.operators.joins import hot_keys
 from newsgauge.operators.running import Running, in_ranges, running
 from newsgauge.scratch import materialize, temporary
 
 BLOCK_ROWS = 1024
 BLOCK_ENTRIES = 1 << 19
 
-_HOT_ROWS = 256
 # Step 1 counts a share of the columns that exceeds 1 - t by so many percentage points.
 _SPARE_PERCENT = 10
 
 
 def similarity_groups(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_rows: int = BLOCK_ROWS
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    block_rows: int = BLOCK_ROWS,
+    count_links: bool = True,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for every document.
 
     Two documents link if they share at least ``percent`` of the distinct shingles that either has.
     ``component_id`` is the least id that links lead to, and ``n_links`` counts direct links.
+    Without ``count_links`` that column is left out, and large groups of near copies cost less.
 
     Texts are read whole, with A-Z lower-cased. One of fewer than ``shingle_words`` words is a single
     shingle; a null or blank one has none and links with nothing. Rows without an id are left out.
@@ -59,14 +65,17 @@ def similarity_groups(
     )
 
     members, sets = _distinct_sets(filter_by_id(docs, open_ids), shingles)
-    blocks = _blocks(sets, _families(sets, percent), block_rows)
+    families = _families(sets, percent)
+    cores = core_links(sets, families, percent, crowd_size=block_rows, pairwise=count_links)
+    blocks = _blocks(sets, families, cores, block_rows)
     links = _tiles(blocks, percent).mapInArrow(partial(link_tiles, percent=percent), LINK_SCHEMA)
-    outcomes = _outcomes(sets, materialize(links, "links"))
-    grouped = _look_up(members.where("n_shingles > 0"), outcomes, ["digest"], "n_docs")
+    outcomes = _outcomes(sets, materialize(links.unionByName(cores), "links"))
+    grouped = look_up(members.where("n_shingles > 0"), outcomes, ["digest"], "n_docs")
     blank = members.where("n_shingles = 0").withColumns(
         {"component_id": F.col("doc_id"), "n_links": F.lit(0)}
     )
-    return grouped.select(alone.columns).unionByName(blank.select(alone.columns)).unionByName(alone)
+    groups = grouped.select(alone.columns).unionByName(blank.select(alone.columns)).unionByName(alone)
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -75,7 +84,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Blank documents are groups of their own and stay. Rows without an id go. Of the rows that share
     a kept id, one per text stays.
     """
-    groups = similarity_groups(docs, shingle_words, percent)
+    groups = similarity_groups(docs, shingle_words, percent, count_links=False)
     ids = groups.groupBy("doc_id").agg(
         F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads"), F.count("*").alias("n_rows")
     )
@@ -155,7 +164,7 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("n_sets"), "shingle"))
     with temporary(shared, "shared-shingles") as shared:
         rare = materialize(
-            _look_up(entries, shared, ["shingle"], "n_sets")
+            look_up(entries, shared, ["shingle"], "n_sets")
             .withColumn("rank", rank.cast("long"))
             .where(100 * F.col("rank") >= percent * F.col("n_shingles"))
             .select(entries.columns),
@@ -171,25 +180,30 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("hub", F.when(opens_run, F.col("hub")))
         .withColumn("hub", F.last("hub", ignorenulls=True).over(by_size))
     )
-    spokes = _look_up(rare, materialize(hubs, "hubs"), ["shingle", "n_shingles"], "n_sets")
+    spokes = look_up(rare, materialize(hubs, "hubs"), ["shingle", "n_shingles"], "n_sets")
     return _components(spokes, "hub")
 
 
-def _blocks(sets: DataFrame, families: DataFrame, block_rows: int) -> DataFrame:
-    """Each family's sets by size, in blocks of bounded rows and entries; a huge set ends its block."""
-    members = sets.select("set_id", "n_shingles").join(families, "set_id")
+def _blocks(sets: DataFrame, families: DataFrame, cores: DataFrame, block_rows: int) -> DataFrame:
+    """Each family's sets by size, in blocks of bounded rows and entries; a huge set ends its block.
+
+    The blocks of a family's core are numbered from -1 down, and the others from 0 up.
+    """
+    members = (
+        sets.join(families, "set_id")
+        .join(cores, "set_id", "left")
+        .select("set_id", "n_shingles", "component", F.col("root").isNotNull().alias("in_core"))
+    )
     row_weight = BLOCK_ENTRIES // block_rows
+    number = F.floor(F.coalesce("before", F.lit(0)) / (row_weight * block_rows))
+    block = F.when(F.col("in_core"), -1 - number).otherwise(number)
     places = running(
-        in_ranges(members, "component", "n_shingles", "set_id"),
-        ["component"],
+        in_ranges(members, "component", "in_core", "n_shingles", "set_id"),
+        ["component", "in_core"],
         ["n_shingles", "set_id"],
         F.col("range_no"),
         before=Running(F.sum, F.greatest("n_shingles", F.lit(row_weight)), "before"),
-    ).select(
-        "set_id",
-        "component",
-        F.floor(F.coalesce("before", F.lit(0)) / (row_weight * block_rows)).alias("block"),
-    )
+    ).select("set_id", "component", block.alias("block"))
     blocks = (
         sets.join(places, "set_id")
         .groupBy("component", "block")
@@ -203,18 +217,21 @@ def _blocks(sets: DataFrame, families: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _tiles(blocks: DataFrame, percent: int) -> DataFrame:
-    """``(left, right)`` sets of every block alone, and of two blocks whose sizes allow a link."""
-    lower = blocks.select("component", F.col("block").alias("left_no"), "largest")
-    upper = blocks.where("block > 0").select("component", F.col("block").alias("right_no"), "smallest")
+    """``(left, right)`` sets of each block outside a core: alone, and with any that it may link with."""
+    sizes = blocks.select("component", "block", "smallest", "largest")
+    lower = sizes.toDF("component", "left_no", "left_smallest", "left_largest")
+    upper = sizes.where("block >= 0").toDF("component", "right_no", "right_smallest", "right_largest")
     pairs = lower.join(upper, "component").where(
-        (F.col("left_no") < F.col("right_no")) & (100 * F.col("largest") >= percent * F.col("smallest"))
+        (F.col("left_no") < F.col("right_no"))
+        & (100 * F.col("left_largest") >= percent * F.col("right_smallest"))
+        & (100 * F.col("right_largest") >= percent * F.col("left_smallest"))
     )
     pairs = materialize(pairs.select("component", "left_no", "right_no"), "tiles")
     crowded = filter_by_id(blocks, pairs.select("component").distinct(), column="component")
     for side in ("left", "right"):
         named = crowded.selectExpr("component", f"block AS {side}_no", f"sets AS `{side}`")
         pairs = pairs.join(named.hint("merge"), ["component", f"{side}_no"])
-    diagonal = blocks.select(F.col("sets").alias("left"))
+    diagonal = blocks.where("block >= 0").select(F.col("sets").alias("left"))
     return pairs.select("left", "right").unionByName(diagonal, allowMissingColumns=True)
 
 
@@ -236,7 +253,7 @@ def _outcomes(sets: DataFrame, links: DataFrame) -> DataFrame:
     leaders = placed.groupBy("component").agg(
         F.min("first_id").alias("component_id"), F.count("*").alias("n_sets")
     )
-    return materialize(_look_up(placed, leaders, ["component"], "n_sets"), "outcomes")
+    return materialize(look_up(placed, leaders, ["component"], "n_sets"), "outcomes")
 
 
 def _components(edges: DataFrame, other_end: str) -> DataFrame:
@@ -244,10 +261,3 @@ def _components(edges: DataFrame, other_end: str) -> DataFrame:
     ends = edges.select("set_id", other_end).where(F.col("set_id") != F.col(other_end)).distinct()
     labels = connected_components(ends.select([F.col(end).cast("string") for end in ends.columns]))
     return labels.select(F.col("node").cast("long").alias("set_id"), F.col("component").cast("long"))
-
-
-def _look_up(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str) -> DataFrame:
-    """Inner join with a row per key. Rows of the hottest keys meet a bounded broadcast instead."""
-    hot = F.broadcast(hot_keys(summary, on, F.col(size), _HOT_ROWS))
-    cold = rows.join(hot, on, "left_anti").join(summary, on)
-    return cold.unionByName(rows.join(hot, on))

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from newsgauge.llm import jaccard
+from newsgauge.llm import columns, jaccard
 from newsgauge.llm.block_product import Block, overlap_counts
 from newsgauge.operators import joins
 from tests.llm.corpus import ODD_TEXTS, documents, prose, reworded
@@ -45,13 +45,36 @@ def mixed_rows():
 @pytest.mark.parametrize("width, percent, block_rows", [(3, 90, 1024), (5, 80, 8), (2, 50, 16)])
 def test_groups_and_links_equal_brute_force(spark, monkeypatch, width, percent, block_rows):
     if block_rows < 1024:
-        monkeypatch.setattr(jaccard, "_HOT_ROWS", 4)
+        monkeypatch.setattr(columns, "_HOT_ROWS", 4)
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     rows = mixed_rows()
     found = jaccard.similarity_groups(documents(spark, rows), width, percent, block_rows)
     assert sorted(map(tuple, found.collect())) == by_brute_force(rows, width, percent)
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_crowd_of_near_copies_is_multiplied_only_with_its_fringe(spark, monkeypatch, count_links):
+    n_tiles, all_tiles = [], jaccard._tiles
+
+    def counted_tiles(blocks, percent):
+        tiles = all_tiles(blocks, percent)
+        n_tiles.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    words = [f"w{at}" for at in range(104)]
+    crowd = [[*words, f"own{at}"] for at in range(600)]
+    # Shorter and longer texts, which lie within, on and beyond the bounds of the core and of a link.
+    fringe = [words[cut:] for cut in (10, 11, 19, 20, 21, 60)] + [words[:-cut] for cut in (10, 11, 40)]
+    fringe += [words + [f"{n}more{at}" for at in range(n)] for n in (11, 12, 24, 25, 26)]
+    rows = list(enumerate(map(" ".join, crowd + fringe)))
+
+    found = jaccard.similarity_groups(documents(spark, rows), block_rows=16, count_links=count_links)
+    expected = [row if count_links else row[:3] for row in by_brute_force(rows, 5, 80)]
+    assert sorted(map(tuple, found.collect())) == expected
+    assert n_tiles[0] <= len(rows) / 16 + 2
+
+
 def test_repeated_rows_and_ids_count_as_documents(spark):
     first, second = prose(1, 50), prose(2, 50)
     rows = [(1, first), (1, first), (2, second), (2, first), (3, None), (3, "x")]
