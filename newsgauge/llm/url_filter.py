@@ -81,12 +81,18 @@ class UrlModel:
         l2: float = 1e-3,
         max_steps: int = 40,
         tolerance: float = 1e-3,
+        false_block_cost: float = 1.0,
     ) -> "UrlModel":
         """Learn from a table of ``url`` and boolean ``blocked``, by gradient descent.
 
         At most ``max_examples`` distinct rows are used, chosen by hash. Rows with a null in either
         column are ignored. Without examples every URL gets the probability 0.5.
+
+        A wanted URL weighs ``false_block_cost`` times as much as a blocked one. At 1, a table with as
+        many of each leaves an unfamiliar URL at even odds; above 1, blocking it takes evidence.
         """
+        if false_block_cost <= 0:
+            raise ValueError("false_block_cost must be positive.")
         examples = (
             labelled.select("url", F.col("blocked").cast("int").alias("label"))
             .dropna()
@@ -94,6 +100,7 @@ class UrlModel:
             .orderBy(F.xxhash64("url"), "url", "label")
             .limit(max_examples)
             .select("label", hashed_grams(host_of("url"), path_of("url"), n_buckets).alias("grams"))
+            .withColumn("cost", F.when(F.col("label") == 0, float(false_block_cost)).otherwise(1.0))
         )
         point, rate = [0.0] * (n_buckets + 1), 1.0
         with cached(examples):
@@ -162,8 +169,9 @@ def judge_urls(
 
 
 def _gradient(examples: DataFrame, n_examples: int, point: list[float], l2: float) -> list[float]:
-    """The slope of the mean log loss plus penalty. The last entry of ``point`` is the bias."""
-    error = UrlModel(point[:-1], point[-1]).probability_of(F.col("grams")) - F.col("label")
+    """The slope of the mean weighted log loss plus penalty. The last entry of ``point`` is the bias."""
+    probability = UrlModel(point[:-1], point[-1]).probability_of(F.col("grams"))
+    error = F.col("cost") * (probability - F.col("label"))
     bias = F.struct(F.lit(len(point) - 1).alias("bucket"), F.lit(1.0).alias("value"))
     sums = (
         add_fields(examples, F.struct(error.alias("error")))

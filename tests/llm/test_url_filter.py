@@ -30,7 +30,9 @@ def model(labelled):
     return UrlModel.fit(labelled, n_buckets=1024, l2=0.01)
 
 
-def test_the_fit_reaches_the_optimum_that_newtons_method_finds(labelled, model):
+@pytest.mark.parametrize("false_block_cost", [1, 2])
+def test_the_fit_reaches_the_optimum_that_newtons_method_finds(labelled, false_block_cost):
+    model = UrlModel.fit(labelled, n_buckets=1024, l2=0.01, false_block_cost=false_block_cost)
     grams = hashed_grams(host_of("url"), path_of("url"), 1024)
     rows = labelled.dropna().distinct().select("blocked", grams.alias("grams")).collect()
     inputs, labels = np.zeros((len(rows), 1025)), np.array([row.blocked for row in rows])
@@ -38,11 +40,11 @@ def test_the_fit_reaches_the_optimum_that_newtons_method_finds(labelled, model):
     for at, row in enumerate(rows):
         for bucket, value in row.grams:
             inputs[at, bucket] += value
-    weights = np.zeros(1025)
+    weights, shares = np.zeros(1025), np.where(labels, 1, false_block_cost) / len(rows)
     for _ in range(8):
         p = 1 / (1 + np.exp(-inputs @ weights))
-        curvature = inputs.T * (p * (1 - p)) @ inputs / len(rows) + 0.01 * np.eye(1025)
-        weights -= np.linalg.solve(curvature, inputs.T @ (p - labels) / len(rows) + 0.01 * weights)
+        curvature = inputs.T * (shares * p * (1 - p)) @ inputs + 0.01 * np.eye(1025)
+        weights -= np.linalg.solve(curvature, inputs.T @ (shares * (p - labels)) + 0.01 * weights)
     assert [*model.weights, model.bias] == pytest.approx(weights, abs=0.05)
 
 
