@@ -284,6 +284,7 @@ class KeyedTable:
 
     def _blank(self, folders: set[str]) -> None:
         for folder in folders:
+            self.turn.confirm()
             empty = no_rows(self.spark, self.schema).drop(*self._layout([]).columns())
             empty.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
@@ -303,6 +304,7 @@ class KeyedTable:
         return rows.sortWithinPartitions(*columns, *[name for name in self.key if name not in columns])
 
     def _save(self, rows: DataFrame, mode: str) -> None:
+        self.turn.confirm()
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._layout([]).columns()).parquet(self.path)
 

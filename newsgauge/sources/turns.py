@@ -2,18 +2,23 @@
 
 A job announces itself with a file of its own and then looks for the files of others. Of two that do
 so at once, at least one sees the other and steps back. That needs no atomic rename, so it works on
-object stores too. A file that is no longer renewed, as after a crash, stops counting.
+object stores too. A file that is no longer renewed, as after a crash, stops counting. A job that
+was merely stalled for so long finds that out and fails, since what it has read may be out of date.
 """
 
+import logging
 import random
 import threading
 import time
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 from newsgauge.sources.files import hadoop_path
 
+log = logging.getLogger(__name__)
+
 LEASE_SECONDS = 120
 PATIENCE_SECONDS = 6 * 3600
 
@@ -22,6 +27,10 @@ class TableBusyError(RuntimeError):
     """Another job has held the table for longer than this one is willing to wait."""
 
 
+class TurnLostError(RuntimeError):
+    """This job's claim went unrenewed for so long that another may have changed the table."""
+
+
 class WriteTurn:
     """A context in which no other job has the turn. It may be entered again by the same thread."""
 
@@ -41,14 +50,21 @@ class WriteTurn:
             raise
         self._depth += 1
 
-    def __exit__(self, *error) -> None:
+    def __exit__(self, error_type, *details) -> None:
         self._depth -= 1
         try:
             if not self._depth:
                 self._claim.withdraw()
+            if error_type is None:
+                self.confirm()
         finally:
             self._threads.release()
 
+    def confirm(self) -> None:
+        """Raise unless the turn has been held without a break. Call it within the context."""
+        if self._claim.has_lapsed():
+            raise TurnLostError(f"The claim in {self.folder} ran out; run the job again.")
+
     def _wait_for_turn(self) -> "_Claim":
         started = time.monotonic()
         while True:
@@ -71,6 +87,7 @@ class _Claim:
     def __init__(self, spark: SparkSession, folder: str):
         self._name = uuid.uuid4().hex
         self._file_system, self._file = hadoop_path(spark, f"{folder}/{self._name}")
+        self._held_until = time.time() + LEASE_SECONDS
         self._touch()
         self._is_withdrawn = threading.Event()
         self._renewer = threading.Thread(target=self._keep_renewing, daemon=True)
@@ -83,14 +100,25 @@ class _Claim:
         now = renewed.pop(self._name)
         return all(now - millis > 1000 * LEASE_SECONDS for millis in renewed.values())
 
+    def has_lapsed(self) -> bool:
+        """Once true it stays so. The wall clock also counts the time that a machine was suspended."""
+        return time.time() > self._held_until
+
     def withdraw(self) -> None:
         self._is_withdrawn.set()
         self._renewer.join()
         self._file_system.delete(self._file, False)
 
     def _keep_renewing(self) -> None:
-        while not self._is_withdrawn.wait(LEASE_SECONDS / 4):
-            self._touch()
+        while not self._is_withdrawn.wait(LEASE_SECONDS / 4) and not self.has_lapsed():
+            started = time.time()
+            try:
+                self._touch()
+            except Py4JError as error:
+                log.warning("Could not renew the claim %s: %s", self._name, error)
+                continue
+            if not self.has_lapsed():
+                self._held_until = started + LEASE_SECONDS
 
     def _touch(self) -> None:
         self._file_system.create(self._file, True).close()

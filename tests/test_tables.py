@@ -1,6 +1,7 @@
 """Keyed day tables and the scratch folder."""
 
 import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -132,6 +134,37 @@ def test_the_claim_of_a_crashed_writer_lapses_and_is_left_alone(spark, table, tm
     assert list(claim.parent.iterdir()) == [claim]
 
 
+def fail_renewals(monkeypatch, n_failures: int) -> None:
+    """Let the storage refuse the next claim files, in an outage that is made up for the test."""
+    touch, failures = turns._Claim._touch, [Py4JError("storage unavailable")] * n_failures
+
+    def unreliable(claim) -> None:
+        if failures:
+            raise failures.pop()
+        touch(claim)
+
+    monkeypatch.setattr(turns._Claim, "_touch", unreliable)
+
+
+def test_a_writer_whose_claim_ran_out_fails_and_changes_nothing(spark, table, monkeypatch):
+    monkeypatch.setattr(turns, "LEASE_SECONDS", 1)
+    with pytest.raises(turns.TurnLostError), table.turn:
+        fail_renewals(monkeypatch, 4)
+        time.sleep(1.6)
+        table.upsert(changes(spark, post("z")))
+    assert values(table.read(), "post_id") == ["a", "b", "c"]
+
+
+def test_a_claim_outlasts_one_failed_renewal(spark, table, monkeypatch):
+    monkeypatch.setattr(turns, "LEASE_SECONDS", 2)
+    monkeypatch.setattr(turns, "PATIENCE_SECONDS", 0)
+    with table.turn:
+        fail_renewals(monkeypatch, 1)
+        time.sleep(2.5)
+        with pytest.raises(turns.TableBusyError):
+            post_table(spark, table.path).upsert(changes(spark, post("z")))
+
+
 def test_update_adds_no_row(spark, table, any_join):
     rows = [post(name, second, upvotes=1) for name, second in [("a", 0), ("z", 0), ("a", 9 * DAY)]]
     table.update(changes(spark, *rows, columns=["upvotes"]))
