@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from newsgauge.llm.batches import chunks
 from newsgauge.llm.columns import indexes, or_empty
-from newsgauge.llm.vocabulary import Vocabulary, chunks
+from newsgauge.llm.vocabulary import Vocabulary
 
 LEAF_CHARS = 32_768
 FIRST_WINDOW_CHARS = 64

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsgauge.llm.batches import chunks
 from newsgauge.llm.bin_completion import pack_sizes
 from newsgauge.llm.columns import other_columns
-from newsgauge.llm.vocabulary import chunks
 from newsgauge.scratch import materialize
 
 POOL_PIECES = 8192

@@ -6,7 +6,7 @@ the ids. Texts are then put together by array lookups.
 
 import json
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -16,12 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from newsgauge.llm.batches import CHUNK_SIZE, chunks, limit_batch_bytes
 from newsgauge.operators.joins import MAX_BROADCAST_BYTES
 
-CHUNK_SIZE = 4 << 20
 REMEMBERED_BYTES = 48 << 20
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WORDS_PER_CALL = 4096
 _WORDS_PER_CHUNK = 65_536
 # The UTF-8 forms, as numbers, of all white space beyond ASCII.
@@ -40,8 +39,7 @@ class Vocabulary:
         Texts take many times their size while they are encoded, so unless the session has a limit of
         its own for the bytes of an Arrow batch, it gets one.
         """
-        if spark.conf.get(_BATCH_BYTES, None) is None:
-            spark.conf.set(_BATCH_BYTES, CHUNK_SIZE * 7 // 8)
+        limit_batch_bytes(spark)
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -151,16 +149,6 @@ class Codec:
         )
 
 
-def chunks(sizes: pa.Array, limit: int = CHUNK_SIZE) -> Iterator[slice]:
-    """Consecutive stretches of rows whose sizes add up to ``limit`` at most, or single larger rows."""
-    before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-    start = 0
-    while start < len(sizes):
-        end = max(int(np.searchsorted(before, before[start] + limit, "right")) - 1, start + 1)
-        yield slice(start, end)
-        start = end
-
-
 def _appended(values: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
     """Small additions join the last chunk, so that chunks stay few and large ones are not copied."""
     parts = values.chunks

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer, decoders, models
 
 from newsgauge.llm import bpe
 from newsgauge.llm import vocabulary as vocabulary_module
+from newsgauge.llm.batches import CHUNK_SIZE
 from newsgauge.llm.recipes import BYTE_TOKENIZER, WORD_TOKENIZER
 from newsgauge.llm.vocabulary import Codec, Vocabulary, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -121,4 +122,4 @@ def test_batches_of_long_texts_reach_python_in_bounded_size(spark):
     session = spark.newSession()
     Vocabulary(session, tokenizer_path(BYTE_TOKENIZER))
     texts = session.range(1000, numPartitions=1).select(batch_bytes(F.lpad("id", 20_000, "x")))
-    assert max(texts.collect())[0] <= vocabulary_module.CHUNK_SIZE
+    assert max(texts.collect())[0] <= CHUNK_SIZE
