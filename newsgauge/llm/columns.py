@@ -34,15 +34,10 @@ def indexes(count: Column, step: int = 1) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step))).otherwise(nothing)
 
 
-def gram_hashes(items: Column, width: int, count: Column | None = None) -> Column:
-    """A 64-bit hash of every ``width`` consecutive items, or of those at the first ``count`` starts.
-
-    A gram that runs past the end is the hash of the items that it does hold.
-    """
-    count = F.size(items) - (width - 1) if count is None else count
-    return F.transform(
-        indexes(count), lambda at: F.xxhash64(*[F.get(items, at + step) for step in range(width)])
-    )
+def gram_hashes(items: Column, width: int) -> Column:
+    """A 64-bit hash of every ``width`` consecutive items."""
+    starts = indexes(F.size(items) - (width - 1))
+    return F.transform(starts, lambda at: F.xxhash64(*[F.get(items, at + k) for k in range(width)]))
 
 
 def other_columns(rows: DataFrame, names: Sequence[str]) -> list[Column]:

@@ -15,16 +15,16 @@ before it is computed. For a threshold t:
 Shingles are compared by 64-bit hashes. No step emits a row per pair of documents.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsgauge.functions.lookup import bind
+from newsgauge.llm.batches import limit_batch_bytes
 from newsgauge.llm.block_product import LINK_SCHEMA, link_tiles
-from newsgauge.llm.columns import ascii_lower, filter_by_id, gram_hashes, look_up, words_of
+from newsgauge.llm.columns import filter_by_id, look_up
 from newsgauge.llm.family_cores import core_links
+from newsgauge.llm.shingles import share_of_set, whole_set
 from newsgauge.operators.components import connected_components
 from newsgauge.operators.running import Running, in_ranges, running
 from newsgauge.scratch import materialize, temporary
@@ -57,14 +57,14 @@ def similarity_groups(
     if not (shingle_words >= 1 and 1 <= percent <= 100):
         raise ValueError("shingle_words must be positive, and percent from 1 to 100.")
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    shingles = shingle_set(F.col("text"), shingle_words)
-    screened = _screen(docs, shingles, percent)
+    limit_batch_bytes(docs.sparkSession)
+    screened = _screen(docs, shingle_words, percent)
     open_ids = screened.where("may_link").select("doc_id")
     alone = filter_by_id(screened, open_ids, keep=False).select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).alias("n_links")
     )
 
-    members, sets = _distinct_sets(filter_by_id(docs, open_ids), shingles)
+    members, sets = _distinct_sets(filter_by_id(docs, open_ids), shingle_words)
     families = _families(sets, percent)
     cores = core_links(sets, families, percent, crowd_size=block_rows, pairwise=count_links)
     blocks = _blocks(sets, families, cores, block_rows)
@@ -94,33 +94,17 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return untouched if affected.where("leads").isEmpty() else untouched.union(repeated)
 
 
-def shingle_set(text: Column, shingle_words: int) -> Column:
-    """The hashes of a text's distinct shingles."""
-
-    def of_words(words: Column) -> Column:
-        count = F.greatest(F.size(words) - shingle_words + 1, F.least(F.size(words), F.lit(1)))
-        return F.array_distinct(gram_hashes(words, shingle_words, count))
-
-    return bind(words_of(ascii_lower(text)), of_words)
-
-
-def _screen(docs: DataFrame, shingles: Column, percent: int) -> DataFrame:
+def _screen(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``(doc_id, n_shingles, may_link)``, where false proves that a document has no link.
 
     A fixed range of the columns is counted over all documents. Unshared shingles in the other
     columns could only add to the proof, so a document that escapes it just goes on to the product.
     """
-    counted_percent = 100 - percent + _SPARE_PERCENT
-
-    def summary(hashes: Column) -> Column:
-        counted = F.filter(hashes, lambda shingle: F.pmod(shingle, 100) < counted_percent)
-        n_shingles = F.size(hashes).cast("long")
-        return F.array(F.struct(n_shingles.alias("n_shingles"), counted.alias("counted")))
-
-    rows = docs.select("doc_id", F.inline(bind(shingles, summary)))
+    counted = share_of_set("text", shingle_words, 100 - percent + _SPARE_PERCENT)
+    rows = docs.select("doc_id", counted.alias("set")).select("doc_id", "set.*")
     with temporary(rows.withColumn("row_id", F.monotonically_increasing_id()), "columns") as rows:
         unshared = (
-            rows.select("row_id", F.explode("counted").alias("shingle"))
+            rows.select("row_id", F.explode("shingles").alias("shingle"))
             .groupBy("shingle")
             .agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_rows"))
             .where("n_rows = 1")
@@ -133,16 +117,10 @@ def _screen(docs: DataFrame, shingles: Column, percent: int) -> DataFrame:
         return materialize(screened.select("doc_id", size, may_link.alias("may_link")), "screened")
 
 
-def _distinct_sets(docs: DataFrame, shingles: Column) -> tuple[DataFrame, DataFrame]:
+def _distinct_sets(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
     """Each document's set ``digest``, and a row per distinct set with its ``shingles``."""
-    hashes = docs.select("doc_id", F.explode(F.array(F.sort_array(shingles))).alias("shingles"))
-    described = hashes.withColumns(
-        {
-            "n_shingles": F.size("shingles").cast("long"),
-            "digest": F.unhex(F.sha2(F.col("shingles").cast("string"), 224)),
-        }
-    )
-    with temporary(described, "shingles") as rows:
+    described = docs.select("doc_id", whole_set("text", shingle_words).alias("set"))
+    with temporary(described.select("doc_id", "set.*"), "shingles") as rows:
         sets = (
             rows.where("n_shingles > 0")
             .groupBy("digest", "n_shingles")
