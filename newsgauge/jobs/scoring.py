@@ -105,7 +105,7 @@ def rescore(
 ) -> DataFrame:
     """Write ``posts`` with new scores to ``target``, and count the moves between labels."""
     target.create()
-    target.write(with_scores(posts, stamped_scores(posts, scorer, run_time)))
+    target.write(with_scores(posts, stamped_scores(posts, scorer, run_time)), like=posts)
     old_label = F.coalesce(scores.label(), F.lit("Unscored")).alias("old_label")
     return (
         target.read()

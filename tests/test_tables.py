@@ -20,6 +20,7 @@ from newsgauge.schemas import POST_KEY, STORED_POST
 from newsgauge.sources import tables, turns
 from newsgauge.sources.tables import DELETED, DayTable, Written, post_table
 from tests.builders import DAY, data_files, frame, post, stored_posts, values
+from tests.work import measured_work
 
 
 @pytest.fixture
@@ -98,6 +99,71 @@ def test_a_growing_day_is_divided_and_a_change_rewrites_only_its_slice(spark, tm
     assert values(table.read(), "post_id") == ["z"]
 
 
+@pytest.fixture
+def four_days(spark, tmp_path, monkeypatch):
+    """Days of 500 posts that count as large, where a broadcast holds a few dozen keys."""
+    monkeypatch.setattr(tables, "MIN_BYTES_PER_FILE", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1200)
+    rows = [post(f"p{n:04}", n % 4 * DAY + n, author="ann", upvotes=0) for n in range(2000)]
+    return stored_posts(spark, tmp_path / "posts", rows), rows
+
+
+@pytest.mark.parametrize(
+    ("method", "columns"), [("upsert", None), ("upsert", ["upvotes"]), ("update", ["upvotes"])]
+)
+def test_changes_beyond_a_broadcast_shuffle_no_stored_rows(spark, four_days, tmp_path, method, columns):
+    table, rows = four_days
+    changed = [{**row, "upvotes": 1} for row in rows[::51]]
+    new = [post("y", 7, upvotes=1), post("z", 9 * DAY, upvotes=1)]
+    with measured_work(spark, tmp_path, broadcast_by_estimate=False) as work:
+        written = getattr(table, method)(changes(spark, *changed, *new, columns=columns))
+
+    expected = [(row["post_id"], "ann", int(n % 51 == 0)) for n, row in enumerate(rows)]
+    added = [("y", None, 1), ("z", None, 1)] if method == "upsert" else []
+    assert values(table.read(), "post_id", "author", "upvotes") == expected + added
+    assert written.n_rows == 42
+    assert work.rows_shuffled < 250
+    for path in data_files(table.path):
+        times = pq.read_table(path)["post_time"].to_pylist()
+        assert times == sorted(times)
+
+
+def test_changes_that_derive_from_the_table_apply_once_in_every_group(four_days):
+    table, _ = four_days
+    # The first day's changes exceed a broadcast on their own.
+    chosen = table.read().where("post_date = '2025-11-01' OR int(substr(post_id, 2)) % 31 = 0")
+    highest = table.read().agg((F.max("upvotes") + 1).alias("upvotes"))
+    table.update(chosen.select(*POST_KEY).crossJoin(highest))
+    expected = [(f"p{n:04}", int(n % 4 == 0 or n % 31 == 0)) for n in range(2000)]
+    assert values(table.read(), "post_id", "upvotes") == expected
+
+
+def test_changes_that_fail_between_groups_can_be_repeated(spark, four_days, monkeypatch):
+    table, rows = four_days
+    changed = changes(spark, *[{**row, "upvotes": 1} for row in rows[::51]], post("z", upvotes=1))
+    saves = [table._save]
+    monkeypatch.setattr(table, "_save", lambda *arguments: saves.pop()(*arguments))
+    with pytest.raises(IndexError):
+        table.upsert(changed)
+    post_table(spark, table.path).upsert(changed)
+    expected = [(f"p{n:04}", int(n % 51 == 0)) for n in range(2000)]
+    assert values(table.read(), "post_id", "upvotes") == [*expected, ("z", 1)]
+
+
+@pytest.mark.parametrize("method", ["write", "upsert"])
+def test_a_large_new_day_is_sliced_as_it_is_first_written(spark, tmp_path, monkeypatch, method):
+    monkeypatch.setattr(tables, "MAX_SLICE_BYTES", 60_000)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 60_000)
+    rows = [post("a"), *[post(f"p{n:03}", DAY + n, text=os.urandom(250).hex()) for n in range(400)]]
+    table = stored_posts(spark, tmp_path / "posts", rows[:1] if method == "upsert" else [])
+    with measured_work(spark, tmp_path) as work:
+        getattr(table, method)(changes(spark, *rows))
+    # An upsert saves its changes before it applies them.
+    assert work.rows_written == len(rows) * (2 if method == "upsert" else 1)
+    assert all(path.stat().st_size <= 60_000 for path in data_files(table.path))
+    assert values(table.matching(changes(spark, *rows)), "post_id") == [row["post_id"] for row in rows]
+
+
 @pytest.mark.parametrize("order", [1, -1])
 def test_a_table_refuses_changes_under_another_slicing(spark, tmp_path, order):
     path = str(tmp_path)

@@ -13,6 +13,7 @@ _ESTIMATE_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
+    rows_written: int = 0
 
 
 @contextmanager
@@ -29,6 +30,7 @@ def measured_work(spark, folder: Path, broadcast_by_estimate: bool = True) -> It
         if metrics := json.loads(line).get("Task Metrics"):
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.rows_written += metrics["Output Metrics"]["Records Written"]
 
 
 @contextmanager
