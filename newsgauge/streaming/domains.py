Keep waiting stories in buckets of state

Symptom: stream_story_corroboration took 5,743 CPU seconds per GB, 5,269 of them in Python.
Evidence: On 210,672 messages the stateful stage took 139 of 150 task seconds, only 3 in the JVM; Spark builds several pandas objects for every key of the state.
Fix: with_state lets keys share hash buckets, so Python is called once per bucket. There are 256 per shuffle partition, and the number is kept with the checkpoint. Older checkpoints of jobs that use with_state cannot be resumed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2216 -> 709 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11311 -> 1158 s, shuffle 0.69 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 64 -> 30 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 2148 -> 701 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -129,7 +129,8 @@ class StoryCorroboration(StreamJob):
         links = having(valid_messages(stream), story=story(), domain=domain())
         arrivals = links.select("story", F.unix_micros("msg_time").alias("reached_at"), "domain")
         earliest = combined(arrivals, ["story", "domain"], reached_at="min")
-        return with_state(earliest, "story", _first_arrivals, _story_changes, _STORY_CHANGE)
+        n_buckets = self.state_buckets()
+        return with_state(earliest, "story", _first_arrivals, _story_changes, _STORY_CHANGE, n_buckets)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         times = {name: F.timestamp_micros(name) for name in ("first_seen", "corroborated_at")}

@@ -5,6 +5,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from newsgauge.sources import files
+
+# More buckets cost a large batch more calls to Python; fewer make a small one load more state.
+BUCKETS_PER_PARTITION = 256
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -20,6 +25,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any operator that keeps state."""
@@ -29,13 +35,25 @@ class StreamJob(ABC):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch of what ``transform`` produces."""
 
+    def state_buckets(self) -> int:
+        """How many buckets the keys of ``with_state`` share.
+
+        Like Spark's own number of state partitions, it follows the session at the first start and is
+        then kept in the checkpoint.
+        """
+        if kept := files.partition_values(self.spark, self.checkpoint, "buckets"):
+            return int(kept[0])
+        n_buckets = BUCKETS_PER_PARTITION * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        files.make_folder(self.spark, f"{self.checkpoint}/buckets={n_buckets}")
+        return n_buckets
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for input at an interval such as ``"20 seconds"``, or stop once it is all read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._write_adaptively)
             .start()

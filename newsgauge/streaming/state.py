@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -39,25 +40,53 @@ def with_state(
     condense: Callable[[list[tuple]], list[tuple]],
     report: Callable[[list[tuple], list[tuple]], Iterable[tuple]],
     report_schema: str,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Keep a condensed list of rows per ``key``, a string, and report how each batch changes it.
 
     Rows are tuples of the other columns. ``condense`` gets the kept and the new ones in sorted order.
     If that changes the list, ``report`` gets it as before and after, and gives rows of the result,
     which start with the key. Nothing expires. Needs the ``update`` output mode.
+
+    Spark builds several pandas objects for every entry of the state that a batch touches, which costs
+    far more than a key's own work. Keys therefore share ``n_buckets`` entries by their hash. That
+    number must stay the same for as long as the checkpoint is used.
     """
-    columns = {field.name: T.ArrayType(field.dataType) for field in stream.schema if field.name != key}
+    names = [key, *[name for name in stream.columns if name != key]]
+    columns = {name: T.ArrayType(stream.schema[name].dataType) for name in names}
     result = T.DataType.fromDDL(f"{key} string, {report_schema}")
 
-    def update(group: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = after = list(zip(*state.get)) if state.exists else []
+    def update(_: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = _rows_by_key(state.get) if state.exists else {}
+        after = dict(before)
         for part in parts:
-            after = condense(sorted([*after, *zip(*[part[name].tolist() for name in columns])]))
-        if after != before:
-            state.update(tuple(map(list, zip(*after))))
-            if changes := [(*group, *change) for change in report(before, after)]:
-                yield pd.DataFrame(changes, columns=result.names)
+            for group, rows in _rows_by_key([part[name].tolist() for name in names]).items():
+                after[group] = condense(sorted([*after.get(group, []), *rows]))
+        if changed := [group for group in after if after[group] != before.get(group, [])]:
+            state.update(_as_columns(after))
+        changes = [
+            (group, *change)
+            for group in changed
+            for change in report(before.get(group, []), after[group])
+        ]
+        if changes:
+            yield pd.DataFrame(changes, columns=result.names)
 
-    return stream.groupBy(key).applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64(key), F.lit(n_buckets)) if n_buckets else F.col(key)
+    buckets = stream.withColumn("_bucket", bucket).groupBy("_bucket")
+    return buckets.applyInPandasWithState(
         update, result, schema(**columns), "update", GroupStateTimeout.NoTimeout
     )
+
+
+def _rows_by_key(columns: Sequence[list]) -> dict[str, list[tuple]]:
+    """The rows of the other ``columns`` for each value of the first."""
+    groups = {}
+    for row in zip(*columns):
+        groups.setdefault(row[0], []).append(row[1:])
+    return groups
+
+
+def _as_columns(groups: dict[str, list[tuple]]) -> tuple[list, ...]:
+    rows = [(group, *row) for group, kept in groups.items() for row in kept]
+    return tuple(map(list, zip(*rows)))

@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -196,6 +197,62 @@ def test_an_earlier_message_moves_a_story_to_its_own_day(feeder):
     assert values(job.result(), "first_domain", "second_domain", "n_domains") == [("c", "b", 2)]
 
 
+@pytest.fixture
+def three_buckets(monkeypatch) -> None:
+    """One bucket of state for each of the session's partitions, so that many keys share it."""
+    monkeypatch.setattr("newsgauge.streaming.job.BUCKETS_PER_PARTITION", 1)
+
+
+def state_entries_written(job, stream) -> int:
+    """Run one batch. Each entry that its last stateful step writes takes one call to Python."""
+    query = job.start(stream)
+    query.awaitTermination()
+    return query.recentProgress[0].stateOperators[0].numRowsUpdated
+
+
+def headlines(site: str, n_stories: int, sent: int) -> list[dict]:
+    fields = {"sent": sent, "partition": sent, "url": f"http://{site}"}
+    return [record(n, f"{site}{n}", title=f"story {n}", **fields) for n in range(n_stories)]
+
+
+def test_many_stories_share_few_entries_of_state_and_a_batch_writes_only_its_own(spark, feeder):
+    job = StoryCorroboration(spark, feeder.folder)
+    assert state_entries_written(job, feeder.stream(headlines("a", 4000, sent=0))) < 1000
+    assert state_entries_written(job, feeder.stream(headlines("b", 1, sent=1))) == 1
+    assert values(job.result(), "story", "first_domain", "second_domain") == [("story 0", "a", "b")]
+
+
+def test_waiting_stories_outlast_a_restart_with_more_partitions(spark, feeder, request):
+    setting = "spark.sql.shuffle.partitions"
+    request.addfinalizer(partial(spark.conf.set, setting, spark.conf.get(setting)))
+    StoryCorroboration(spark, feeder.folder).run(feeder.stream(headlines("a", 20, sent=0)))
+    spark.conf.set(setting, 7)
+    job = StoryCorroboration(spark, feeder.folder)
+    job.run(feeder.stream(headlines("b", 20, sent=1)))
+    assert values(job.result(), "first_domain", "second_domain") == [("a", "b")] * 20
+
+
+def test_stories_in_one_bucket_stay_apart_among_odd_and_repeated_messages(feeder, three_buckets):
+    # The broken records are made up for the test.
+    odd = [
+        raw_record(100, None),
+        raw_record(101, b'{"id": '),
+        record(102, None, title="story 9", url="http://x"),
+        record(103, title="story 9", url=None),
+        record(104, title="story 9", url="http://x", is_self=True),
+        *[record(105 + n, title=title, url=f"http://x{n}") for n, title in enumerate([None, "", "?!"])],
+    ]
+    waiting = headlines("b", 12, sent=2)
+    instalments = [waiting * 2 + odd, headlines("c", 4, sent=3) + odd, [], headlines("a", 2, sent=1)]
+    job = feeder.feed(StoryCorroboration, instalments)
+    assert values(job.result(), "story", "first_domain", "second_domain", "n_domains") == [
+        ("story 0", "a", "b", 3),
+        ("story 1", "a", "b", 3),
+        ("story 2", "b", "c", 2),
+        ("story 3", "b", "c", 2),
+    ]
+
+
 def test_later_posts_withdraw_an_alert(spark, feeder):
     job = DomainAlerts(spark, feeder.folder)
     for score, n_alerts in [(0.9, 6), (0.1, 0)]:
