Keep authors' runs of posts in buckets of state

Symptom: stream_author_bursts took 2,815 CPU seconds per GB, 2,385 of them in Python.
Evidence: On 210,672 messages the stage that keeps each author's runs took 62 of 74 task seconds, only 2 in the JVM; it called Python once per author.
Fix: Authors share hash buckets of state, which with_state now always uses. The bucket is text, since sorting by a number reserves more memory. Start the jobs that use with_state on a new folder.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1398 -> 742 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6031 -> 1226 s, shuffle 0.67 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1443 -> 740 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -55,7 +55,7 @@ class AuthorBursts(StreamJob):
         runs = combined(posts, ["author", "slot"], first="min", last="max", n_posts="sum").drop("slot")
         condense = partial(_joined_runs, gap=self.gap_seconds)
         report = partial(_burst_changes, min_posts=self.min_posts)
-        return with_state(runs, "author", condense, report, _BURST_CHANGE)
+        return with_state(runs, "author", condense, report, _BURST_CHANGE, self.state_buckets())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         times = {name: F.timestamp_seconds(name) for name in ("burst_start", "burst_end")}

@@ -40,7 +40,7 @@ def with_state(
     condense: Callable[[list[tuple]], list[tuple]],
     report: Callable[[list[tuple], list[tuple]], Iterable[tuple]],
     report_schema: str,
-    n_buckets: int | None = None,
+    n_buckets: int,
 ) -> DataFrame:
     """Keep a condensed list of rows per ``key``, a string, and report how each batch changes it.
 
@@ -72,7 +72,8 @@ def with_state(
         if changes:
             yield pd.DataFrame(changes, columns=result.names)
 
-    bucket = F.pmod(F.xxhash64(key), F.lit(n_buckets)) if n_buckets else F.col(key)
+    # As text, because Spark reserves more memory to sort rows by a number.
+    bucket = F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("string")
     buckets = stream.withColumn("_bucket", bucket).groupBy("_bucket")
     return buckets.applyInPandasWithState(
         update, result, schema(**columns), "update", GroupStateTimeout.NoTimeout

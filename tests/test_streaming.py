@@ -198,9 +198,12 @@ def test_an_earlier_message_moves_a_story_to_its_own_day(feeder):
 
 
 @pytest.fixture
-def three_buckets(monkeypatch) -> None:
-    """One bucket of state for each of the session's partitions, so that many keys share it."""
+def three_buckets(spark, monkeypatch):
+    """One bucket of state per partition, which several keys share and which comes in several parts."""
     monkeypatch.setattr("newsgauge.streaming.job.BUCKETS_PER_PARTITION", 1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def state_entries_written(job, stream) -> int:
@@ -253,6 +256,31 @@ def test_stories_in_one_bucket_stay_apart_among_odd_and_repeated_messages(feeder
     ]
 
 
+def posts_by(author: str | None, *seconds: int) -> list[dict]:
+    return [record(second, f"p{second}", second, author=author) for second in seconds]
+
+
+def test_many_authors_share_few_entries_of_state_and_a_batch_writes_only_its_own(spark, feeder):
+    job = AuthorBursts(spark, feeder.folder)
+    pairs = [message for n in range(4000) for message in posts_by(f"a{n}", 2 * n, 2 * n + 1)]
+    assert state_entries_written(job, feeder.stream(pairs)) < 1000
+    assert state_entries_written(job, feeder.stream(posts_by("a3999", 8000))) == 1
+    assert values(job.result(), "author", "n_posts") == [("a3999", 3)]
+
+
+def test_authors_in_one_bucket_stay_apart_among_odd_and_repeated_messages(feeder, three_buckets):
+    authors = ["", "Ann", "ann", "none", "é"]
+    early, late = (
+        [message for author in [*authors, None, "None"] for message in posts_by(author, *seconds)]
+        for seconds in [(0, 3600, 5401), (0, 1800)]
+    )
+    # The broken records are made up for the test.
+    odd = [raw_record(7000, None), raw_record(7001, b"[]"), record(7002, None, 5, author="ann")]
+    job = feeder.feed(AuthorBursts, [early * 2 + odd, late, []])
+    found = values(job.result(), "author", "burst_start", "burst_end", "n_posts")
+    assert found == [(author, at(0), at(3600), 3) for author in authors]
+
+
 def test_later_posts_withdraw_an_alert(spark, feeder):
     job = DomainAlerts(spark, feeder.folder)
     for score, n_alerts in [(0.9, 6), (0.1, 0)]:
