@@ -5,7 +5,7 @@ import time
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from newsgauge.functions import scores
@@ -14,6 +14,7 @@ from newsgauge.models.scorer import Scorer, classify
 from newsgauge.operators.ranking import latest, top_k
 from newsgauge.schemas import POST_KEY, SCORE_COLUMNS
 from newsgauge.scratch import materialize
+from newsgauge.sources.files import file_of_row, files_of, without_files
 from newsgauge.sources.quarantine import Quarantine
 from newsgauge.sources.tables import Days, DayTable, PostStore, in_turn, rows_per_day
 
@@ -49,6 +50,7 @@ def score_pending(
     *,
     days: Days | None = None,
     changed_since: datetime | None = None,
+    settled: set[str] | None = None,
     posts_per_commit: int = POSTS_PER_COMMIT,
 ) -> int:
     """Score all pending posts of ``days``, by default of every day; return how many were written.
@@ -57,15 +59,22 @@ def score_pending(
     has finished. Other writers wait from the reading of those days to their commit, so no score
     lands on a text that has changed. Only slices with a pending post are rewritten. A caller that
     left nothing pending at some time may give it as ``changed_since``, to spare the search.
+
+    A table's files never change, so one without a pending post need not be searched again. A caller
+    that makes several passes gives each the same set ``settled``, in which such files are noted.
     """
     run_time = _instant(run_time)
+    skipped = set() if settled is None else settled
     with table.turn:
-        backlog = rows_per_day(table.read(days, changed_since).where(scores.is_pending()))
+        backlog = _find_backlog(table.read(days, changed_since), skipped)
     n_written = 0
     for chunk in _chunks_of_days(backlog, posts_per_commit):
         with table.turn:
-            pending = table.read(chunk, changed_since).where(scores.is_pending())
-            n_written += table.update(stamped_scores(pending, scorer, run_time)).n_rows
+            pending = without_files(table.read(chunk, changed_since), skipped).where(scores.is_pending())
+            n_scored = table.update(stamped_scores(pending, scorer, run_time)).n_rows
+            if settled is not None and n_scored == sum(backlog[day] for day in chunk):
+                settled.update(files_of(table.read(chunk, changed_since)))
+        n_written += n_scored
     log.info("Scored %d of %d pending posts", n_written, sum(backlog.values()))
     return n_written
 
@@ -78,13 +87,13 @@ def keep_scoring(
     today: bool = False,
 ) -> None:
     """The scoring service: a pass over all days or the current one, a pause, and so on."""
-    changed_since = None
+    changed_since, settled = None, set()
     while True:
         is_last, started = is_last_pass(), datetime.now(UTC)
         if today:
             score_today(table, scorer)
         else:
-            score_pending(table, scorer, changed_since=changed_since)
+            score_pending(table, scorer, changed_since=changed_since, settled=settled)
         if is_last:
             return
         changed_since = started - _CLOCK_SLACK
@@ -163,6 +172,21 @@ def _instant(run_time: datetime | None) -> datetime:
     return run_time.astimezone(UTC) if run_time.tzinfo else run_time.replace(tzinfo=UTC)
 
 
+def _find_backlog(posts: DataFrame, settled: set[str]) -> dict[str, int]:
+    """Count each day's pending ``posts``, and leave in ``settled`` those of their files with none."""
+    found = Observation()
+    pending = (
+        without_files(posts, settled)
+        .where(scores.is_pending())
+        .select("post_date", file_of_row().alias("file"))
+        .observe(found, F.collect_set("file").alias("files"))
+    )
+    backlog = rows_per_day(pending)
+    settled.clear()
+    settled.update(files_of(posts) - set(found.get["files"] if backlog else []))
+    return backlog
+
+
 def _chunks_of_days(sizes: dict[str, int], chunk_size: int) -> Iterator[list[str]]:
     chunk, filled = [], 0
     for day in sorted(sizes):

@@ -15,21 +15,27 @@ from newsgauge.schemas import ARRIVAL, DATE, LONG, POST_KEY, schema
 from newsgauge.scratch import cached
 from newsgauge.sources.batch_log import BatchLog
 from newsgauge.sources.quarantine import Quarantine
-from newsgauge.sources.tables import PostStore, rows_per_day
+from newsgauge.sources.tables import KEY_IS_STORED, PostStore, rows_per_day
 from newsgauge.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
 
 def newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Drop the posts whose stored row came from the same delivery or a later one."""
-    known = stored.where("msg_time IS NOT NULL").select(
-        *[F.col(name).alias(f"stored_{name}") for name in POST_KEY],
-        F.struct(*ARRIVAL).alias("stored_arrival"),
+    """Drop the posts whose stored row came from the same delivery or a later one.
+
+    The others say in ``KEY_IS_STORED`` whether they replace a row.
+    """
+    arrival = F.struct(*ARRIVAL)
+    known = stored.groupBy(*POST_KEY).agg(
+        F.max(F.when(F.isnotnull("msg_time"), arrival)).alias("stored_arrival"),
+        F.lit(True).alias(KEY_IS_STORED),
+    )
+    return (
+        incoming.join(known, POST_KEY, "left")
+        .where(F.isnull("stored_arrival") | (arrival > F.col("stored_arrival")))
+        .select(*incoming.columns, F.isnotnull(KEY_IS_STORED).alias(KEY_IS_STORED))
     )
-    same_key = [F.col(name) == F.col(f"stored_{name}") for name in POST_KEY]
-    is_stale = F.struct(*ARRIVAL) <= F.col("stored_arrival")
-    return incoming.join(known, [*same_key, is_stale], "left_anti")
 
 
 class Ingest(StreamJob):

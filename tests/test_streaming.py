@@ -353,6 +353,35 @@ def test_the_classifier_keeps_those_scores_too(spark, feeder, word_model, tmp_pa
     assert values(table.read(), "post_id", "upvotes", "prob_fake") == [("a", 7, 1.0), ("b", None, 0.5)]
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 100], ids=["at once", "in groups"])
+def test_ingest_looks_up_its_keys_once(spark, tmp_path, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr("newsgauge.sources.tables.MIN_BYTES_PER_FILE", 1)
+    monkeypatch.setattr("newsgauge.operators.joins.MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    table = stored_posts(spark, tmp_path / "posts", [post(f"p{n}", n % 2 * DAY) for n in range(2000)])
+    growing, feeder = data_files(f"{table.path}/post_date=2025-11-02"), Feeder(spark, tmp_path)
+    batch = feeder.stream([record(1, "p0", title="edited"), record(2, "z", DAY, title="new")])
+    with measured_work(spark, tmp_path) as work:
+        Ingest(spark, feeder.folder, table).run(batch)
+    # Both days are searched for the keys, and the first is rewritten.
+    assert work.rows_read < 2000 + 1000 + 100
+    assert growing < data_files(table.path)
+    changed = table.read().where("title != 'rates held'")
+    assert values(changed, "post_id", "title") == [("p0", "edited"), ("z", "new")]
+    assert table.read().count() == 2001
+
+
+def test_ingest_replaces_repeated_and_bare_rows_and_skips_stale_messages(spark, feeder, tmp_path):
+    def delivered(post_id: str, offset: int) -> dict:
+        return post(post_id, msg_time=at(offset), msg_partition=0, msg_offset=offset)
+
+    rows = [post("a"), post("a"), post("b", msg_offset=9), delivered("c", 0), delivered("c", 3)]
+    table = stored_posts(spark, tmp_path / "posts", [*rows, delivered("d", 3), post("e", DAY)])
+    sent = [record(1 + n, name) for n, name in enumerate([*"abcd", None])] + [record(6, "f", DAY)]
+    feeder.feed(lambda *place: Ingest(*place, table), [[], sent * 2])
+    kept = [(name, "rates held") for name in "cce"]
+    assert values(table.read(), "post_id", "title") == sorted(kept + [(name, None) for name in "abdf"])
+
+
 def test_a_resent_post_and_its_score_cost_one_slice_of_a_large_day(spark, word_model, tmp_path):
     n_posts, table = 80_000, post_table(spark, str(tmp_path / "posts"))
     day = spark.range(n_posts).select(

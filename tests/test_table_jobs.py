@@ -17,6 +17,7 @@ from newsgauge.sources.quarantine import Quarantine
 from newsgauge.sources.tables import DayTable, post_table
 from tests.builders import DAY, at, data_files, frame, listing, post, stored_posts, values
 from tests.expected import assert_same_table
+from tests.work import measured_work
 
 
 class TitleAsScore:
@@ -75,6 +76,37 @@ def test_after_its_first_pass_the_service_opens_only_new_files(spark, tmp_path):
     assert scorer.asked == [["new"]]
 
 
+def test_the_service_searches_a_file_without_pending_posts_once(
+    spark, word_model, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("newsgauge.sources.tables.MIN_BYTES_PER_FILE", 1)
+    # With a score below -1, the file's statistics cannot rule out a pending post.
+    rows = [post(f"p{n}", n, prob_fake=n / 1000 or -2.0) for n in range(1000)]
+    table = stored_posts(spark, tmp_path / "all posts", rows)
+    table.upsert(frame(spark, [post("new", title=None, prob_fake=None)], schemas.STORED_POST))
+    with measured_work(spark, tmp_path) as work:
+        scoring.keep_scoring(table, word_model, 0, iter([False, False, True]).__next__)
+    # The day is searched once and rewritten once.
+    assert work.rows_read < 2500
+    assert values(table.read().where("last_checked IS NOT NULL"), "post_id") == ["new"]
+    assert table.read().count() == 1001
+
+
+def test_the_service_comes_back_to_unscored_and_reset_posts(spark, tmp_path):
+    table = stored_posts(spark, tmp_path, [post("a", title="0.1"), post("b", title="0.2")])
+
+    def between_passes():
+        yield False
+        again = [post("a", title="NaN"), post("b", title="0.5")]
+        table.upsert(frame(spark, again, schemas.STORED_POST))
+        yield from (False, True)
+
+    scorer = TitleAsScore()
+    scoring.keep_scoring(table, scorer, 0, between_passes().__next__)
+    assert scorer.asked == [["a", "b"], ["a", "b"], ["a"]]
+    assert values(table.read(), "post_id", "prob_fake") == [("a", -1.0), ("b", 0.5)]
+
+
 def test_a_stopped_backlog_run_continues_without_scoring_finished_posts_again(spark, tmp_path):
     table = stored_posts(spark, tmp_path, [post(f"p{day}", day * DAY, title="0.5") for day in range(3)])
     with pytest.raises(InterruptedError):
