@@ -66,13 +66,17 @@ def score_pending(
     run_time = _instant(run_time)
     skipped = set() if settled is None else settled
     with table.turn:
-        backlog = _find_backlog(table.read(days, changed_since), skipped)
+        posts = table.read(days, changed_since)
+        backlog, counted = _find_backlog(posts, skipped), files_of(posts)
     n_written = 0
     for chunk in _chunks_of_days(backlog, posts_per_commit):
         with table.turn:
-            pending = without_files(table.read(chunk, changed_since), skipped).where(scores.is_pending())
+            posts = table.read(chunk, changed_since)
+            # The count is void if another writer has had its turn since.
+            n_pending = sum(backlog[day] for day in chunk) if files_of(posts) <= counted else None
+            pending = without_files(posts.where(scores.is_pending()), skipped)
             n_scored = table.update(stamped_scores(pending, scorer, run_time)).n_rows
-            if settled is not None and n_scored == sum(backlog[day] for day in chunk):
+            if settled is not None and n_scored == n_pending:
                 settled.update(files_of(table.read(chunk, changed_since)))
         n_written += n_scored
     log.info("Scored %d of %d pending posts", n_written, sum(backlog.values()))
@@ -176,8 +180,7 @@ def _find_backlog(posts: DataFrame, settled: set[str]) -> dict[str, int]:
     """Count each day's pending ``posts``, and leave in ``settled`` those of their files with none."""
     found = Observation()
     pending = (
-        without_files(posts, settled)
-        .where(scores.is_pending())
+        without_files(posts.where(scores.is_pending()), settled)
         .select("post_date", file_of_row().alias("file"))
         .observe(found, F.collect_set("file").alias("files"))
     )

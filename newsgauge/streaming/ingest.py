@@ -27,7 +27,9 @@ def newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     The others say in ``KEY_IS_STORED`` whether they replace a row.
     """
     arrival = F.struct(*ARRIVAL)
-    known = stored.groupBy(*POST_KEY).agg(
+    # Stored keys hardly ever repeat. Grouped after the shuffle, they need no sort but the join's own.
+    by_key = stored.repartition(*POST_KEY).groupBy(*POST_KEY)
+    known = by_key.agg(
         F.max(F.when(F.isnotnull("msg_time"), arrival)).alias("stored_arrival"),
         F.lit(True).alias(KEY_IS_STORED),
     )

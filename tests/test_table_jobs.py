@@ -107,6 +107,33 @@ def test_the_service_comes_back_to_unscored_and_reset_posts(spark, tmp_path):
     assert values(table.read(), "post_id", "prob_fake") == [("a", -1.0), ("b", 0.5)]
 
 
+def test_a_post_that_arrives_after_the_count_and_gets_no_score_is_tried_again(
+    spark, tmp_path, monkeypatch
+):
+    table = stored_posts(spark, tmp_path, [post("a", title="0.1")])
+    scorer, settled = TitleAsScore(), set()
+
+    def chunks_after_an_arrival(sizes, chunk_size):
+        table.upsert(frame(spark, [post("b", title="NaN")], schemas.STORED_POST))
+        yield list(sizes)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(scoring, "_chunks_of_days", chunks_after_an_arrival)
+        scoring.score_pending(table, scorer, settled=settled)
+    scoring.score_pending(table, scorer, settled=settled)
+    assert scorer.asked == [["a", "b"], ["b"]]
+
+
+def test_the_service_scores_repeated_and_empty_posts_and_keeps_those_without_an_id(
+    spark, word_model, tmp_path
+):
+    rows = [post(name, title=None, text=None, prob_fake=None) for name in ("a", "a", None)]
+    table = stored_posts(spark, tmp_path, [*rows, post("b", DAY, title="", text="")])
+    scoring.keep_scoring(table, word_model, 0, iter([False, True]).__next__)
+    scored = values(table.read().fillna("no id", "post_id").fillna(-9.0), "post_id", "prob_fake")
+    assert scored == [("a", 0.5), ("a", 0.5), ("b", 0.5), ("no id", -9.0)]
+
+
 def test_a_stopped_backlog_run_continues_without_scoring_finished_posts_again(spark, tmp_path):
     table = stored_posts(spark, tmp_path, [post(f"p{day}", day * DAY, title="0.5") for day in range(3)])
     with pytest.raises(InterruptedError):

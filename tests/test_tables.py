@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from newsgauge import scratch
 from newsgauge.operators import joins
 from newsgauge.schemas import POST_KEY, STORED_POST
-from newsgauge.sources import tables, turns
+from newsgauge.sources import files, tables, turns
 from newsgauge.sources.tables import DELETED, DayTable, Written, post_table
 from tests.builders import DAY, data_files, frame, post, stored_posts, values
 from tests.work import measured_work
@@ -164,6 +164,28 @@ def test_a_large_new_day_is_sliced_as_it_is_first_written(spark, tmp_path, monke
     assert values(table.matching(changes(spark, *rows)), "post_id") == [row["post_id"] for row in rows]
 
 
+def test_keys_that_meet_the_same_slices_again_are_placed_in_one_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SLICE_BYTES", 60_000)
+    rows = [post(f"p{n:03}", n, text=os.urandom(250).hex()) for n in range(400)]
+    table = stored_posts(spark, tmp_path / "posts", rows)
+    keys = table.read()
+    table.matching(keys)
+    with measured_work(spark, tmp_path) as work:
+        found = table.matching(keys)
+    assert work.rows_read == len(rows)
+    assert found.count() == len(rows)
+
+
+def test_a_change_follows_slices_that_another_writer_has_cut_since(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SLICE_BYTES", 60_000)
+    rows = [post(f"p{n:03}", n, text=os.urandom(250).hex()) for n in range(800)]
+    for added in (rows[:400], rows[400:]):
+        post_table(spark, table.path).upsert(changes(spark, *added))
+        table.upsert(changes(spark, {**added[-1], "title": "new"}))
+    assert values(table.read().where("title = 'new'"), "post_id") == ["p399", "p799"]
+    assert table.read().count() == len(rows) + 3
+
+
 @pytest.mark.parametrize("order", [1, -1])
 def test_a_table_refuses_changes_under_another_slicing(spark, tmp_path, order):
     path = str(tmp_path)
@@ -299,6 +321,14 @@ def test_reading_a_day_opens_only_its_files(table):
     assert all("post_date=2025-11-02" in path for path in table.read(["2025-11-02"]).inputFiles())
 
 
+def test_a_read_without_some_files_names_only_the_others_and_may_need_no_scan(table):
+    rest = files.without_files(table.read(), files.files_of(table.read(["2025-11-02"])))
+    assert values(rest, "post_id") == ["a", "b"]
+    assert "2025-11-02" not in rest._jdf.queryExecution().optimizedPlan().toString()
+    nothing = files.without_files(table.read(), files.files_of(table.read()))
+    assert "FileScan" not in nothing._jdf.queryExecution().executedPlan().toString()
+
+
 def test_files_are_in_key_order_after_writes_and_updates(spark, tmp_path):
     rows = [post(name, second) for second in (7, DAY + 1, 3, DAY) for name in "béaB"]
     table = stored_posts(spark, tmp_path, rows)
